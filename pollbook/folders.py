@@ -14,6 +14,10 @@ class Folder:
     def _at(self, name: str):
         return self._path_class(f"{self.path}/{name}")
 
+    def is_mounted(self) -> bool:
+        """Whether the folder is reached through the operating system and not through a storage service."""
+        return self._files.getUri().getScheme() == "file"
+
     def has(self, name: str) -> bool:
         """Whether a file or folder of that name exists."""
         return self._files.exists(self._at(name))

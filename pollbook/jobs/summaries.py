@@ -11,7 +11,7 @@ from pollbook.functions.text import name_key
 from pollbook.jobs.workspace import Workspace
 from pollbook.operators.enrichment import apply_summaries
 from pollbook.operators.summaries import ANSWERS, ChatModel, PromptStyle, ask_model, build_prompts
-from pollbook.session import materialize, materialize_with
+from pollbook.session import materialize
 from pollbook.sinks.commits import Journal
 from pollbook.sinks.quarantine import split_rejects
 from pollbook.sources.repositories import with_summary
@@ -26,8 +26,8 @@ def _ask_in_waves(
     prompts: DataFrame, answers: Journal, model: ChatModel, concurrency: int, wave_rows: int
 ) -> DataFrame:
     """Ask for all ``prompts`` and store the answers wave by wave, so that a stop loses one wave at most."""
-    prompts, found = materialize_with(prompts, "prompts", size=F.count("*"))
-    waves = [f"wave-{uuid.uuid4().hex}" for _ in range(ceil(found["size"] / wave_rows))]
+    prompts = materialize(prompts, "prompts")
+    waves = [f"wave-{uuid.uuid4().hex}" for _ in range(ceil(prompts.count() / wave_rows))]
     prompts = prompts.withColumn("wave", F.pmod(F.xxhash64("prompt_id"), max(len(waves), 1)))
     if len(waves) > 1:
         prompts = materialize(prompts.hint("rebalance", "wave"), "waves", partition_by=["wave"])

@@ -1,21 +1,29 @@
 """Models of what repositories say about themselves: their programming language and their themes."""
 
 from datetime import date
+from math import sqrt
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from pollbook.functions.clock import week_start
 from pollbook.functions.text import is_blank, name_key
-from pollbook.session import materialize, materialize_with, spread
+from pollbook.schemas import INT, TEXT, columns
+from pollbook.session import join_side, materialize, spread
+from pollbook.sources.tables import empty_table
 
-_VOCABULARY = 1 << 16
+_VOCABULARY = 1 << 15
+_SIGNIFICANT_DEVIATIONS = 4
+_TOPIC_BATCHES = 20
+_MIN_TOPIC_BATCH = 1000
 _SEED = 7
+_MIXTURES = columns(name_key=TEXT, topic=INT, weight=DoubleType(), top_terms=TEXT)
 
 
 def _words(text: Column | str) -> Column:
@@ -23,28 +31,45 @@ def _words(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"\p{IsHan}{1,2}|[\p{L}\p{N}_+&&[^\p{IsHan}]]+"), 0)
 
 
+def _telling_words(training: DataFrame) -> list[str]:
+    """The words whose use depends on the language, by a chi-squared test. The rest would only add noise."""
+    languages = training.groupBy("repo_language").agg(F.count("*").alias("documents"))
+    size, freedom = languages.agg(F.sum("documents"), F.count("*") - 1).first()
+    uses, used = F.col("count").cast("double"), F.sum("count").cast("double")
+    chi_squared = F.try_divide(size * (size * F.sum(uses**2 / F.col("documents")) - used**2), used * (size - used))
+    words = (
+        training.select("repo_language", F.explode("words").alias("word"))
+        .groupBy("repo_language", "word")
+        .count()
+        .join(join_side(languages, "languages"), "repo_language")
+        .groupBy("word")
+        .agg(chi_squared.alias("chi_squared"))
+        .where(F.col("chi_squared") > freedom + _SIGNIFICANT_DEVIATIONS * sqrt(2 * freedom))
+    )
+    return [row.word for row in words.orderBy(F.desc("chi_squared"), "word").limit(_VOCABULARY).collect()]
+
+
 def predict_language(entities: DataFrame, cutoff: date) -> DataFrame:
-    """Suggest a language from the readme alone, by naive Bayes on the words that occur in it.
+    """Suggest a language from the readme alone, by naive Bayes on the telling words that occur in it.
 
     Repositories first listed before ``cutoff`` with a language are the training rows; all others with a readme
     get a ``predicted_language`` and its ``confidence``, both null if there is nothing to learn from.
     """
     trains = (F.col("repo_language") != "") & (F.col("first_in_trending") < cutoff)
-    # The empty word is in every document, so that even a corpus without words has a vocabulary.
+    # The empty word is in every document, so that even a corpus without telling words has a vocabulary.
     words = F.array_union(_words("readme"), F.array(F.lit("")))
     documents = spread(entities.where(~is_blank("readme")), "repository_name").select(
         "repository_name", "repo_language", words.alias("words"), trains.alias("trains")
     )
-    documents, found = materialize_with(documents, "readme-words", training=F.count_if("trains"))
-    others = documents.where(~F.col("trains"))
-    if not found["training"]:
+    documents = materialize(documents, "readme-words")
+    training, others = documents.where("trains"), documents.where(~F.col("trains"))
+    if training.isEmpty():
         unknown = {"predicted_language": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")}
         return others.select("repository_name", "repo_language").withColumns(unknown)
 
-    training = documents.where("trains")
     languages = StringIndexer(inputCol="repo_language", outputCol="label").fit(training)
     stages = [
-        CountVectorizer(inputCol="words", outputCol="features", vocabSize=_VOCABULARY),
+        CountVectorizerModel.from_vocabulary(["", *_telling_words(training)], "words", "features"),
         NaiveBayes(),
         IndexToString(inputCol="prediction", outputCol="predicted_language", labels=languages.labels),
     ]
@@ -53,36 +78,43 @@ def predict_language(entities: DataFrame, cutoff: date) -> DataFrame:
     return predicted.select("repository_name", "repo_language", "predicted_language", confidence.alias("confidence"))
 
 
+def _topic_mixtures(entities: DataFrame, topics: int, terms: int) -> DataFrame:
+    """One row per repository and ``topic``, with the topic's ``top_terms`` and its ``weight`` in the texts."""
+    words = _words(F.concat_ws("\n", "about", "readme"))
+    documents = materialize(spread(entities, "repository_name").select(name_key(), words.alias("words")), "words")
+    documents = documents.where(F.size("words") > 0)
+    size = documents.count()
+    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=_VOCABULARY, minDF=0, maxDF=0.5)
+    counter = counter.fit(documents)
+    vocabulary = counter.vocabulary
+    if not vocabulary:
+        return empty_table(entities.sparkSession, _MIXTURES)
+
+    # Mini-batches add up to one pass over a large corpus, and to several over a small one.
+    batch_share = min(1.0, max(1 / _TOPIC_BATCHES, _MIN_TOPIC_BATCH / size))
+    counts = counter.transform(documents)
+    lda = LDA(k=topics, maxIter=_TOPIC_BATCHES, subsamplingRate=batch_share, learningOffset=1.0, seed=_SEED)
+    model = lda.fit(counts)
+    described = sorted(model.describeTopics(terms).collect())
+    top_terms = [" ".join(vocabulary[index] for index in topic.termIndices) for topic in described]
+    # The outer form keeps Spark from deriving a filter that would infer each mixture again.
+    weights = F.posexplode_outer(vector_to_array("topicDistribution")).alias("topic", "weight")
+    mixtures = model.transform(counts).select("name_key", weights)
+    return mixtures.withColumn("top_terms", F.lit(top_terms)[F.col("topic")])
+
+
 def weekly_topics(entities: DataFrame, rankings: DataFrame, topics: int = 10, terms: int = 8) -> DataFrame:
     """Themes of descriptions and readmes by latent Dirichlet allocation, and their weekly share of the lists.
 
-    Each list place is divided among the themes of its repository. Words that more than half of the documents
-    use say nothing about a theme and are left out.
+    Each list place is divided among the themes of its repository, so a week's shares add up to 1. Words that
+    more than half of the documents use say nothing about a theme and are left out.
     """
-    documents = spread(entities, "repository_name").select(
-        name_key(), _words(F.concat_ws("\n", "about", "readme")).alias("words")
-    )
-    documents = materialize(documents, "topic-words").where(F.size("words") > 0)
-    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=_VOCABULARY, maxDF=0.5, minDF=0.0)
-    counter = counter.fit(documents)
-    counts = counter.transform(documents)
-    model = LDA(k=topics, maxIter=10, subsamplingRate=1.0, learningOffset=1.0, seed=_SEED).fit(counts)
-    top_terms = [
-        " ".join(counter.vocabulary[index] for index in row.termIndices)
-        for row in model.describeTopics(terms).orderBy("topic").collect()
-    ]
-    mixtures = model.transform(counts).select("name_key", vector_to_array("topicDistribution").alias("mixture"))
     places = rankings.groupBy(week_start("list_date").alias("week_start"), name_key()).count()
+    week_total = F.sum("list_places").over(Window.partitionBy("week_start"))
     return (
-        places.join(mixtures, "name_key")
-        .select("week_start", "count", F.posexplode("mixture").alias("topic", "weight"))
-        .groupBy("week_start", "topic")
-        .agg(F.sum(F.col("count") * F.col("weight")).alias("list_places"), F.sum("count").alias("_all"))
-        .select(
-            "week_start",
-            "topic",
-            F.lit(top_terms)[F.col("topic")].alias("top_terms"),
-            "list_places",
-            (F.col("list_places") / F.col("_all")).alias("share"),
-        )
+        places.join(_topic_mixtures(entities, topics, terms), "name_key")
+        .groupBy("week_start", "topic", "top_terms")
+        .agg(F.sum(F.col("count") * F.col("weight")).alias("list_places"))
+        .where(F.col("list_places") > 0)
+        .withColumn("share", F.col("list_places") / week_total)
     )

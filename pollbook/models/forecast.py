@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pollbook.session import materialize_with
+from pollbook.session import materialize
 
 _MINUTES_PER_DAY = 24 * 60
 _WEEKDAYS = range(7)
@@ -20,17 +20,15 @@ def forecast_playtime(played: DataFrame, cutoff: date, days: int = 7, half_life_
     """
     day, age = F.col("play_date"), F.datediff(F.lit(cutoff), "play_date")
     minutes = F.when(age > 0, F.col("usual_minutes"))
-    daily, found = materialize_with(
-        played.groupBy("appid", day).agg(
-            F.sum("playtime").alias("actual_minutes"),
-            F.sum(F.least("playtime", F.lit(_MINUTES_PER_DAY))).alias("usual_minutes"),
-        ),
-        "daily-minutes",
-        span=F.greatest(F.max(age), F.lit(1)),
-        by_weekday=F.array([F.zeroifnull(F.sum(F.when(F.weekday(day) == index, minutes))) for index in _WEEKDAYS]),
+    daily = played.groupBy("appid", day).agg(
+        F.sum("playtime").alias("actual_minutes"),
+        F.sum(F.least("playtime", F.lit(_MINUTES_PER_DAY))).alias("usual_minutes"),
     )
-    weekday_of_age = {back: (cutoff.weekday() - back) % 7 for back in range(1, found["span"] + 1)}
-    factors = _weekday_factors(found["by_weekday"], list(weekday_of_age.values()))
+    daily = materialize(daily, "daily-minutes")
+    by_weekday = (F.zeroifnull(F.sum(F.when(F.weekday(day) == index, minutes))) for index in _WEEKDAYS)
+    span, *weekday_minutes = daily.agg(F.greatest(F.max(age), F.lit(1)), *by_weekday).first()
+    weekday_of_age = {back: (cutoff.weekday() - back) % 7 for back in range(1, span + 1)}
+    factors = _weekday_factors(weekday_minutes, list(weekday_of_age.values()))
     decay = 0.5 ** (1 / half_life_days)
     exposure = sum(decay**back * factors[weekday] for back, weekday in weekday_of_age.items())
 

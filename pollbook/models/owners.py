@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pollbook.models.chance import with_probability
-from pollbook.session import materialize, materialize_with
+from pollbook.session import materialize
 
 _LOOKBACK_DAYS = (7, 14, 28)
 
@@ -54,10 +54,11 @@ def segment_owners(played: DataFrame, segments: int = 5, restarts: int = 3) -> D
         "games": F.count_distinct("appid"),
         "active_days": F.count_distinct("play_date"),
     }
-    moments = {name: F.array(F.avg(F.log1p(name)), F.stddev_pop(F.log1p(name))) for name in measures}
     owners = played.groupBy("owner_id").agg(*(measure.alias(name) for name, measure in measures.items()))
-    owners, found = materialize_with(owners, "owner-measures", **moments)
-    varying = [(F.log1p(name) - mean) / deviation for name, (mean, deviation) in found.items() if deviation]
+    owners = materialize(owners, "owner-measures")
+    logs = [F.log1p(name) for name in measures]
+    moments = owners.agg(*(F.array(F.avg(log), F.stddev_pop(log)) for log in logs)).first()
+    varying = [(log - mean) / spread for log, (mean, spread) in zip(logs, moments, strict=True) if spread]
     if not varying:
         return owners.withColumn("segment", F.lit(0))
     points = owners.withColumn("features", array_to_vector(F.array(varying)))

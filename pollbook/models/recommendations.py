@@ -9,7 +9,7 @@ from pollbook.functions.clock import instant
 from pollbook.operators.counters import GAME_KEY
 from pollbook.operators.grouping import number_rows, top_per_group
 from pollbook.operators.overlap import both_ways, overlapping_pairs
-from pollbook.session import materialize, materialize_with
+from pollbook.session import materialize, spread
 
 # How much a game's overall popularity counts, next to the evidence of one game in the owner's library.
 _POPULARITY_WEIGHT = 0.5
@@ -25,18 +25,18 @@ def recommend_games(ledger: DataFrame, cutoff: datetime, places: int = 10, neigh
     known = ledger.where(F.isnotnull("appid") & (F.col("create_time") < instant(cutoff)))
     held = materialize(known.select(GAME_KEY).distinct(), "held-games")
 
-    pairs = both_ways(overlapping_pairs(held.toDF("group", "item"), min_shared=2))
+    pairs = both_ways(overlapping_pairs(held, "appid", min_shared=2))
     model = top_per_group(pairs, ["item"], [F.desc("shared"), F.desc("other_degree"), "other"], neighbours)
     model = materialize(model.select("item", "other", (F.col("shared") / F.col("degree")).alias("score")), "votes")
-    votes = held.join(model, F.col("appid") == F.col("item")).select("owner_id", F.col("other").alias("appid"), "score")
+    votes = spread(held, "owner_id").join(model, F.col("appid") == F.col("item")).select("owner_id", F.col("other").alias("appid"), "score")
 
     # An owner of n games lacks at least `places` of the n + `places` most widely held.
-    libraries, found = materialize_with(held.groupBy("owner_id").count(), "library-sizes", owners=F.count("*"))
+    libraries = held.groupBy("owner_id").count()
     popular = number_rows(held.groupBy("appid").agg(F.count("*").alias("holders")), F.desc("holders"), "appid")
     fillers = (
         libraries.select("owner_id", F.explode(F.sequence(F.lit(1), F.col("count") + places)).alias("place"))
         .join(popular, "place")
-        .select(*GAME_KEY, (_POPULARITY_WEIGHT * F.col("holders") / found["owners"]).alias("score"))
+        .select(*GAME_KEY, (_POPULARITY_WEIGHT * F.col("holders") / libraries.count()).alias("score"))
     )
 
     # Rounding keeps ties from being broken by the order in which the votes were added up.

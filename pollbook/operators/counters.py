@@ -17,7 +17,7 @@ from pollbook.functions.labels import all_labels, first_label
 from pollbook.operators.history import History, highest, nearest, total
 from pollbook.operators.latest import first_row
 from pollbook.operators.quality import ConstraintViolation
-from pollbook.session import materialize
+from pollbook.session import join_side
 
 GAME_KEY = ["owner_id", "appid"]
 MARKER = "rtime_last_played"
@@ -34,14 +34,10 @@ _BOOKED_MARKER = "booked_marker"
 _ID_LANES = 1 << 16
 
 
-def readings(snapshots: DataFrame) -> DataFrame:
-    """One reading per owner, game and poll: the first listed. Rows without an ``appid`` cannot be booked."""
-    return first_row(snapshots.where(F.isnotnull("appid")), [*GAME_KEY, "captured_at"], ["pos"])
-
-
 def current_readings(snapshot: DataFrame) -> DataFrame:
-    """Like ``readings`` for a snapshot with one poll per owner, partitioned as a join to the ledger needs."""
-    return first_row(snapshot.where(F.isnotnull("appid")), GAME_KEY, ["pos"])
+    """One reading per owner and game: the first listed. Rows without an ``appid`` cannot be booked."""
+    needed = snapshot.select(*GAME_KEY, "pos", "game_name", *COUNTERS.values(), MARKER)
+    return first_row(needed.where(F.isnotnull("appid")), GAME_KEY, ["pos"])
 
 
 def totals() -> list[Column]:
@@ -100,7 +96,7 @@ def book_history(history: History, *keep: str) -> DataFrame:
 
 
 def _reading_history(snapshots: DataFrame) -> History:
-    return History.of(readings(snapshots), GAME_KEY, ["captured_at"], sized_by=snapshots)
+    return History.of(snapshots.where(F.isnotnull("appid")), GAME_KEY, ["captured_at"], first_by="pos")
 
 
 def backfill_deltas(snapshots: DataFrame) -> DataFrame:
@@ -175,7 +171,7 @@ def require_same_totals(before: DataFrame, after: DataFrame) -> None:
 
 def reconcile_ledger(snapshot: DataFrame, ledger: DataFrame) -> DataFrame:
     """Compare the total minutes of every game in ``snapshot`` and ``ledger``, and explain each difference."""
-    polled = materialize(snapshot.select("owner_id").distinct(), "polled-owners")
+    polled = join_side(snapshot.select("owner_id").distinct(), "polled-owners")
     booked = ledger_totals(ledger.where(F.isnotnull("appid"))).withColumnRenamed(MARKER, _BOOKED_MARKER)
     difference = F.col("playtime_forever") - F.zeroifnull("playtime")
     finding = first_label(

@@ -106,9 +106,8 @@ def mark_deleted(entities: DataFrame, gone: DataFrame, as_of: datetime) -> DataF
 def detail_change_history(details: DataFrame) -> DataFrame:
     """The versions of license, description and homepage that updates in place would lose."""
     tracked = ["license", "about", "about_link"]
-    answers = details.select(name_key(), "captured_at", "capture_id", *tracked)
-    polls = last_row(answers, ["name_key", "captured_at"], ["capture_id"])
-    history = History.of(polls, ["name_key"], ["captured_at"], sized_by=answers)
+    answers = details.select(name_key(), "captured_at", F.bitwise_not("capture_id").alias("_newest_first"), *tracked)
+    history = History.of(answers, ["name_key"], ["captured_at"], first_by="_newest_first")
     return unbroken_runs(history, tracked).select(
         "name_key",
         F.col("run_number").cast("int").alias("version_number"),

@@ -1,4 +1,4 @@
-"""Iterative graph operators. Each step is stored in the shared folder, so a lost executor costs one step."""
+"""Iterative graph operators. Their state is stored in the shared folder, so a lost executor costs few steps."""
 
 from collections.abc import Iterator
 from itertools import cycle
@@ -9,9 +9,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pollbook.session import materialize, materialize_with
+from pollbook.session import materialize
 
 _LINKS_IN_MEMORY = 1_000_000
+_STEPS_PER_WRITE = 5
 
 
 def _stars(links: pa.Table) -> pa.RecordBatch:
@@ -69,44 +70,59 @@ def connected_components(edges: DataFrame, links_in_memory: int = _LINKS_IN_MEMO
             F.least("node", F.min("neighbour")).alias("component"),
             (F.bool_or(is_lower) & (F.min("neighbour") != F.max("neighbour"))).alias("unsettled"),
         )
-        nodes, found = materialize_with(nodes, "nodes", unsettled=F.count_if("unsettled"))
-        nodes = nodes.drop("unsettled")
-        if not found["unsettled"]:
-            return nodes
+        nodes = materialize(nodes, "nodes")
+        if nodes.where("unsettled").isEmpty():
+            return nodes.drop("unsettled")
         links = next(steps)(links, nodes).distinct()
 
 
+def _walks(nodes: DataFrame, edges: DataFrame, steps: int) -> DataFrame:
+    """Start one unit at every node. ``mass[k]`` is what stands on a node after ``k`` steps along the edges."""
+    share = F.col("weight") / F.col("weight_out")
+    # An extra edge without a share, from each node to itself, carries the masses so far into the next step.
+    moves = (
+        edges.join(nodes, F.col("source") == F.col("node"))
+        .select("node", "target", share.alias("share"))
+        .unionByName(nodes.select("node", F.col("node").alias("target")), allowMissingColumns=True)
+    )
+    moves = materialize(moves, "moves")
+    so_far = F.first(F.when(F.isnull("share"), F.col("mass")), ignorenulls=True)
+    arrived = F.zeroifnull(F.sum(F.col("share") * F.element_at("mass", -1)))
+    mass = F.array_append(so_far, arrived).alias("mass")
+    walks = nodes.select("node", F.lit([1.0]).alias("mass"))
+    for step in range(1, steps + 1):
+        walks = walks.join(moves, "node").groupBy(F.col("target").alias("node")).agg(mass)
+        if step % _STEPS_PER_WRITE == 0 or step == steps:
+            walks = materialize(walks, "walks")
+    return walks
+
+
 def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """The weighted PageRank ``score`` of each ``node``, with its ``weight_in`` and ``weight_out``.
 
-    ``edges`` has one row per ``source`` and ``target``, with a positive ``weight``. A node without outgoing
-    edges passes its score to all nodes evenly; that mass is one number, measured while each step is written.
+    ``edges`` has one row per ``source`` and ``target``, with a positive ``weight``. Each iteration grants all
+    nodes the same amount, which includes an even share of the scores of nodes without outgoing edges. A score
+    is thus a weighted sum of walks that start evenly. Following the walks first and solving for the grants
+    afterwards gives exactly the iterated result, without stopping for a global sum in every iteration.
     """
     edges = materialize(edges, "edges")
     none = F.lit(0).cast("long")
     ends = F.stack(F.lit(2), "target", "weight", none, "source", none, "weight")
-    weights = (
+    nodes = materialize(
         edges.select(ends.alias("node", "weight_in", "weight_out"))
         .groupBy("node")
-        .agg(F.sum("weight_in").alias("weight_in"), F.sum("weight_out").alias("weight_out"))
+        .agg(F.sum("weight_in").alias("weight_in"), F.sum("weight_out").alias("weight_out")),
+        "nodes",
     )
-    is_dead_end = F.col("weight_out") == 0
-    nodes, found = materialize_with(weights, "nodes", nodes=F.count("*"), dead_ends=F.count_if(is_dead_end))
-    size = max(found["nodes"], 1)
-    scores, stranded = nodes.withColumn("score", F.lit(1 / size)), found["dead_ends"] / size
+    walked = nodes.join(_walks(nodes, edges, iterations), "node")
+    lengths = range(iterations + 1)
+    at_dead_ends = (F.zeroifnull(F.sum(F.when(F.col("weight_out") == 0, F.get("mass", k)))) for k in lengths)
+    size, *stranded = walked.agg(F.greatest(F.count("*"), F.lit(1)), *at_dead_ends).first()
+
+    # weights[k] is what is left of the grant made k iterations ago.
+    weights = [1 / size]
     for _ in range(iterations):
-        flow = F.col("score") * F.col("weight") / F.col("weight_out")
-        sent = edges.join(scores, F.col("source") == F.col("node"))
-        step = (
-            sent.select(F.col("target").alias("node"), flow.alias("flow"))
-            .unionByName(nodes, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(
-                ((1 - damping + damping * stranded) / size + damping * F.zeroifnull(F.sum("flow"))).alias("score"),
-                F.max("weight_in").alias("weight_in"),
-                F.max("weight_out").alias("weight_out"),
-            )
-        )
-        scores, found = materialize_with(step, "scores", stranded=F.sum(F.when(is_dead_end, F.col("score"))))
-        stranded = found["stranded"] or 0.0
-    return scores
+        returned = sum(weight * stranded[k] for k, weight in enumerate(weights))
+        weights = [(1 - damping + damping * returned) / size, *(damping * weight for weight in weights)]
+    score = F.aggregate(F.zip_with("mass", F.lit(weights), lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
+    return walked.select("node", score.alias("score"), "weight_in", "weight_out")

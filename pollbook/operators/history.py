@@ -7,12 +7,15 @@ range, and a key that spans several ranges carries a summary of its other ranges
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 from math import ceil
+from operator import and_
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from pollbook.operators.latest import first_row
 from pollbook.session import materialize
 
 ROWS_PER_TASK_SETTING = "spark.pollbook.history.rowsPerTask"
@@ -63,15 +66,31 @@ class History:
 
     @classmethod
     def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], sized_by: DataFrame | None = None
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        first_by: str | None = None,
+        sized_by: DataFrame | None = None,
     ) -> Self:
-        """Prepare ``rows``. ``sized_by`` may name a table that is cheaper to count and has no fewer rows."""
+        """Prepare ``rows``. With ``first_by``, rows may tie in ``order``, and only the lowest of them counts.
+
+        ``sized_by`` may name a table that is cheaper to count and has about as many rows per key.
+        """
         limit = int(rows.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(_DEFAULT_ROWS_PER_TASK)))
         lengths = (rows if sized_by is None else sized_by).groupBy(*keys).count()
         longest, size = lengths.agg(F.max("count"), F.sum("count")).first()
         if longest and longest > limit:
+            if first_by:
+                rows = first_row(rows, [*keys, *order], [first_by])
             ranges = min(ceil(size / limit), _MAX_RANGES)
             rows = rows.repartitionByRange(ranges, *keys, *order).withColumn(_RANGE, F.spark_partition_id())
+        elif first_by:
+            # No key is hot, so ties can be dropped in the one shuffle that the folds need anyway.
+            window = Window.partitionBy(*keys).orderBy(*order, first_by)
+            tied = reduce(and_, (F.lag(name).over(window).eqNullSafe(F.col(name)) for name in order))
+            is_first = (F.row_number().over(window) == 1) | ~tied
+            rows = rows.withColumn("_first", is_first).where("_first").drop("_first")
         return cls(rows, keys, order)
 
     def before(self, **folds: Fold) -> Self:

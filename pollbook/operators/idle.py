@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pollbook.functions.clock import MICROS_PER_HOUR, micros_between, shifted, utc_day, wall_clock_minute
 from pollbook.operators.history import History, unbroken_runs
-from pollbook.operators.latest import first_row, last_row, latest_capture
+from pollbook.operators.latest import last_row, latest_capture
 from pollbook.sources.fleet import check_envelopes
 
 # The service's word for a stopped machine, its mode for a start without a GPU, and the offset of its clock.
@@ -92,9 +92,8 @@ def plan_shutdowns(woken: DataFrame, now: Column, awake_for: timedelta = AWAKE_F
 
 def status_spans(states: DataFrame) -> DataFrame:
     """How long each machine stayed in each status. A poll that lacks the machine does not end a span."""
-    listed = states.where(F.isnotnull("instance_uuid")).select(*INSTANCE, "captured_at", "pos", "instance_status")
-    readings = first_row(listed, [*INSTANCE, "captured_at"], ["pos"])
-    spans = unbroken_runs(History.of(readings, INSTANCE, ["captured_at"], sized_by=listed), ["instance_status"])
+    history = History.of(states.where(F.isnotnull("instance_uuid")), INSTANCE, ["captured_at"], first_by="pos")
+    spans = unbroken_runs(history, ["instance_status"])
     return spans.select(*INSTANCE, "first_seen", "last_seen", "ended_at", "instance_status", "readings")
 
 

@@ -5,6 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pollbook.session import join_side
+
 # Of two answers to one poll, the one that arrived later has the higher id and wins.
 CAPTURE_ORDER = ("captured_at", "capture_id")
 
@@ -37,4 +39,4 @@ def latest_capture(rows: DataFrame, keys: Sequence[str], order: Sequence[str] =
         newest = rows.groupBy(*keys).agg(F.max(order[0]).alias(order[0]))
     else:
         newest = rows.groupBy(*keys).agg(F.max(F.struct(*order)).alias("_newest")).select(*keys, "_newest.*")
-    return rows.join(newest, [*keys, *order], "left_semi").select(rows.columns)
+    return rows.join(join_side(newest, "newest"), [*keys, *order], "left_semi").select(rows.columns)

@@ -12,72 +12,85 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pollbook.operators.history import History, nearest, total
-from pollbook.session import materialize, materialize_with
+from pollbook.session import materialize
 
 # In a group up to this size each member meets a bounded number of others, so the work stays linear.
 SMALL_GROUP = 256
 
+_PAIR = ["item", "other", "degree", "other_degree"]
+
 
 def overlapping_pairs(
-    memberships: DataFrame, min_shared: int, min_similarity: Fraction = Fraction(0), small: int = SMALL_GROUP
+    memberships: DataFrame,
+    item: str,
+    min_shared: int,
+    min_similarity: Fraction = Fraction(0),
+    small: int = SMALL_GROUP,
 ) -> DataFrame:
     """Each pair of an ``item`` and an ``other`` that reaches both bounds, once.
 
-    ``memberships`` has the columns ``item`` and ``group``, and may repeat. The two items are in ``degree`` and
-    ``other_degree`` groups, ``shared`` of them in common; ``similarity`` is that over the groups with either.
+    All other columns of ``memberships`` identify the group; rows may repeat. The two items are in ``degree``
+    and ``other_degree`` groups, ``shared`` of them in common; ``similarity`` is that over those with either.
     """
-    members = memberships.select("item", "group").distinct()
-    degrees = members.groupBy("item").agg(F.count("*").alias("degree")).where(F.col("degree") >= min_shared)
-    members = materialize(members.join(materialize(degrees, "degrees"), "item"), "members")
-    large = members.groupBy("group").agg(F.count("*").alias("size")).where(F.col("size") > small)
-    large, found = materialize_with(large, "large-groups", groups=F.count("*"))
+    group = [name for name in memberships.columns if name != item]
+    distinct = memberships.withColumnRenamed(item, "name").distinct()
+    items = distinct.groupBy("name").agg(F.count("*").alias("degree")).where(F.col("degree") >= min_shared)
+    # Items meet under numbers, which are cheaper to hash and shuffle. Storing them fixes the numbers.
+    items = materialize(items.withColumn("item", F.monotonically_increasing_id()), "items")
+    members = materialize(distinct.join(items, "name").drop("name"), "members")
+    large = members.groupBy(group).agg(F.count("*").alias("size")).where(F.col("size") > small)
 
     def qualifies(shared: Column) -> Column:
         either = F.col("degree") + F.col("other_degree") - shared
-        return (shared >= min_shared) & (shared * min_similarity.denominator >= either * min_similarity.numerator)
-
-    could_match = qualifies(F.least("degree", "other_degree"))
-    shared = F.col("shared")
-    if found["groups"]:
-        needed = F.ceil(F.col("degree") * min_similarity.numerator / min_similarity.denominator)
-        members = materialize(_withhold(members, large, F.greatest(needed, F.lit(min_shared))), "prefixes")
-        candidates = _meet_in_prefixes(members, could_match, small).where(qualifies(shared + F.col("withheld")))
-        pairs = _add_withheld(materialize(candidates, "candidates"), members)
+        is_similar = shared * min_similarity.denominator >= either * min_similarity.numerator
+        return (shared >= min_shared) & is_similar
+
+    shared, could_match = F.col("shared"), qualifies(F.least("degree", "other_degree"))
+    if large.isEmpty():
+        pairs = _meet(members, members, group, (F.col("item") < F.col("other")) & could_match)
     else:
-        pairs = _meet(members, members, ["group"], (F.col("item") < F.col("other")) & could_match)
+        for_similarity = F.ceil(F.col("degree") * min_similarity.numerator / min_similarity.denominator)
+        members = _withhold(members, large, group, F.greatest(for_similarity, F.lit(min_shared)))
+        met = _meet_in_prefixes(members, group, could_match, small)
+        pairs = _add_withheld(met.where(qualifies(shared + F.col("withheld"))), members, group)
+
     similarity = shared / (F.col("degree") + F.col("other_degree") - shared)
-    return pairs.where(qualifies(shared)).withColumn("similarity", similarity)
+    named = pairs.where(qualifies(shared)).withColumn("similarity", similarity)
+    for side in ("item", "other"):
+        names = items.select(F.col("item").alias(side), "name")
+        named = named.join(names, side).drop(side).withColumnRenamed("name", side)
+    return named.select(*_PAIR, "shared", "similarity")
 
 
 def _meet(left: DataFrame, right: DataFrame, keys: list[str], condition: Column, *carried: str) -> DataFrame:
-    """Count the ``shared`` keys of the items that meet. Meetings are summed as they arise, before any shuffle."""
+    """Count the ``shared`` keys of the items that meet. Meetings are summed before they are shuffled."""
     others = right.toDF(*(name if name in keys else f"other_{name}" for name in right.columns))
     # The join's work is far larger than its input, so Spark must not merge its tasks by input size.
     tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         left.repartition(tasks, *keys)
-        .join(others.withColumnRenamed("other_item", "other"), keys)
+        .join(others.withColumnRenamed("other_item", "other").hint("merge"), keys)
         .where(condition)
-        .groupBy("item", "other", "degree", "other_degree", *carried)
+        .groupBy(*_PAIR, *carried)
         .agg(F.count("*").alias("shared"))
     )
 
 
-def _withhold(members: DataFrame, large: DataFrame, needed: Column) -> DataFrame:
+def _withhold(members: DataFrame, large: DataFrame, group: list[str], needed: Column) -> DataFrame:
     """Flag each item's withheld groups. Its other rows learn how many those are, and the smallest: ``cut``."""
-    sized = members.join(large, "group", "left").fillna({"size": 0})
+    sized = members.join(materialize(large, "large-groups"), group, "left").fillna({"size": 0})
     is_withheld = (F.col("size") > 0) & (F.zeroifnull("_larger") < needed - 1)
-    return (
-        History.of(sized, ["item"], ["size", "group"], sized_by=members)
+    flagged = (
+        History.of(sized, ["item"], ["size", *group], sized_by=members)
         .after(_larger=total(F.lit(1)))
-        .after(withheld=total(is_withheld.cast("int")), cut=nearest(F.when(is_withheld, F.struct("size", "group"))))
+        .after(withheld=total(is_withheld.cast("int")), cut=nearest(F.when(is_withheld, F.struct("size", *group))))
         .result()
         .withColumns({"is_withheld": is_withheld, "withheld": F.zeroifnull("withheld")})
-        .drop("_larger")
     )
+    return materialize(flagged.drop("_larger"), "prefixes")
 
 
-def _meet_in_prefixes(members: DataFrame, could_match: Column, small: int) -> DataFrame:
+def _meet_in_prefixes(members: DataFrame, group: list[str], could_match: Column, small: int) -> DataFrame:
     """Let items meet in the groups that neither withholds. ``item`` is the one with the lower cut.
 
     What remains of a large group is cut into blocks, so that its meetings spread over many tasks.
@@ -91,21 +104,24 @@ def _meet_in_prefixes(members: DataFrame, could_match: Column, small: int) -> Da
     return _meet(
         prefixes.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1))),
         prefixes.withColumn("block", F.pmod(F.xxhash64("item"), blocks)),
-        ["group", "block"],
+        [*group, "block"],
         (rank("cut", "item") < rank("other_cut", "other")) & could_match,
         "withheld",
     )
 
 
-def _add_withheld(candidates: DataFrame, members: DataFrame) -> DataFrame:
+def _add_withheld(met: DataFrame, members: DataFrame, group: list[str]) -> DataFrame:
     """Complete the counts. Any shared group not yet counted is one that ``item``, cut lower, has withheld."""
-    pair = ["item", "other", "degree", "other_degree"]
-    withheld = members.where("is_withheld").select("item", "group")
-    confirmed = candidates.join(withheld, "item").join(
-        members.where(F.col("size") > 0).withColumnRenamed("item", "other"), ["other", "group"], "left_semi"
+    candidates = materialize(met, "candidates")
+    withheld = members.where("is_withheld").select("item", *group)
+    in_large_groups = members.where(F.col("size") > 0).select(F.col("item").alias("other"), *group)
+    confirmed = (
+        candidates.where(F.col("withheld") > 0)
+        .join(withheld, "item")
+        .join(in_large_groups, ["other", *group], "left_semi")
+        .select(*_PAIR, F.lit(1).alias("shared"))
     )
-    counts = candidates.select(*pair, "shared").unionByName(confirmed.select(*pair, F.lit(1).alias("shared")))
-    return counts.groupBy(pair).agg(F.sum("shared").alias("shared"))
+    return candidates.select(*_PAIR, "shared").union(confirmed).groupBy(_PAIR).agg(F.sum("shared").alias("shared"))
 
 
 def both_ways(pairs: DataFrame) -> DataFrame:

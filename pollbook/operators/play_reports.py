@@ -15,7 +15,7 @@ from pollbook.operators.graphs import page_rank
 from pollbook.operators.grouping import subtotals, top_per_group
 from pollbook.operators.history import History, total
 from pollbook.operators.overlap import both_ways, overlapping_pairs
-from pollbook.session import materialize
+from pollbook.session import join_side, materialize
 
 
 def plays(ledger: DataFrame) -> DataFrame:
@@ -26,7 +26,7 @@ def plays(ledger: DataFrame) -> DataFrame:
     openings = ledger.groupBy(GAME_KEY).agg(F.min("create_time").alias("create_time"))
     return (
         ledger.where(F.isnotnull("appid") & (F.col("playtime") > 0))
-        .join(openings, [*GAME_KEY, "create_time"], "left_anti")
+        .join(join_side(openings, "openings"), [*GAME_KEY, "create_time"], "left_anti")
         .withColumn("play_date", utc_day("create_time"))
     )
 
@@ -56,7 +56,7 @@ def game_leaderboards(ledger: DataFrame) -> DataFrame:
     players = materialize(sums.where(minutes > 0), "players")
     levels = players.groupBy("appid", minutes).count()
     standings = (
-        History.of(levels, ["appid"], ["total_minutes"], sized_by=players)
+        History.of(levels, ["appid"], ["total_minutes"])
         .through(up_to=total(tied), minutes_up_to=total(tied * minutes))
         .after(above=total(tied), minutes_above=total(tied * minutes))
         .result()
@@ -179,7 +179,7 @@ def game_switch_rank(played: DataFrame) -> DataFrame:
 def co_played_games(snapshot: DataFrame, places: int = 10, min_shared: int = 2) -> DataFrame:
     """For each game, the games whose players overlap with its own most, from libraries of every size."""
     played = snapshot.where(F.isnotnull("appid") & (F.col("playtime_forever") > 0))
-    pairs = overlapping_pairs(played.select("appid", "owner_id").toDF("item", "group"), min_shared)
+    pairs = overlapping_pairs(played.select(GAME_KEY), "appid", min_shared)
     named = both_ways(pairs).select("item", "other", "shared", "similarity")
     named = named.toDF("appid", "other_appid", "shared_owners", "similarity")
     return top_per_group(named, ["appid"], [F.desc("similarity"), F.desc("shared_owners"), "other_appid"], places)

@@ -17,7 +17,7 @@ from pollbook.operators.grouping import subtotals, top_per_group
 from pollbook.operators.latest import latest_capture
 from pollbook.operators.overlap import overlapping_pairs
 from pollbook.operators.rankings import LIST, SLICE
-from pollbook.session import materialize
+from pollbook.session import join_side
 
 
 def daily_digest(rankings: DataFrame, entities: DataFrame) -> DataFrame:
@@ -48,7 +48,7 @@ def rank_movements(rankings: DataFrame) -> DataFrame:
         entered=before.isNull(), left=now.isNull(), up=now < before, down=now > before, same=F.lit(True)
     )
     return (
-        rankings.join(slices, SLICE)
+        rankings.join(join_side(slices, "slices"), SLICE)
         .select(*LIST, name_key(), sides.alias("list_date", "previous_date", "current_rank", "previous_rank"))
         .dropna(subset=["list_date", "previous_date"])
         .groupBy(*SLICE, "name_key", "previous_date")
@@ -182,10 +182,9 @@ def co_listing_clusters(
     rankings: DataFrame, min_shared: int = 3, min_similarity: Fraction = Fraction(1, 3)
 ) -> DataFrame:
     """Waves of repositories that are chained together by being listed in much the same slices."""
-    listed = rankings.select(name_key().alias("item"), F.struct(*SLICE).alias("group"))
-    links = overlapping_pairs(listed, min_shared, min_similarity).select("item", "other")
-    linked = connected_components(links).toDF("name_key", "cluster_key")
-    sizes = materialize(linked.groupBy("cluster_key").count(), "cluster-sizes")
+    links = overlapping_pairs(rankings.select(name_key(), *SLICE), "name_key", min_shared, min_similarity)
+    linked = connected_components(links.select("item", "other")).toDF("name_key", "cluster_key")
+    sizes = join_side(linked.groupBy("cluster_key").count(), "cluster-sizes")
     names = rankings.select(name_key()).distinct()
     return names.join(linked.join(sizes, "cluster_key"), "name_key", "left").select(
         "name_key",

@@ -113,7 +113,7 @@ def upsert_entities(entities: DataFrame, sightings: DataFrame, count_days: bool
         "top_in_trending": F.least("top_in_trending", seen["top_in_trending"]),
         "last_in_trending": F.greatest(stored_last, seen["last_in_trending"]),
         "in_trending_time": (
-            seen_if(is_new, "in_trending_time") + F.zeroifnull(later_days)
+            seen_if(is_new, "in_trending_time") + F.zeroifnull("_later_days")
             if count_days
             else F.when(is_new, 1).otherwise(F.col("in_trending_time"))
         ),
@@ -121,8 +121,10 @@ def upsert_entities(entities: DataFrame, sightings: DataFrame, count_days: bool
     return (
         entities.select("*", name_key())
         .join(stats.select("name_key", F.struct("*").alias("seen")), "name_key", "full")
+        # A step of its own: beside the new last day, the lambda would resolve to that and not to the stored one.
+        .withColumn("_later_days", later_days)
         .withColumns(merged)
-        .drop("name_key", "seen")
+        .select(entities.columns)
     )
 
 

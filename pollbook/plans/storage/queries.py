@@ -14,6 +14,7 @@ from pollbook.jobs import export
 from pollbook.operators import libraries, quality, rankings
 from pollbook.plans.common import DEFAULT_AS_OF, new_workspace
 from pollbook.session import materialize
+from pollbook.sinks.jdbc import embedded_database
 from pollbook.sources.tables import read_database_table, read_input
 
 _TOP_OF_LIST = (*rankings.SLICE, "sort_index", "repository_name")
@@ -73,18 +74,18 @@ def overwrite_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return space.snapshot.read()
 
 
-def database_round_trip(spark: SparkSession, folder: str, url: str | None = None) -> DataFrame:
+def database_round_trip(spark: SparkSession, folder: str, url: str | None = None, connections: int = 2) -> DataFrame:
     """The current libraries as read from a relational table into which they were loaded twice.
 
     Without a ``url`` the database is an embedded one in memory. Only its own process sees it, so that works
     in local mode alone; a cluster needs the address of a database that the executors can reach.
     """
     space, table = new_workspace(spark, folder, "database"), "owned_games"
-    url = url or f"jdbc:derby:memory:pollbook_{uuid.uuid4().hex};create=true"
+    url = url or embedded_database(spark)
     storable = export.storable_snapshot(space)
-    export.export_snapshot(storable, url, table)
-    export.export_snapshot(storable, url, table)
-    return read_database_table(spark, url, table, split_by="owner_id")
+    export.export_snapshot(storable, url, table, connections)
+    export.export_snapshot(storable, url, table, connections)
+    return read_database_table(spark, url, table, "owner_id", connections)
 
 
 def conform_snapshots(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:

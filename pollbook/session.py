@@ -3,10 +3,10 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Sequence
-from typing import Any
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -14,11 +14,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs the next stage a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Streams never forget a key, so their state must be able to outgrow the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Recording the Python call site of every expression slows down the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -27,13 +24,31 @@ def build_session(app_name: str = "pollbook") -> SparkSession:
     return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one process."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of the block, those ``settings`` on which the session has no opinion."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may do without one."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_local(spark):
         raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="pollbook-"))
     return context.getCheckpointDir()
@@ -45,23 +60,27 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``rows`` to the shared folder and read them back.
-
-    This cuts the lineage in a way that survives lost executors. It also tells Spark the real size of the
-    rows, and turns an aggregate into a plain scan, against which a skewed join can be split at run time.
-    """
+    """Write ``rows`` to the shared folder and read them back: a cut in the lineage that no executor holds."""
     path = new_folder(rows.sparkSession, purpose)
     rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize_with(rows: DataFrame, purpose: str, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """``materialize`` the rows, and take some aggregates over all of them."""
-    stored = materialize(rows, purpose)
-    return stored, stored.agg(*(measure.alias(name) for name, measure in measures.items())).first().asDict()
+def join_side(aggregate: DataFrame, purpose: str) -> DataFrame:
+    """Prepare an aggregate for a join with a much larger or a skewed table.
+
+    Spark takes an aggregate to be about as large as its input, so it would shuffle the other side in full,
+    and it cannot split a hot key in a join that sits directly on an aggregate. Unless even that estimate
+    allows a broadcast, the aggregate is therefore stored first. Spark then sees its real size: it broadcasts
+    a small one, and joins a large one by a shuffle in which it can split hot keys.
+    """
+    estimate = aggregate._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if estimate <= aggregate.sparkSession._jconf.autoBroadcastJoinThreshold():
+        return aggregate
+    return materialize(aggregate, purpose)
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Give every core a share of a scan that has only a few splits, ahead of costly work on each row.
 
     A large input has enough splits and is not shuffled.
@@ -69,4 +88,4 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if rows.isStreaming or rows.rdd.getNumPartitions() >= cores:
         return rows
-    return rows.repartition(cores, key)
+    return rows.repartition(cores, *keys)

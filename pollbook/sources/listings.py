@@ -9,15 +9,14 @@ from pollbook import schemas
 from pollbook.functions.text import first_number, is_blank, strip, whole_number
 from pollbook.session import spread
 from pollbook.sources.captures import judge
-from pollbook.sources.markup import page_entries
+from pollbook.sources.markup import FIELDS, page_entries
 
-_RAW_FIELDS = ("href", "language", "stars", "forks", "gain")
-_RAW_ENTRIES = ArrayType(schemas.columns(**dict.fromkeys(_RAW_FIELDS, schemas.TEXT)))
+_RAW_ENTRIES = ArrayType(schemas.columns(**dict.fromkeys(FIELDS, schemas.TEXT)))
 
 
 def _raw_entries(pages: pa.Array) -> pa.Array:
-    entry = pa.struct([(name, pa.string()) for name in _RAW_FIELDS])
-    return pa.array([page_entries(page.as_py()) for page in pages], pa.list_(entry))
+    entry = pa.struct([(name, pa.string()) for name in FIELDS])
+    return pa.array(page_entries(page.as_py() for page in pages), pa.list_(entry))
 
 
 def _typed_entry(raw: Column, index: Column) -> Column:

@@ -1,114 +1,124 @@
-"""Cut the raw fields of each entry out of one ranking page.
+"""Cut the raw fields of each entry out of ranking pages.
 
 This is the only step of the page parse that needs Python: which element an end tag closes depends on the
 elements still open, and Spark's XML functions refuse HTML. Cleaning and validation happen in the JVM.
 """
 
 import re
-from dataclasses import dataclass, field
+from bisect import bisect_right
+from collections import defaultdict
+from collections.abc import Callable, Iterable
+from functools import lru_cache
 from html import unescape
+from typing import NamedTuple
 
-# How the page marks an entry and its fields.
+# How a page marks an entry and its fields.
 ENTRY_CLASS = "Box-row"
 COUNT_CLASSES = frozenset({"Link", "Link--muted"})
 GAIN_CLASS = "float-sm-right"
 LANGUAGE_PROPERTY = "programmingLanguage"
 
+FIELDS = ("href", "language", "stars", "forks", "gain")
+
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_INSIDE_TAG = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+"""
 _MARKUP = re.compile(
-    rf"""<(?:
-        (?P<raw>script|style)(?=[\s/>]).*?(?:</(?P=raw)(?=[\s/>])[^>]*>|\Z)
-      | (?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>{_INSIDE_TAG})(?:>|\Z)
-      | !--.*?(?:-->|\Z)
+    r"""(<(?:
+        script(?=[\s/>]) .*? (?:</script(?=[\s/>])[^>]*>|\Z)
+      | style(?=[\s/>]) .*? (?:</style(?=[\s/>])[^>]*>|\Z)
+      | /?[a-z][^\s/>]*+ (?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+ >?
+      | !-- .*? (?:-->|\Z)
       | [!?][^>]*>?
-    )""",
+    ))""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
+_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)(.*)>\Z", re.ASCII | re.DOTALL)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
-_ENDS_IN_BARE_VALUE = re.compile(r"""=\s*[^\s"']+\Z""", re.ASCII)
-
-
-@dataclass(slots=True)
-class _Element:
-    """Where the content of an element lies in the page. ``stop`` is unknown while it is open."""
-
-    start: int
-    stop: int | None = None
-
-    def text(self, page: str) -> str:
-        pieces = _MARKUP.split(page[self.start : self.stop])[:: _MARKUP.groups + 1]
-        return "".join(map(unescape, pieces))
-
-
-@dataclass(slots=True)
-class _Entry:
-    """The first element of each kind inside one article."""
 
-    article: _Element
-    heading: _Element | None = None
-    href: str | None = None
-    language: _Element | None = None
-    gain: _Element | None = None
-    counts: list[_Element] = field(default_factory=list)
 
-    def notice(self, tag: str, attributes: dict[str, str], classes: list[str], element: _Element) -> None:
-        if tag == "h2":
-            self.heading = self.heading or element
-        elif tag == "a":
-            if self.href is None and self.heading and self.heading.stop is None:
-                self.href = attributes.get("href", "")
-            if COUNT_CLASSES.issubset(classes):
-                self.counts.append(element)
-        elif tag == "span":
-            if attributes.get("itemprop") == LANGUAGE_PROPERTY:
-                self.language = self.language or element
-            if GAIN_CLASS in classes:
-                self.gain = self.gain or element
-
-    def fields(self, page: str) -> tuple[str | None, ...]:
-        stars, forks, *_ = *self.counts, None, None
-        return self.href, *(part and part.text(page) for part in (self.language, stars, forks, self.gain))
-
-
-def _attributes(source: str) -> dict[str, str]:
-    pairs = _ATTRIBUTE.findall(source)
-    return {name.lower(): unescape(double or single or bare) for name, double, single, bare in pairs}
-
-
-def page_entries(page: str | None) -> list[tuple[str | None, ...]]:
-    """The link, language, stars, forks and gain of each entry, in page order, as text or ``None``.
+class _Tag(NamedTuple):
+    name: str = ""
+    opens: bool = False
+    closes: bool = False
+    roles: tuple[str, ...] = ()
+    href: str = ""
+
+
+def _read_tag(markup: str) -> _Tag:
+    match = _TAG.match(markup)
+    if not match or (name := match[2].lower()) in _VOID_TAGS or name in ("script", "style"):
+        return _Tag()
+    if match[1]:
+        return _Tag(name, closes=True)
+    pairs = _ATTRIBUTE.findall(match[3])
+    attributes = {key.lower(): unescape(double or single or bare) for key, double, single, bare in pairs}
+    classes = attributes.get("class", "").split()
+    roles = {
+        "entry": name == "article" and ENTRY_CLASS in classes,
+        "heading": name == "h2",
+        "link": name == "a",
+        "count": name == "a" and COUNT_CLASSES.issubset(classes),
+        "language": name == "span" and attributes.get("itemprop") == LANGUAGE_PROPERTY,
+        "gain": name == "span" and GAIN_CLASS in classes,
+    }
+    # A final slash closes the element, unless it belongs to an unquoted value.
+    closes = match[3].endswith("/") and not (pairs and pairs[-1][3] and match[3].endswith(pairs[-1][3]))
+    return _Tag(name, True, closes, tuple(filter(roles.get, roles)), attributes.get("href", ""))
+
+
+class _Page:
+    """A page as alternating text and markup. An element is the index of its start tag.
 
     An end tag closes the nearest open element of its name, with everything opened inside it; one that
     matches nothing is ignored. What is still open at the end of the page ends there.
     """
-    entries: list[_Entry] = []
-    open_entries: list[_Entry] = []
-    open_tags: list[str] = []
-    open_elements: list[_Element | None] = []
-    for token in _MARKUP.finditer(page or ""):
-        _, closes, tag, source = token.groups()
-        if tag is None or (tag := tag.lower()) in _VOID_TAGS:
-            continue
-        if not closes:
-            element = None
-            if tag == "article" or (open_entries and tag in ("a", "span", "h2")):
-                element, attributes = _Element(token.end()), _attributes(source)
-                classes = attributes.get("class", "").split()
-                for entry in open_entries:
-                    entry.notice(tag, attributes, classes, element)
-                if tag == "article" and ENTRY_CLASS in classes:
-                    entries.append(_Entry(element))
-                    open_entries.append(entries[-1])
-            open_tags.append(tag)
-            open_elements.append(element)
-            closes = source.endswith("/") and not _ENDS_IN_BARE_VALUE.search(source)
-        if closes and tag in open_tags:
-            closed = None
-            while closed != tag:
-                closed, element = open_tags.pop(), open_elements.pop()
-                if element:
-                    element.stop = token.start()
-                    if open_entries and element is open_entries[-1].article:
-                        open_entries.pop()
-    return [entry.fields(page) for entry in entries]
+
+    def __init__(self, html: str, read_tag: Callable[[str], _Tag]):
+        self._parts = _MARKUP.split(html)
+        self._tags = list(map(read_tag, self._parts[1::2]))
+        self._elements = elements = defaultdict(list)
+        self._ends = ends = [len(self._tags)] * len(self._tags)
+        stack, open_count = [], defaultdict(int)
+        for index, (name, opens, closes, roles, _) in enumerate(self._tags):
+            if opens:
+                stack.append((name, index))
+                open_count[name] += 1
+                for role in roles:
+                    elements[role].append(index)
+            if closes and open_count[name]:
+                closed = None
+                while closed != name:
+                    closed, start = stack.pop()
+                    open_count[closed] -= 1
+                    ends[start] = index
+
+    def _find(self, role: str, inside: int | None, skip: int = 0) -> int | None:
+        if inside is None:
+            return None
+        candidates = self._elements[role]
+        at = bisect_right(candidates, inside) + skip
+        return candidates[at] if at < len(candidates) and candidates[at] < self._ends[inside] else None
+
+    def _text(self, role: str, inside: int, skip: int = 0) -> str | None:
+        element = self._find(role, inside, skip)
+        if element is None:
+            return None
+        return "".join(map(unescape, self._parts[2 * element + 2 : 2 * self._ends[element] + 1 : 2]))
+
+    def _fields(self, entry: int) -> tuple[str | None, ...]:
+        link = self._find("link", self._find("heading", entry))
+        return (
+            None if link is None else self._tags[link].href,
+            self._text("language", entry),
+            self._text("count", entry),
+            self._text("count", entry, skip=1),
+            self._text("gain", entry),
+        )
+
+    def entries(self) -> list[tuple[str | None, ...]]:
+        return [self._fields(entry) for entry in self._elements["entry"]]
+
+
+def page_entries(pages: Iterable[str | None]) -> list[list[tuple[str | None, ...]]]:
+    """For each page, the ``FIELDS`` of its entries in page order, as raw text or ``None``."""
+    read_tag = lru_cache(maxsize=1 << 16)(_read_tag)
+    return [_Page(page or "", read_tag).entries() for page in pages]

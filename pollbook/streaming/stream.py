@@ -5,15 +5,36 @@ from collections.abc import Callable
 from datetime import timedelta
 from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from pollbook.folders import Folder
 from pollbook.jobs.workspace import Workspace
+from pollbook.session import default_settings, is_local
 from pollbook.sinks.commits import Journal, UpsertTable
 from pollbook.sinks.quarantine import split_rejects
 from pollbook.sources.tables import stream_input
 
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_PLAIN_RENAMES = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+
+
+def _state_settings(spark: SparkSession, checkpoint: str) -> dict[str, str]:
+    # No key is ever forgotten, so state must be able to outgrow the heap.
+    settings = {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKS_DB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.streaming.join.stateFormatVersion": "3",
+    }
+    if Folder(spark, checkpoint).is_mounted():
+        # A rename is atomic there anyway, and the default manager starts several processes for each one.
+        settings["spark.sql.streaming.checkpointFileManagerClass"] = _PLAIN_RENAMES
+    if is_local(spark):
+        # State partitions are never merged at run time, and 200 of them swamp a single machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return settings
+
 
 def batch_name(batch_id: int) -> str:
     """The name under which a batch is written to a journal."""
@@ -44,16 +65,13 @@ class Stream(ABC):
 
     def start(self, every: timedelta | None = None) -> StreamingQuery:
         """Resume from the checkpoint. Without ``every``, stop once all files that have arrived are done."""
-        streams = {table: stream_input(self.space.spark, self.space.inputs, table) for table in self.inputs}
+        spark = self.space.spark
+        streams = {table: stream_input(spark, self.space.inputs, table) for table in self.inputs}
         trigger = {"processingTime": f"{every.total_seconds()} seconds"} if every else {"availableNow": True}
-        return (
-            self.transform(**streams)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", self._path("checkpoint"))
-            .foreachBatch(self.write_batch)
-            .trigger(**trigger)
-            .start()
-        )
+        writer = self.transform(**streams).writeStream.outputMode(self.output_mode).trigger(**trigger)
+        checkpoint = self._path("checkpoint")
+        with default_settings(spark, _state_settings(spark, checkpoint)):
+            return writer.foreachBatch(self.write_batch).start(checkpointLocation=checkpoint)
 
     def _path(self, table: str) -> str:
         return self.space.path(f"streams/{self.name}/{table}")

@@ -7,7 +7,7 @@ from pyspark.sql.types import ArrayType
 from pollbook.operators import counters
 from pollbook.operators.counters import GAME_KEY
 from pollbook.operators.history import History, highest
-from pollbook.operators.latest import first_row, last_row
+from pollbook.operators.latest import last_row
 from pollbook.schemas import BOOKINGS, GAME_COLUMNS, INCREMENT_COLUMNS, INSTANT, LONG, TEXT, columns
 from pollbook.sinks.commits import Journal, UpsertTable
 from pollbook.sources.libraries import flatten_owned_games, parse_owned_games
@@ -53,11 +53,10 @@ def book_arrivals(arrivals: DataFrame, balances: DataFrame) -> DataFrame:
 
     A balance enters its game's history as a first reading, so the rule is exactly that of the batch backfill.
     """
-    first_seen = first_row(arrivals, [*GAME_KEY, "captured_at"], ["landed_at", "pos"])
     # A balance has no arrival time, and null sorts first.
-    rows = first_seen.unionByName(balances.withColumnsRenamed(counters.COUNTERS), allowMissingColumns=True)
+    rows = arrivals.unionByName(balances.withColumnsRenamed(counters.COUNTERS), allowMissingColumns=True)
     in_time = (
-        History.of(rows, GAME_KEY, ["landed_at", "captured_at"], sized_by=arrivals)
+        History.of(rows, GAME_KEY, ["landed_at", "captured_at"], first_by="pos", sized_by=arrivals)
         .before(_newest=highest("captured_at"))
         .where(F.isnull("_newest") | (F.col("captured_at") > F.col("_newest")))
     )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pollbook import plans
 from pollbook.chat_models import HttpChatModel
 from pollbook.functions.clock import in_utc
-from pollbook.jobs import export, idle, repositories, summaries, usage
+from pollbook.jobs import export, idle, landing, repositories, summaries, usage
 from pollbook.jobs.workspace import Workspace
 from pollbook.operators.enrichment import MAX_DETAIL_AGE
 from pollbook.operators.idle import IDLE_AFTER
@@ -75,9 +75,9 @@ def _export(space: Workspace, url: str, table: str, connections: int) -> None:
     export.export_snapshot(export.storable_snapshot(space), url, table, connections)
 
 
-def _stream(space: Workspace, name: str, every: timedelta | None) -> None:
+def _stream(space: Workspace, name: str, every: timedelta | None, max_files: int | None) -> None:
     """Run a stream, until it has caught up or, with --every, until it is stopped."""
-    STREAMS[name](space).start(every).awaitTermination()
+    STREAMS[name](space).start(every, max_files).awaitTermination()
 
 
 def _query(space: Workspace, name: str, as_of: datetime) -> None:
@@ -104,9 +104,14 @@ def _parser() -> argparse.ArgumentParser:
         "--table": {"required": True, "help": "the table to create or replace"},
         "--connections": {"type": int, "default": 8, "help": "the most connections at one time"},
     }
-    stream = {"name": {"choices": list(STREAMS)}, "--every": {"type": seconds, "help": "seconds between batches"}}
+    stream = {
+        "name": {"choices": list(STREAMS)},
+        "--every": {"type": seconds, "help": "seconds between batches"},
+        "--max-files": {"type": int, "help": "the most new files in one batch"},
+    }
     query = {"name": {"choices": sorted(ready_made_queries()), "metavar": "NAME", "help": "%(choices)s"}}
     commands = {
+        "unpack-landing": (landing.unpack_landing, {}),
         "load-rankings": (repositories.load_rankings, run_id),
         "enrich": (repositories.enrich, as_of | run_id | max_age),
         "load-and-enrich": (repositories.load_and_enrich, as_of | run_id | max_age),

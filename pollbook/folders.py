@@ -1,5 +1,7 @@
 """Folder operations on any file system that Spark can reach. Nothing here deletes."""
 
+from functools import partial
+
 from pyspark.sql import SparkSession
 
 
@@ -8,7 +10,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._java = partial(getattr, spark._jvm)
+        self._path_class = self._java("org.apache.hadoop.fs.Path")
         self._files = self._at("").getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _at(self, name: str):
@@ -22,11 +25,13 @@ class Folder:
         """Whether a file or folder of that name exists."""
         return self._files.exists(self._at(name))
 
-    def children(self) -> list[str]:
-        """The sorted names directly inside the folder; none if it does not exist."""
-        if not self.has(""):
-            return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._at("")))
+    def children(self, holding: str = "") -> list[str]:
+        """The names directly inside the folder, or only those of the folders ``holding`` a given file."""
+        entries = self._files.globStatus(self._at(f"*/{holding}"))
+        # Joined in the JVM, as fetching thousands of entries one by one would take seconds.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = self._java("scala.collection.immutable.ArraySeq").unsafeWrapArray(paths).mkString("\0")
+        return [path.split("/")[-2 if holding else -1] for path in listing.split("\0") if path]
 
     def mark(self, name: str) -> None:
         """Create an empty marker file."""

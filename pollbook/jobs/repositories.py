@@ -1,6 +1,7 @@
 """Load ranking pages, then refresh the repositories on them."""
 
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,8 +10,8 @@ from pollbook.functions.clock import in_utc
 from pollbook.functions.text import is_blank, name_key
 from pollbook.jobs.workspace import Workspace
 from pollbook.operators import enrichment
-from pollbook.operators.rankings import ranking_facts, upsert_entities
-from pollbook.session import materialize
+from pollbook.operators.rankings import rankings_of_pages, upsert_entities
+from pollbook.session import materialize, side_by_side
 from pollbook.sinks.commits import check_label
 from pollbook.sources import repositories
 from pollbook.sources.listings import extract_listing, parse_pages
@@ -30,23 +31,28 @@ def load_rankings(space: Workspace, run_id: str) -> DataFrame:
     The newest page of a slice gives its ranking, but every accepted page counts for the statistics. Both
     writes can be repeated without effect, so a run that stopped between them is simply started again.
     """
-    label = _ranked(run_id)
-    sightings = extract_listing(space.accept(parse_pages(space.read("listing_captures")), "listing"))
-    rankings = space.rankings
-    rankings.create_if_absent(space.initial("rankings"))
-    rankings.replace_slices(materialize(ranking_facts(sightings), "slices"))
-    space.write_entities(upsert_entities(space.current_entities(), sightings), label)
+    label, captures, rankings = _ranked(run_id), space.read("listing_captures"), space.rankings
+    pages, _ = side_by_side(
+        space.spark,
+        lambda: space.accept(parse_pages(captures), "listing"),
+        lambda: rankings.create_if_absent(space.initial("rankings")),
+    )
+    side_by_side(
+        space.spark,
+        lambda: rankings.replace_slices(materialize(rankings_of_pages(pages), "slices")),
+        lambda: space.write_entities(upsert_entities(space.current_entities(), extract_listing(pages)), label),
+    )
     return rankings.read()
 
 
-def refreshed_repositories(space: Workspace, answers: DataFrame) -> DataFrame:
-    """Details and readme of each repository for which both of its latest ``answers`` are usable."""
+def usable_answers(space: Workspace, *endpoints: str) -> list[DataFrame]:
+    """Parse the landed answers of each endpoint, quarantine the failed ones and return the others."""
     captures = space.read("repo_captures")
-    details = space.accept(repositories.parse_details(captures), "detail")
-    documents = space.accept(repositories.parse_documents(captures), "readme")
-    return enrichment.attach_documents(
-        enrichment.still_current(details, answers), enrichment.still_current(documents, answers)
-    )
+
+    def usable(endpoint: str) -> DataFrame:
+        return space.accept(repositories.PARSERS[endpoint](captures), endpoint)
+
+    return side_by_side(space.spark, *(partial(usable, endpoint) for endpoint in endpoints))
 
 
 def enrich(
@@ -63,8 +69,8 @@ def enrich(
     wanted = candidates.select(name_key(), is_blank("ai_summary").alias("lacks_summary"))
     answers = materialize(enrichment.latest_answers(captures).join(wanted, "name_key"), "answers")
 
-    refreshed = refreshed_repositories(space, answers)
-    completions = space.accept(repositories.parse_completions(captures), "completion")
+    details, documents, completions = usable_answers(space, "detail", "readme", "completion")
+    refreshed = enrichment.attach_documents(details, documents, answers)
     summaries = enrichment.still_current(completions, answers.where("lacks_summary"))
     gone = answers.where((F.col("endpoint") == "detail") & F.col("http_status").isin(*repositories.GONE_STATUSES))
 
@@ -87,8 +93,7 @@ def load_and_enrich(
     gives the fetcher time to answer for the repositories that the pages have added.
     """
     as_of = in_utc(as_of)
-    for table in ("listing_captures", "repo_captures"):
-        space.read(table)
+    space.require("listing_captures", "repo_captures")
     completed = space.entities.labels()
     if _ranked(run_id) not in completed:
         load_rankings(space, run_id)

@@ -17,7 +17,7 @@ from pollbook.sinks.quarantine import split_rejects
 from pollbook.sources.repositories import with_summary
 
 
-def _judged(answers: DataFrame) -> DataFrame:
+def _checked(answers: DataFrame) -> DataFrame:
     reason = first_label(model_error=F.isnotnull("error"), no_content=F.isnull("ai_summary"))
     return with_summary(answers).withColumn("reject_reason", reason).drop("payload")
 
@@ -53,10 +53,10 @@ def summarize(
         name_key(), F.sha2("request_json", 256).alias("prompt_id"), "request_json"
     )
     answers = Journal(space.spark, space.path("model_answers"), ANSWERS)
-    usable = _judged(answers.read()).where(F.isnull("reject_reason"))
+    usable = _checked(answers.read()).where(F.isnull("reject_reason"))
     fresh = _ask_in_waves(prompts.join(usable, "prompt_id", "left_anti"), answers, model, concurrency, wave_rows)
 
-    results = usable.join(prompts, "prompt_id", "left_semi").unionByName(_judged(fresh))
+    results = usable.join(prompts, "prompt_id", "left_semi").unionByName(_checked(fresh))
     generated, failed = split_rejects(results, space.path("screened/summary"))
     written = space.entities.overwrite(apply_summaries(entities, generated), "summarized")
     outcomes = generated.select("name_key", F.lit("generated").alias("outcome")).unionByName(

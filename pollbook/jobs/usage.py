@@ -1,7 +1,7 @@
 """Keep the library snapshot and the play-time ledger up to date."""
 
 from collections.abc import Callable
-from datetime import UTC, date, datetime, time, timedelta
+from datetime import UTC, date, datetime, time
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,9 +11,10 @@ from pollbook import schemas
 from pollbook.functions.clock import in_utc, instant, utc_day
 from pollbook.jobs.workspace import Workspace
 from pollbook.operators import counters
-from pollbook.operators.latest import CAPTURE_ORDER, latest_capture
+from pollbook.operators.latest import CAPTURE_ORDER, last_row
 from pollbook.operators.libraries import replace_libraries
-from pollbook.sinks.commits import Check, Journal, check_label
+from pollbook.session import materialize, side_by_side
+from pollbook.sinks.commits import Journal, check_label
 from pollbook.sources.libraries import flatten_owned_games, parse_owned_games
 
 _INITIAL_RUN = "initial"
@@ -30,10 +31,14 @@ def _opened_ledger(space: Workspace) -> Journal:
     return ledger
 
 
-def _book(ledger: Journal, snapshot: DataFrame, as_of: datetime, run: str, check: Check | None = None) -> DataFrame:
-    earlier = ledger.read_runs([label for label in ledger.labels() if label != run])
-    rows = counters.stamp_ledger(counters.counter_deltas(snapshot, earlier), earlier, as_of)
-    return ledger.append(rows, run, check)
+def _bookings(snapshot: DataFrame, earlier: DataFrame, as_of: datetime) -> DataFrame:
+    return counters.stamp_ledger(counters.counter_deltas(snapshot, earlier), earlier, as_of)
+
+
+def _libraries_of_day(libraries: DataFrame, day: date) -> DataFrame:
+    first, last = (instant(datetime.combine(day, bound, UTC)) for bound in (time.min, time.max))
+    polled = libraries.where(F.col("captured_at").between(first, last))
+    return flatten_owned_games(last_row(polled.select("owner_id", *CAPTURE_ORDER, "games"), ["owner_id"]))
 
 
 def refresh_snapshot(space: Workspace) -> DataFrame:
@@ -54,8 +59,10 @@ def book_usage(space: Workspace, as_of: datetime, run_id: str) -> DataFrame:
     runs = space.ledger.labels()
     if run in runs and run != runs[-1]:
         raise ValueError(f"Run {run_id} is complete, and later runs depend on its rows.")
-    snapshot = refresh_snapshot(space)
-    return _book(_opened_ledger(space), snapshot, as_of, run)
+    space.require("library_captures")
+    snapshot, ledger = side_by_side(space.spark, partial(refresh_snapshot, space), partial(_opened_ledger, space))
+    earlier = ledger.read_runs(set(ledger.labels()) - {run})
+    return ledger.append(_bookings(snapshot, earlier, as_of), run)
 
 
 def catch_up(space: Workspace, before_commit: Callable[[int, DataFrame], None] | None = None) -> DataFrame:
@@ -64,19 +71,20 @@ def catch_up(space: Workspace, before_commit: Callable[[int, DataFrame], None] |
     Days that are complete are skipped, so a stopped job is simply started again. ``before_commit`` sees how
     many runs are still to come and the written rows of each run; if it raises, that run does not count.
     """
-    libraries = _accepted_libraries(space)
-    ledger = _opened_ledger(space)
-    complete = ledger.labels()
-    days: list[date] = libraries.agg(F.collect_set(utc_day("captured_at"))).first()[0]
-    runs = {f"day-{day}": datetime.combine(day, time(), UTC) for day in sorted(days)}
-    pending = [run for run in runs if run not in complete]
-    for done, run in enumerate(pending, start=1):
-        start, captured_at = runs[run], F.col("captured_at")
-        of_day = libraries.where((captured_at >= instant(start)) & (captured_at < instant(start + timedelta(1))))
-        snapshot = flatten_owned_games(latest_capture(of_day, ["owner_id"], CAPTURE_ORDER))
-        check = partial(before_commit, len(pending) - done) if before_commit else None
-        _book(ledger, snapshot, start + timedelta(days=1, seconds=-1), run, check)
-    return ledger.read_runs(list(runs)).withColumn("run_date", utc_day("create_time"))
+    space.require("library_captures")
+    libraries, ledger = side_by_side(space.spark, partial(_accepted_libraries, space), partial(_opened_ledger, space))
+    days = libraries.agg(F.collect_set(utc_day("captured_at"))).first()[0]
+    runs = {f"day-{day}": day for day in days}
+    pending = sorted(runs.keys() - ledger.labels())
+    if pending:
+        # The ledger is summed once, however many days there are.
+        earlier = materialize(counters.carry_forward(ledger.read()), "balances")
+        for done, run in enumerate(pending, start=1):
+            day_end = datetime.combine(runs[run], time(23, 59, 59), UTC)
+            rows = _bookings(_libraries_of_day(libraries, runs[run]), earlier, day_end)
+            check = partial(before_commit, len(pending) - done) if before_commit else None
+            earlier = earlier.union(ledger.append(rows, run, check).select(earlier.columns))
+    return ledger.read_runs(runs).withColumn("run_date", utc_day("create_time"))
 
 
 def compact(space: Workspace, cutoff: datetime) -> DataFrame:

@@ -11,7 +11,7 @@ from pollbook.operators.rankings import LIST
 from pollbook.sinks.commits import Journal, VersionedTable
 from pollbook.sinks.quarantine import split_rejects
 from pollbook.sinks.slices import SlicedTable
-from pollbook.sources.tables import read_input, read_optional_input
+from pollbook.sources.tables import empty_table, has_input, read_input
 
 
 @dataclass(frozen=True)
@@ -36,12 +36,20 @@ class Workspace:
         return f"{self.output}/{table}"
 
     def read(self, table: str) -> DataFrame:
-        """An input table. A missing one fails here, before anything is written."""
+        """An input table."""
         return read_input(self.spark, self.inputs, table)
 
+    def require(self, *tables: str) -> None:
+        """Fail now, before anything is written, if one of these input tables is missing."""
+        missing = [table for table in tables if not has_input(self.spark, self.inputs, table)]
+        if missing:
+            raise FileNotFoundError(f"{self.inputs} lacks {', '.join(missing)}.")
+
     def initial(self, table: str) -> DataFrame:
         """The rows that a stored table starts from."""
-        return read_optional_input(self.spark, self.inputs, table)
+        if has_input(self.spark, self.inputs, table):
+            return self.read(table)
+        return empty_table(self.spark, schemas.INPUTS[table])
 
     def accept(self, parsed: DataFrame, source: str) -> DataFrame:
         """Put the rejects of a parser into the quarantine of ``source``, and return the accepted rows."""

@@ -103,7 +103,7 @@ def _topic_mixtures(entities: DataFrame, topics: int, terms: int) -> DataFrame:
     return mixtures.withColumn("top_terms", F.lit(top_terms)[F.col("topic")])
 
 
-def weekly_topics(entities: DataFrame, rankings: DataFrame, topics: int = 10, terms: int = 8) -> DataFrame:
+def weekly_topics(entities: DataFrame, rankings: DataFrame, topics: int, terms: int) -> DataFrame:
     """Themes of descriptions and readmes by latent Dirichlet allocation, and their weekly share of the lists.
 
     Each list place is divided among the themes of its repository, so a week's shares add up to 1. Words that

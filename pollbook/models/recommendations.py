@@ -28,7 +28,11 @@ def recommend_games(ledger: DataFrame, cutoff: datetime, places: int = 10, neigh
     pairs = both_ways(overlapping_pairs(held, "appid", min_shared=2))
     model = top_per_group(pairs, ["item"], [F.desc("shared"), F.desc("other_degree"), "other"], neighbours)
     model = materialize(model.select("item", "other", (F.col("shared") / F.col("degree")).alias("score")), "votes")
-    votes = spread(held, "owner_id").join(model, F.col("appid") == F.col("item")).select("owner_id", F.col("other").alias("appid"), "score")
+    votes = (
+        spread(held, "owner_id")
+        .join(model, F.col("appid") == F.col("item"))
+        .select("owner_id", F.col("other").alias("appid"), "score")
+    )
 
     # An owner of n games lacks at least `places` of the n + `places` most widely held.
     libraries = held.groupBy("owner_id").count()

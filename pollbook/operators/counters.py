@@ -50,6 +50,11 @@ def ledger_totals(ledger: DataFrame) -> DataFrame:
     return ledger.groupBy(GAME_KEY).agg(*totals(), F.count("*").alias("ledger_rows"))
 
 
+def carry_forward(ledger: DataFrame) -> DataFrame:
+    """One row per owner and game against which a run books the same rows, ids included, as against all."""
+    return ledger.groupBy(GAME_KEY).agg(*totals(), F.max("ledger_id").alias("ledger_id"))
+
+
 def _is_due() -> Column:
     # Deliberately not null-safe: a reading without a marker is booked only while the ledger has none either.
     return F.isnull(_BOOKED_MARKER) | (F.col(MARKER) != F.col(_BOOKED_MARKER))
@@ -95,13 +100,14 @@ def book_history(history: History, *keep: str) -> DataFrame:
     )
 
 
-def _reading_history(snapshots: DataFrame) -> History:
-    return History.of(snapshots.where(F.isnotnull("appid")), GAME_KEY, ["captured_at"], first_by="pos")
+def _reading_history(snapshots: DataFrame, *values: str) -> History:
+    readings = snapshots.where(F.isnotnull("appid")).select(*GAME_KEY, "captured_at", "pos", MARKER, *values)
+    return History.of(readings, GAME_KEY, ["captured_at"], first_by="pos")
 
 
 def backfill_deltas(snapshots: DataFrame) -> DataFrame:
     """The whole ledger that a history of snapshots implies."""
-    return book_history(_reading_history(snapshots))
+    return book_history(_reading_history(snapshots, "game_name", *COUNTERS.values()))
 
 
 def stamp_ledger(deltas: DataFrame, ledger: DataFrame, as_of: datetime) -> DataFrame:
@@ -124,7 +130,7 @@ def stamp_ledger(deltas: DataFrame, ledger: DataFrame, as_of: datetime) -> DataF
 
 def running_totals(ledger: DataFrame) -> DataFrame:
     """The lifetime counters as they stood after each booking, with the period for which they held."""
-    booked = ledger.where(F.isnotnull("appid"))
+    booked = ledger.where(F.isnotnull("appid")).drop("game_name", "update_time")
     return (
         History.of(booked, GAME_KEY, ["create_time", "ledger_id"])
         .through(**{counter: total(name) for name, counter in COUNTERS.items()}, _marker=highest(MARKER))
@@ -197,6 +203,19 @@ def reconcile_ledger(snapshot: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
+def double_bookings(ledger: DataFrame) -> DataFrame:
+    """The bookings that the ledger holds more than once under different ids, with the minutes that adds."""
+    content = [*GAME_KEY, "create_time", *COUNTERS, MARKER]
+    return (
+        ledger.where(F.isnotnull("appid"))
+        .groupBy(content)
+        .agg(F.min("ledger_id").alias("first_ledger_id"), (F.count("*") - 1).alias("extra_rows"))
+        .where(F.col("extra_rows") > 0)
+        .withColumn("extra_minutes", F.col("extra_rows") * F.zeroifnull("playtime"))
+        .select(*GAME_KEY, "create_time", "first_ledger_id", "extra_rows", "extra_minutes")
+    )
+
+
 def counter_anomalies(snapshots: DataFrame) -> DataFrame:
     """One row per reading and way in which it would put a wrong or delayed increment into the ledger."""
     previous, growth, marker = F.col("_previous"), F.col("growth"), F.col(MARKER)
@@ -209,7 +228,7 @@ def counter_anomalies(snapshots: DataFrame) -> DataFrame:
         marker_in_future=marker > F.unix_seconds("captured_at"),
     )
     return (
-        _reading_history(snapshots)
+        _reading_history(snapshots, "playtime_forever")
         .before(_previous=nearest(F.struct("captured_at", "playtime_forever", MARKER)))
         .result()
         .withColumn("growth", F.col("playtime_forever") - previous["playtime_forever"])

@@ -46,9 +46,10 @@ def still_current(parsed: DataFrame, latest: DataFrame) -> DataFrame:
     return parsed.join(latest, "capture_id", "left_semi").select("*", name_key())
 
 
-def attach_documents(details: DataFrame, documents: DataFrame) -> DataFrame:
-    """Pair details with their readme. A repository that lacks either is not refreshed at all."""
-    return details.select("name_key", *DETAIL_COLUMNS).join(documents.select("name_key", "readme"), "name_key")
+def attach_documents(details: DataFrame, documents: DataFrame, latest: DataFrame) -> DataFrame:
+    """Pair the ``latest`` details with the latest readme. A repository that lacks either is not refreshed."""
+    readmes = still_current(documents, latest).select("name_key", "readme")
+    return still_current(details, latest).select("name_key", *DETAIL_COLUMNS).join(readmes, "name_key")
 
 
 def lookup_entities(keys: DataFrame, entities: DataFrame) -> DataFrame:

@@ -1,11 +1,13 @@
 """How well the collectors are doing."""
 
+from collections.abc import Mapping
 from datetime import timedelta
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pollbook.functions.clock import shifted, utc_hour
+from pollbook.functions.clock import shifted, utc_day, utc_hour
 
 RATE_LIMIT_STATUSES = (403, 429)
 LATE_AFTER = timedelta(hours=1)
@@ -26,3 +28,19 @@ def capture_health(unified: DataFrame) -> DataFrame:
             F.count_if(F.col("landed_at") > shifted("captured_at", LATE_AFTER)).alias("late"),
         )
     )
+
+
+def reject_summary(parsed: Mapping[str, DataFrame]) -> DataFrame:
+    """Per source, day and reason, how many captures a parser rejected, and their share of that day's captures."""
+    verdicts = (
+        rows.select(F.lit(source).alias("source"), utc_day("captured_at").alias("poll_date"), "reject_reason")
+        for source, rows in parsed.items()
+    )
+    of_day = F.sum("captures").over(Window.partitionBy("source", "poll_date"))
+    return (
+        reduce(DataFrame.union, verdicts)
+        .groupBy("source", "poll_date", "reject_reason")
+        .agg(F.count("*").alias("captures"))
+        .withColumn("share", F.col("captures") / of_day)
+        .where(F.isnotnull("reject_reason"))
+    )

@@ -1,15 +1,13 @@
 """Running values over the ordered history of each key, also where one key holds much of the table.
 
-A window sends all rows of a key to one task. That is the best plan while every history is short, so
-``History.of`` measures first. If one is too long, the table is cut into sorted ranges. Windows then run per
-range, and a key that spans several ranges carries a summary of its other ranges into each of them.
+A window sends all rows of a key to one task. That is the best plan for a short history, so ``History.of``
+counts first and leaves those whole. The rows of keys that are too long are cut into sorted ranges. Windows then
+run per range, and a key that spans several ranges carries a summary of its other ranges into each of them.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
 from math import ceil
-from operator import and_
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -19,13 +17,17 @@ from pollbook.operators.latest import first_row
 from pollbook.session import materialize
 
 ROWS_PER_TASK_SETTING = "spark.pollbook.history.rowsPerTask"
-_DEFAULT_ROWS_PER_TASK = 500_000
+_DEFAULT_ROWS_PER_TASK = 200_000
 _MAX_RANGES = 50_000
 _RANGE = "_range"
 
 
 class Fold(NamedTuple):
-    """How to reduce ordered values, in such a way that reduced stretches can be combined."""
+    """How to reduce ordered values so that reduced stretches can be combined.
+
+    ``running`` is the window aggregate. ``summary`` reduces a whole range, given the values, their positions
+    and whether the fold runs backwards. ``combine`` joins a range's running value with what it is carried.
+    """
 
     value: Column
     running: Callable[[Column], Column]
@@ -58,9 +60,10 @@ def nearest(value: Column | str) -> Fold:
 
 @dataclass(frozen=True)
 class History:
-    """Rows that are ordered within each key. ``order`` must tell the rows of a key apart."""
+    """Rows that are ordered within each key: the ``whole`` short histories, and the ``cut`` long ones, if any."""
 
-    rows: DataFrame
+    whole: DataFrame
+    cut: DataFrame | None
     keys: Sequence[str]
     order: Sequence[str]
 
@@ -73,25 +76,30 @@ class History:
         first_by: str | None = None,
         sized_by: DataFrame | None = None,
     ) -> Self:
-        """Prepare ``rows``. With ``first_by``, rows may tie in ``order``, and only the lowest of them counts.
+        """Prepare ``rows``. Rows of a key may tie in ``order`` only with ``first_by``; the lowest then counts.
 
         ``sized_by`` may name a table that is cheaper to count and has about as many rows per key.
         """
-        limit = int(rows.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(_DEFAULT_ROWS_PER_TASK)))
-        lengths = (rows if sized_by is None else sized_by).groupBy(*keys).count()
-        longest, size = lengths.agg(F.max("count"), F.sum("count")).first()
-        if longest and longest > limit:
+        spark = rows.sparkSession
+        limit = int(spark.conf.get(ROWS_PER_TASK_SETTING, str(_DEFAULT_ROWS_PER_TASK)))
+        long_keys = (rows if sized_by is None else sized_by).groupBy(*keys).count().where(F.col("count") > limit)
+        long_rows = long_keys.agg(F.sum("count")).first()[0]
+        whole, cut = rows, None
+        if long_rows:
+            long_keys = materialize(long_keys.select(F.struct(*keys).alias("_long")), "long-keys")
+            is_long = F.struct(*keys) == F.col("_long")
+            whole, cut = rows.join(long_keys, is_long, "left_anti"), rows.join(long_keys, is_long, "left_semi")
             if first_by:
-                rows = first_row(rows, [*keys, *order], [first_by])
-            ranges = min(ceil(size / limit), _MAX_RANGES)
-            rows = rows.repartitionByRange(ranges, *keys, *order).withColumn(_RANGE, F.spark_partition_id())
-        elif first_by:
-            # No key is hot, so ties can be dropped in the one shuffle that the folds need anyway.
+                cut = first_row(cut, [*keys, *order], [first_by])
+            # Several ranges per core even out the hash collisions of the windows that follow.
+            ranges = min(max(ceil(long_rows / limit), 4 * spark.sparkContext.defaultParallelism), _MAX_RANGES)
+            cut = cut.repartitionByRange(ranges, *keys, *order).withColumn(_RANGE, F.spark_partition_id())
+        if first_by:
+            # These keys are not hot, so their ties can go in the one shuffle that the folds need anyway.
             window = Window.partitionBy(*keys).orderBy(*order, first_by)
-            tied = reduce(and_, (F.lag(name).over(window).eqNullSafe(F.col(name)) for name in order))
-            is_first = (F.row_number().over(window) == 1) | ~tied
-            rows = rows.withColumn("_first", is_first).where("_first").drop("_first")
-        return cls(rows, keys, order)
+            is_first = ~F.lag(F.struct(*order)).over(window).eqNullSafe(F.struct(*order))
+            whole = whole.withColumn("_first", is_first).where("_first").drop("_first")
+        return cls(whole, cut, keys, order)
 
     def before(self, **folds: Fold) -> Self:
         """Add a column for each fold, taken over the earlier rows of the key."""
@@ -107,22 +115,21 @@ class History:
 
     def where(self, condition: Column) -> Self:
         """Keep some rows. Later folds see only those."""
-        return replace(self, rows=self.rows.where(condition))
+        cut = None if self.cut is None else self.cut.where(condition)
+        return replace(self, whole=self.whole.where(condition), cut=cut)
 
     def result(self) -> DataFrame:
         """The rows with all added columns."""
-        return self.rows.drop(_RANGE)
+        return self.whole if self.cut is None else self.whole.unionByName(self.cut.drop(_RANGE))
 
     def _fold(self, folds: dict[str, Fold], last: int, backwards: bool) -> Self:
-        if _RANGE in self.rows.columns:
-            return replace(self, rows=self._fold_ranges(folds, last, backwards))
         frame = _frame(self.keys, self.order, last, backwards)
-        running = {name: fold.running(fold.value).over(frame) for name, fold in folds.items()}
-        return replace(self, rows=self.rows.withColumns(running))
+        whole = self.whole.withColumns({name: fold.running(fold.value).over(frame) for name, fold in folds.items()})
+        return replace(self, whole=whole, cut=None if self.cut is None else self._fold_cut(folds, last, backwards))
 
-    def _fold_ranges(self, folds: dict[str, Fold], last: int, backwards: bool) -> DataFrame:
+    def _fold_cut(self, folds: dict[str, Fold], last: int, backwards: bool) -> DataFrame:
         # Range bounds come from a sample; storing the rows makes both readers below see the same ranges.
-        rows = materialize(self.rows, "history")
+        rows = materialize(self.cut, "history")
         position = F.struct(*self.order)
         summaries = rows.groupBy(*self.keys, _RANGE).agg(
             *(fold.summary(fold.value, position, backwards).alias(name) for name, fold in folds.items())

@@ -92,7 +92,8 @@ def plan_shutdowns(woken: DataFrame, now: Column, awake_for: timedelta = AWAKE_F
 
 def status_spans(states: DataFrame) -> DataFrame:
     """How long each machine stayed in each status. A poll that lacks the machine does not end a span."""
-    history = History.of(states.where(F.isnotnull("instance_uuid")), INSTANCE, ["captured_at"], first_by="pos")
+    listed = states.select(*INSTANCE, "captured_at", "pos", "instance_status").where(F.isnotnull("instance_uuid"))
+    history = History.of(listed, INSTANCE, ["captured_at"], first_by="pos")
     spans = unbroken_runs(history, ["instance_status"])
     return spans.select(*INSTANCE, "first_seen", "last_seen", "ended_at", "instance_status", "readings")
 

@@ -92,7 +92,10 @@ def owner_monthly_recap(played: DataFrame) -> DataFrame:
 
 
 def game_retention(played: DataFrame) -> DataFrame:
-    """Per game and week of first play, how many of those owners play it in each later week."""
+    """Per game and week of first play, how many of those owners play it in each later week.
+
+    The sets and maps built on the way hold one entry per calendar week, however many plays there are.
+    """
     weeks = played.groupBy(GAME_KEY).agg(F.collect_set(week_start("play_date")).alias("weeks"))
     returns = weeks.select("appid", F.array_min("weeks").alias("cohort_week"), F.explode("weeks").alias("week"))
     counts = materialize(returns.groupBy("appid", "cohort_week", "week").count(), "retention")

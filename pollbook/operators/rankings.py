@@ -13,7 +13,7 @@ from pollbook import schemas
 from pollbook.functions.clock import utc_day
 from pollbook.functions.text import name_key
 from pollbook.operators.history import History, total
-from pollbook.operators.latest import CAPTURE_ORDER, latest_capture
+from pollbook.operators.latest import CAPTURE_ORDER, last_row, latest_capture
 
 LIST = ["spoken_language", "list_language"]
 SLICE = [*LIST, "list_date"]
@@ -32,6 +32,12 @@ def ranking_facts(sightings: DataFrame) -> DataFrame:
     return newest.select(schemas.RANKINGS.names).distinct()
 
 
+def rankings_of_pages(pages: DataFrame) -> DataFrame:
+    """Like ``ranking_facts`` for pages that still hold their ``entries`` as a list, which needs no join."""
+    newest = last_row(with_list_date(pages).select(*SLICE, *CAPTURE_ORDER, "entries"), SLICE)
+    return newest.select(*SLICE, F.inline("entries")).select(schemas.RANKINGS.names)
+
+
 def union_slices(**origins: DataFrame) -> DataFrame:
     """Stack lists by column name, each row labelled with its ``origin``. Repeats stay."""
     labelled = (rows.select(F.lit(origin).alias("origin"), "*") for origin, rows in origins.items())

@@ -65,7 +65,8 @@ def frequent_repositories(rankings: DataFrame, min_share: float, max_error: floa
             F.count("*").alias("rows"),
         )
     )
-    merged = shards.agg(
+    # With a grouping key, no merge is attempted where there are no sketches; Spark would fail on that.
+    merged = shards.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
         F.sum("rows").alias("total_rows"),
     )

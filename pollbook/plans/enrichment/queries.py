@@ -21,7 +21,8 @@ from pollbook.sources.tables import read_input
 
 
 def _refreshed(space: Workspace) -> DataFrame:
-    return jobs.refreshed_repositories(space, enrichment.latest_answers(space.read("repo_captures")))
+    details, readmes = jobs.usable_answers(space, "detail", "readme")
+    return enrichment.attach_documents(details, readmes, enrichment.latest_answers(space.read("repo_captures")))
 
 
 def enrichment_job(
@@ -102,8 +103,7 @@ def summarize_batch(
 
 def detail_change_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every version of each repository's license, description and homepage."""
-    space = new_workspace(spark, folder, "detail-history")
-    details = space.accept(repositories.parse_details(space.read("repo_captures")), "detail")
+    (details,) = jobs.usable_answers(new_workspace(spark, folder, "detail-history"), "detail")
     return enrichment.detail_change_history(details)
 
 
@@ -112,7 +112,7 @@ def predict_repo_language(spark: SparkSession, folder: str, cutoff: date = date(
     return documents.predict_language(read_input(spark, folder, "entities"), cutoff)
 
 
-def repository_topics(spark: SparkSession, folder: str, topics: int = 10) -> DataFrame:
+def repository_topics(spark: SparkSession, folder: str, topics: int = 10, terms: int = 8) -> DataFrame:
     """The themes of the listed repositories, and each theme's share of the lists by week."""
     entities, rankings = (read_input(spark, folder, table) for table in ("entities", "rankings"))
-    return documents.weekly_topics(entities, rankings, topics)
+    return documents.weekly_topics(entities, rankings, topics, terms)

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pollbook.operators import health
 from pollbook.plans.common import new_workspace
 from pollbook.session import new_folder
 from pollbook.sinks.quarantine import split_rejects
@@ -64,8 +65,8 @@ def check_envelopes(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_captures(spark: SparkSession, folder: str) -> DataFrame:
     """Write all responses apart as good or quarantined, and list where each one went."""
-    judged = captures.screen_captures(captures.read_captures(spark, folder))
-    good, quarantined = split_rejects(judged, new_folder(spark, "screened-captures"))
+    checked = captures.screen_captures(captures.read_captures(spark, folder))
+    good, quarantined = split_rejects(checked, new_folder(spark, "screened-captures"))
     return good.unionByName(quarantined, allowMissingColumns=True).select(
         "table_name",
         "capture_id",
@@ -73,3 +74,15 @@ def quarantine_captures(spark: SparkSession, folder: str) -> DataFrame:
         F.col("reject_reason").alias("reason"),
         F.length("body").cast("long").alias("body_chars"),
     )
+
+
+def reject_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Why each parser rejects responses, by day, which shows when a service has changed its format."""
+    parsers = {
+        "listing": ("listing_captures", listings.parse_pages),
+        "owned": ("library_captures", libraries.parse_owned_games),
+        "instances": ("fleet_captures", fleet.parse_instance_lists),
+        **{endpoint: ("repo_captures", parse) for endpoint, parse in repositories.PARSERS.items()},
+    }
+    parsed = {source: parse(read_input(spark, folder, table)) for source, (table, parse) in parsers.items()}
+    return health.reject_summary(parsed)

@@ -66,7 +66,9 @@ def approx_playtime_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.playtime_quantiles(counters.current_readings(_newest_polls(spark, folder)))
 
 
-def recommend_games(spark: SparkSession, folder: str, cutoff: datetime = datetime(2024, 2, 16, tzinfo=UTC)) -> DataFrame:
+def recommend_games(
+    spark: SparkSession, folder: str, cutoff: datetime = datetime(2024, 2, 16, tzinfo=UTC)
+) -> DataFrame:
     """The ten games that each owner is most likely to get after ``cutoff``."""
     return recommendations.recommend_games(read_input(spark, folder, "usage_ledger"), cutoff)
 

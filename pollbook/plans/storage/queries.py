@@ -13,7 +13,7 @@ from pollbook.functions.text import name_key
 from pollbook.jobs import export
 from pollbook.operators import libraries, quality, rankings
 from pollbook.plans.common import DEFAULT_AS_OF, new_workspace
-from pollbook.session import materialize
+from pollbook.session import materialize, side_by_side
 from pollbook.sinks.jdbc import embedded_database
 from pollbook.sources.tables import read_database_table, read_input
 
@@ -57,9 +57,12 @@ def scan_stored_rankings(
 def replace_slices(spark: SparkSession, folder: str) -> DataFrame:
     """The stored rankings after the slices that were polled again have been replaced, and replaced once more."""
     space = new_workspace(spark, folder, "slices")
-    facts = materialize(rankings.ranking_facts(space.read("observations")), "slices")
     table = space.rankings
-    table.create_if_absent(space.read("rankings"))
+    facts, _ = side_by_side(
+        spark,
+        lambda: materialize(rankings.ranking_facts(space.read("observations")), "slices"),
+        lambda: table.create_if_absent(space.read("rankings")),
+    )
     table.replace_slices(facts)
     table.replace_slices(facts)
     return table.read()

@@ -99,3 +99,8 @@ def library_changes(spark: SparkSession, folder: str) -> DataFrame:
 def counter_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """The readings that would put wrong or delayed increments into the ledger."""
     return counters.counter_anomalies(_snapshots(spark, folder))
+
+
+def double_bookings(spark: SparkSession, folder: str) -> DataFrame:
+    """The bookings that were appended more than once, as by a retried run, and the minutes that they add."""
+    return counters.double_bookings(_ledger(spark, folder))

@@ -6,6 +6,7 @@ folders that a retention policy may remove. Each table has one writer at a time.
 """
 
 import re
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Sequence
 from functools import reduce
 from typing import NamedTuple
@@ -42,7 +43,7 @@ def check_label(label: str) -> str:
     return label
 
 
-class _CommittedTable:
+class _CommittedTable(ABC):
     """The numbered folders of one table. Subclasses say which of them make up its current rows."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()):
@@ -51,15 +52,16 @@ class _CommittedTable:
         self._schema = schema
         self._partition_by = list(partition_by)
 
-    def _attempts(self) -> list[Commit]:
-        matches = (re.fullmatch(rf"(\d+)-({_LABEL})", name) for name in self._folder.children())
+    def _attempts(self, holding: str = "") -> list[Commit]:
+        matches = (re.fullmatch(rf"(\d+)-({_LABEL})", name) for name in self._folder.children(holding))
         return sorted(Commit(int(match[1]), match[2]) for match in matches if match)
 
     def _commits(self) -> list[Commit]:
-        return [attempt for attempt in self._attempts() if self._folder.has(f"{attempt.name}/{_MARKER}")]
+        return self._attempts(holding=_MARKER)
 
+    @abstractmethod
     def _live(self) -> list[Commit]:
-        raise NotImplementedError
+        """The commits that hold the current rows."""
 
     def _path(self, commit: Commit) -> str:
         return f"{self._folder.path}/{commit.name}"

@@ -15,15 +15,15 @@ class Screened(NamedTuple):
     rejected: DataFrame
 
 
-def split_rejects(judged: DataFrame, path: str, run: str = "run") -> Screened:
+def split_rejects(checked: DataFrame, path: str, run: str = "run") -> Screened:
     """Write rows with a ``reject_reason`` to ``verdict=quarantine`` and the others to ``verdict=accepted``.
 
     Both folders come from one pass, so costly parsing runs once however often its result is used. Repeating
     a ``run`` replaces its rows, so nothing is added twice.
     """
     verdict = F.when(F.col("reject_reason").isNull(), "accepted").otherwise("quarantine")
-    routed = judged.withColumn("verdict", verdict)
-    stored = Journal(judged.sparkSession, path, routed.schema, ["verdict"]).append(routed, run)
+    routed = checked.withColumn("verdict", verdict)
+    stored = Journal(checked.sparkSession, path, routed.schema, ["verdict"]).append(routed, run)
     return Screened(
         accepted=stored.where(F.col("verdict") == "accepted").drop("verdict", "reject_reason"),
         rejected=stored.where(F.col("verdict") == "quarantine").drop("verdict"),

@@ -1,14 +1,16 @@
 """A Parquet table laid out by day, in which single slices of a day can be replaced."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pollbook.folders import Folder
+from pollbook.session import join_side
 from pollbook.sinks.commits import VersionedTable
-from pollbook.sources.tables import read_table
+from pollbook.sources.tables import empty_table, read_table
 
 _CREATED = "_CREATED"
 _STAGED = "_staged"
@@ -44,15 +46,23 @@ class SlicedTable:
     def replace_slices(self, rows: DataFrame) -> None:
         """Put ``rows`` in place of every stored slice that they touch. Doing so twice equals once."""
         self._publish_staged()
-        # One value per calendar day; literals let Spark prune the stored folders while it plans.
+        # One value per calendar day, however many rows there are.
         days = rows.agg(F.collect_set(self._day)).first()[0]
         if not days:
             return
-        touched = rows.select(self._slice).distinct()
-        kept = self.read(F.col(self._day).isin(days)).join(touched, self._slice, "left_anti")
+        touched = join_side(rows.select(self._slice).distinct(), "touched-slices")
+        kept = self._read_days(days).join(touched, self._slice, "left_anti")
         self._staged.overwrite(self._clustered(kept.unionByName(rows.select(self._schema.names))))
         self._publish_staged()
 
+    def _read_days(self, days: Sequence[date]) -> DataFrame:
+        # Naming the folders spares Spark from listing the whole history.
+        names = (f"{self._day}={day}" for day in days)
+        paths = [f"{self._folder.path}/{name}" for name in names if self._folder.has(name)]
+        if not paths:
+            return empty_table(self._spark, self._schema)
+        return self._spark.read.schema(self._schema).option("basePath", self._folder.path).parquet(*paths)
+
     def _clustered(self, rows: DataFrame) -> DataFrame:
         # Rebalancing gives each day few files, yet splits a day that is too large for one task.
         return rows.hint("rebalance", self._day).sortWithinPartitions(self._day, *self._slice[:-1])

@@ -13,6 +13,12 @@ from pollbook.session import spread
 from pollbook.sources.tables import read_input
 
 LISTING_SOURCE = "listing"
+SOURCES = {
+    "listing_captures": (LISTING_SOURCE,),
+    "repo_captures": ("detail", "readme", "completion"),
+    "library_captures": ("owned", "recent"),
+    "fleet_captures": ("instances", "power_on"),
+}
 
 # Any JSON object fits this shape, and nothing else does.
 _ANY_OBJECT = "struct<unused: boolean>"
@@ -33,13 +39,13 @@ def once_each(captures: DataFrame) -> DataFrame:
     return captures.dropDuplicates(["capture_id"])
 
 
-def judge(parsed: DataFrame, **rejections: Column) -> DataFrame:
+def finish_parse(parsed: DataFrame, **rejections: Column) -> DataFrame:
     """Finish a parse: name the first rejection that holds in ``reject_reason``, and drop repeats.
 
     Only rejects keep their body. Repeats are dropped after parsing, so raw bodies are not shuffled.
     """
-    judged = parsed.withColumn("reject_reason", first_label(**rejections)).drop("payload")
-    return once_each(judged.withColumn("body", F.when(F.col("reject_reason").isNotNull(), F.col("body"))))
+    checked = parsed.withColumn("reject_reason", first_label(**rejections)).drop("payload")
+    return once_each(checked.withColumn("body", F.when(F.col("reject_reason").isNotNull(), F.col("body"))))
 
 
 def unify_captures(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -64,13 +70,30 @@ def unify_captures(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, (unified(name, captures) for name, captures in tables.items()))
 
 
+def split_captures(landed: DataFrame) -> dict[str, DataFrame]:
+    """The inverse of ``unify_captures``: each capture table, from the landed captures of its sources."""
+    key = F.col("request_key")
+    requests = {
+        "endpoint": F.col("source"),
+        "spoken_language": F.substring_index(key, "/", 1),
+        "list_language": F.get(F.split(key, "/", 2), 1),
+        "repository_name": key,
+        "owner_id": key.try_cast("long"),
+        "account_id": key.try_cast("long"),
+    }
+    return {
+        table: landed.where(F.col("source").isin(*sources)).withColumns(requests).select(schemas.INPUTS[table].names)
+        for table, sources in SOURCES.items()
+    }
+
+
 def read_captures(spark: SparkSession, folder: str) -> DataFrame:
     """All capture tables of a data folder, unified."""
     return unify_captures({table: read_input(spark, folder, table) for table in schemas.CAPTURE_TABLES})
 
 
 def screen_captures(unified: DataFrame) -> DataFrame:
-    """Judge each distinct capture of ``unify_captures`` by the checks that need no knowledge of its service."""
+    """Screen each distinct capture of ``unify_captures`` by the checks that need no knowledge of its service."""
     is_page = F.col("table_name") == "listing_captures"
     parsed = with_payload(unified.where(~is_page), _ANY_OBJECT)
     reason = first_label(

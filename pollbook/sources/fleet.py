@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pollbook.functions.clock import parse_offset_time
 from pollbook.functions.payload import as_boolean, as_text, is_null_or, with_payload
-from pollbook.sources.captures import http_ok, judge, of_endpoint, once_each
+from pollbook.sources.captures import finish_parse, http_ok, of_endpoint, once_each
 
 # The service's code for success, and the message ("unknown error") for a failure that it does not explain.
 SUCCESS_CODE = "Success"
@@ -53,7 +53,7 @@ def parse_instance_lists(captures: DataFrame) -> DataFrame:
     raw = F.col("payload.data.list")
     fields = f"{_ENVELOPE}, data: struct<list: array<struct<{_INSTANCE}>>>"
     parsed = _with_verdict(of_endpoint(captures, "instances").drop("instance_uuid"), fields)
-    return judge(
+    return finish_parse(
         parsed.withColumn("instances", F.transform(raw, _typed_instance)),
         no_response=F.isnull("http_status") | F.isnull("body"),
         http_error=~http_ok(),

@@ -30,4 +30,5 @@ def read_landing(spark: SparkSession, path: str, stream: bool = False) -> DataFr
         unreadable_line=F.isnotnull("unreadable_line"),
         not_a_capture=F.isnull("capture_id") | F.isnull("captured_at"),
     )
-    return lines.withColumn("reject_reason", reason)
+    # A folder name cannot hold an empty source, and Spark reads its stand-in as null.
+    return lines.fillna({"source": ""}).withColumn("reject_reason", reason)

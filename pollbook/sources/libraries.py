@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pollbook import schemas
 from pollbook.functions.payload import is_null_or, json_type, with_payload
-from pollbook.sources.captures import judge, of_endpoint, once_each
+from pollbook.sources.captures import finish_parse, of_endpoint, once_each
 
 # Column, then the JSON key it comes from and the type that key must have.
 _GAME_KEYS = {
@@ -50,7 +50,7 @@ def parse_owned_games(captures: DataFrame) -> DataFrame:
     """
     raw = F.col("payload.response.games")
     parsed = with_payload(of_endpoint(captures, "owned"), _OWNED)
-    return judge(
+    return finish_parse(
         parsed.withColumn("games", F.transform(raw, _typed_game)),
         no_response=F.isnull("body"),
         not_json=F.isnull("payload"),

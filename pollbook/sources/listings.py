@@ -8,7 +8,7 @@ from pyspark.sql.types import ArrayType
 from pollbook import schemas
 from pollbook.functions.text import first_number, is_blank, strip, whole_number
 from pollbook.session import spread
-from pollbook.sources.captures import judge
+from pollbook.sources.captures import finish_parse
 from pollbook.sources.markup import FIELDS, page_entries
 
 _RAW_ENTRIES = ArrayType(schemas.columns(**dict.fromkeys(FIELDS, schemas.TEXT)))
@@ -39,7 +39,7 @@ def parse_pages(captures: DataFrame) -> DataFrame:
     raw = F.arrow_udf(_raw_entries, _RAW_ENTRIES)("body")
     pages = spread(captures, "capture_id").withColumn("entries", F.transform(raw, _typed_entry))
     counts = F.concat("entries.repo_star", "entries.repo_fork", "entries.repo_star_today")
-    return judge(
+    return finish_parse(
         pages,
         no_response=F.isnull("body"),
         no_entries=F.size("entries") == 0,

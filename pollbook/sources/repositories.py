@@ -8,7 +8,7 @@ from pollbook.functions.clock import parse_zulu_seconds
 from pollbook.functions.labels import first_label
 from pollbook.functions.payload import as_integer, as_text, has_value, with_payload
 from pollbook.functions.text import base64_bytes, strip
-from pollbook.sources.captures import http_ok, judge, of_endpoint, once_each
+from pollbook.sources.captures import finish_parse, http_ok, of_endpoint, once_each
 
 GONE_STATUSES = (404, 410)
 DETAIL_COLUMNS = ["fork_num", "star_num", "license", "last_updated", "created_at", "about", "about_link"]
@@ -36,7 +36,7 @@ def parse_details(captures: DataFrame) -> DataFrame:
     )
     lost = [has_value(value) & F.isnull(name) for name, value in (counts | texts).items()]
     overlong = [F.length(name) > limit for name, limit in schemas.DETAIL_TEXT_LIMITS.items()]
-    return judge(
+    return finish_parse(
         parsed,
         gone=F.col("http_status").isin(*GONE_STATUSES),
         no_response=F.isnull("http_status") | F.isnull("body"),
@@ -77,7 +77,7 @@ def parse_documents(captures: DataFrame) -> DataFrame:
         .withColumn("_bytes", base64_bytes(F.col("_encoded")))
         .withColumn("readme", F.try_validate_utf8(F.col("_bytes").cast("string")))
     )
-    return judge(
+    return finish_parse(
         parsed,
         no_response=F.isnull("body"),
         not_json=F.isnull("payload"),
@@ -95,10 +95,13 @@ def with_summary(responses: DataFrame) -> DataFrame:
 
 def parse_completions(captures: DataFrame) -> DataFrame:
     """One row per landed answer of the language model, with its ``ai_summary``."""
-    return judge(
+    return finish_parse(
         with_summary(of_endpoint(captures, "completion")),
         no_response=F.isnull("http_status") | F.isnull("body"),
         http_error=~http_ok(),
         not_json=F.isnull("payload"),
         no_content=F.isnull("ai_summary"),
     )
+
+
+PARSERS = {"detail": parse_details, "readme": parse_documents, "completion": parse_completions}

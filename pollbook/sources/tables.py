@@ -37,17 +37,16 @@ def read_input(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.schema(schemas.INPUTS[table]).parquet(f"{folder}/{input_name(table)}")
 
 
-def read_optional_input(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Like ``read_input``, but without rows if the table is absent, as stored state is before a first run."""
-    if Folder(spark, folder).has(input_name(table)):
-        return read_input(spark, folder, table)
-    return empty_table(spark, schemas.INPUTS[table])
+def has_input(spark: SparkSession, folder: str, table: str) -> bool:
+    """Whether a data folder holds that table."""
+    return Folder(spark, folder).has(input_name(table))
 
 
-def stream_input(spark: SparkSession, folder: str, table: str, max_batch_bytes: int = 256 << 30) -> DataFrame:
+def stream_input(spark: SparkSession, folder: str, table: str, max_files: int | None = None) -> DataFrame:
     """An input table as a stream of the files that arrive in its folder, oldest first."""
-    reader = spark.readStream.schema(schemas.INPUTS[table])
-    reader = reader.options(recursiveFileLookup=True, maxBytesPerTrigger=max_batch_bytes)
+    reader = spark.readStream.schema(schemas.INPUTS[table]).option("recursiveFileLookup", True)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(f"{folder}/{input_name(table)}")
 
 

@@ -24,7 +24,7 @@ def _one_per_spell(actions: DataFrame) -> DataFrame:
 class IdleTargetStream(Stream):
     """Raises one wake-up action per idle spell, however many polls see it.
 
-    A spell is a machine with one stop time. Each list is judged at its own poll time, so none is too late.
+    A spell is a machine with one stop time. Each list is checked at its own poll time, so none is too late.
     """
 
     name = "idle-targets"

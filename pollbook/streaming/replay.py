@@ -1,13 +1,13 @@
 """Feed stored tables through a stream in order of arrival, to rebuild its tables or to rehearse it."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pollbook.folders import Folder
 from pollbook.jobs.workspace import Workspace
-from pollbook.session import new_folder
+from pollbook.session import new_folder, side_by_side
 from pollbook.sources.tables import input_name, read_input
 from pollbook.streaming.stream import Stream
 
@@ -30,10 +30,13 @@ def replay(spark: SparkSession, kind: type[Stream], folder: str, deliveries: int
     tables = {input_name(table): read_input(spark, folder, table) for table in kind.inputs}
     bounds = _delivery_bounds(list(tables.values()), deliveries)
     delivery = sum(((F.unix_micros("landed_at") > bound).cast("int") for bound in bounds), F.lit(0))
-    for table, rows in tables.items():
-        rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(f"{root.path}/held/{table}")
+
+    def hold(table: str) -> None:
+        writer = tables[table].withColumn("delivery", delivery).write
+        writer.partitionBy("delivery").parquet(f"{root.path}/held/{table}")
         root.make(f"arrived/{table}")
 
+    side_by_side(spark, *(partial(hold, table) for table in tables))
     stream = kind(Workspace(spark, f"{root.path}/arrived", root.path))
     for number in range(deliveries):
         for table in tables:

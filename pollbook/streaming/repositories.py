@@ -11,6 +11,7 @@ from pollbook.functions.text import name_key
 from pollbook.operators import rankings
 from pollbook.operators.latest import CAPTURE_ORDER
 from pollbook.schemas import DAY, INSTANT, INT, LONG, RANKINGS, TEXT, columns
+from pollbook.session import side_by_side
 from pollbook.sinks.commits import Journal, UpsertTable
 from pollbook.sources.captures import once_each
 from pollbook.sources.listings import extract_listing, parse_pages
@@ -74,10 +75,13 @@ class RankingStream(Stream):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         pages = self._accept(batch, batch_id)
-        sightings = self.sightings.append(extract_listing(pages), batch_name(batch_id))
-        counted = rankings.with_list_date(pages).withColumn("pages_seen", F.lit(1))
-        self._slices.upsert(_newest_pages(counted), batch_id)
-        self._repositories.upsert(rankings.summarize_sightings(sightings), batch_id)
+        sightings, counted = extract_listing(pages), rankings.with_list_date(pages).withColumn("pages_seen", F.lit(1))
+        side_by_side(
+            batch.sparkSession,
+            lambda: self.sightings.append(sightings, batch_name(batch_id)),
+            lambda: self._slices.upsert(_newest_pages(counted), batch_id),
+            lambda: self._repositories.upsert(rankings.summarize_sightings(sightings), batch_id),
+        )
 
     def result(self) -> DataFrame:
         entries = self._slices.read().select("*", F.inline("entries"))

@@ -63,10 +63,13 @@ class Stream(ABC):
     def result(self) -> DataFrame:
         """The main table, as of the last batch."""
 
-    def start(self, every: timedelta | None = None) -> StreamingQuery:
-        """Resume from the checkpoint. Without ``every``, stop once all files that have arrived are done."""
+    def start(self, every: timedelta | None = None, max_files: int | None = None) -> StreamingQuery:
+        """Resume from the checkpoint. Without ``every``, stop once all files that have arrived are done.
+
+        A batch takes all new files, or at most ``max_files`` of each input.
+        """
         spark = self.space.spark
-        streams = {table: stream_input(spark, self.space.inputs, table) for table in self.inputs}
+        streams = {table: stream_input(spark, self.space.inputs, table, max_files) for table in self.inputs}
         trigger = {"processingTime": f"{every.total_seconds()} seconds"} if every else {"availableNow": True}
         writer = self.transform(**streams).writeStream.outputMode(self.output_mode).trigger(**trigger)
         checkpoint = self._path("checkpoint")

@@ -12,7 +12,7 @@ IDLE_LIMIT = NOW - timedelta(days=4)
 
 TIMES = [at(3), at(4) - TICK, at(4), at(4) + timedelta(minutes=10), at(10, 6), at(11, 1), NOW]
 STOP_TIMES = [at(-40), at(0), at(0) - TICK, IDLE_LIMIT - TICK, IDLE_LIMIT, NOW]
-NAMES = ["odd/a", "ODD/A", "odd/a ", "odd/É", "odd/é", "odd/e", "odd/🧭", "odd/￮", "odd/%s", "odd/b", "odd/c"]
+NAMES = ["odd/a", "ODD/A", "odd/a ", "odd/É", "odd/é", "odd/e", "odd/🧭", "odd/\uffee", "odd/%s", "odd/b", "odd/c"]
 TEXTS = [None, "", " ", "Text", "text", "null", "a|b\n", "🎲" * 255, "🎲" * 256]
 APPIDS = [None, "", "9", "10", "09", "<null>", "A", "a"]
 NUMBERS = [None, -7, 0, 0, 1, 10, 10, 11, 2**31 - 1, 2**31, 2**40]
@@ -85,7 +85,7 @@ def _repository_tables(draw: _Draw) -> dict[str, list[dict]]:
         ),
         "list_filters": [
             {"filter_kind": kind, "filter_code": code, "filter_order": pick([-1, 1])}
-            for kind, code in product(["spoken", "programming", "other"], ["Any", "🧭", "￮", ""])
+            for kind, code in product(["spoken", "programming", "other"], ["Any", "🧭", "\uffee", ""])
         ],
     }
 

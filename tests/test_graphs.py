@@ -30,8 +30,8 @@ def test_overlaps_are_exact_whichever_groups_count_as_large(spark, small, min_sh
     ]
     rows = spark.createDataFrame(memberships + memberships[::4], "game string, owner int")
     pairs = overlapping_pairs(rows, "game", min_shared, min_similarity, small)
-    ordered = pairs.select(F.least("item", "other").alias("a"), F.greatest("item", "other").alias("b"), "shared", "similarity")
-    assert expected and rows_of(ordered) == expected
+    ordered = pairs.withColumns({"a": F.least("item", "other"), "b": F.greatest("item", "other")})
+    assert expected and rows_of(ordered, "a", "b", "shared", "similarity") == expected
 
 
 def test_one_huge_group_is_never_paired(spark):
@@ -46,7 +46,7 @@ def test_one_huge_group_is_never_paired(spark):
 def test_long_chains_become_one_component(spark, links_in_memory):
     names = [f"{number:03d}" for number in range(120)]
     random.Random(2).shuffle(names)
-    parts = [names[:90], names[90:], ["￿", "🧭", "é"]]
+    parts = [names[:90], names[90:], ["\uffff", "🧭", "é"]]
     edges = [edge for part in parts for edge in pairwise(part)] + [(names[90], name) for name in names[100:]]
     with default_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "8"}):
         labelled = connected_components(spark.createDataFrame(edges, "a string, b string"), links_in_memory)

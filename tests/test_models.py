@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from pollbook.models import documents, forecast, owners, recommendations, relisting
 from pollbook.operators.play_reports import plays
 from pollbook.plans.common import duckdb_sql
-from pollbook.plans.enrichment.queries import predict_repo_language
+from pollbook.plans.enrichment.queries import predict_repo_language, repository_topics
 from pollbook.plans.players import queries
 from pollbook.plans.rankings.queries import predict_relisting
 from pollbook.sources.tables import read_input
-from tests.building import at, entity, ledger, on, ranking, rows_of, table
+from tests.building import at, entity, land, ledger, on, ranking, rows_of, table
 from tests.comparing import connect
 
 
@@ -103,13 +103,14 @@ def test_languages_of_later_repositories_are_recognised(spark, sample):
     assert predicted.confidence.between(0, 1).all()
 
 
-def test_planted_themes_are_found_with_their_weekly_shares(spark):
+def test_planted_themes_are_found_with_their_weekly_shares(spark, tmp_path):
     themes = {"db": "table index query", "ui": "button colour layout", "net": "socket 网络 router"}
     stored = [entity(f"{theme}/{n}", readme=f"the {words} " * 9) for theme, words in themes.items() for n in range(20)]
     listed = [ranking(4, rank, name) for rank, name in enumerate(["DB/1", "db/2", "db/3", "ui/1", "blank", "unknown"])]
-    rankings = table(spark, "rankings", [*listed, ranking(11, 1, "net/1")])
-    shares = documents.weekly_topics(table(spark, "entities", [*stored, entity("blank")]), rankings, topics=6, terms=3)
-    found = shares.groupBy("week_start", F.array_sort(F.split("top_terms", " ")).alias("terms")).agg(F.sum("share").alias("share"))
+    folder = land(tmp_path, entities=[*stored, entity("blank")], rankings=[*listed, ranking(11, 1, "net/1")])
+    shares = repository_topics(spark, folder, topics=6, terms=3)
+    terms = F.array_sort(F.split("top_terms", " ")).alias("terms")
+    found = shares.groupBy("week_start", terms).agg(F.sum("share").alias("share"))
     assert rows_of(found.where("share > 0.1")) == [
         (on(4), sorted(themes["ui"].split()), pytest.approx(0.25, abs=0.05)),
         (on(4), sorted(themes["db"].split()), pytest.approx(0.75, abs=0.05)),
@@ -117,6 +118,16 @@ def test_planted_themes_are_found_with_their_weekly_shares(spark):
     ]
 
 
+def test_relisting_learns_that_low_ranks_drop_off(spark, tmp_path):
+    stayers = [ranking(day, 1, "Stays" if day % 2 else "stays") for day in range(1, 12)]
+    passers = [ranking(day, rank, f"once/{day}") for day in range(1, 12) for rank in (24, 25)]
+    predicted = predict_relisting(spark, land(tmp_path, rankings=stayers + passers), today=on(10))
+    assert [(*row[:2], row[2] > 0.5, row[3]) for row in rows_of(predicted)] == [
+        ("once/10", 24, False, False),
+        ("stays", 1, True, True),
+    ]
+
+
 def test_models_cope_with_a_single_kind_of_player(spark):
     rows = [(owner, game, at(day), 10) for owner in (1, 2) for game in ("a", None) for day in (1, 2)]
     stored = table(spark, "usage_ledger", ledger(*rows, (2, "b", at(1), None), (2, "b", at(2), -5)))

@@ -122,8 +122,8 @@ def test_enrichment_changes_only_what_the_newest_answers_justify(spark, tmp_path
     answers += [detail(1, "gone") | {"http_status": 410}, detail(2, "limited", message="") | {"http_status": 403}]
     space = workspace(spark, tmp_path, entities=list(stored.values()), repo_captures=answers * 2)
     for _ in range(2):
-        enriched = enrich(space, NOW, "run")
-        assert rows_of(enriched, "repository_name", "license", "readme", "ai_summary", "last_flush_time", "delete_time") == [
+        shown = ("repository_name", "license", "readme", "ai_summary", "last_flush_time", "delete_time")
+        assert rows_of(enrich(space, NOW, "run"), *shown) == [
             ("full", None, "new text", "new summary", NOW_EPOCH, 5),
             ("gone", "Old", None, None, None, NOW_EPOCH),
             ("has summary", None, "new text", "kept", NOW_EPOCH, 5),
@@ -144,7 +144,7 @@ def test_a_repeated_scheduled_run_does_not_undo_its_refresh(spark, tmp_path):
 
 def test_a_scheduled_run_fails_before_its_first_write_if_anything_is_missing(spark, tmp_path):
     space = workspace(spark, tmp_path, listing_captures=PAGES)
-    with pytest.raises(Exception, match="repo_captures"):
+    with pytest.raises(FileNotFoundError, match="repo_captures"):
         load_and_enrich(space, NOW, "run")
     with pytest.raises(ValueError, match="time zone"):
         load_and_enrich(space, NOW.replace(tzinfo=None), "run")

@@ -29,7 +29,7 @@ def test_a_version_counts_only_once_it_is_complete_and_checked(spark, tmp_path):
     assert not versions.exists() and rows_of(versions.read()) == []
     versions.overwrite(spark.range(2))
     with pytest.raises(PySparkException):
-        versions.overwrite(spark.range(9).withColumn("id", F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error("lost"))))
+        versions.overwrite(spark.range(9).selectExpr("IF(id < 8, id, raise_error('lost')) AS id"))
     with pytest.raises(ValueError, match="refused"):
         versions.overwrite(spark.range(9), check=refuse)
     assert rows_of(versions.read()) == [(0,), (1,)]
@@ -107,9 +107,9 @@ def test_a_scan_of_one_day_opens_no_file_of_another(tmp_path, rankings):
 
 
 def test_rejects_are_written_apart_with_their_reason(spark, tmp_path):
-    judged = spark.range(3).withColumn("reject_reason", F.when(F.col("id") == 1, "odd"))
+    checked = spark.range(3).withColumn("reject_reason", F.when(F.col("id") == 1, "odd"))
     for _ in range(2):
-        accepted, rejected = split_rejects(judged, str(tmp_path))
+        accepted, rejected = split_rejects(checked, str(tmp_path))
         assert (rows_of(accepted), rows_of(rejected)) == ([(0,), (2,)], [(1, "odd")])
 
 
@@ -127,6 +127,7 @@ def test_a_database_load_keeps_text_exactly_and_a_failed_one_keeps_the_old_table
     rows = [(None, "n"), (-5, None), (1, ""), (2, "a  "), (2**62, "🎲🎲🎲")]
     for loaded in ([(9, "old")], rows * 2):
         replace_database_table(spark.createDataFrame(loaded, "id long, name string"), url, "games", types, 2)
+    overlong = spark.createDataFrame([(1, "far too long")], "id long, name string")
     with pytest.raises(Exception, match="truncation"):
-        replace_database_table(spark.createDataFrame([(1, "far too long")], "id long, name string"), url, "games", types)
+        replace_database_table(overlong, url, "games", types)
     assert rows_of(read_database_table(spark, url, "games", split_by="id", connections=3)) == rows

@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 from pollbook.operators import sketches
 from pollbook.plans.common import duckdb_sql
 from pollbook.plans.players import queries
-from tests.building import on, ranking, rows_of, table
+from pollbook.plans.rankings.queries import approx_frequent_repositories, approx_list_overlap
+from tests.building import land, on, ranking, rows_of
 from tests.comparing import connect
 
 
 def test_owners_of_several_days_and_games_count_once(spark):
     # Owners 0 to 59,999 play one game on the Sunday; 40,000 to 99,999 play both games on the next two days.
-    spells = [("a", 3, 0), ("a", 4, 40_000), ("a", 5, 40_000), ("b", 4, 40_000)]
-    played = spark.createDataFrame([(game, on(day), first) for game, day, first in spells], "appid string, play_date date, first long")
+    spells = [("a", on(3), 0), ("a", on(4), 40_000), ("a", on(5), 40_000), ("b", on(4), 40_000)]
+    played = spark.createDataFrame(spells, "appid string, play_date date, first long")
     played = played.withColumn("owner_id", F.explode(F.sequence("first", F.col("first") + 59_999)))
     estimates = rows_of(sketches.active_owner_estimates(sketches.daily_owner_sketches(played)))
     assert [row[:4] for row in estimates] == [
@@ -58,22 +59,27 @@ def test_quantiles_on_the_sample_are_values_near_their_rank(spark, sample):
             assert value in minutes[max(int(share * players) - 1, 0) : int(share * players) + 1]
 
 
-def test_frequent_names_are_found_among_far_more_names_than_are_tracked(spark):
-    names = [f"rare/{number}" for number in range(30_000)]
-    names += [f"Often/{rank}" for rank in range(1, 40) for _ in range(3000 // rank)]
+def test_frequent_names_are_found_among_more_names_than_are_tracked(spark, tmp_path):
+    names = [f"rare/{number}" for number in range(150_000)]
+    names += [f"{case}/{rank}" for case in ("Often", "often") for rank in range(1, 400) for _ in range(4000 // rank)]
     random.Random(4).shuffle(names)
     counts, size = Counter(map(str.lower, names)), len(names)
-    rankings = table(spark, "rankings", [ranking(1, 1, name) for name in names]).repartition(5)
-    found = rows_of(sketches.frequent_repositories(rankings, min_share=0.01, max_error=0.004))
-    assert {name for name, count in counts.items() if count >= 0.01 * size} <= {name for name, *_ in found}
+    for part in (names[:500], names[500:], []):
+        land(tmp_path, rankings=[ranking(1, 1, name) for name in part])
+    found = rows_of(approx_frequent_repositories(spark, str(tmp_path)))
+    assert {name for name, count in counts.items() if count >= 0.0002 * size} <= {name for name, *_ in found}
     for name, estimate, total in found:
-        assert total == size and 0 <= estimate - counts[name] <= 0.004 * size
+        assert total == size and 0 <= estimate - counts[name] <= 0.00005 * size
 
 
-def test_overlaps_of_large_small_and_disjoint_lists(spark):
+def test_no_name_is_frequent_in_an_empty_table(spark, tmp_path):
+    assert rows_of(approx_frequent_repositories(spark, land(tmp_path, rankings=[]))) == []
+
+
+def test_overlaps_of_large_small_and_disjoint_lists(spark, tmp_path):
     lists = {"a": range(30_000), "b": range(15_000, 45_000), "c": range(3), "星": range(-5, 0)}
     rows = [ranking(1, 1, f"Name/{number}", spoken=spoken) for spoken, numbers in lists.items() for number in numbers]
-    estimates = rows_of(sketches.spoken_language_overlap(table(spark, "rankings", rows)))
+    estimates = rows_of(approx_list_overlap(spark, land(tmp_path, rankings=rows)))
     assert [row[:2] for row in estimates] == [(a, b) for a in lists for b in lists if a < b]
     for a, b, either, overlap in estimates:
         first, second = set(lists[a]), set(lists[b])

@@ -12,13 +12,16 @@ from tests.building import (
     NOW,
     arrow_table,
     article,
+    at,
     capture,
     completion,
     detail,
     fleet,
     game,
+    land,
     library,
     machine,
+    on,
     page,
     readme,
     rows_of,
@@ -100,7 +103,8 @@ def test_libraries_need_every_key_with_its_type(spark):
 
 
 def test_recent_games_keep_every_field(spark):
-    body = '{"a": {"b": [3, {"N": 1, "n": "x", "n": "\\u661f", "f": 1.5, "t": true, "z": null}, null, {"o": {"k": [1]}}]}}'
+    varied = '{"N": 1, "n": "x", "n": "\\u661f", "f": 1.5, "t": true, "z": null}'
+    body = '{"a": {"b": [3, ' + varied + ', null, {"o": {"k": [1]}}]}}'
     rows = [capture(number, text, endpoint="recent", owner_id=1) for number, text in enumerate([body, "{", None])]
     fields = libraries.flatten_recent_games(table(spark, "library_captures", rows * 2), "a.b")
     assert rows_of(fields.drop("capture_id", "owner_id")) == [
@@ -160,8 +164,9 @@ def test_envelopes_report_the_message_of_the_service(spark):
 
 
 def test_details_are_strictly_typed(spark):
+    texts = {"license": {"name": "Open"}, "description": " ", "homepage": ""}
     cases = [
-        (detail(0, "a", forks_count=6, stargazers_count=7, license={"name": "Open"}, description=" ", homepage=""), None),
+        (detail(0, "a", forks_count=6, stargazers_count=7, **texts), None),
         (detail(0, "a", license={}, homepage=None, notice={"message": "nested"}), None),
         (with_body(detail(0, "a"), "<html>", 404), "gone"),
         ({**detail(0, "a"), "http_status": 202}, "http_error"),
@@ -199,14 +204,14 @@ def test_only_the_legacy_rule_takes_a_rate_limit_for_a_deletion(spark):
 
 
 def test_documents_are_decoded_whole_and_never_repaired(spark):
-    texts = ["﻿# 星 🧭\r\n" * 20_000, "", "\x00 �"]
+    texts = ["\ufeff# 星 🧭\r\n" * 20_000, "", "\x00 \ufffd"]
 
     def encoded(content):
         return with_body(readme(0, "a", ""), json.dumps({"content": content}))
 
     cases = [
         *((readme(0, "a", text), None) for text in texts),
-        (encoded("aG　Vs\r\nbG8=\n"), None),
+        (encoded("aG\u3000Vs\r\nbG8=\n"), None),
         (encoded(None), "no_content"),
         (encoded(1234), "no_content"),
         (encoded("aGVsbG8"), "bad_base64"),
@@ -221,7 +226,7 @@ def test_documents_are_decoded_whole_and_never_repaired(spark):
 
 def test_completions_give_the_stripped_first_choice(spark):
     cases = [
-        (completion(0, "a", "　\n 摘要  text\xa0\r\n"), None),
+        (completion(0, "a", "\u3000\n 摘要  text\xa0\r\n"), None),
         (completion(0, "a", " \n"), None),
         (completion(0, "a", None), "no_content"),
         (completion(0, "a", ["text"]), "no_content"),
@@ -241,15 +246,16 @@ def test_a_body_must_be_exactly_one_json_object(spark):
         "listing_captures": table(spark, "listing_captures", [page(0, NOW)]),
     }
     screened = captures.screen_captures(captures.unify_captures(tables))
-    assert [row[2] for row in rows_of(screened, "table_name", "capture_id", "reject_reason")] == [None, *bodies.values()]
+    reasons = [reason for *_, reason in rows_of(screened, "table_name", "capture_id", "reject_reason")]
+    assert reasons == [None, *bodies.values()]
 
 
 def test_a_landing_folder_returns_every_capture_unchanged(spark, tmp_path):
-    bodies = ['line\nbreak\r "quoted" \\   🧭 \x00', "", None]
+    bodies = ['line\nbreak\r "quoted" \\ \u2028 🧭 \x00', "", None]
     rows = [with_body(fleet(number, 7, NOW.replace(microsecond=123456)), body) for number, body in enumerate(bodies)]
     unified = captures.unify_captures({"fleet_captures": table(spark, "fleet_captures", rows * 2)}).drop("table_name")
     land_captures(unified, str(tmp_path))
-    (tmp_path / "source=instances" / "landed_date=2024-03-14" / "damaged.json").write_text('{"capture_id": 1, "bo\n{}\n')
+    (tmp_path / "source=instances/landed_date=2024-03-14/damaged.json").write_text('{"capture_id": 1, "bo\n{}\n')
 
     lines = read_landing(spark, str(tmp_path))
     assert_same_rows(lines.where("reject_reason IS NULL").select(unified.columns), unified)
@@ -257,3 +263,14 @@ def test_a_landing_folder_returns_every_capture_unchanged(spark, tmp_path):
         ("not_a_capture", None),
         ("unreadable_line", '{"capture_id": 1, "bo'),
     ]
+
+
+def test_rejects_are_counted_per_source_day_and_reason(spark, tmp_path):
+    pages = [page(1, at(1), article("a/b")), page(2, at(1)), page(2, at(1)), page(3, at(2))]
+    answers = [detail(1, "a", at(1), pushed_at=None), readme(2, "a", "fine")]
+    folder = land(tmp_path, listing_captures=pages, repo_captures=answers, library_captures=[], fleet_captures=[])
+    assert rows_of(queries.reject_summary(spark, folder)) == [
+        ("detail", on(1), "bad_time", 1, 1.0),
+        ("listing", on(1), "no_entries", 1, 0.5),
+        ("listing", on(2), "no_entries", 1, 1.0),
+    ]

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from pollbook.plans.common import duckdb_sql
+from pollbook.plans.streams.queries import stream_rankings
 from pollbook.streaming.health import HealthStream
 from pollbook.streaming.idle import IdleTargetStream
 from pollbook.streaming.replay import replay
@@ -51,7 +52,8 @@ def run_with_a_failure(spark, tmp_path, kind, table, first, second):
 def test_a_late_page_counts_but_does_not_replace_a_newer_one(spark, tmp_path):
     newer = page(1, at(10, 9), article("acme/two", stars=11))
     late = page(2, at(10, 8), article("acme/one"), article("Acme/Two"))
-    stream = run_with_a_failure(spark, tmp_path, RankingStream, "listing_captures", [newer], [late, newer, page(3, at(10, 10))])
+    second = [late, newer, page(3, at(10, 10))]
+    stream = run_with_a_failure(spark, tmp_path, RankingStream, "listing_captures", [newer], second)
     assert rows_of(stream.result(), "repository_name", "capture_id", "pages_seen") == [("acme/two", 1, 2)]
     assert rows_of(stream.statistics(), "repository_name", "star_num") == [("Acme/Two", 11), ("acme/one", 10)]
     assert stream.sightings.read().count() == 3
@@ -64,9 +66,11 @@ def test_the_ranking_stream_equals_a_batch_over_the_sample(spark, sample):
     expected = database.sql(f"""
         FROM ({duckdb_sql("ranking_facts")}) JOIN (
             SELECT spoken_language, list_language, captured_at::DATE AS list_date,
-                   last(capture_id ORDER BY captured_at, capture_id) AS capture_id, count(DISTINCT capture_id) AS pages_seen
+                   last(capture_id ORDER BY captured_at, capture_id) AS capture_id,
+                   count(DISTINCT capture_id) AS pages_seen
             FROM observations GROUP BY ALL) USING (spoken_language, list_language, list_date)""")
-    stream = replay(spark, RankingStream, sample(0.01))
+    assert_same_rows(stream_rankings(spark, sample(0.01)), expected)
+    stream = replay(spark, RankingStream, sample(0.01), deliveries=2)
     assert_same_rows(stream.result(), expected)
     assert_same_rows(stream.statistics(), database.sql(duckdb_sql("stream_entity_stats")))
 
@@ -98,7 +102,7 @@ def test_details_pair_with_readmes_that_landed_long_before(spark, tmp_path):
     delays = [-0.000001, 0, 1, 600, 600.000001]
     first = [readme(number, "A/b", "", asked + timedelta(seconds=delay)) for number, delay in enumerate(delays)]
     first.append(readme(9, "a/b", "", at(14)))
-    second = [detail(10, "a/B", asked), detail(10, "a/B", asked), detail(11, "a/b", asked) | {"http_status": 403}, first[1]]
+    second = [detail(10, "a/B", asked)] * 2 + [detail(11, "a/b", asked) | {"http_status": 403}, first[1]]
     stream = run_with_a_failure(spark, tmp_path, DetailDocumentStream, "repo_captures", first, second)
     assert rows_of(stream.result(), "detail_id", "readme_id") == [(10, 1), (10, 2), (10, 3)]
 

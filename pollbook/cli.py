@@ -5,14 +5,15 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
+from typing import Any
 
 from pyspark.sql import DataFrame
 
-from pollbook import plans
+from pollbook import plans, schemas
 from pollbook.chat_models import HttpChatModel
 from pollbook.functions.clock import in_utc
-from pollbook.jobs import export, idle, landing, repositories, summaries, usage
+from pollbook.jobs import exchange, idle, landing, repositories, summaries, usage
 from pollbook.jobs.workspace import Workspace
 from pollbook.operators.enrichment import MAX_DETAIL_AGE
 from pollbook.operators.idle import IDLE_AFTER
@@ -66,22 +67,22 @@ def seconds(text: str) -> timedelta:
 
 
 def _summarize(space: Workspace, model_url: str, model: str, key_variable: str | None, concurrency: int) -> None:
-    """Have a language model write the missing summaries."""
     summaries.summarize(space, HttpChatModel(model_url, key_variable), PromptStyle(model), concurrency)
 
 
 def _export(space: Workspace, url: str, table: str, connections: int) -> None:
-    """Load the current libraries into a relational table."""
-    export.export_snapshot(export.storable_snapshot(space), url, table, connections)
+    exchange.export_snapshot(exchange.storable_snapshot(space), url, table, connections)
+
+
+def _import(space: Workspace, derive: list[list[str]], **source: Any) -> None:
+    exchange.import_table(space, derive=dict(derive), **source)
 
 
 def _stream(space: Workspace, name: str, every: timedelta | None, max_files: int | None) -> None:
-    """Run a stream, until it has caught up or, with --every, until it is stopped."""
     STREAMS[name](space).start(every, max_files).awaitTermination()
 
 
 def _query(space: Workspace, name: str, as_of: datetime) -> None:
-    """Run a ready-made query and store its result under its name."""
     query = ready_made_queries()[name]
     clock = {"as_of": as_of} if "as_of" in inspect.signature(query).parameters else {}
     overwrite_table(query(space.spark, space.inputs, **clock), space.path(f"reports/{name}"))
@@ -89,9 +90,11 @@ def _query(space: Workspace, name: str, as_of: datetime) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     as_of = {"--as-of": {"type": moment, "default": datetime.now(UTC), "help": "the time taken as now"}}
+    since = {"--since": {"type": date.fromisoformat, "help": "leave captures polled before this day unread"}}
     run_id = {"--run-id": {"type": check_label, "required": True, "help": "a retry repeats the same id"}}
     max_age = {"--max-age": {"type": days, "default": MAX_DETAIL_AGE, "help": "days until details are stale"}}
     idle_after = {"--idle-after": {"type": days, "default": IDLE_AFTER, "help": "days until a machine is idle"}}
+    pause = {"--stop-after-loading": {"action": "store_true", "help": "leave the refresh to a restart"}}
     cutoff = {"--cutoff": {"type": moment, "required": True, "help": "rows before this time are folded"}}
     model = {
         "--model-url": {"required": True, "help": "the base address of a chat completion service"},
@@ -101,35 +104,42 @@ def _parser() -> argparse.ArgumentParser:
     }
     database = {
         "--url": {"required": True, "help": "a JDBC address"},
-        "--table": {"required": True, "help": "the table to create or replace"},
+        "--table": {"required": True, "help": "the table in the database"},
         "--connections": {"type": int, "default": 8, "help": "the most connections at one time"},
     }
+    mapping = {
+        "--into": {"required": True, "choices": list(schemas.INPUTS), "help": "the input table to create"},
+        "--split-by": {"required": True, "help": "an integer column by which to read in parallel"},
+        "--derive": {"nargs": 2, "action": "append", "default": [], "metavar": ("COLUMN", "EXPRESSION")},
+    }
     stream = {
         "name": {"choices": list(STREAMS)},
         "--every": {"type": seconds, "help": "seconds between batches"},
         "--max-files": {"type": int, "help": "the most new files in one batch"},
     }
     query = {"name": {"choices": sorted(ready_made_queries()), "metavar": "NAME", "help": "%(choices)s"}}
+    refresh = since | as_of | run_id | max_age
     commands = {
-        "unpack-landing": (landing.unpack_landing, {}),
-        "load-rankings": (repositories.load_rankings, run_id),
-        "enrich": (repositories.enrich, as_of | run_id | max_age),
-        "load-and-enrich": (repositories.load_and_enrich, as_of | run_id | max_age),
-        "summarize": (_summarize, model),
-        "refresh-snapshot": (usage.refresh_snapshot, {}),
-        "book-usage": (usage.book_usage, as_of | run_id),
-        "catch-up": (usage.catch_up, {}),
-        "compact-ledger": (usage.compact, cutoff),
-        "plan-idle-actions": (idle.plan_actions, as_of | idle_after),
-        "export-snapshot": (_export, database),
-        "stream": (_stream, stream),
-        "query": (_query, query | as_of),
+        "unpack-landing": ("turn landed JSON lines into capture tables", landing.unpack_landing, {}),
+        "load-rankings": ("load ranking pages", repositories.load_rankings, since | run_id),
+        "enrich": ("refresh stale repositories", repositories.enrich, refresh),
+        "load-and-enrich": ("do both as one resumable run", repositories.load_and_enrich, refresh | pause),
+        "summarize": ("have a language model write the missing summaries", _summarize, model),
+        "refresh-snapshot": ("store each owner's newest library", usage.refresh_snapshot, since),
+        "book-usage": ("append the new play time to the ledger", usage.book_usage, since | as_of | run_id),
+        "catch-up": ("make one ledger run per missed day", usage.catch_up, since),
+        "compact-ledger": ("fold old ledger rows", usage.compact, cutoff),
+        "plan-idle-actions": ("plan wake-ups and shutdowns", idle.plan_actions, since | as_of | idle_after),
+        "export-snapshot": ("load the libraries into a relational table", _export, database),
+        "import-table": ("copy a table out of a relational database", _import, database | mapping),
+        "stream": ("run a stream until it has caught up, or for good with --every", _stream, stream),
+        "query": ("run a ready-made query and store its result", _query, query | as_of),
     }
 
     parser = argparse.ArgumentParser(prog="pollbook", description="Run one job over a folder of landed data.")
     subparsers = parser.add_subparsers(required=True, metavar="JOB")
-    for name, (job, options) in commands.items():
-        command = subparsers.add_parser(name, help=job.__doc__.splitlines()[0])
+    for name, (summary, job, options) in commands.items():
+        command = subparsers.add_parser(name, help=summary)
         command.set_defaults(job=job)
         command.add_argument("--inputs", required=True, help="the folder of input tables")
         command.add_argument("--output", required=True, help="the folder in which jobs keep their tables")
@@ -142,4 +152,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Parse the command line and run its job."""
     options = vars(_parser().parse_args(arguments))
     job = options.pop("job")
-    job(Workspace(build_session(), options.pop("inputs"), options.pop("output")), **options)
+    space = Workspace(build_session(), options.pop("inputs"), options.pop("output"), options.pop("since", None))
+    job(space, **options)

@@ -68,14 +68,16 @@ def book_usage(space: Workspace, as_of: datetime, run_id: str) -> DataFrame:
 def catch_up(space: Workspace, before_commit: Callable[[int, DataFrame], None] | None = None) -> DataFrame:
     """Make one ledger run per UTC day of the landed libraries, oldest first, and return all their rows.
 
-    Days that are complete are skipped, so a stopped job is simply started again. ``before_commit`` sees how
-    many runs are still to come and the written rows of each run; if it raises, that run does not count.
+    Days up to the last complete one are skipped: a stopped job is simply started again, and a capture that
+    lands late cannot wind the counters back. ``before_commit`` sees how many runs are still to come and the
+    written rows of each run; if it raises, that run does not count.
     """
     space.require("library_captures")
     libraries, ledger = side_by_side(space.spark, partial(_accepted_libraries, space), partial(_opened_ledger, space))
     days = libraries.agg(F.collect_set(utc_day("captured_at"))).first()[0]
     runs = {f"day-{day}": day for day in days}
-    pending = sorted(runs.keys() - ledger.labels())
+    reached = max((label for label in ledger.labels() if label.startswith("day-")), default="")
+    pending = sorted(run for run in runs if run > reached)
     if pending:
         # The ledger is summed once, however many days there are.
         earlier = materialize(counters.carry_forward(ledger.read()), "balances")

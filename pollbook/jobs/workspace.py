@@ -1,10 +1,13 @@
 """Where a job finds its inputs and keeps its tables."""
 
 from dataclasses import dataclass
+from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pollbook import schemas
+from pollbook.functions.clock import instant
 from pollbook.functions.text import name_key
 from pollbook.operators.quality import require_unique
 from pollbook.operators.rankings import LIST
@@ -16,15 +19,19 @@ from pollbook.sources.tables import empty_table, has_input, read_input
 
 @dataclass(frozen=True)
 class Workspace:
-    """A folder of inputs, which is never changed, and a folder for everything that jobs write.
+    """A folder of inputs, which are never changed, and a folder for everything that jobs write.
 
     A stored table starts from its namesake among the inputs, or empty if there is none. From its first write
     on, it continues from its own state in ``output``.
+
+    With ``since``, batch jobs leave captures polled before that UTC day unread. The bound is on whole days of
+    polling and not on arrival, so a late page is always weighed against the other pages of its day.
     """
 
     spark: SparkSession
     inputs: str
     output: str
+    since: date | None = None
 
     def __post_init__(self) -> None:
         for name in ("inputs", "output"):
@@ -37,19 +44,23 @@ class Workspace:
 
     def read(self, table: str) -> DataFrame:
         """An input table."""
-        return read_input(self.spark, self.inputs, table)
+        rows = read_current(self.spark, self.inputs, table)
+        if self.since and table in schemas.CAPTURE_TABLES:
+            return rows.where(F.col("captured_at") >= instant(datetime.combine(self.since, time.min, UTC)))
+        return rows
+
+    def _has(self, table: str) -> bool:
+        return has_input(self.spark, self.inputs, table) or _kept(self.spark, self.inputs, table) is not None
 
     def require(self, *tables: str) -> None:
         """Fail now, before anything is written, if one of these input tables is missing."""
-        missing = [table for table in tables if not has_input(self.spark, self.inputs, table)]
+        missing = [table for table in tables if not self._has(table)]
         if missing:
             raise FileNotFoundError(f"{self.inputs} lacks {', '.join(missing)}.")
 
     def initial(self, table: str) -> DataFrame:
         """The rows that a stored table starts from."""
-        if has_input(self.spark, self.inputs, table):
-            return self.read(table)
-        return empty_table(self.spark, schemas.INPUTS[table])
+        return self.read(table) if self._has(table) else empty_table(self.spark, schemas.INPUTS[table])
 
     def accept(self, parsed: DataFrame, source: str) -> DataFrame:
         """Put the rejects of a parser into the quarantine of ``source``, and return the accepted rows."""
@@ -83,3 +94,15 @@ class Workspace:
     def write_entities(self, rows: DataFrame, label: str) -> DataFrame:
         """Make ``rows`` the next entities version, provided that no two names differ only in case."""
         return self.entities.overwrite(rows, label, check=lambda written: require_unique(written, [name_key()]))
+
+
+def _kept(spark: SparkSession, folder: str, table: str) -> SlicedTable | VersionedTable | Journal | None:
+    attribute = {"rankings": "rankings", "entities": "entities", "usage_ledger": "ledger"}.get(table)
+    kept = getattr(Workspace(spark, folder, folder), attribute) if attribute else None
+    return kept if kept and kept.exists() else None
+
+
+def read_current(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """A table of a data folder: as jobs keep it there, if they do, and otherwise as it was delivered."""
+    kept = _kept(spark, folder, table)
+    return kept.read() if kept else read_input(spark, folder, table)

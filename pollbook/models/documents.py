@@ -58,7 +58,7 @@ def predict_language(entities: DataFrame, cutoff: date) -> DataFrame:
     trains = (F.col("repo_language") != "") & (F.col("first_in_trending") < cutoff)
     # The empty word is in every document, so that even a corpus without telling words has a vocabulary.
     words = F.array_union(_words("readme"), F.array(F.lit("")))
-    documents = spread(entities.where(~is_blank("readme")), "repository_name").select(
+    documents = spread(entities.where(~is_blank("readme"))).select(
         "repository_name", "repo_language", words.alias("words"), trains.alias("trains")
     )
     documents = materialize(documents, "readme-words")
@@ -81,7 +81,7 @@ def predict_language(entities: DataFrame, cutoff: date) -> DataFrame:
 def _topic_mixtures(entities: DataFrame, topics: int, terms: int) -> DataFrame:
     """One row per repository and ``topic``, with the topic's ``top_terms`` and its ``weight`` in the texts."""
     words = _words(F.concat_ws("\n", "about", "readme"))
-    documents = materialize(spread(entities, "repository_name").select(name_key(), words.alias("words")), "words")
+    documents = materialize(spread(entities).select(name_key(), words.alias("words")), "words")
     documents = documents.where(F.size("words") > 0)
     size = documents.count()
     counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=_VOCABULARY, minDF=0, maxDF=0.5)

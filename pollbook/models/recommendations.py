@@ -29,7 +29,7 @@ def recommend_games(ledger: DataFrame, cutoff: datetime, places: int = 10, neigh
     model = top_per_group(pairs, ["item"], [F.desc("shared"), F.desc("other_degree"), "other"], neighbours)
     model = materialize(model.select("item", "other", (F.col("shared") / F.col("degree")).alias("score")), "votes")
     votes = (
-        spread(held, "owner_id")
+        spread(held)
         .join(model, F.col("appid") == F.col("item"))
         .select("owner_id", F.col("other").alias("appid"), "score")
     )

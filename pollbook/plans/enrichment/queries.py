@@ -9,7 +9,7 @@ from pollbook.chat_models import dry_run_model
 from pollbook.functions.text import name_key
 from pollbook.jobs import repositories as jobs
 from pollbook.jobs.summaries import summarize
-from pollbook.jobs.workspace import Workspace
+from pollbook.jobs.workspace import Workspace, read_current
 from pollbook.models import documents
 from pollbook.operators import enrichment, summaries
 from pollbook.operators.latest import last_row
@@ -17,7 +17,6 @@ from pollbook.plans.common import DEFAULT_AS_OF, new_workspace
 from pollbook.session import materialize
 from pollbook.sinks.commits import overwrite_table
 from pollbook.sources import repositories
-from pollbook.sources.tables import read_input
 
 
 def _refreshed(space: Workspace) -> DataFrame:
@@ -43,7 +42,7 @@ def ranking_and_enrichment_job(
 
 def refresh_candidates(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The repositories whose details or summary must be fetched again, and why."""
-    candidates = enrichment.refresh_candidates(read_input(spark, folder, "entities"), as_of)
+    candidates = enrichment.refresh_candidates(read_current(spark, folder, "entities"), as_of)
     return candidates.select("repository_name", "reason", "last_flush_time")
 
 
@@ -61,7 +60,7 @@ def plan_detail_requests(
 
 def classify_details(spark: SparkSession, folder: str) -> DataFrame:
     """Each detail response as usable, gone or worth a retry, beside the legacy label."""
-    return repositories.classify_details(read_input(spark, folder, "repo_captures")).drop("captured_at")
+    return repositories.classify_details(read_current(spark, folder, "repo_captures")).drop("captured_at")
 
 
 def mark_deleted(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -91,7 +90,7 @@ def needs_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_prompts(spark: SparkSession, folder: str, style: summaries.PromptStyle | None = None) -> DataFrame:
     """The chat request for each repository that has a readme and no summary."""
-    return summaries.build_prompts(read_input(spark, folder, "entities"), style or summaries.PromptStyle())
+    return summaries.build_prompts(read_current(spark, folder, "entities"), style or summaries.PromptStyle())
 
 
 def summarize_batch(
@@ -109,10 +108,10 @@ def detail_change_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def predict_repo_language(spark: SparkSession, folder: str, cutoff: date = date(2024, 2, 15)) -> DataFrame:
     """A programming language suggested from the readme, learned from repositories listed before ``cutoff``."""
-    return documents.predict_language(read_input(spark, folder, "entities"), cutoff)
+    return documents.predict_language(read_current(spark, folder, "entities"), cutoff)
 
 
 def repository_topics(spark: SparkSession, folder: str, topics: int = 10, terms: int = 8) -> DataFrame:
     """The themes of the listed repositories, and each theme's share of the lists by week."""
-    entities, rankings = (read_input(spark, folder, table) for table in ("entities", "rankings"))
+    entities, rankings = (read_current(spark, folder, table) for table in ("entities", "rankings"))
     return documents.weekly_topics(entities, rankings, topics, terms)

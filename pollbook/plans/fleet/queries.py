@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from pollbook.functions.clock import instant
 from pollbook.jobs.idle import plan_actions
+from pollbook.jobs.workspace import read_current
 from pollbook.operators import idle
 from pollbook.operators.latest import latest_capture
 from pollbook.plans.common import DEFAULT_AS_OF, new_workspace
 from pollbook.sinks.commits import overwrite_table
-from pollbook.sources.tables import read_input
 
 
 def _states(spark: SparkSession, folder: str) -> DataFrame:
-    return read_input(spark, folder, "instance_states")
+    return read_current(spark, folder, "instance_states")
 
 
 def idle_job(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:

@@ -5,12 +5,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pollbook.jobs.workspace import read_current
 from pollbook.operators import health
 from pollbook.plans.common import new_workspace
 from pollbook.session import new_folder
 from pollbook.sinks.quarantine import split_rejects
 from pollbook.sources import captures, fleet, libraries, listings, repositories
-from pollbook.sources.tables import read_input
 
 
 def _accepted(spark: SparkSession, folder: str, table: str, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -30,7 +30,7 @@ def flatten_owned_games(spark: SparkSession, folder: str) -> DataFrame:
 
 def flatten_recent_games(spark: SparkSession, folder: str, path: str = "response.games") -> DataFrame:
     """One row per field of each recently played game, whatever fields the feed has."""
-    return libraries.flatten_recent_games(read_input(spark, folder, "library_captures"), path)
+    return libraries.flatten_recent_games(read_current(spark, folder, "library_captures"), path)
 
 
 def flatten_instances(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,7 +59,7 @@ def extract_completions(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_envelopes(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each response of the machine service succeeded, and otherwise its error message."""
-    checked = fleet.check_envelopes(read_input(spark, folder, "fleet_captures"))
+    checked = fleet.check_envelopes(read_current(spark, folder, "fleet_captures"))
     return checked.select("capture_id", "account_id", "endpoint", "passed", "error_message")
 
 
@@ -84,5 +84,5 @@ def reject_summary(spark: SparkSession, folder: str) -> DataFrame:
         "instances": ("fleet_captures", fleet.parse_instance_lists),
         **{endpoint: ("repo_captures", parse) for endpoint, parse in repositories.PARSERS.items()},
     }
-    parsed = {source: parse(read_input(spark, folder, table)) for source, (table, parse) in parsers.items()}
+    parsed = {source: parse(read_current(spark, folder, table)) for source, (table, parse) in parsers.items()}
     return health.reject_summary(parsed)

@@ -4,20 +4,20 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pollbook.jobs.workspace import read_current
 from pollbook.models import forecast, owners, recommendations
 from pollbook.operators import counters, play_reports, sketches
 from pollbook.operators.latest import latest_capture
 from pollbook.session import new_folder
 from pollbook.sinks.commits import overwrite_table
-from pollbook.sources.tables import read_input
 
 
 def _plays(spark: SparkSession, folder: str) -> DataFrame:
-    return play_reports.plays(read_input(spark, folder, "usage_ledger"))
+    return play_reports.plays(read_current(spark, folder, "usage_ledger"))
 
 
 def _newest_polls(spark: SparkSession, folder: str) -> DataFrame:
-    return latest_capture(read_input(spark, folder, "usage_snapshots"), ["owner_id"])
+    return latest_capture(read_current(spark, folder, "usage_snapshots"), ["owner_id"])
 
 
 def playtime_rollup(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,7 +27,7 @@ def playtime_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 def game_leaderboards(spark: SparkSession, folder: str) -> DataFrame:
     """Every player's standing in each game by lifetime minutes."""
-    return play_reports.game_leaderboards(read_input(spark, folder, "usage_ledger"))
+    return play_reports.game_leaderboards(read_current(spark, folder, "usage_ledger"))
 
 
 def owner_monthly_recap(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,7 +70,7 @@ def recommend_games(
     spark: SparkSession, folder: str, cutoff: datetime = datetime(2024, 2, 16, tzinfo=UTC)
 ) -> DataFrame:
     """The ten games that each owner is most likely to get after ``cutoff``."""
-    return recommendations.recommend_games(read_input(spark, folder, "usage_ledger"), cutoff)
+    return recommendations.recommend_games(read_current(spark, folder, "usage_ledger"), cutoff)
 
 
 def predict_owner_lapse(spark: SparkSession, folder: str, cutoff: date = date(2024, 2, 16)) -> DataFrame:

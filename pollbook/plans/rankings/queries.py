@@ -6,18 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pollbook.jobs.repositories import load_rankings
+from pollbook.jobs.workspace import read_current
 from pollbook.models import relisting
 from pollbook.operators import ranking_reports, rankings, sketches
 from pollbook.plans.common import new_workspace
-from pollbook.sources.tables import read_input
 
 
 def _rankings(spark: SparkSession, folder: str) -> DataFrame:
-    return read_input(spark, folder, "rankings")
+    return read_current(spark, folder, "rankings")
 
 
 def _entities(spark: SparkSession, folder: str) -> DataFrame:
-    return read_input(spark, folder, "entities")
+    return read_current(spark, folder, "entities")
 
 
 def ranking_job(spark: SparkSession, folder: str, run_id: str = "first") -> DataFrame:
@@ -29,23 +29,23 @@ def plan_listing_requests(
     spark: SparkSession, folder: str, base_url: str = "https://forge.example/trending"
 ) -> DataFrame:
     """The ranking pages to fetch, in polling order."""
-    return rankings.plan_listing_requests(read_input(spark, folder, "list_filters"), base_url)
+    return rankings.plan_listing_requests(read_current(spark, folder, "list_filters"), base_url)
 
 
 def ranking_facts(spark: SparkSession, folder: str) -> DataFrame:
     """The daily rankings that the sightings not yet loaded would give."""
-    return rankings.ranking_facts(read_input(spark, folder, "observations"))
+    return rankings.ranking_facts(read_current(spark, folder, "observations"))
 
 
 def union_slices(spark: SparkSession, folder: str) -> DataFrame:
     """Stored and newly polled lists as one table of sightings, repeats included."""
-    polled = rankings.with_list_date(read_input(spark, folder, "observations")).drop("capture_id", "landed_at")
+    polled = rankings.with_list_date(read_current(spark, folder, "observations")).drop("capture_id", "landed_at")
     return rankings.union_slices(rankings=_rankings(spark, folder), observations=polled)
 
 
 def entity_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Lifetime statistics per repository from all sightings."""
-    return rankings.entity_stats(read_input(spark, folder, "observations"))
+    return rankings.entity_stats(read_current(spark, folder, "observations"))
 
 
 def upsert_entities(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from pollbook import schemas
 from pollbook.functions.clock import instant
 from pollbook.functions.text import name_key
-from pollbook.jobs import export
+from pollbook.jobs import exchange
+from pollbook.jobs.workspace import read_current
 from pollbook.operators import libraries, quality, rankings
 from pollbook.plans.common import DEFAULT_AS_OF, new_workspace
 from pollbook.session import materialize, side_by_side
 from pollbook.sinks.jdbc import embedded_database
-from pollbook.sources.tables import read_database_table, read_input
+from pollbook.sources.tables import read_database_table
 
 _TOP_OF_LIST = (*rankings.SLICE, "sort_index", "repository_name")
 
@@ -23,8 +24,8 @@ _TOP_OF_LIST = (*rankings.SLICE, "sort_index", "repository_name")
 def ensure_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Create and load the catalog tables, ask for them again, and count their rows and defaulted rows."""
     space, database = new_workspace(spark, folder, "catalog"), f"pollbook_{uuid.uuid4().hex}"
-    export.load_catalog(space, database)
-    tables = export.ensure_catalog(space, database)
+    exchange.load_catalog(space, database)
+    tables = exchange.ensure_catalog(space, database)
     has_default = {
         "rankings": F.col("spoken_language") == schemas.NO_FILTER,
         "entities": F.col("in_trending_time") == 0,
@@ -85,9 +86,9 @@ def database_round_trip(spark: SparkSession, folder: str, url: str | None = None
     """
     space, table = new_workspace(spark, folder, "database"), "owned_games"
     url = url or embedded_database(spark)
-    storable = export.storable_snapshot(space)
-    export.export_snapshot(storable, url, table, connections)
-    export.export_snapshot(storable, url, table, connections)
+    storable = exchange.storable_snapshot(space)
+    exchange.export_snapshot(storable, url, table, connections)
+    exchange.export_snapshot(storable, url, table, connections)
     return read_database_table(spark, url, table, "owner_id", connections)
 
 
@@ -97,7 +98,7 @@ def conform_snapshots(spark: SparkSession, folder: str, as_of: datetime = DEFAUL
     schema = schemas.columns(
         owner_id=schemas.LONG, captured_at=schemas.INSTANT, pos=schemas.INT, **narrow, create_time=schemas.INSTANT
     )
-    rows = read_input(spark, folder, "usage_snapshots").drop("landed_at").distinct()
+    rows = read_current(spark, folder, "usage_snapshots").drop("landed_at").distinct()
     return quality.conform(rows, schema, {"create_time": instant(as_of)}, schemas.GAME_TEXT_LIMITS)
 
 
@@ -113,7 +114,7 @@ def key_violations(spark: SparkSession, folder: str) -> DataFrame:
         "instance": ("instance_states", ["account_id", "captured_at", "instance_uuid"]),
     }
     findings = (
-        quality.key_violations(read_input(spark, folder, table), key).select(F.lit(name).alias("check_name"), "*")
+        quality.key_violations(read_current(spark, folder, table), key).select(F.lit(name).alias("check_name"), "*")
         for name, (table, key) in checks.items()
     )
     return reduce(DataFrame.unionByName, findings)

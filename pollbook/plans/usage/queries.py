@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pollbook import schemas
 from pollbook.jobs import usage as jobs
+from pollbook.jobs.workspace import read_current
 from pollbook.operators import counters, libraries
 from pollbook.operators.latest import latest_capture
 from pollbook.plans.common import DEFAULT_AS_OF, new_workspace
 from pollbook.sinks.commits import overwrite_table
-from pollbook.sources.tables import read_input
 
 
 class _PlannedStop(Exception):
@@ -19,7 +19,7 @@ class _PlannedStop(Exception):
 
 
 def _snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    return read_input(spark, folder, "usage_snapshots")
+    return read_current(spark, folder, "usage_snapshots")
 
 
 def _newest_polls(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,7 +27,7 @@ def _newest_polls(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _ledger(spark: SparkSession, folder: str) -> DataFrame:
-    return read_input(spark, folder, "usage_ledger")
+    return read_current(spark, folder, "usage_ledger")
 
 
 def library_snapshot_job(spark: SparkSession, folder: str) -> DataFrame:

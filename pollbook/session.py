@@ -21,6 +21,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_BYTES_TO_OCCUPY_A_CORE = 32 << 20
+
 
 def build_session(app_name: str = "pollbook") -> SparkSession:
     """A session with the recommended settings. The master and its sizing come from ``spark-submit``."""
@@ -79,6 +81,10 @@ def materialize(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ())
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def join_side(aggregate: DataFrame, purpose: str) -> DataFrame:
     """Prepare an aggregate for a join with a much larger or a skewed table.
 
@@ -87,18 +93,17 @@ def join_side(aggregate: DataFrame, purpose: str) -> DataFrame:
     allows a broadcast, the aggregate is therefore stored first. Spark then sees its real size: it broadcasts
     a small one, and joins a large one by a shuffle in which it can split hot keys.
     """
-    estimate = aggregate._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if estimate <= aggregate.sparkSession._jconf.autoBroadcastJoinThreshold():
+    if _estimated_bytes(aggregate) <= aggregate.sparkSession._jconf.autoBroadcastJoinThreshold():
         return aggregate
     return materialize(aggregate, purpose)
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Give every core a share of a scan that has only a few splits, ahead of costly work on each row.
+def spread(rows: DataFrame) -> DataFrame:
+    """Give every core an even share of a small input, ahead of costly work on each row.
 
-    A large input has enough splits and is not shuffled.
+    A few compressed files can hold a great deal of such work. A large input has enough splits and is not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or rows.rdd.getNumPartitions() >= cores:
+    if rows.isStreaming or _estimated_bytes(rows) >= cores * _BYTES_TO_OCCUPY_A_CORE:
         return rows
-    return rows.repartition(cores, *keys)
+    return rows.repartition(cores)

@@ -2,7 +2,8 @@
 
 Each write goes to a new numbered folder and counts once a marker file stands in it, so a job that stops
 halfway leaves readers with the previous state. Nothing is overwritten or deleted: ``superseded`` names the
-folders that a retention policy may remove. Each table has one writer at a time.
+folders whose data files a retention policy may remove. Their markers must stay, as the record of which runs
+are complete. Each table has one writer at a time.
 """
 
 import re

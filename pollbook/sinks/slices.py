@@ -32,9 +32,13 @@ class SlicedTable:
         self._slice = [*keys, day]
         self._staged = VersionedTable(spark, f"{path}/{_STAGED}", schema)
 
+    def exists(self) -> bool:
+        """Whether the table has been created."""
+        return self._folder.has(_CREATED)
+
     def create_if_absent(self, rows: DataFrame) -> None:
         """Start the table with ``rows``, unless it has been created before."""
-        if not self._folder.has(_CREATED):
+        if not self.exists():
             self._overwrite_days(self._clustered(rows))
             self._folder.mark(_CREATED)
 

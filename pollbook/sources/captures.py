@@ -31,7 +31,7 @@ def http_ok() -> Column:
 
 def of_endpoint(captures: DataFrame, endpoint: str) -> DataFrame:
     """The captures of one endpoint, spread over the cores for parsing."""
-    return spread(captures.where(F.col("endpoint") == endpoint), "capture_id")
+    return spread(captures.where(F.col("endpoint") == endpoint))
 
 
 def once_each(captures: DataFrame) -> DataFrame:

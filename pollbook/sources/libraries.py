@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from pollbook import schemas
 from pollbook.functions.payload import is_null_or, json_type, with_payload
+from pollbook.session import spread
 from pollbook.sources.captures import finish_parse, of_endpoint, once_each
 
 # Column, then the JSON key it comes from and the type that key must have.
@@ -70,8 +71,9 @@ def flatten_owned_games(libraries: DataFrame) -> DataFrame:
 
 def flatten_recent_games(captures: DataFrame, path: str = "response.games") -> DataFrame:
     """One row per field of each object in the array at ``path``, since the feed's fields are not fixed."""
-    recent = once_each(of_endpoint(captures, "recent").select("capture_id", "owner_id", "body"))
     capture = ["capture_id", "owner_id"]
+    # Here the bodies are smaller than the rows they become, so repeats are dropped first.
+    recent = spread(once_each(captures.where(F.col("endpoint") == "recent").select(*capture, "body")))
     value, kind = F.col("value"), F.col("field_type")
     return (
         with_payload(recent, "array<map<string, variant>>", path)

@@ -22,7 +22,7 @@ def _raw_entries(pages: pa.Array) -> pa.Array:
 def _typed_entry(raw: Column, index: Column) -> Column:
     return F.struct(
         (index + 1).alias("sort_index"),
-        F.ltrim(raw["href"], F.lit("/")).alias("repository_name"),
+        F.regexp_replace(raw["href"], "^/+", "").alias("repository_name"),
         F.coalesce(strip(raw["language"]), F.lit("")).alias("repo_language"),
         whole_number(strip(raw["stars"])).alias("repo_star"),
         whole_number(strip(raw["forks"])).alias("repo_fork"),
@@ -37,7 +37,7 @@ def parse_pages(captures: DataFrame) -> DataFrame:
     list would shift the ranks of the entries that follow.
     """
     raw = F.arrow_udf(_raw_entries, _RAW_ENTRIES)("body")
-    pages = spread(captures, "capture_id").withColumn("entries", F.transform(raw, _typed_entry))
+    pages = spread(captures).withColumn("entries", F.transform(raw, _typed_entry))
     counts = F.concat("entries.repo_star", "entries.repo_fork", "entries.repo_star_today")
     return finish_parse(
         pages,

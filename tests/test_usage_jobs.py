@@ -58,6 +58,7 @@ def test_catching_up_skips_complete_days_and_ignores_a_half_written_one(spark, t
     assert list(tmp_path.glob("output/usage_ledger/*day-2024-03-13/*.parquet"))
     assert rows_of(space.ledger.read(), "playtime") == [(10,), (100,)]
 
+    land(tmp_path / "inputs", library_captures=[library(4, 1, at(11), game(7, 101, 9))])
     assert rows_of(usage.catch_up(space), "run_date", "playtime") == [(at(12).date(), 10), (at(13).date(), 40)]
     assert space.ledger.labels() == ["initial", "day-2024-03-12", "day-2024-03-13"]
 

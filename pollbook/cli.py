@@ -6,6 +6,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -25,6 +26,8 @@ from pollbook.streaming.idle import IdleTargetStream
 from pollbook.streaming.repositories import DetailDocumentStream, EntityStatsStream, RankingStream
 from pollbook.streaming.usage import LedgerStream, LibraryStream
 
+_Options = dict[str, dict[str, Any]]
+
 STREAMS = {
     stream.name: stream
     for stream in (
@@ -82,10 +85,32 @@ def _stream(space: Workspace, name: str, every: timedelta | None, max_files: int
     STREAMS[name](space).start(every, max_files).awaitTermination()
 
 
-def _query(space: Workspace, name: str, as_of: datetime) -> None:
-    query = ready_made_queries()[name]
-    clock = {"as_of": as_of} if "as_of" in inspect.signature(query).parameters else {}
-    overwrite_table(query(space.spark, space.inputs, **clock), space.path(f"reports/{name}"))
+def _report(query: Callable[..., DataFrame], space: Workspace, **settings: Any) -> None:
+    overwrite_table(query(space.spark, space.inputs, **settings), space.path(f"reports/{query.__name__}"))
+
+
+def _query_options(query: Callable[..., DataFrame]) -> _Options:
+    """An option for each parameter of a query that is a number, a text, a day or a time."""
+    readers = {int: int, float: float, str: str, date: date.fromisoformat, datetime: moment}
+    return {
+        f"--{name.replace('_', '-')}": {
+            "type": readers[type(parameter.default)],
+            "default": datetime.now(UTC) if name == "as_of" else parameter.default,
+            "help": "default: %(default)s",
+        }
+        for name, parameter in inspect.signature(query).parameters.items()
+        if type(parameter.default) in readers
+    }
+
+
+def _add_commands(subparsers: Any, commands: dict[str, tuple[str, Callable[..., Any], _Options]]) -> None:
+    for name, (summary, job, options) in commands.items():
+        command = subparsers.add_parser(name, help=summary, description=summary)
+        command.set_defaults(job=job)
+        command.add_argument("--inputs", required=True, help="the folder of input tables")
+        command.add_argument("--output", required=True, help="the folder in which jobs keep their tables")
+        for flag, settings in options.items():
+            command.add_argument(flag, **settings)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -117,7 +142,6 @@ def _parser() -> argparse.ArgumentParser:
         "--every": {"type": seconds, "help": "seconds between batches"},
         "--max-files": {"type": int, "help": "the most new files in one batch"},
     }
-    query = {"name": {"choices": sorted(ready_made_queries()), "metavar": "NAME", "help": "%(choices)s"}}
     refresh = since | as_of | run_id | max_age
     commands = {
         "unpack-landing": ("turn landed JSON lines into capture tables", landing.unpack_landing, {}),
@@ -133,18 +157,17 @@ def _parser() -> argparse.ArgumentParser:
         "export-snapshot": ("load the libraries into a relational table", _export, database),
         "import-table": ("copy a table out of a relational database", _import, database | mapping),
         "stream": ("run a stream until it has caught up, or for good with --every", _stream, stream),
-        "query": ("run a ready-made query and store its result", _query, query | as_of),
+    }
+    queries = {
+        name: (query.__doc__.splitlines()[0], partial(_report, query), _query_options(query))
+        for name, query in ready_made_queries().items()
     }
 
     parser = argparse.ArgumentParser(prog="pollbook", description="Run one job over a folder of landed data.")
-    subparsers = parser.add_subparsers(required=True, metavar="JOB")
-    for name, (summary, job, options) in commands.items():
-        command = subparsers.add_parser(name, help=summary)
-        command.set_defaults(job=job)
-        command.add_argument("--inputs", required=True, help="the folder of input tables")
-        command.add_argument("--output", required=True, help="the folder in which jobs keep their tables")
-        for flag, settings in options.items():
-            command.add_argument(flag, **settings)
+    jobs = parser.add_subparsers(required=True, metavar="JOB")
+    _add_commands(jobs, commands)
+    reports = jobs.add_parser("query", help="run a ready-made query and store its result")
+    _add_commands(reports.add_subparsers(required=True, metavar="NAME"), queries)
     return parser
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pollbook import schemas
 from pollbook.functions.clock import MICROS_PER_MINUTE, instant, micros_between
 from pollbook.functions.labels import all_labels, first_label
-from pollbook.operators.history import History, highest, nearest, total
+from pollbook.operators.history import AFTER, BEFORE, THROUGH, History, highest, nearest, total
 from pollbook.operators.latest import first_row
 from pollbook.operators.quality import ConstraintViolation
 from pollbook.session import join_side
@@ -92,9 +92,9 @@ def book_history(history: History, *keep: str) -> DataFrame:
     The sum of the earlier bookings telescopes to the last counter that was booked, so no loop is needed.
     """
     return (
-        history.before(**{_BOOKED_MARKER: highest(MARKER)})
+        history.add(**{_BOOKED_MARKER: highest(MARKER, BEFORE)})
         .where(_is_due())
-        .before(**{name: nearest(counter) for name, counter in COUNTERS.items()})
+        .add(**{name: nearest(counter, BEFORE) for name, counter in COUNTERS.items()})
         .result()
         .select(*GAME_KEY, "captured_at", *_increments(), *keep)
     )
@@ -131,10 +131,10 @@ def stamp_ledger(deltas: DataFrame, ledger: DataFrame, as_of: datetime) -> DataF
 def running_totals(ledger: DataFrame) -> DataFrame:
     """The lifetime counters as they stood after each booking, with the period for which they held."""
     booked = ledger.where(F.isnotnull("appid")).drop("game_name", "update_time")
+    sums = {counter: total(name, THROUGH) for name, counter in COUNTERS.items()}
     return (
         History.of(booked, GAME_KEY, ["create_time", "ledger_id"])
-        .through(**{counter: total(name) for name, counter in COUNTERS.items()}, _marker=highest(MARKER))
-        .after(valid_to=nearest("create_time"))
+        .add(**sums, _marker=highest(MARKER, THROUGH), valid_to=nearest("create_time", AFTER))
         .result()
         .select(
             "ledger_id",
@@ -229,7 +229,7 @@ def counter_anomalies(snapshots: DataFrame) -> DataFrame:
     )
     return (
         _reading_history(snapshots, "playtime_forever")
-        .before(_previous=nearest(F.struct("captured_at", "playtime_forever", MARKER)))
+        .add(_previous=nearest(F.struct("captured_at", "playtime_forever", MARKER), BEFORE))
         .result()
         .withColumn("growth", F.col("playtime_forever") - previous["playtime_forever"])
         .select(*GAME_KEY, "captured_at", F.explode(anomalies).alias("anomaly"), "growth")

@@ -7,6 +7,8 @@ run per range, and a key that spans several ranges carries a summary of its othe
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from enum import Enum
+from functools import partial
 from math import ceil
 from typing import NamedTuple, Self
 
@@ -22,40 +24,53 @@ _MAX_RANGES = 50_000
 _RANGE = "_range"
 
 
+class Span(Enum):
+    """The rows of its key that a row's running value covers."""
+
+    BEFORE = "the earlier rows"
+    THROUGH = "the earlier rows and the row itself"
+    AFTER = "the later rows"
+
+    def frame(self, keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+        """The window of this span. Later rows are read in reverse, as a frame that grows is computed in one pass."""
+        window = Window.partitionBy(*keys).orderBy(*map(F.desc if self is Span.AFTER else F.asc, order))
+        return window.rowsBetween(Window.unboundedPreceding, 0 if self is Span.THROUGH else -1)
+
+
+BEFORE, THROUGH, AFTER = Span
+
+
 class Fold(NamedTuple):
-    """How to reduce ordered values so that reduced stretches can be combined.
+    """A running value that can be put together from stretches of a history.
 
-    ``running`` is the window aggregate. ``summary`` reduces a whole range, given the values, their positions
-    and whether the fold runs backwards. ``combine`` joins a range's running value with what it is carried.
+    ``running`` is its window aggregate. ``summary`` reduces a whole range, given the position of each row.
+    ``combine`` joins the running value within a range with the one carried in from other ranges.
     """
 
-    value: Column
-    running: Callable[[Column], Column]
-    summary: Callable[[Column, Column, bool], Column]
+    value: Column | str
+    span: Span
+    running: Callable[[Column | str], Column]
+    summary: Callable[[Column], Column]
     combine: Callable[[Column, Column], Column]
 
 
-def _column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
-
-
-def total(value: Column | str) -> Fold:
+def total(value: Column | str, span: Span) -> Fold:
     """The sum of the values that are not null; null without any."""
-    return Fold(_column(value), F.sum, lambda v, *_: F.sum(v), lambda a, b: F.coalesce(a + b, a, b))
+    return Fold(value, span, F.sum, lambda _: F.sum(value), lambda a, b: F.coalesce(a + b, a, b))
 
 
-def highest(value: Column | str) -> Fold:
+def highest(value: Column | str, span: Span) -> Fold:
     """The highest value; null without any."""
-    return Fold(_column(value), F.max, lambda v, *_: F.max(v), F.greatest)
+    return Fold(value, span, F.max, lambda _: F.max(value), F.greatest)
 
 
-def nearest(value: Column | str) -> Fold:
+def nearest(value: Column | str, span: Span) -> Fold:
     """The closest value that is not null; null without any."""
 
-    def summary(values: Column, position: Column, backwards: bool) -> Column:
-        return (F.min_by if backwards else F.max_by)(values, F.when(values.isNotNull(), position))
+    def summary(position: Column) -> Column:
+        return (F.min_by if span is AFTER else F.max_by)(value, F.when(F.isnotnull(value), position))
 
-    return Fold(_column(value), lambda v: F.last(v, ignorenulls=True), summary, F.coalesce)
+    return Fold(value, span, partial(F.last, ignorenulls=True), summary, F.coalesce)
 
 
 @dataclass(frozen=True)
@@ -101,17 +116,13 @@ class History:
             whole = whole.withColumn("_first", is_first).where("_first").drop("_first")
         return cls(whole, cut, keys, order)
 
-    def before(self, **folds: Fold) -> Self:
-        """Add a column for each fold, taken over the earlier rows of the key."""
-        return self._fold(folds, last=-1, backwards=False)
-
-    def through(self, **folds: Fold) -> Self:
-        """Add a column for each fold, taken over the earlier rows and the row itself."""
-        return self._fold(folds, last=0, backwards=False)
-
-    def after(self, **folds: Fold) -> Self:
-        """Add a column for each fold, taken over the later rows of the key."""
-        return self._fold(folds, last=-1, backwards=True)
+    def add(self, **folds: Fold) -> Self:
+        """Add a column for each fold. Folds that do not need each other's result are cheapest in one call."""
+        running = {
+            name: fold.running(fold.value).over(fold.span.frame(self.keys, self.order)) for name, fold in folds.items()
+        }
+        cut = None if self.cut is None else self._add_to_cut(folds)
+        return replace(self, whole=self.whole.withColumns(running), cut=cut)
 
     def where(self, condition: Column) -> Self:
         """Keep some rows. Later folds see only those."""
@@ -122,38 +133,34 @@ class History:
         """The rows with all added columns."""
         return self.whole if self.cut is None else self.whole.unionByName(self.cut.drop(_RANGE))
 
-    def _fold(self, folds: dict[str, Fold], last: int, backwards: bool) -> Self:
-        frame = _frame(self.keys, self.order, last, backwards)
-        whole = self.whole.withColumns({name: fold.running(fold.value).over(frame) for name, fold in folds.items()})
-        return replace(self, whole=whole, cut=None if self.cut is None else self._fold_cut(folds, last, backwards))
-
-    def _fold_cut(self, folds: dict[str, Fold], last: int, backwards: bool) -> DataFrame:
+    def _add_to_cut(self, folds: dict[str, Fold]) -> DataFrame:
         # Range bounds come from a sample; storing the rows makes both readers below see the same ranges.
-        rows = materialize(self.cut, "history")
-        position = F.struct(*self.order)
-        summaries = rows.groupBy(*self.keys, _RANGE).agg(
-            *(fold.summary(fold.value, position, backwards).alias(name) for name, fold in folds.items())
+        rows, stretch = materialize(self.cut, "history"), [*self.keys, _RANGE]
+
+        def carried(name: str, fold: Fold) -> Column:
+            other_ranges = (AFTER if fold.span is AFTER else BEFORE).frame(self.keys, [_RANGE])
+            return fold.running(name).over(other_ranges).alias(name)
+
+        def combined(name: str, fold: Fold) -> Column:
+            within = fold.running(fold.value).over(fold.span.frame(stretch, self.order))
+            return fold.combine(within, F.col("_carried")[name])
+
+        carries = (
+            rows.groupBy(stretch)
+            .agg(*(fold.summary(F.struct(*self.order)).alias(name) for name, fold in folds.items()))
+            .select(
+                F.struct(stretch).alias("_stretch"),
+                F.struct([carried(name, fold) for name, fold in folds.items()]).alias("_carried"),
+                F.count("*").over(Window.partitionBy(*self.keys)).alias("_ranges"),
+            )
+            .where(F.col("_ranges") > 1)
+        )
+        # Only one key can cross each boundary, so fewer than 2 * _MAX_RANGES rows are broadcast.
+        return (
+            rows.join(F.broadcast(carries), F.struct(stretch) == F.col("_stretch"), "left")
+            .withColumns({name: combined(name, fold) for name, fold in folds.items()})
+            .drop(*carries.columns)
         )
-        passed = _frame(self.keys, [_RANGE], -1, backwards)
-        carry = F.struct([fold.running(F.col(name)).over(passed).alias(name) for name, fold in folds.items()])
-        stretch = F.struct(*self.keys, _RANGE).alias("_stretch")
-        carries = summaries.select(stretch, carry.alias("_carry"), F.count("*").over(passed).alias("_passed"))
-        # At most one key crosses each boundary, so fewer than _MAX_RANGES rows remain to be broadcast.
-        carries = F.broadcast(carries.where(F.col("_passed") > 0).drop("_passed"))
-
-        frame = _frame([*self.keys, _RANGE], self.order, last, backwards)
-        combined = {
-            name: fold.combine(fold.running(fold.value).over(frame), F.col("_carry")[name])
-            for name, fold in folds.items()
-        }
-        carried = rows.select("*", stretch).join(carries, "_stretch", "left")
-        return carried.withColumns(combined).drop("_stretch", "_carry")
-
-
-def _frame(keys: Sequence[str], order: Sequence[str], last: int, backwards: bool) -> WindowSpec:
-    direction = F.desc if backwards else F.asc
-    window = Window.partitionBy(*keys).orderBy(*map(direction, order))
-    return window.rowsBetween(Window.unboundedPreceding, last)
 
 
 def unbroken_runs(history: History, values: Sequence[str]) -> DataFrame:
@@ -164,10 +171,10 @@ def unbroken_runs(history: History, values: Sequence[str]) -> DataFrame:
     """
     (time,) = history.order
     state = F.struct(*values)
+    starts_run = ~state.eqNullSafe(F.col("_previous"))
     numbered = (
-        history.before(_previous=nearest(state))
-        .through(run_number=total((~state.eqNullSafe(F.col("_previous"))).cast("int")))
-        .after(_next=nearest(time))
+        history.add(_previous=nearest(state, BEFORE))
+        .add(run_number=total(starts_run.cast("int"), THROUGH), _next=nearest(time, AFTER))
         .result()
     )
     return numbered.groupBy(*history.keys, "run_number", *values).agg(

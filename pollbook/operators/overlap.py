@@ -11,7 +11,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pollbook.operators.history import History, nearest, total
+from pollbook.operators.history import AFTER, History, nearest, total
 from pollbook.session import materialize
 
 # In a group up to this size each member meets a bounded number of others, so the work stays linear.
@@ -82,8 +82,11 @@ def _withhold(members: DataFrame, large: DataFrame, group: list[str], needed: Co
     is_withheld = (F.col("size") > 0) & (F.zeroifnull("_larger") < needed - 1)
     flagged = (
         History.of(sized, ["item"], ["size", *group], sized_by=members)
-        .after(_larger=total(F.lit(1)))
-        .after(withheld=total(is_withheld.cast("int")), cut=nearest(F.when(is_withheld, F.struct("size", *group))))
+        .add(_larger=total(F.lit(1), AFTER))
+        .add(
+            withheld=total(is_withheld.cast("int"), AFTER),
+            cut=nearest(F.when(is_withheld, F.struct("size", *group)), AFTER),
+        )
         .result()
         .withColumns({"is_withheld": is_withheld, "withheld": F.zeroifnull("withheld")})
     )

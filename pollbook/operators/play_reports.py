@@ -13,7 +13,7 @@ from pollbook.functions.clock import utc_day, week_start
 from pollbook.operators.counters import COUNTERS, GAME_KEY
 from pollbook.operators.graphs import page_rank
 from pollbook.operators.grouping import subtotals, top_per_group
-from pollbook.operators.history import History, total
+from pollbook.operators.history import AFTER, THROUGH, History, total
 from pollbook.operators.overlap import both_ways, overlapping_pairs
 from pollbook.session import join_side, materialize
 
@@ -57,8 +57,12 @@ def game_leaderboards(ledger: DataFrame) -> DataFrame:
     levels = players.groupBy("appid", minutes).count()
     standings = (
         History.of(levels, ["appid"], ["total_minutes"])
-        .through(up_to=total(tied), minutes_up_to=total(tied * minutes))
-        .after(above=total(tied), minutes_above=total(tied * minutes))
+        .add(
+            up_to=total(tied, THROUGH),
+            minutes_up_to=total(tied * minutes, THROUGH),
+            above=total(tied, AFTER),
+            minutes_above=total(tied * minutes, AFTER),
+        )
         .result()
     )
     everyone = F.col("up_to") + F.zeroifnull("above")

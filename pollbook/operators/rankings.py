@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pollbook import schemas
 from pollbook.functions.clock import utc_day
 from pollbook.functions.text import name_key
-from pollbook.operators.history import History, total
+from pollbook.operators.history import THROUGH, History, total
 from pollbook.operators.latest import CAPTURE_ORDER, last_row, latest_capture
 
 LIST = ["spoken_language", "list_language"]
@@ -162,7 +162,7 @@ def plan_listing_requests(filters: DataFrame, base_url: str) -> DataFrame:
     """
     numbered = (
         History.of(filters, ["filter_kind"], ["filter_order", "filter_code"])
-        .through(place=total(F.lit(1)))
+        .add(place=total(F.lit(1), THROUGH))
         .result()
     )
     kind, code, place = F.col("filter_kind"), F.col("filter_code"), F.col("place")

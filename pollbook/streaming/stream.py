@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from datetime import timedelta
+from threading import Lock
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,9 @@ from pollbook.sources.tables import stream_input
 _ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _PLAIN_RENAMES = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 
+# A stream copies the session's settings as it starts, so two must not change them at the same time.
+_STARTING = Lock()
+
 
 def _state_settings(spark: SparkSession, checkpoint: str) -> dict[str, str]:
     # No key is ever forgotten, so state must be able to outgrow the heap.
@@ -73,7 +77,7 @@ class Stream(ABC):
         trigger = {"processingTime": f"{every.total_seconds()} seconds"} if every else {"availableNow": True}
         writer = self.transform(**streams).writeStream.outputMode(self.output_mode).trigger(**trigger)
         checkpoint = self._path("checkpoint")
-        with default_settings(spark, _state_settings(spark, checkpoint)):
+        with _STARTING, default_settings(spark, _state_settings(spark, checkpoint)):
             return writer.foreachBatch(self.write_batch).start(checkpointLocation=checkpoint)
 
     def _path(self, table: str) -> str:

@@ -6,7 +6,7 @@ from pyspark.sql.types import ArrayType
 
 from pollbook.operators import counters
 from pollbook.operators.counters import GAME_KEY
-from pollbook.operators.history import History, highest
+from pollbook.operators.history import BEFORE, History, highest
 from pollbook.operators.latest import last_row
 from pollbook.schemas import BOOKINGS, GAME_COLUMNS, INCREMENT_COLUMNS, INSTANT, LONG, TEXT, columns
 from pollbook.sinks.commits import Journal, UpsertTable
@@ -57,7 +57,7 @@ def book_arrivals(arrivals: DataFrame, balances: DataFrame) -> DataFrame:
     rows = arrivals.unionByName(balances.withColumnsRenamed(counters.COUNTERS), allowMissingColumns=True)
     in_time = (
         History.of(rows, GAME_KEY, ["landed_at", "captured_at"], first_by="pos", sized_by=arrivals)
-        .before(_newest=highest("captured_at"))
+        .add(_newest=highest("captured_at", BEFORE))
         .where(F.isnull("_newest") | (F.col("captured_at") > F.col("_newest")))
     )
     return counters.book_history(in_time, "landed_at").where(F.isnotnull("landed_at")).drop("landed_at")

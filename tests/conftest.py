@@ -19,6 +19,7 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "4g")
         # Tests are too short for the optimizing compiler to pay off.
         .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
         .config("spark.ui.showConsoleProgress", "false")
         # No result may depend on the session's zone. This one changes its clocks within the sample data.

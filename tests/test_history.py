@@ -6,7 +6,17 @@ from itertools import groupby
 from pyspark.sql import functions as F
 
 from pollbook.operators.grouping import number_rows
-from pollbook.operators.history import ROWS_PER_TASK_SETTING, History, highest, nearest, total, unbroken_runs
+from pollbook.operators.history import (
+    AFTER,
+    BEFORE,
+    ROWS_PER_TASK_SETTING,
+    THROUGH,
+    History,
+    highest,
+    nearest,
+    total,
+    unbroken_runs,
+)
 from pollbook.session import default_settings
 from tests.building import rows_of
 
@@ -28,9 +38,8 @@ def known(values):
 def test_folds_equal_a_loop_over_each_history(spark, any_history_plan):
     folded = (
         History.of(spark.createDataFrame(ROWS, SCHEMA), ["key"], ["time"])
-        .before(previous=nearest("value"), record=highest("value"))
-        .through(so_far=total("value"))
-        .after(following=nearest("value"), rest=total("value"))
+        .add(previous=nearest("value", BEFORE), so_far=total("value", THROUGH), rest=total("value", AFTER))
+        .add(following=nearest("value", AFTER), record=highest("value", BEFORE))
         .result()
         .collect()
     )
@@ -59,7 +68,7 @@ def test_a_key_with_a_third_of_all_rows_is_spread_over_tasks(spark):
     rows = spark.range(30_000).withColumn("key", F.when(F.col("id") < 10_000, -1).otherwise(F.col("id")))
     settings = {ROWS_PER_TASK_SETTING: "1000", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with default_settings(spark, settings):
-        counted = History.of(rows, ["key"], ["id"]).through(seen=total(F.lit(1))).result()
+        counted = History.of(rows, ["key"], ["id"]).add(seen=total(F.lit(1), THROUGH)).result()
         hot = counted.withColumn("task", F.spark_partition_id()).where("key = -1")
         tasks, wrong = hot.agg(F.count_distinct("task"), F.count_if(F.col("seen") != F.col("id") + 1)).first()
     assert tasks > 1 and wrong == 0

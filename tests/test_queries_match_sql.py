@@ -1,5 +1,6 @@
 """Every ready-made query that has a statement in SQL returns exactly that statement's rows."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import resources
 
 import pytest
@@ -26,12 +27,23 @@ def folder(sample, tmp_path_factory):
     return land(tmp_path_factory.mktemp("tables"), **tables)
 
 
+@pytest.fixture(scope="module")
+def outcomes(request, spark, folder):
+    """The rows and the plan of each selected query. They run a few at a time, as each keeps barely a core busy."""
+
+    def run(name):
+        result = QUERIES[name](spark, folder)
+        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
+
+    selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(run, name) for name in selected}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_query_equals_its_statement(spark, folder, name):
-    result = QUERIES[name](spark, folder)
-    rows = result.toArrow()
+def test_query_equals_its_statement(outcomes, folder, name):
+    rows, plan = outcomes[name].result()
     assert rows.num_rows > 0
     assert_same_rows(rows, connect(folder).sql(duckdb_sql(name)))
-
-    plan = result._jdf.queryExecution().executedPlan().toString()
     assert not any(step in plan for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"))

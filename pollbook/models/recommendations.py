@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pollbook.functions.clock import instant
 from pollbook.operators.counters import GAME_KEY
 from pollbook.operators.grouping import number_rows, top_per_group
-from pollbook.operators.overlap import both_ways, overlapping_pairs
+from pollbook.operators.overlap import TopPartners, both_ways, overlapping_pairs
 from pollbook.session import materialize, spread
 
 # How much a game's overall popularity counts, next to the evidence of one game in the owner's library.
@@ -25,7 +25,8 @@ def recommend_games(ledger: DataFrame, cutoff: datetime, places: int = 10, neigh
     known = ledger.where(F.isnotnull("appid") & (F.col("create_time") < instant(cutoff)))
     held = materialize(known.select(GAME_KEY).distinct(), "held-games")
 
-    pairs = both_ways(overlapping_pairs(held, "appid", min_shared=2))
+    top = TopPartners(neighbours, preference=[F.desc("degree"), "name"])
+    pairs = both_ways(overlapping_pairs(held, "appid", min_shared=2, top=top))
     model = top_per_group(pairs, ["item"], [F.desc("shared"), F.desc("other_degree"), "other"], neighbours)
     model = materialize(model.select("item", "other", (F.col("shared") / F.col("degree")).alias("score")), "votes")
     votes = (

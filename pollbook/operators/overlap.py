@@ -1,36 +1,58 @@
 """Exact overlap of items that belong to groups, such as games in libraries or repositories on lists.
 
-Pairing the members of a group is quadratic in its size, so large groups go through a prefix filter (Bayardo,
-Ma and Srikant, "Scaling Up All Pairs Similarity Search", 2007). An item that must share ``m`` groups with a
-partner still meets that partner when its ``m - 1`` largest groups are withheld. Withheld groups propose no
-partners; they are only looked up for those found elsewhere. No partner is lost and every count is exact.
+Pairing the members of a group is quadratic in its size, so in large groups two exact rules keep items apart:
+
+* The prefix filter (Bayardo, Ma and Srikant, "Scaling Up All Pairs Similarity Search", 2007). An item that must
+  share ``m`` groups with a partner still meets that partner when its ``m - 1`` largest groups are *withheld*.
+* For top-k lists, twins. Items in the very same large groups are interchangeable there, so only the best k + 1
+  of them can enter a list through those groups alone. The others are *spare* and need not meet each other.
+
+The groups in which two items did not meet are looked up afterwards, so every count is exact.
 """
 
+from collections.abc import Sequence
 from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pollbook.operators.history import AFTER, History, nearest, total
-from pollbook.session import materialize
+from pollbook.operators.grouping import top_per_group
+from pollbook.operators.history import AFTER, History, total
+from pollbook.session import join_side, materialize
 
 # In a group up to this size each member meets a bounded number of others, so the work stays linear.
 SMALL_GROUP = 256
 
+# Items in more large groups than this are not searched for twins, which bounds the lists that are compared.
+_MAX_TWIN_GROUPS = 32
 _PAIR = ["item", "other", "degree", "other_degree"]
 
 
+class TopPartners(NamedTuple):
+    """A promise that only each item's best ``places`` partners will be used.
+
+    Sharing more groups must never make a partner worse, and of partners that share equally many, the better
+    is the first in ``preference``: an order over their ``degree`` and ``name``.
+    """
+
+    places: int
+    preference: Sequence[Column | str]
+
+
 def overlapping_pairs(
     memberships: DataFrame,
     item: str,
     min_shared: int,
     min_similarity: Fraction = Fraction(0),
+    top: TopPartners | None = None,
     small: int = SMALL_GROUP,
 ) -> DataFrame:
     """Each pair of an ``item`` and an ``other`` that reaches both bounds, once.
 
     All other columns of ``memberships`` identify the group; rows may repeat. The two items are in ``degree``
     and ``other_degree`` groups, ``shared`` of them in common; ``similarity`` is that over those with either.
+    With ``top``, pairs that cannot enter the list of either item may be left out.
     """
     group = [name for name in memberships.columns if name != item]
     distinct = memberships.withColumnRenamed(item, "name").distinct()
@@ -49,10 +71,14 @@ def overlapping_pairs(
     if large.isEmpty():
         pairs = _meet(members, members, group, (F.col("item") < F.col("other")) & could_match)
     else:
+        members = members.join(materialize(large, "large-groups"), group, "left").fillna({"size": 0})
         for_similarity = F.ceil(F.col("degree") * min_similarity.numerator / min_similarity.denominator)
-        members = _withhold(members, large, group, F.greatest(for_similarity, F.lit(min_shared)))
+        needed = F.greatest(for_similarity, F.lit(min_shared))
+        members = _with_withheld(_with_spare(members, items, group, top), group, needed)
         met = _meet_in_prefixes(members, group, could_match, small)
-        pairs = _add_withheld(met.where(qualifies(shared + F.col("withheld"))), members, group)
+        hidden = F.when(F.col("is_spare"), F.least("large_groups", "other_large_groups"))
+        hidden = hidden.otherwise(F.greatest("withheld", "other_withheld"))
+        pairs = _add_hidden(met.where(qualifies(shared + hidden)), members, group)
 
     similarity = shared / (F.col("degree") + F.col("other_degree") - shared)
     named = pairs.where(qualifies(shared)).withColumn("similarity", similarity)
@@ -62,6 +88,16 @@ def overlapping_pairs(
     return named.select(*_PAIR, "shared", "similarity")
 
 
+def both_ways(pairs: DataFrame) -> DataFrame:
+    """Each of the ``overlapping_pairs`` as seen from either of its items."""
+    names = ["item", "degree", "other", "other_degree"]
+    return pairs.select(F.stack(F.lit(2), *names, *names[2:], *names[:2]).alias(*names), "shared", "similarity")
+
+
+def _is_large() -> Column:
+    return F.col("size") > 0
+
+
 def _meet(left: DataFrame, right: DataFrame, keys: list[str], condition: Column, *carried: str) -> DataFrame:
     """Count the ``shared`` keys of the items that meet. Meetings are summed before they are shuffled."""
     others = right.toDF(*(name if name in keys else f"other_{name}" for name in right.columns))
@@ -71,63 +107,74 @@ def _meet(left: DataFrame, right: DataFrame, keys: list[str], condition: Column,
         left.repartition(tasks, *keys)
         .join(others.withColumnRenamed("other_item", "other").hint("merge"), keys)
         .where(condition)
-        .groupBy(*_PAIR, *carried)
+        .groupBy(*_PAIR, *carried, *(f"other_{name}" for name in carried))
         .agg(F.count("*").alias("shared"))
     )
 
 
-def _withhold(members: DataFrame, large: DataFrame, group: list[str], needed: Column) -> DataFrame:
-    """Flag each item's withheld groups. Its other rows learn how many those are, and the smallest: ``cut``."""
-    sized = members.join(materialize(large, "large-groups"), group, "left").fillna({"size": 0})
-    is_withheld = (F.col("size") > 0) & (F.zeroifnull("_larger") < needed - 1)
+def _with_spare(members: DataFrame, items: DataFrame, group: list[str], top: TopPartners | None) -> DataFrame:
+    """Add the number of each item's ``large_groups``, and whether it ``is_spare`` among its twins."""
+    in_large = members.where(_is_large())
+    profiles = in_large.groupBy("item").agg(F.count("*").alias("large_groups"), F.lit(False).alias("is_spare"))
+    if top:
+        is_searched = F.col("large_groups") <= _MAX_TWIN_GROUPS
+        twins = (
+            in_large.join(join_side(profiles.where(is_searched), "searched"), "item", "left_semi")
+            .groupBy("item")
+            .agg(F.sort_array(F.collect_list(F.struct(group))).alias("signature"))
+        )
+        best = top_per_group(twins.join(items, "item"), ["signature"], top.preference, top.places + 1)
+        placed = profiles.join(best.select("item", "place"), "item", "left")
+        profiles = placed.withColumn("is_spare", is_searched & F.isnull("place")).drop("place")
+    described = members.join(materialize(profiles, "profiles"), "item", "left")
+    return described.fillna({"large_groups": 0, "is_spare": False})
+
+
+def _with_withheld(members: DataFrame, group: list[str], needed: Column) -> DataFrame:
+    """Add how many groups each item has ``withheld``, and whether this one ``is_withheld``."""
     flagged = (
-        History.of(sized, ["item"], ["size", *group], sized_by=members)
+        History.of(members, ["item"], ["size", *group])
         .add(_larger=total(F.lit(1), AFTER))
-        .add(
-            withheld=total(is_withheld.cast("int"), AFTER),
-            cut=nearest(F.when(is_withheld, F.struct("size", *group)), AFTER),
-        )
         .result()
-        .withColumns({"is_withheld": is_withheld, "withheld": F.zeroifnull("withheld")})
+        .withColumn("withheld", F.least("large_groups", needed - 1))
+        .withColumn("is_withheld", F.zeroifnull("_larger") < F.col("withheld"))
     )
     return materialize(flagged.drop("_larger"), "prefixes")
 
 
 def _meet_in_prefixes(members: DataFrame, group: list[str], could_match: Column, small: int) -> DataFrame:
-    """Let items meet in the groups that neither withholds. ``item`` is the one with the lower cut.
+    """Let items meet in the groups that neither withholds. ``item`` is spare only if ``other`` is too.
 
     What remains of a large group is cut into blocks, so that its meetings spread over many tasks.
     """
     prefixes = members.where(~F.col("is_withheld"))
+    callers = prefixes.where(~(F.col("is_spare") & _is_large()))
     blocks = F.floor(F.col("size") / small) + 1
-
-    def rank(cut: str, item: str) -> Column:
-        return F.struct(F.isnull(cut).alias("uncut"), F.col(cut).alias("cut"), F.col(item).alias("item"))
-
+    alike = F.col("is_spare") == F.col("other_is_spare")
+    in_order = F.when(alike, F.col("item") < F.col("other")).otherwise(F.col("other_is_spare"))
     return _meet(
-        prefixes.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1))),
+        callers.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1))),
         prefixes.withColumn("block", F.pmod(F.xxhash64("item"), blocks)),
         [*group, "block"],
-        (rank("cut", "item") < rank("other_cut", "other")) & could_match,
+        in_order & could_match,
+        "is_spare",
         "withheld",
+        "large_groups",
     )
 
 
-def _add_withheld(met: DataFrame, members: DataFrame, group: list[str]) -> DataFrame:
-    """Complete the counts. Any shared group not yet counted is one that ``item``, cut lower, has withheld."""
-    candidates = materialize(met, "candidates")
-    withheld = members.where("is_withheld").select("item", *group)
-    in_large_groups = members.where(F.col("size") > 0).select(F.col("item").alias("other"), *group)
-    confirmed = (
-        candidates.where(F.col("withheld") > 0)
-        .join(withheld, "item")
-        .join(in_large_groups, ["other", *group], "left_semi")
+def _add_hidden(met: DataFrame, members: DataFrame, group: list[str]) -> DataFrame:
+    """Complete the counts with the large groups that both items are in but did not meet in."""
+    candidates = materialize(met.withColumnRenamed("is_spare", "both_spare"), "candidates")
+    in_large = members.where(_is_large())
+    hiding = in_large.where(F.col("is_withheld") | F.col("is_spare"))
+    hidden = (
+        candidates.select("*", F.stack(F.lit(2), "item", "other", "other", "item").alias("holder", "partner"))
+        .join(hiding.select(F.col("item").alias("holder"), *group, "is_withheld"), "holder")
+        .where(F.col("is_withheld") | F.col("both_spare"))
+        .join(in_large.select(F.col("item").alias("partner"), *group), ["partner", *group], "left_semi")
+        .select(*_PAIR, *group)
+        .distinct()
         .select(*_PAIR, F.lit(1).alias("shared"))
     )
-    return candidates.select(*_PAIR, "shared").union(confirmed).groupBy(_PAIR).agg(F.sum("shared").alias("shared"))
-
-
-def both_ways(pairs: DataFrame) -> DataFrame:
-    """Each of the ``overlapping_pairs`` as seen from either of its items."""
-    names = ["item", "degree", "other", "other_degree"]
-    return pairs.select(F.stack(F.lit(2), *names, *names[2:], *names[:2]).alias(*names), "shared", "similarity")
+    return candidates.select(*_PAIR, "shared").union(hidden).groupBy(_PAIR).agg(F.sum("shared").alias("shared"))

@@ -14,7 +14,7 @@ from pollbook.operators.counters import COUNTERS, GAME_KEY
 from pollbook.operators.graphs import page_rank
 from pollbook.operators.grouping import subtotals, top_per_group
 from pollbook.operators.history import AFTER, THROUGH, History, total
-from pollbook.operators.overlap import both_ways, overlapping_pairs
+from pollbook.operators.overlap import TopPartners, both_ways, overlapping_pairs
 from pollbook.session import join_side, materialize
 
 
@@ -186,7 +186,8 @@ def game_switch_rank(played: DataFrame) -> DataFrame:
 def co_played_games(snapshot: DataFrame, places: int = 10, min_shared: int = 2) -> DataFrame:
     """For each game, the games whose players overlap with its own most, from libraries of every size."""
     played = snapshot.where(F.isnotnull("appid") & (F.col("playtime_forever") > 0))
-    pairs = overlapping_pairs(played.select(GAME_KEY), "appid", min_shared)
+    top = TopPartners(places, preference=["degree", "name"])
+    pairs = overlapping_pairs(played.select(GAME_KEY), "appid", min_shared, top=top)
     named = both_ways(pairs).select("item", "other", "shared", "similarity")
     named = named.toDF("appid", "other_appid", "shared_owners", "similarity")
     return top_per_group(named, ["appid"], [F.desc("similarity"), F.desc("shared_owners"), "other_appid"], places)

@@ -3,13 +3,14 @@
 import random
 from collections import defaultdict
 from fractions import Fraction
-from itertools import combinations, pairwise
+from itertools import combinations, groupby, pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
 from pollbook.operators.graphs import connected_components, page_rank
-from pollbook.operators.overlap import overlapping_pairs
+from pollbook.operators.overlap import TopPartners, both_ways, overlapping_pairs
+from pollbook.operators.play_reports import co_played_games
 from pollbook.session import default_settings
 from tests.building import rows_of
 
@@ -29,11 +30,39 @@ def test_overlaps_are_exact_whichever_groups_count_as_large(spark, small, min_sh
         if (shared := len(groups[a] & groups[b])) >= max(min_shared, min_similarity * len(groups[a] | groups[b]))
     ]
     rows = spark.createDataFrame(memberships + memberships[::4], "game string, owner int")
-    pairs = overlapping_pairs(rows, "game", min_shared, min_similarity, small)
+    pairs = overlapping_pairs(rows, "game", min_shared, min_similarity, small=small)
     ordered = pairs.withColumns({"a": F.least("item", "other"), "b": F.greatest("item", "other")})
     assert expected and rows_of(ordered, "a", "b", "shared", "similarity") == expected
 
 
+@pytest.mark.parametrize("places", [1, 3])
+def test_spare_twins_cost_no_item_any_of_its_best_partners(spark, places):
+    draw = random.Random(places)
+    sizes = [60, 50, 45, *[4] * 8, *[2] * 8]
+    memberships = [(item, group) for group, size in enumerate(sizes) for item in draw.sample(range(70), size)]
+    rows = spark.createDataFrame(memberships, "game int, owner int")
+
+    def partners(**settings):
+        found = both_ways(overlapping_pairs(rows, "game", min_shared=2, **settings)).collect()
+        return sorted(found, key=lambda pair: (pair.item, -pair.similarity, -pair.shared, pair.other))
+
+    def best(pairs):
+        return [list(of_item)[:places] for _, of_item in groupby(pairs, key=lambda pair: pair.item)]
+
+    everything, pruned = partners(), partners(small=5, top=TopPartners(places, ["degree", "name"]))
+    assert set(pruned) <= set(everything) and len(pruned) < 0.6 * len(everything)
+    assert best(pruned) == best(everything)
+
+
+def test_several_huge_libraries_are_not_paired_for_a_top_list(spark):
+    # Pairing them would take over a billion rows.
+    snapshot = spark.range(90_000).selectExpr(
+        "id % 3 AS owner_id", "lpad(id DIV 3, 5, '0') AS appid", "1 AS playtime_forever"
+    )
+    partners = co_played_games(snapshot, places=2).groupBy("other_appid", "shared_owners").count()
+    assert rows_of(partners) == [("00000", 3, 29_999), ("00001", 3, 29_999), ("00002", 3, 2)]
+
+
 def test_one_huge_group_is_never_paired(spark):
     # Pairing it would take five billion rows.
     huge = spark.range(100_000).select(F.col("id").alias("game"), F.lit(-1).alias("owner"))

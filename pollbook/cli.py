@@ -81,8 +81,8 @@ def _import(space: Workspace, derive: list[list[str]], **source: Any) -> None:
     exchange.import_table(space, derive=dict(derive), **source)
 
 
-def _stream(space: Workspace, name: str, every: timedelta | None, max_files: int | None) -> None:
-    STREAMS[name](space).start(every, max_files).awaitTermination()
+def _stream(space: Workspace, name: str, **pacing: Any) -> None:
+    STREAMS[name](space).start(**pacing).awaitTermination()
 
 
 def _report(query: Callable[..., DataFrame], space: Workspace, **settings: Any) -> None:
@@ -141,6 +141,7 @@ def _parser() -> argparse.ArgumentParser:
         "name": {"choices": list(STREAMS)},
         "--every": {"type": seconds, "help": "seconds between batches"},
         "--max-files": {"type": int, "help": "the most new files in one batch"},
+        "--max-lateness": {"type": days, "help": "days within which every capture lands; bounds the state"},
     }
     refresh = since | as_of | run_id | max_age
     commands = {

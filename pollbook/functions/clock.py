@@ -46,11 +46,6 @@ def utc_day(time: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(time) / SECONDS_PER_DAY).cast("int"))
 
 
-def utc_hour(time: Column | str) -> Column:
-    """The start of the UTC hour of a timestamp."""
-    return F.timestamp_seconds(F.floor(F.unix_seconds(time) / 3600) * 3600)
-
-
 def week_start(day: Column | str) -> Column:
     """The Monday on or before ``day``."""
     return F.date_sub(day, F.weekday(day))

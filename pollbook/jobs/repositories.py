@@ -67,9 +67,12 @@ def enrich(
     captures, entities = space.read("repo_captures"), space.current_entities()
     candidates = enrichment.refresh_candidates(entities, as_of, max_age)
     wanted = candidates.select(name_key(), is_blank("ai_summary").alias("lacks_summary"))
-    answers = materialize(enrichment.latest_answers(captures).join(wanted, "name_key"), "answers")
+    answers, (details, documents, completions) = side_by_side(
+        space.spark,
+        lambda: materialize(enrichment.latest_answers(captures).join(wanted, "name_key"), "answers"),
+        lambda: usable_answers(space, "detail", "readme", "completion"),
+    )
 
-    details, documents, completions = usable_answers(space, "detail", "readme", "completion")
     refreshed = enrichment.attach_documents(details, documents, answers)
     summaries = enrichment.still_current(completions, answers.where("lacks_summary"))
     gone = answers.where((F.col("endpoint") == "detail") & F.col("http_status").isin(*repositories.GONE_STATUSES))

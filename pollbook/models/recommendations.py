@@ -15,7 +15,7 @@ from pollbook.session import materialize, spread
 _POPULARITY_WEIGHT = 0.5
 
 
-def recommend_games(ledger: DataFrame, cutoff: datetime, places: int = 10, neighbours: int = 50) -> DataFrame:
+def recommend_games(ledger: DataFrame, cutoff: datetime, places: int = 10, neighbours: int = 20) -> DataFrame:
     """The best ``places`` games that each owner lacked at ``cutoff``, by an item-based nearest-neighbour model.
 
     Each game votes for the ``neighbours`` games that its holders most often have too, with the share of them

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pollbook.functions.clock import shifted, utc_day, utc_hour
+from pollbook.functions.clock import shifted, utc_day
 
 RATE_LIMIT_STATUSES = (403, 429)
 LATE_AFTER = timedelta(hours=1)
@@ -18,8 +18,8 @@ def capture_health(unified: DataFrame) -> DataFrame:
     status = F.col("http_status")
     return (
         unified.select("table_name", "capture_id", "source", "captured_at", "landed_at", "http_status")
-        .dropDuplicates(["table_name", "capture_id"])
-        .groupBy("source", utc_hour("captured_at").alias("hour_start"))
+        .dropDuplicates(["table_name", "capture_id", "captured_at"])
+        .groupBy("source", F.window("captured_at", "1 hour").alias("hour_start"))
         .agg(
             F.count("*").alias("captures"),
             F.count_if(status.isNull()).alias("no_response"),
@@ -27,6 +27,7 @@ def capture_health(unified: DataFrame) -> DataFrame:
             F.count_if(status.isin(*RATE_LIMIT_STATUSES)).alias("rate_limited"),
             F.count_if(F.col("landed_at") > shifted("captured_at", LATE_AFTER)).alias("late"),
         )
+        .withColumn("hour_start", F.col("hour_start.start"))
     )
 
 

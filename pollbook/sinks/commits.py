@@ -176,6 +176,6 @@ class UpsertTable(Journal):
         return self._merge(rows if keys is None else rows.join(keys, keys.columns, "left_semi"))
 
 
-def overwrite_table(rows: DataFrame, path: str, check: Check | None = None) -> DataFrame:
+def overwrite_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the versioned table at ``path`` with ``rows`` and return it as read back."""
-    return VersionedTable(rows.sparkSession, path, rows.schema).overwrite(rows, check=check)
+    return VersionedTable(rows.sparkSession, path, rows.schema).overwrite(rows)

@@ -59,6 +59,10 @@ class SlicedTable:
         self._staged.overwrite(self._clustered(kept.unionByName(rows.select(self._schema.names))))
         self._publish_staged()
 
+    def superseded(self) -> list[str]:
+        """Paths of staged days that have long been published, for a retention policy to remove."""
+        return self._staged.superseded()
+
     def _read_days(self, days: Sequence[date]) -> DataFrame:
         # Naming the folders spares Spark from listing the whole history.
         names = (f"{self._day}={day}" for day in days)

@@ -35,8 +35,11 @@ def of_endpoint(captures: DataFrame, endpoint: str) -> DataFrame:
 
 
 def once_each(captures: DataFrame) -> DataFrame:
-    """Drop repeated deliveries. Copies collapse within each task before the shuffle."""
-    return captures.dropDuplicates(["capture_id"])
+    """Drop repeated deliveries. In a batch, copies collapse within each task before the shuffle.
+
+    Copies share their poll time, and naming it lets a stream with a watermark forget old ids.
+    """
+    return captures.dropDuplicates(["capture_id", "captured_at"])
 
 
 def finish_parse(parsed: DataFrame, **rejections: Column) -> DataFrame:

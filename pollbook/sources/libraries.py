@@ -73,7 +73,7 @@ def flatten_recent_games(captures: DataFrame, path: str = "response.games") -> D
     """One row per field of each object in the array at ``path``, since the feed's fields are not fixed."""
     capture = ["capture_id", "owner_id"]
     # Here the bodies are smaller than the rows they become, so repeats are dropped first.
-    recent = spread(once_each(captures.where(F.col("endpoint") == "recent").select(*capture, "body")))
+    recent = spread(once_each(captures.where(F.col("endpoint") == "recent")))
     value, kind = F.col("value"), F.col("field_type")
     return (
         with_payload(recent, "array<map<string, variant>>", path)

@@ -1,5 +1,5 @@
 """The jobs as Structured Streaming queries over files that keep arriving.
 
-No stream has a watermark: a capture may land days late and must still count. Every batch is written under its
-id, so a batch that is replayed after a restart changes nothing.
+By default no stream has a watermark: a capture may land days late and must still count. Every batch is written
+under its id, so a batch that is replayed after a restart changes nothing.
 """

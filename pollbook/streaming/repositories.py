@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from pollbook.functions.clock import shifted
 from pollbook.functions.text import name_key
 from pollbook.operators import rankings
 from pollbook.operators.latest import CAPTURE_ORDER
@@ -133,7 +132,8 @@ class DetailDocumentStream(Stream):
 
         details = answers("detail").withColumn("slot", F.explode(F.array(slot("detail_at"), slot("detail_at") + 1)))
         readmes = answers("readme").withColumn("slot", slot("readme_at"))
-        follows = F.col("readme_at").between(F.col("detail_at"), shifted("detail_at", README_FOLLOWS_WITHIN))
+        within = F.make_dt_interval(secs=F.lit(README_FOLLOWS_WITHIN.seconds))
+        follows = F.col("readme_at").between(F.col("detail_at"), F.col("detail_at") + within)
         return details.join(readmes, ["name_key", "slot"]).where(follows)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:

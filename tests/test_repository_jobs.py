@@ -4,7 +4,9 @@ import json
 from datetime import timedelta
 
 import pytest
+from pyspark import TaskContext
 
+from pollbook.chat_models import dry_run_model
 from pollbook.jobs.repositories import enrich, load_and_enrich, load_rankings
 from pollbook.jobs.summaries import summarize
 from pollbook.jobs.workspace import Workspace
@@ -14,6 +16,7 @@ from pollbook.operators.rankings import upsert_entities
 from pollbook.plans.common import duckdb_sql
 from pollbook.plans.enrichment.queries import ranking_and_enrichment_job
 from pollbook.plans.rankings.queries import ranking_job
+from pollbook.sinks.commits import Journal
 from tests import brute_force
 from tests.building import (
     NOW,
@@ -205,3 +208,26 @@ def test_a_resumed_summary_run_pays_only_for_what_is_missing(spark, tmp_path, mo
         ("model_error", "TimeoutError('no answer')"),
         ("no_content", None),
     ]
+
+
+def test_a_stop_between_waves_keeps_the_answers_so_far(spark, tmp_path, monkeypatch):
+    calls, append = tmp_path / "calls.txt", Journal.append
+
+    def model(request):
+        with open(calls, "a") as log:
+            log.write(f"{TaskContext.get().partitionId()}\n")
+        return dry_run_model(request)
+
+    def append_then_stop(*arguments):
+        append(*arguments)
+        raise InterruptedError
+
+    space = workspace(spark, tmp_path, entities=[entity(f"a/{number}", readme="text") for number in range(30)])
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Journal, "append", append_then_stop)
+        summarize(space, model, concurrency=2, wave_rows=10)
+    assert 0 < len(calls.read_text().split()) < 30
+
+    assert rows_of(summarize(space, model, concurrency=2), "outcome") == [("generated",)] * 30
+    tasks = calls.read_text().split()
+    assert len(tasks) == 30 and set(tasks) == {"0", "1"}

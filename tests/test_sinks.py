@@ -112,6 +112,10 @@ def test_rejects_are_written_apart_with_their_reason(spark, tmp_path):
         accepted, rejected = split_rejects(checked, str(tmp_path))
         assert (rows_of(accepted), rows_of(rejected)) == ([(0,), (2,)], [(1, "odd")])
 
+    split_rejects(checked, str(tmp_path), run="another")
+    log = Journal(spark, str(tmp_path), schemas.columns(id=schemas.LONG, verdict=schemas.TEXT), ["verdict"])
+    assert rows_of(log.read().groupBy("verdict").count()) == [("accepted", 4), ("quarantine", 2)]
+
 
 def test_a_catalog_table_supplies_defaults_and_is_not_created_twice(spark, tmp_path):
     database, schema = f"test_{uuid.uuid4().hex}", schemas.columns(id=schemas.LONG, note=schemas.TEXT, n=schemas.INT)

@@ -73,8 +73,8 @@ def _summarize(space: Workspace, model_url: str, model: str, key_variable: str |
     summaries.summarize(space, HttpChatModel(model_url, key_variable), PromptStyle(model), concurrency)
 
 
-def _export(space: Workspace, url: str, table: str, connections: int) -> None:
-    exchange.export_snapshot(exchange.storable_snapshot(space), url, table, connections)
+def _export(space: Workspace, source: str, url: str, table: str, connections: int) -> None:
+    exchange.export_table(exchange.storable_rows(space, source), url, table, connections)
 
 
 def _import(space: Workspace, derive: list[list[str]], **source: Any) -> None:
@@ -132,6 +132,7 @@ def _parser() -> argparse.ArgumentParser:
         "--table": {"required": True, "help": "the table in the database"},
         "--connections": {"type": int, "default": 8, "help": "the most connections at one time"},
     }
+    source = {"--source": {"required": True, "choices": exchange.EXPORTABLE, "help": "the table to export"}}
     mapping = {
         "--into": {"required": True, "choices": list(schemas.INPUTS), "help": "the input table to create"},
         "--split-by": {"required": True, "help": "an integer column by which to read in parallel"},
@@ -155,7 +156,7 @@ def _parser() -> argparse.ArgumentParser:
         "catch-up": ("make one ledger run per missed day", usage.catch_up, since),
         "compact-ledger": ("fold old ledger rows", usage.compact, cutoff),
         "plan-idle-actions": ("plan wake-ups and shutdowns", idle.plan_actions, since | as_of | idle_after),
-        "export-snapshot": ("load the libraries into a relational table", _export, database),
+        "export-table": ("load a table into a relational database", _export, database | source),
         "import-table": ("copy a table out of a relational database", _import, database | mapping),
         "stream": ("run a stream until it has caught up, or for good with --every", _stream, stream),
     }

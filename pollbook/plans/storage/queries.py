@@ -86,9 +86,9 @@ def database_round_trip(spark: SparkSession, folder: str, url: str | None = None
     """
     space, table = new_workspace(spark, folder, "database"), "owned_games"
     url = url or embedded_database(spark)
-    storable = exchange.storable_snapshot(space)
-    exchange.export_snapshot(storable, url, table, connections)
-    exchange.export_snapshot(storable, url, table, connections)
+    storable = exchange.storable_rows(space, "library_snapshot")
+    exchange.export_table(storable, url, table, connections)
+    exchange.export_table(storable, url, table, connections)
     return read_database_table(spark, url, table, "owner_id", connections)
 
 

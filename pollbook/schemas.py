@@ -27,6 +27,7 @@ def columns(**types: DataType) -> StructType:
 
 # Longest text, in code points, that the stored columns hold.
 GAME_TEXT_LIMITS = {"appid": 100, "game_name": 255, "img_icon_url": 255}
+RANKING_TEXT_LIMITS = {"spoken_language": 100, "list_language": 100, "repository_name": 200}
 DETAIL_TEXT_LIMITS = {"license": 100, "about": 1000, "about_link": 255}
 
 _POLL = {"captured_at": INSTANT, "landed_at": INSTANT}

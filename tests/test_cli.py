@@ -8,6 +8,7 @@ from pollbook.sinks.jdbc import embedded_database, replace_database_table
 from pollbook.sources.captures import read_captures
 from pollbook.sources.landing import land_captures
 from pollbook.sources.tables import read_input
+from pollbook.streaming.usage import LibraryStream
 from tests.building import NOW, at, completion, entity, game, land, library, rows_of, workspace
 from tests.comparing import assert_same_rows
 
@@ -49,6 +50,14 @@ def test_the_parameters_of_a_query_are_options(spark, tmp_path, run):
     assert rows_of(report, "url") == [("own.example/a/b",), ("own.example/a/b/readme",)]
 
 
+def test_a_stream_catches_up_one_file_at_a_time(spark, tmp_path, run):
+    for owner in (1, 2):
+        space = workspace(spark, tmp_path, library_captures=[library(owner, owner, NOW, game(7))])
+    run(["stream", "libraries", "--inputs", space.inputs, "--output", space.output, "--max-files", "1"])
+    assert len(list(tmp_path.glob("output/streams/libraries/libraries/*"))) == 2
+    assert rows_of(LibraryStream(space).result(), "owner_id") == [(1,), (2,)]
+
+
 def test_unpacking_a_landing_folder_restores_the_capture_tables(spark, sample, tmp_path, run):
     landing, unpacked = str(tmp_path / "landing"), str(tmp_path / "unpacked")
     land_captures(read_captures(spark, sample(0.001)), landing)

@@ -36,6 +36,7 @@ from tests.building import (
     workspace,
 )
 from tests.comparing import assert_same_rows, connect
+from tests.odd_rows import odd_rows
 
 STATISTICS = ("repository_name", "repo_language", "star_num", "top_in_trending", "in_trending_time")
 DAY = 86_400
@@ -84,6 +85,16 @@ def test_only_days_after_the_stored_last_day_count(spark, count_days, days):
     ]
 
 
+def test_merging_day_by_day_equals_merging_at_once(spark):
+    tables = odd_rows(3)
+    stored, sightings = table(spark, "entities", tables["entities"]), tables["observations"]
+    daily = stored
+    for day in sorted({row["captured_at"].date() for row in sightings}):
+        of_day = [row for row in sightings if row["captured_at"].date() == day]
+        daily = upsert_entities(daily, table(spark, "observations", of_day))
+    assert_same_rows(daily, upsert_entities(stored, table(spark, "observations", sightings)))
+
+
 def test_names_that_differ_only_in_case_are_not_committed(spark, tmp_path):
     space = workspace(spark, tmp_path)
     with pytest.raises(ConstraintViolation):

@@ -265,6 +265,15 @@ def test_a_landing_folder_returns_every_capture_unchanged(spark, tmp_path):
     ]
 
 
+def test_a_landing_folder_can_be_read_as_a_stream(spark, tmp_path):
+    unified = captures.unify_captures({"repo_captures": table(spark, "repo_captures", [detail(1, "a/b")])})
+    land_captures(unified, str(tmp_path / "landing"))
+    writer = read_landing(spark, str(tmp_path / "landing"), stream=True).writeStream.trigger(availableNow=True)
+    writer.start(str(tmp_path / "read"), checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
+    streamed = spark.read.parquet(str(tmp_path / "read"))
+    assert rows_of(streamed, "source", "request_key", "reject_reason") == [("detail", "a/b", None)]
+
+
 def test_rejects_are_counted_per_source_day_and_reason(spark, tmp_path):
     pages = [page(1, at(1), article("a/b")), page(2, at(1)), page(2, at(1)), page(3, at(2))]
     answers = [detail(1, "a", at(1), pushed_at=None), readme(2, "a", "fine")]

@@ -48,6 +48,8 @@ def summarize(
     Raw answers are stored under a hash of their request before they are used. A rerun asks only for requests
     without a usable stored answer, so it retries failures and nothing else.
     """
+    if not space.entities.exists():
+        space.require("entities")
     entities = space.current_entities()
     prompts = build_prompts(entities, style or PromptStyle()).select(
         name_key(), F.sha2("request_json", 256).alias("prompt_id"), "request_json"

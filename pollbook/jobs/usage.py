@@ -94,7 +94,7 @@ def compact(space: Workspace, cutoff: datetime) -> DataFrame:
 
     The new ledger takes over only after its written rows have been checked against the old totals.
     """
-    before = space.ledger.read() if space.ledger.exists() else space.initial("usage_ledger")
+    before = space.ledger.read() if space.ledger.exists() else space.read("usage_ledger")
     ledger = Journal(space.spark, space.path("usage_ledger"), schemas.COMPACTED_LEDGER)
     check = partial(counters.require_same_totals, before)
     return ledger.rebase(counters.compact_ledger(before, cutoff), "compacted", check)

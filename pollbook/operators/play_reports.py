@@ -55,13 +55,14 @@ def game_leaderboards(ledger: DataFrame) -> DataFrame:
     sums = ledger.where(F.isnotnull("appid")).groupBy(GAME_KEY).agg(F.sum("playtime").alias("total_minutes"))
     players = materialize(sums.where(minutes > 0), "players")
     levels = players.groupBy("appid", minutes).count()
+    tied_minutes = tied * minutes.cast("double")
     standings = (
         History.of(levels, ["appid"], ["total_minutes"])
         .add(
             up_to=total(tied, THROUGH),
-            minutes_up_to=total(tied * minutes, THROUGH),
+            minutes_up_to=total(tied_minutes, THROUGH),
             above=total(tied, AFTER),
-            minutes_above=total(tied * minutes, AFTER),
+            minutes_above=total(tied_minutes, AFTER),
         )
         .result()
     )

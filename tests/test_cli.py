@@ -1,6 +1,7 @@
 """Jobs and queries from the command line."""
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from pollbook import cli
 from pollbook.schemas import CAPTURE_TABLES
@@ -76,6 +77,15 @@ def test_summaries_come_from_the_configured_address(spark, tmp_path, run):
     assert rows_of(space.entities.read(), "ai_summary") == [("摘要",)]
 
 
+@pytest.mark.parametrize(
+    "job", ["compact-ledger --cutoff 2024-03-01T00:00Z", "summarize --model-url none --model none", "catch-up"]
+)
+def test_a_mistyped_input_folder_creates_no_empty_table(tmp_path, run, job):
+    with pytest.raises((FileNotFoundError, AnalysisException), match="mistyped"):
+        run([*job.split(), "--inputs", str(tmp_path / "mistyped"), "--output", str(tmp_path / "output")])
+    assert not (tmp_path / "output").exists()
+
+
 @pytest.mark.parametrize("settings", [[], ["--run-id", "a/b"], ["--run-id", "a", "--as-of", "2024-03-14T23:00"]])
 def test_bad_settings_fail_before_spark_starts(monkeypatch, settings):
     monkeypatch.delattr(cli, "build_session")

@@ -7,6 +7,10 @@ declared struct whose leaves are variants: an absent key is SQL null, and a pres
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Every JSON object, or array, can be read as this shape, and nothing else can.
+ANY_OBJECT = "struct<unused: boolean>"
+_ANY_ARRAY = "array<boolean>"
+
 _END_OF_BODY = "pollbook: end of body"
 
 
@@ -19,7 +23,7 @@ def with_payload(captures: DataFrame, schema: str, path: str = "") -> DataFrame:
     captures.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # Spark's parser ignores text after the first value. Inside an array such text is a syntax error.
     enclosed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(f',"{_END_OF_BODY}"]')))
-    complete = F.try_variant_get("_enclosed", "$[1]", "string") == _END_OF_BODY
+    complete = as_text(F.try_variant_get("_enclosed", "$[1]", "variant")) == _END_OF_BODY
     value = F.try_variant_get("_enclosed", f"$[0].{path}" if path else "$[0]", schema)
     return (
         captures.withColumn("_enclosed", enclosed)
@@ -28,23 +32,33 @@ def with_payload(captures: DataFrame, schema: str, path: str = "") -> DataFrame:
     )
 
 
-def _of_type(value: Column, sql_type: str) -> Column:
-    return F.when(F.schema_of_variant(value) == sql_type, value.try_cast(sql_type))
+def _sql_type(value: Column) -> Column:
+    # Containers are told by a cast: describing one in full overflows the stack if it is deeply nested.
+    return (
+        F.when(value.try_cast(ANY_OBJECT).isNotNull(), "OBJECT")
+        .when(value.try_cast(_ANY_ARRAY).isNotNull(), "ARRAY")
+        .otherwise(F.schema_of_variant(value))
+    )
+
+
+def of_type(value: Column, sql_type: str) -> Column:
+    """The value if it has exactly that type, else null."""
+    return F.when(_sql_type(value) == sql_type, value.try_cast(sql_type))
 
 
 def as_text(value: Column) -> Column:
     """A JSON string; null for anything else."""
-    return _of_type(value, "STRING")
+    return of_type(value, "STRING")
 
 
 def as_integer(value: Column) -> Column:
     """A JSON integer that fits 64 bits; null for anything else, ``"7"`` and ``7.0`` included."""
-    return _of_type(value, "BIGINT")
+    return of_type(value, "BIGINT")
 
 
 def as_boolean(value: Column) -> Column:
     """A JSON boolean; null for anything else."""
-    return _of_type(value, "BOOLEAN")
+    return of_type(value, "BOOLEAN")
 
 
 def has_value(value: Column) -> Column:
@@ -54,12 +68,12 @@ def has_value(value: Column) -> Column:
 
 def is_null_or(value: Column, sql_type: str) -> Column:
     """Whether the key is present, as JSON null or with the given type."""
-    return value.isNotNull() & F.schema_of_variant(value).isin("VOID", sql_type)
+    return value.isNotNull() & _sql_type(value).isin("VOID", sql_type)
 
 
 def json_type(value: Column) -> Column:
     """The JSON name of the type of a variant."""
-    sql_type = F.substring_index(F.schema_of_variant(value), "<", 1)
+    sql_type = _sql_type(value)
     return (
         F.when(F.is_variant_null(value), "null")
         .when(sql_type.isin("STRING", "BOOLEAN", "ARRAY", "OBJECT"), F.lower(sql_type))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pollbook import schemas
 from pollbook.functions.labels import first_label
-from pollbook.functions.payload import with_payload
+from pollbook.functions.payload import ANY_OBJECT, with_payload
 from pollbook.session import spread
 from pollbook.sources.tables import read_input
 
@@ -20,9 +20,6 @@ SOURCES = {
     "fleet_captures": ("instances", "power_on"),
 }
 
-# Any JSON object fits this shape, and nothing else does.
-_ANY_OBJECT = "struct<unused: boolean>"
-
 
 def http_ok() -> Column:
     """Whether an answer came and is no HTTP error; never null."""
@@ -98,7 +95,7 @@ def read_captures(spark: SparkSession, folder: str) -> DataFrame:
 def screen_captures(unified: DataFrame) -> DataFrame:
     """Screen each distinct capture of ``unify_captures`` by the checks that need no knowledge of its service."""
     is_page = F.col("table_name") == "listing_captures"
-    parsed = with_payload(unified.where(~is_page), _ANY_OBJECT)
+    parsed = with_payload(unified.where(~is_page), ANY_OBJECT)
     reason = first_label(
         no_response=F.isnull("http_status") | F.isnull("body"),
         http_error=~http_ok(),

@@ -36,7 +36,7 @@ def _typed_instance(raw: Column) -> Column:
         as_text(raw["uuid"]).alias("instance_uuid"),
         as_text(raw["status"]).alias("instance_status"),
         valid.alias("stopped_valid"),
-        F.when(valid, parse_offset_time(raw["stopped_at"]["Time"].try_cast("string"))).alias("stopped_time"),
+        F.when(valid, parse_offset_time(as_text(raw["stopped_at"]["Time"]))).alias("stopped_time"),
     )
 
 

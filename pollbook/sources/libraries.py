@@ -1,13 +1,13 @@
 """Responses of the game service: the games an owner has, and those played lately."""
 
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pollbook import schemas
-from pollbook.functions.payload import is_null_or, json_type, with_payload
+from pollbook.functions.payload import has_value, json_type, of_type, with_payload
 from pollbook.session import spread
 from pollbook.sources.captures import finish_parse, of_endpoint, once_each
 
@@ -27,16 +27,16 @@ _OWNED = f"struct<response: struct<games: array<struct<{_GAME}>>>>"
 
 
 def _typed_game(raw: Column) -> Column:
-    types = schemas.GAME_COLUMNS
-    return F.struct([raw[key].try_cast(types[name]).alias(name) for name, (key, _) in _GAME_KEYS.items()])
+    values = {name: of_type(raw[key], sql_type) for name, (key, sql_type) in _GAME_KEYS.items()}
+    return F.struct([value.cast(schemas.GAME_COLUMNS[name]).alias(name) for name, value in values.items()])
 
 
 def _is_complete(raw: Column) -> Column:
     return reduce(and_, (raw[key].isNotNull() for key, _ in _GAME_KEYS.values()))
 
 
-def _is_well_typed(raw: Column) -> Column:
-    return reduce(and_, (is_null_or(raw[key], sql_type) for key, sql_type in _GAME_KEYS.values()))
+def _lost_a_value(raw: Column, game: Column) -> Column:
+    return reduce(or_, (game[name].isNull() & has_value(raw[key]) for name, (key, _) in _GAME_KEYS.items()))
 
 
 def _is_overlong(game: Column) -> Column:
@@ -57,7 +57,7 @@ def parse_owned_games(captures: DataFrame) -> DataFrame:
         not_json=F.isnull("payload"),
         no_game_list=raw.isNull(),
         missing_key=~F.forall(raw, _is_complete),
-        wrong_type=~F.forall(raw, _is_well_typed),
+        wrong_type=F.array_contains(F.zip_with(raw, "games", _lost_a_value), True),
         overlong_text=F.exists("games", _is_overlong),
     )
 

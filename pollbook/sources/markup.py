@@ -121,4 +121,12 @@ class _Page:
 def page_entries(pages: Iterable[str | None]) -> list[list[tuple[str | None, ...]]]:
     """For each page, the ``FIELDS`` of its entries in page order, as raw text or ``None``."""
     read_tag = lru_cache(maxsize=1 << 16)(_read_tag)
-    return [_Page(page or "", read_tag).entries() for page in pages]
+
+    def entries(page: str | None) -> list[tuple[str | None, ...]]:
+        try:
+            return _Page(page or "", read_tag).entries()
+        except ValueError:
+            # A character code of thousands of digits cannot be decoded. Such a page counts as listing nothing.
+            return []
+
+    return list(map(entries, pages))

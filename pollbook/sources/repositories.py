@@ -15,7 +15,7 @@ DETAIL_COLUMNS = ["fork_num", "star_num", "license", "last_updated", "created_at
 
 _DETAIL = (
     "struct<message: variant, forks_count: variant, stargazers_count: variant, license: variant,"
-    " pushed_at: string, created_at: string, description: variant, homepage: variant>"
+    " pushed_at: variant, created_at: variant, description: variant, homepage: variant>"
 )
 _COMPLETION = "struct<choices: array<struct<message: struct<content: variant>>>>"
 
@@ -30,8 +30,8 @@ def parse_details(captures: DataFrame) -> DataFrame:
         {
             **{name: as_integer(value) for name, value in counts.items()},
             **{name: as_text(value) for name, value in texts.items()},
-            "last_updated": parse_zulu_seconds(body["pushed_at"]),
-            "created_at": parse_zulu_seconds(body["created_at"]),
+            "last_updated": parse_zulu_seconds(as_text(body["pushed_at"])),
+            "created_at": parse_zulu_seconds(as_text(body["created_at"])),
         }
     )
     lost = [has_value(value) & F.isnull(name) for name, value in (counts | texts).items()]

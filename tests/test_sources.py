@@ -283,3 +283,39 @@ def test_rejects_are_counted_per_source_day_and_reason(spark, tmp_path):
         ("listing", on(1), "no_entries", 1, 0.5),
         ("listing", on(2), "no_entries", 1, 1.0),
     ]
+
+
+def test_no_hostile_value_stops_a_batch(spark, tmp_path):
+    values = [
+        "[" * 980 + "]" * 980,
+        '{"a":' * 980 + "1" + "}" * 980,
+        "[" * 100_000,
+        "9" * 5000,
+        "0." + "0" * 50 + "1",
+        "1" + "0" * 37,
+        "1e999",
+        '"\\ud800"',
+        '"\\u0000"',
+        '{"": 1, "a.b": [1, "x", {"A": 1, "a": 2}, {"a": 1.5}]}',
+        '"+999999-01-01T00:00:00Z"',
+    ]
+
+    def variants(*rows):
+        bodies = [(row, row["body"].replace('"?"', value)) for row in rows for value in values]
+        return [row | {"capture_id": number, "body": body} for number, (row, body) in enumerate(bodies)]
+
+    games = library(0, 1, NOW, game("?", "?", name="?"))
+    # The recent feed prints every value again, and Spark cannot always print objects nested that deeply.
+    printable = [row for row in variants(games, games | {"endpoint": "recent"}) if row["capture_id"] != len(values) + 1]
+    folder = land(
+        tmp_path,
+        listing_captures=[page(1, NOW, article("a/&#0;&#xD800;", language=f"&#{'9' * 5000};"))],
+        library_captures=printable,
+        fleet_captures=variants(fleet(0, 1, NOW, machine("m", "?", status="?")), fleet(0, 1, NOW, "?")),
+        repo_captures=variants(
+            detail(0, "a", license="?", forks_count="?"), detail(0, "a", pushed_at="?"), completion(0, "a", "?")
+        ),
+    )
+    assert queries.reject_summary(spark, folder).toArrow().num_rows > 0
+    assert queries.flatten_recent_games(spark, folder).toArrow().num_rows > 0
+    assert queries.quarantine_captures(spark, folder).count() == 1 + len(printable) + 5 * len(values)

@@ -79,11 +79,11 @@ def _distributions(rates: DataFrame) -> DataFrame:
     )
 
 
-def replicate(documents: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
+def replicate(documents: DataFrame, rates: DataFrame, seed: int = 0, numbered: bool = True) -> DataFrame:
     """Repeat each document a Poisson number of times, by the ``rate`` of its ``source``, and shuffle all copies.
 
-    Returns the columns of ``documents`` with ``copy`` (from 0) and ``shuffle_key``, which replace columns of
-    those names. Rows are sorted by that key across all partitions. The draw depends on ``seed``, id and text
+    Returns the columns of ``documents``. If ``numbered``, ``copy`` (from 0) and the ``shuffle_key`` by which all
+    partitions are sorted are added, in place of columns of those names. The draw depends on ``seed``, id and text
     alone, so repeated rows each get the same number of copies. Null ids and texts take part like any other.
     A source without a positive rate is left out, and an empty table gives no rows.
     """
@@ -97,12 +97,14 @@ def replicate(documents: DataFrame, rates: DataFrame, seed: int = 0) -> DataFram
         "row", "draw", F.explode(F.when(copies > 0, F.sequence(F.lit(0), copies - 1))).alias("copy")
     )
     partitions = shuffle_partitions(documents.sparkSession)
-    carried = [F.col("row")[name].alias(name) for name in documents.columns if name not in ("copy", "shuffle_key")]
+    added = ["copy", "shuffle_key"] if numbered else []
+    carried = [F.col("row")[name].alias(name) for name in documents.columns if name not in added]
     # The keys are uniform, so equal slices of their range give a global order without a sampling pass.
     return (
-        repeated.select(*carried, "copy", F.xxhash64("draw", "copy").alias("shuffle_key"))
+        repeated.select("row", "copy", F.xxhash64("draw", "copy").alias("shuffle_key"))
         .repartitionById(partitions, F.floor(_unit_interval(F.col("shuffle_key")) * partitions).cast("int"))
         .sortWithinPartitions("shuffle_key")
+        .select(*carried, *added)
     )
 
 
@@ -113,6 +115,7 @@ def mix_sources(
     epochs: float = 1.0,
     size: Column | None = None,
     seed: int = 0,
+    numbered: bool = True,
 ) -> DataFrame:
     """``replicate`` the documents at the ``source_rates`` that give each source its target share."""
-    return replicate(documents, source_rates(documents, weights, exponent, epochs, size), seed)
+    return replicate(documents, source_rates(documents, weights, exponent, epochs, size), seed, numbered)

@@ -4,11 +4,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pollbook.llm.exact_dedup import find_copies
+from pollbook.llm.language_model import score_documents
 from pollbook.llm.mixing import mix_sources
+from pollbook.llm.neighbours import nearest_neighbours
+from pollbook.llm.packing import cut_pieces, pack_pieces
+from pollbook.llm.repeats import remove_repeats
 from pollbook.llm.secret_scan import BASE_RULES, BlobLedger, find_secrets
 from pollbook.llm.simhash import find_near_copies
+from pollbook.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from pollbook.llm.url_filter import ALLOW, BLOCK, judge_urls, rule_table
-from pollbook.session import new_folder
+from pollbook.session import new_folder, spread
 from pollbook.sources.tables import input_name
 
 # The verdict, host and path of each URL rule.
@@ -26,6 +31,20 @@ def read_corpus_table(spark: SparkSession, folder: str, table: str) -> DataFrame
     return spark.read.parquet(f"{folder}/{input_name(table)}")
 
 
+def _in_fold(folds: int, fold: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
+def packing_report(documents: DataFrame) -> DataFrame:
+    """The place of each piece in sequences of 2,048 tokens, with a checksum in place of its ids."""
+    return pack_pieces(cut_pieces(documents).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document goes in sequences of 2,048 tokens."""
+    return packing_report(read_corpus_table(spark, folder, "documents"))
+
+
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """A shuffled mix as large as the corpus, in which each source weighs the square root of its size."""
     return mix_sources(read_corpus_table(spark, folder, "documents"))
@@ -62,7 +81,41 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log10 probability under models that never saw one seventh of the documents."""
+    return score_documents(read_corpus_table(spark, folder, "documents"), held_out=_in_fold(7, 2))
+
+
+def toxicity_model(spark: SparkSession, documents: DataFrame, folder: str) -> ToxicityModel:
+    """Learn from two thirds of the folder's labels. The others stay held out, to measure the model."""
+    return train_toxicity(documents, read_corpus_table(spark, folder, "labels").where(~_in_fold(3, 1)))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability of being toxic, and whether it reaches 0.7."""
+    documents = read_corpus_table(spark, folder, "documents")
+    scored = score_toxicity(spread(documents), toxicity_model(spark, documents, folder), threshold=0.7)
+    return scored.select("doc_id", _in_fold(3, 1).alias("held_out"), "score", "predicted")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest of all embeddings, for each one whose id is divisible by 100."""
+    embeddings = read_corpus_table(spark, folder, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % 100 == 0), k=10)
+
+
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash of three-word shingles, and its group of fingerprints linked within two bits."""
     found = find_near_copies(read_corpus_table(spark, folder, "documents"), shingle_words=3, max_distance=2)
     return found.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document lies in passages of 200 bytes that occur twice, and a digest of the rest."""
+    return remove_repeats(read_corpus_table(spark, folder, "documents"), min_bytes=200).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

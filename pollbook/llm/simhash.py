@@ -87,7 +87,8 @@ def hamming_links(
     matches = probes.join(table, address).select("fingerprint", "flips", "other")
     if not crowded.isEmpty():
         outside = [_ball([bit for bit in range(_BITS) if bit not in part], max_distance) for part in parts]
-        affordable = F.filter(_of_segment(outside), lambda more: F.bit_count(more) <= max_distance - F.bit_count("flips"))
+        flips_left = max_distance - F.bit_count("flips")
+        affordable = F.filter(_of_segment(outside), lambda more: F.bit_count(more) <= flips_left)
         looked_up = (
             probes.join(crowded, address, "left_semi")
             .repartition("fingerprint")

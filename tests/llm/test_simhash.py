@@ -66,4 +66,5 @@ def test_an_empty_table_has_no_groups(spark):
 
 def test_the_query_equals_a_comparison_of_all_pairs(spark, sample):
     expected = by_all_pairs(stored_rows(sample(0.001), "documents", "doc_id", "text"))
-    assert bag(near_copies(spark, sample(0.001))) == Counter((one, f"{bits:016x}", lead) for one, bits, lead in expected)
+    found = bag(near_copies(spark, sample(0.001)))
+    assert found == Counter((doc_id, f"{bits:016x}", leader) for doc_id, bits, leader in expected)

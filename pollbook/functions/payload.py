@@ -8,34 +8,65 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Every JSON object, or array, can be read as this shape, and nothing else can.
-ANY_OBJECT = "struct<unused: boolean>"
+_ANY_OBJECT = "struct<unused: boolean>"
 _ANY_ARRAY = "array<boolean>"
 
-_END_OF_BODY = "pollbook: end of body"
+# Spark builds a variant recursively, so a deeper body could overflow the stack and fail its whole task.
+MAX_DEPTH = 1000
+
+_UNLIMITED = 2**31 - 1
+
+
+def _end_mark() -> Column:
+    """No body can hold its own hash, so none can pretend to have ended."""
+    return F.md5(F.coalesce("body", F.lit("")))
+
+
+def _parse_enclosed(schema: str, depth: int) -> Column:
+    """Spark's parser ignores text after the first value. Inside an array such text is a syntax error."""
+    strict = {"allowSingleQuotes": False, "allowNonNumericNumbers": False}
+    limits = {"maxStringLen": _UNLIMITED, "maxNumLen": _UNLIMITED, "maxNestingDepth": min(depth + 1, _UNLIMITED)}
+    enclosed = F.concat(F.lit("["), "body", F.lit(',{"end":"'), _end_mark(), F.lit('"}]'))
+    return F.from_json(enclosed, schema, strict | limits)
+
+
+def is_json_object(max_depth: int = _UNLIMITED) -> Column:
+    """Whether ``body`` is one complete JSON object, by default of any depth; never null."""
+    after_body = F.get(_parse_enclosed("array<struct<end: string>>", max_depth), 1)
+    return F.when(F.col("body").rlike(r"\A\s*\{"), after_body["end"]).eqNullSafe(_end_mark())
+
+
+def top_level_text(key: str) -> Column:
+    """The text of a top-level key of ``body``, read without a limit on depth. Other values come as their JSON."""
+    limits = dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), _UNLIMITED)
+    return F.when(is_json_object(), F.from_json("body", f"{key} string", limits)[key])
 
 
 def with_payload(captures: DataFrame, schema: str, path: str = "") -> DataFrame:
     """Add ``payload``: the value at the dotted ``path`` of each ``body``, read as ``schema``.
 
-    It is null unless the body is one complete JSON value and has that shape there. Of a key given twice the
-    last counts, which Spark allows only through a session setting.
+    It is null unless the body is one complete JSON value, nested at most ``MAX_DEPTH`` deep, and has that shape
+    there. Of a key given twice the last counts, which Spark allows only through a session setting.
     """
     captures.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # Spark's parser ignores text after the first value. Inside an array such text is a syntax error.
-    enclosed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(f',"{_END_OF_BODY}"]')))
-    complete = as_text(F.try_variant_get("_enclosed", "$[1]", "variant")) == _END_OF_BODY
+    complete = as_text(F.try_variant_get("_enclosed", "$[1].end", "variant")) == _end_mark()
     value = F.try_variant_get("_enclosed", f"$[0].{path}" if path else "$[0]", schema)
     return (
-        captures.withColumn("_enclosed", enclosed)
+        captures.withColumn("_enclosed", _parse_enclosed("variant", MAX_DEPTH))
         .withColumn("payload", F.when(complete, value))
         .drop("_enclosed")
     )
 
 
+def unreadable_body() -> dict[str, Column]:
+    """The reasons for which an object's ``payload`` can be null: valid JSON that no variant holds, or anything else."""
+    return {"beyond_json_limits": F.isnull("payload") & is_json_object(), "not_json": F.isnull("payload")}
+
+
 def _sql_type(value: Column) -> Column:
     # Containers are told by a cast: describing one in full overflows the stack if it is deeply nested.
     return (
-        F.when(value.try_cast(ANY_OBJECT).isNotNull(), "OBJECT")
+        F.when(value.try_cast(_ANY_OBJECT).isNotNull(), "OBJECT")
         .when(value.try_cast(_ANY_ARRAY).isNotNull(), "ARRAY")
         .otherwise(F.schema_of_variant(value))
     )

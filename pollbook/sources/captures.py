@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pollbook import schemas
 from pollbook.functions.labels import first_label
-from pollbook.functions.payload import ANY_OBJECT, with_payload
+from pollbook.functions.payload import is_json_object
 from pollbook.session import spread
 from pollbook.sources.tables import read_input
 
@@ -32,10 +32,7 @@ def of_endpoint(captures: DataFrame, endpoint: str) -> DataFrame:
 
 
 def once_each(captures: DataFrame) -> DataFrame:
-    """Drop repeated deliveries. In a batch, copies collapse within each task before the shuffle.
-
-    Copies share their poll time, and naming it lets a stream with a watermark forget old ids.
-    """
+    """Drop repeated deliveries. In a batch, copies collapse within each task before the shuffle."""
     return captures.dropDuplicates(["capture_id", "captured_at"])
 
 
@@ -94,17 +91,10 @@ def read_captures(spark: SparkSession, folder: str) -> DataFrame:
 
 def screen_captures(unified: DataFrame) -> DataFrame:
     """Screen each distinct capture of ``unify_captures`` by the checks that need no knowledge of its service."""
-    is_page = F.col("table_name") == "listing_captures"
-    parsed = with_payload(unified.where(~is_page), ANY_OBJECT)
     reason = first_label(
         no_response=F.isnull("http_status") | F.isnull("body"),
         http_error=~http_ok(),
         empty_body=F.col("body") == "",
-        not_json=~is_page & F.isnull("payload"),
-    )
-    return (
-        parsed.unionByName(unified.where(is_page), allowMissingColumns=True)
-        .withColumn("reject_reason", reason)
-        .drop("payload")
-        .dropDuplicates(["table_name", "capture_id"])
+        not_json=(F.col("table_name") != "listing_captures") & ~is_json_object(),
     )
+    return unified.withColumn("reject_reason", reason).dropDuplicates(["table_name", "capture_id"])

@@ -3,13 +3,15 @@
 from functools import reduce
 from operator import and_, or_
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pollbook import schemas
-from pollbook.functions.payload import has_value, json_type, of_type, with_payload
+from pollbook.functions.payload import has_value, is_json_object, json_type, of_type, unreadable_body, with_payload
 from pollbook.session import spread
 from pollbook.sources.captures import finish_parse, of_endpoint, once_each
+from pollbook.sources.raw_json import raw_objects
 
 # Column, then the JSON key it comes from and the type that key must have.
 _GAME_KEYS = {
@@ -25,6 +27,9 @@ _GAME_KEYS = {
 _GAME = ", ".join(f"{key}: variant" for key, _ in _GAME_KEYS.values())
 _OWNED = f"struct<response: struct<games: array<struct<{_GAME}>>>>"
 
+_PRINTABLE_DEPTH = 100
+_EXTREME_NUMBER = r"[0-9](?:[eE][-+]?[0-9]{3}|[0-9]{38})[0-9.]*+\s*+[]},eE]"
+
 
 def _typed_game(raw: Column) -> Column:
     values = {name: of_type(raw[key], sql_type) for name, (key, sql_type) in _GAME_KEYS.items()}
@@ -54,7 +59,7 @@ def parse_owned_games(captures: DataFrame) -> DataFrame:
     return finish_parse(
         parsed.withColumn("games", F.transform(raw, _typed_game)),
         no_response=F.isnull("body"),
-        not_json=F.isnull("payload"),
+        **unreadable_body(),
         no_game_list=raw.isNull(),
         missing_key=~F.forall(raw, _is_complete),
         wrong_type=F.array_contains(F.zip_with(raw, "games", _lost_a_value), True),
@@ -69,24 +74,42 @@ def flatten_owned_games(libraries: DataFrame) -> DataFrame:
     return games.select(*capture, "pos", "game.*")
 
 
-def flatten_recent_games(captures: DataFrame, path: str = "response.games") -> DataFrame:
-    """One row per field of each object in the array at ``path``, since the feed's fields are not fixed."""
+def _fields(objects: DataFrame) -> DataFrame:
     capture = ["capture_id", "owner_id"]
+    # The outer form keeps Spark from deriving a filter that would parse each body again.
+    elements = objects.select(*capture, F.posexplode_outer("payload").alias("pos", "fields"))
+    return elements.select(*capture, "pos", F.explode("fields").alias("field_name", "value"))
+
+
+def flatten_recent_games(captures: DataFrame, path: str = "response.games") -> DataFrame:
+    """One row per field of each object in the array at ``path``, since the feed's fields are not fixed.
+
+    Spark cannot print a deeply nested value or a number beyond the range of a double. The rare body that may hold
+    one has its fields cut out as they are written.
+    """
+
+    @F.arrow_udf("array<map<string, string>>")
+    def as_written(bodies: pa.Array) -> pa.Array:
+        objects = (raw_objects(body.as_py(), path) for body in bodies)
+        return pa.array(objects, pa.list_(pa.map_(pa.string(), pa.string())))
+
     # Here the bodies are smaller than the rows they become, so repeats are dropped first.
     recent = spread(once_each(captures.where(F.col("endpoint") == "recent")))
+    is_awkward = (F.col("body").rlike(_EXTREME_NUMBER) | ~is_json_object(_PRINTABLE_DEPTH)) & is_json_object()
     value, kind = F.col("value"), F.col("field_type")
+    printed = _fields(with_payload(recent.where(~is_awkward), "array<map<string, variant>>", path))
+    written = _fields(recent.where(is_awkward).withColumn("payload", as_written("body")))
+    emptied = F.when(value.startswith("{"), "{}").when(value.startswith("["), "[]").otherwise(value)
+    typed = with_payload(written.withColumns({"json_value": value, "body": emptied}), "variant")
     return (
-        with_payload(recent, "array<map<string, variant>>", path)
-        # The outer form keeps Spark from deriving a filter that would parse each body again.
-        .select(*capture, F.posexplode_outer("payload").alias("pos", "fields"))
-        .select(*capture, "pos", F.explode("fields").alias("field_name", "value"))
+        printed.withColumn("json_value", F.to_json(value))
+        .unionByName(typed.drop("body", "value").withColumnRenamed("payload", "value"))
         .withColumn("field_type", json_type(value))
-        .withColumns(
-            {
-                "text_value": F.when(kind.isin("string", "boolean"), value.try_cast("string")),
-                "number_value": F.when(kind == "number", value.try_cast("double")),
-                "json_value": F.to_json(value),
-            }
+        .select(
+            *printed.drop("value").columns,
+            kind,
+            F.when(kind.isin("string", "boolean"), value.try_cast("string")).alias("text_value"),
+            F.when(kind == "number", value.try_cast("double")).alias("number_value"),
+            "json_value",
         )
-        .drop("value")
     )

@@ -4,12 +4,12 @@ This is the only step of the page parse that needs Python: which element an end
 elements still open, and Spark's XML functions refuse HTML. Cleaning and validation happen in the JVM.
 """
 
+import html
 import re
 from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Callable, Iterable
 from functools import lru_cache
-from html import unescape
 from typing import NamedTuple
 
 # How a page marks an entry and its fields.
@@ -33,6 +33,12 @@ _MARKUP = re.compile(
 )
 _TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)(.*)>\Z", re.ASCII | re.DOTALL)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+_DECIMAL_CODE = re.compile("&#0*([0-9]{1,8})[0-9]*")
+
+
+def _unescape(text: str) -> str:
+    """Python refuses codes of thousands of digits. Eight are already beyond Unicode, and give U+FFFD."""
+    return html.unescape(_DECIMAL_CODE.sub(r"&#\1", text) if "&#" in text else text)
 
 
 class _Tag(NamedTuple):
@@ -50,7 +56,7 @@ def _read_tag(markup: str) -> _Tag:
     if match[1]:
         return _Tag(name, closes=True)
     pairs = _ATTRIBUTE.findall(match[3])
-    attributes = {key.lower(): unescape(double or single or bare) for key, double, single, bare in pairs}
+    attributes = {key.lower(): _unescape(double or single or bare) for key, double, single, bare in pairs}
     classes = attributes.get("class", "").split()
     roles = {
         "entry": name == "article" and ENTRY_CLASS in classes,
@@ -72,8 +78,8 @@ class _Page:
     matches nothing is ignored. What is still open at the end of the page ends there.
     """
 
-    def __init__(self, html: str, read_tag: Callable[[str], _Tag]):
-        self._parts = _MARKUP.split(html)
+    def __init__(self, page: str, read_tag: Callable[[str], _Tag]):
+        self._parts = _MARKUP.split(page)
         self._tags = list(map(read_tag, self._parts[1::2]))
         self._elements = elements = defaultdict(list)
         self._ends = ends = [len(self._tags)] * len(self._tags)
@@ -102,7 +108,7 @@ class _Page:
         element = self._find(role, inside, skip)
         if element is None:
             return None
-        return "".join(map(unescape, self._parts[2 * element + 2 : 2 * self._ends[element] + 1 : 2]))
+        return "".join(map(_unescape, self._parts[2 * element + 2 : 2 * self._ends[element] + 1 : 2]))
 
     def _fields(self, entry: int) -> tuple[str | None, ...]:
         link = self._find("link", self._find("heading", entry))
@@ -121,12 +127,4 @@ class _Page:
 def page_entries(pages: Iterable[str | None]) -> list[list[tuple[str | None, ...]]]:
     """For each page, the ``FIELDS`` of its entries in page order, as raw text or ``None``."""
     read_tag = lru_cache(maxsize=1 << 16)(_read_tag)
-
-    def entries(page: str | None) -> list[tuple[str | None, ...]]:
-        try:
-            return _Page(page or "", read_tag).entries()
-        except ValueError:
-            # A character code of thousands of digits cannot be decoded. Such a page counts as listing nothing.
-            return []
-
-    return list(map(entries, pages))
+    return [_Page(page or "", read_tag).entries() for page in pages]

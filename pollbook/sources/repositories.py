@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pollbook import schemas
 from pollbook.functions.clock import parse_zulu_seconds
 from pollbook.functions.labels import first_label
-from pollbook.functions.payload import as_integer, as_text, has_value, with_payload
+from pollbook.functions.payload import as_integer, as_text, has_value, unreadable_body, with_payload
 from pollbook.functions.text import base64_bytes, strip
 from pollbook.sources.captures import finish_parse, http_ok, of_endpoint, once_each
 
@@ -41,7 +41,7 @@ def parse_details(captures: DataFrame) -> DataFrame:
         gone=F.col("http_status").isin(*GONE_STATUSES),
         no_response=F.isnull("http_status") | F.isnull("body"),
         http_error=F.col("http_status") != 200,
-        not_json=body.isNull(),
+        **unreadable_body(),
         service_error=body["message"].isNotNull(),
         bad_time=F.isnull("last_updated") | F.isnull("created_at"),
         wrong_type=F.greatest(*lost, has_value(body["license"]) & license_object.isNull()),
@@ -80,7 +80,7 @@ def parse_documents(captures: DataFrame) -> DataFrame:
     return finish_parse(
         parsed,
         no_response=F.isnull("body"),
-        not_json=F.isnull("payload"),
+        **unreadable_body(),
         no_content=F.isnull("_encoded"),
         bad_base64=F.isnull("_bytes"),
         bad_utf8=F.isnull("readme"),
@@ -99,7 +99,7 @@ def parse_completions(captures: DataFrame) -> DataFrame:
         with_summary(of_endpoint(captures, "completion")),
         no_response=F.isnull("http_status") | F.isnull("body"),
         http_error=~http_ok(),
-        not_json=F.isnull("payload"),
+        **unreadable_body(),
         no_content=F.isnull("ai_summary"),
     )
 

@@ -305,12 +305,10 @@ def test_no_hostile_value_stops_a_batch(spark, tmp_path):
         return [row | {"capture_id": number, "body": body} for number, (row, body) in enumerate(bodies)]
 
     games = library(0, 1, NOW, game("?", "?", name="?"))
-    # The recent feed prints every value again, and Spark cannot always print objects nested that deeply.
-    printable = [row for row in variants(games, games | {"endpoint": "recent"}) if row["capture_id"] != len(values) + 1]
     folder = land(
         tmp_path,
         listing_captures=[page(1, NOW, article("a/&#0;&#xD800;", language=f"&#{'9' * 5000};"))],
-        library_captures=printable,
+        library_captures=variants(games, games | {"endpoint": "recent"}),
         fleet_captures=variants(fleet(0, 1, NOW, machine("m", "?", status="?")), fleet(0, 1, NOW, "?")),
         repo_captures=variants(
             detail(0, "a", license="?", forks_count="?"), detail(0, "a", pushed_at="?"), completion(0, "a", "?")
@@ -318,4 +316,47 @@ def test_no_hostile_value_stops_a_batch(spark, tmp_path):
     )
     assert queries.reject_summary(spark, folder).toArrow().num_rows > 0
     assert queries.flatten_recent_games(spark, folder).toArrow().num_rows > 0
-    assert queries.quarantine_captures(spark, folder).count() == 1 + len(printable) + 5 * len(values)
+    assert queries.quarantine_captures(spark, folder).count() == 1 + 7 * len(values)
+
+
+def test_a_readme_of_sixteen_megabytes_is_decoded_whole(spark, tmp_path):
+    folder = land(tmp_path, repo_captures=[readme(1, "a/b", "word " * 3_200_000)])
+    assert rows_of(queries.decode_documents(spark, folder), "n_chars") == [(16_000_000,)]
+
+
+def test_a_body_cannot_fake_its_end_and_depth_does_not_hide_an_envelope(spark, tmp_path):
+    deep = "[" * 5000 + "]" * 5000
+    bodies = [
+        '{"code":"Success"},"pollbook: end of body"] junk',
+        '{"code":"Success"},{"end":""}] junk',
+        f'{{"code":"Success","ignored":{deep}}}',
+        f'{{"ignored":{deep},"code":"Busy","msg":"later"}}',
+    ]
+    rows = [with_body(fleet(number, 1, NOW), body) for number, body in enumerate(bodies)]
+    checked = queries.check_envelopes(spark, land(tmp_path, fleet_captures=rows))
+    assert [row[3:] for row in rows_of(checked)] == [(False, UNKNOWN_ERROR)] * 2 + [(True, None), (False, "later")]
+    lists = parse_instance_lists(table(spark, "fleet_captures", rows))
+    reasons = [reason for _, reason in rows_of(lists, "capture_id", "reject_reason")]
+    assert reasons == ["not_json"] * 2 + ["beyond_json_limits"] * 2
+
+
+def test_a_huge_character_code_spoils_only_its_own_character(spark, tmp_path):
+    entry = article("a/b", language=f"&#{'9' * 5000};&#{'0' * 5000}67;")
+    folder = land(tmp_path, listing_captures=[page(1, NOW, f'<p title="&#{"9" * 5000};">', entry)])
+    assert rows_of(queries.extract_listing(spark, folder), "repository_name", "repo_language") == [("a/b", "\ufffdC")]
+
+
+def test_recent_fields_keep_numbers_of_any_size_and_values_of_any_depth(spark, tmp_path):
+    deep = '{"a":' * 3000 + "[]" + "}" * 3000
+    elements = ['7, {"n": 1, "\\u006e" : 1e999, "s": "a\\",]}", "z": null}', f'{{"deep": {deep}, "t": true}}']
+    rows = [
+        capture(number, f'{{"response": {{"games": [{listed}]}}}}', endpoint="recent", owner_id=1)
+        for number, listed in enumerate(elements)
+    ]
+    assert [row[2:] for row in rows_of(queries.flatten_recent_games(spark, land(tmp_path, library_captures=rows)))] == [
+        (1, "n", "number", None, float("inf"), "1e999"),
+        (1, "s", "string", 'a",]}', None, '"a\\",]}"'),
+        (1, "z", "null", None, None, "null"),
+        (0, "deep", "object", None, None, deep),
+        (0, "t", "boolean", "true", None, "true"),
+    ]

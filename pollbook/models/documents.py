@@ -3,10 +3,8 @@
 from datetime import date
 from math import sqrt
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, IndexToString, StringIndexer
+from pyspark.ml.clustering import LDA, LDAModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,14 +12,14 @@ from pyspark.sql.types import DoubleType
 
 from pollbook.functions.clock import week_start
 from pollbook.functions.text import is_blank, name_key
+from pollbook.operators.grouping import top_per_group
 from pollbook.schemas import INT, TEXT, columns
 from pollbook.session import join_side, materialize, spread
 from pollbook.sources.tables import empty_table
 
-_VOCABULARY = 1 << 15
 _SIGNIFICANT_DEVIATIONS = 4
-_TOPIC_BATCHES = 20
-_MIN_TOPIC_BATCH = 1000
+_TOPIC_BUCKETS = 1 << 15
+_TOPIC_PASSES = 20
 _SEED = 7
 _MIXTURES = columns(name_key=TEXT, topic=INT, weight=DoubleType(), top_terms=TEXT)
 
@@ -31,22 +29,57 @@ def _words(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"\p{IsHan}{1,2}|[\p{L}\p{N}_+&&[^\p{IsHan}]]+"), 0)
 
 
-def _telling_words(training: DataFrame) -> list[str]:
-    """The words whose use depends on the language, by a chi-squared test. The rest would only add noise."""
-    languages = training.groupBy("repo_language").agg(F.count("*").alias("documents"))
+def _telling_words(training: DataFrame, languages: DataFrame) -> DataFrame:
+    """The ``count`` per language of each word whose use depends on the language, by a chi-squared test."""
     size, freedom = languages.agg(F.sum("documents"), F.count("*") - 1).first()
     uses, used = F.col("count").cast("double"), F.sum("count").cast("double")
     chi_squared = F.try_divide(size * (size * F.sum(uses**2 / F.col("documents")) - used**2), used * (size - used))
-    words = (
-        training.select("repo_language", F.explode("words").alias("word"))
-        .groupBy("repo_language", "word")
-        .count()
-        .join(join_side(languages, "languages"), "repo_language")
+    counts = training.select("repo_language", F.explode("words").alias("word")).groupBy("repo_language", "word").count()
+    counts = materialize(counts, "language-words")
+    telling = (
+        counts.join(languages, "repo_language")
         .groupBy("word")
         .agg(chi_squared.alias("chi_squared"))
         .where(F.col("chi_squared") > freedom + _SIGNIFICANT_DEVIATIONS * sqrt(2 * freedom))
     )
-    return [row.word for row in words.orderBy(F.desc("chi_squared"), "word").limit(_VOCABULARY).collect()]
+    return materialize(counts.join(telling, "word", "left_semi"), "telling-words")
+
+
+def _naive_bayes(training: DataFrame, others: DataFrame) -> DataFrame:
+    """Add each document's ``scores``: every ``language`` with the logarithm of its ``odds``.
+
+    The model is a table of words and languages, which the documents' words are joined with.
+    """
+    languages = materialize(training.groupBy("repo_language").agg(F.count("*").alias("documents")), "languages")
+    model = _telling_words(training, languages)
+    # The empty word is in every document, so that even a corpus without telling words has a vocabulary.
+    model = model.unionByName(languages.withColumn("word", F.lit("")).withColumnRenamed("documents", "count"))
+    vocabulary = model.select("word").distinct().count()
+    priors = (
+        model.groupBy("repo_language")
+        .agg(F.log(F.sum("count") + vocabulary).alias("per_word"))
+        .join(languages, "repo_language")
+        .agg(F.sort_array(F.collect_list(F.struct("repo_language", "documents", "per_word"))))
+    )
+    # One row of each word stands for it when a document's known words are counted.
+    is_first = F.row_number().over(Window.partitionBy("word").orderBy("repo_language")) == 1
+    evidence = (
+        others.select("repository_name", F.explode(F.array_append("words", "")).alias("word"))
+        .join(join_side(model.withColumn("is_first", is_first), "language-model"), "word")
+        .groupBy("repository_name", "repo_language")
+        .agg(F.sum(F.log1p("count")).alias("evidence"), F.count_if("is_first").alias("known"))
+        .groupBy("repository_name")
+        .agg(F.collect_list(F.struct("repo_language", "evidence")).alias("evidence"), F.sum("known").alias("known"))
+        .withColumn("evidence", F.map_from_entries("evidence"))
+    )
+
+    def score(prior: Column) -> Column:
+        words = F.zeroifnull(F.try_element_at("evidence", prior.repo_language)) - F.col("known") * prior.per_word
+        # Rounding keeps equal documents from differing by the order in which their words were added up.
+        return F.struct(F.round(F.log(prior.documents) + words, 6).alias("odds"), prior.repo_language.alias("language"))
+
+    scored = others.join(evidence, "repository_name").withColumn("priors", priors.scalar())
+    return scored.withColumn("scores", F.transform("priors", score))
 
 
 def predict_language(entities: DataFrame, cutoff: date) -> DataFrame:
@@ -56,10 +89,8 @@ def predict_language(entities: DataFrame, cutoff: date) -> DataFrame:
     get a ``predicted_language`` and its ``confidence``, both null if there is nothing to learn from.
     """
     trains = (F.col("repo_language") != "") & (F.col("first_in_trending") < cutoff)
-    # The empty word is in every document, so that even a corpus without telling words has a vocabulary.
-    words = F.array_union(_words("readme"), F.array(F.lit("")))
     documents = spread(entities.where(~is_blank("readme"))).select(
-        "repository_name", "repo_language", words.alias("words"), trains.alias("trains")
+        "repository_name", "repo_language", F.array_distinct(_words("readme")).alias("words"), trains.alias("trains")
     )
     documents = materialize(documents, "readme-words")
     training, others = documents.where("trains"), documents.where(~F.col("trains"))
@@ -67,36 +98,55 @@ def predict_language(entities: DataFrame, cutoff: date) -> DataFrame:
         unknown = {"predicted_language": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")}
         return others.select("repository_name", "repo_language").withColumns(unknown)
 
-    languages = StringIndexer(inputCol="repo_language", outputCol="label").fit(training)
-    stages = [
-        CountVectorizerModel.from_vocabulary(["", *_telling_words(training)], "words", "features"),
-        NaiveBayes(),
-        IndexToString(inputCol="prediction", outputCol="predicted_language", labels=languages.labels),
-    ]
-    predicted = Pipeline(stages=stages).fit(languages.transform(training)).transform(others)
-    confidence = F.array_max(vector_to_array("probability"))
-    return predicted.select("repository_name", "repo_language", "predicted_language", confidence.alias("confidence"))
+    best = F.col("best")
+    all_odds = F.aggregate("scores", F.lit(0.0), lambda total, score: total + F.exp(score.odds - best.odds))
+    return (
+        _naive_bayes(training, others)
+        .withColumn("best", F.array_max("scores"))
+        .withColumns({"predicted_language": best.language, "confidence": 1 / all_odds})
+        .select("repository_name", "repo_language", "predicted_language", "confidence")
+    )
+
+
+def _theme_words(entities: DataFrame) -> DataFrame:
+    """The ``count`` of each ``word`` in each repository's texts, without the common ones unless it has no others."""
+    words = F.explode(_words(F.concat_ws("\n", "about", "readme"))).alias("word")
+    uses = materialize(spread(entities).select(name_key(), words).groupBy("name_key", "word").count(), "words")
+    common = uses.groupBy("word").count().where(2 * F.col("count") > uses.select("name_key").distinct().count())
+    marked = uses.join(join_side(common.withColumnRenamed("count", "common"), "common-words"), "word", "left")
+    has_others = F.bool_or(F.isnull("common")).over(Window.partitionBy("name_key"))
+    kept = marked.withColumn("is_kept", F.isnull("common") | ~has_others).where("is_kept")
+    return materialize(kept.select(uses.columns), "theme-words")
+
+
+def _top_terms(model: LDAModel, uses: DataFrame, terms: int) -> DataFrame:
+    """Each topic's ``top_terms``. Words that share a bucket divide its weight by their counts."""
+    # This is the bucket that HashingTF gives to a long.
+    bucket = F.pmod(F.hash(F.xxhash64("word")), _TOPIC_BUCKETS).alias("termIndices")
+    share = F.col("count") / F.sum("count").over(Window.partitionBy("termIndices"))
+    words = uses.groupBy("word", bucket).agg(F.sum("count").alias("count")).withColumn("share", share)
+    buckets = model.describeTopics(_TOPIC_BUCKETS).select("topic", F.inline(F.arrays_zip("termIndices", "termWeights")))
+    order = [(F.col("termWeights") * F.col("share")).desc(), "word"]
+    best = top_per_group(words.join(buckets, "termIndices"), ["topic"], order, terms)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+    return best.groupBy("topic").agg(F.array_join(in_order, " ").alias("top_terms"))
 
 
 def _topic_mixtures(entities: DataFrame, topics: int, terms: int) -> DataFrame:
-    """One row per repository and ``topic``, with the topic's ``top_terms`` and its ``weight`` in the texts."""
-    words = _words(F.concat_ws("\n", "about", "readme"))
-    documents = materialize(spread(entities).select(name_key(), words.alias("words")), "words")
-    documents = documents.where(F.size("words") > 0)
-    size = documents.count()
-    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=_VOCABULARY, minDF=0, maxDF=0.5)
-    counter = counter.fit(documents)
-    vocabulary = counter.vocabulary
-    if not vocabulary:
-        return empty_table(entities.sparkSession, _MIXTURES)
+    """One row per repository and ``topic``, with the topic's ``top_terms`` and its ``weight`` in the texts.
 
-    # Mini-batches add up to one pass over a large corpus, and to several over a small one.
-    batch_share = min(1.0, max(1 / _TOPIC_BATCHES, _MIN_TOPIC_BATCH / size))
-    counts = counter.transform(documents)
-    lda = LDA(k=topics, maxIter=_TOPIC_BATCHES, subsamplingRate=batch_share, learningOffset=1.0, seed=_SEED)
-    model = lda.fit(counts)
-    described = sorted(model.describeTopics(terms).collect())
-    top_terms = [" ".join(vocabulary[index] for index in topic.termIndices) for topic in described]
+    Every word is hashed into the features, and every pass of the training reads the whole corpus.
+    """
+    uses = _theme_words(entities)
+    if uses.isEmpty():
+        return empty_table(entities.sparkSession, _MIXTURES)
+    hashes = F.flatten(F.collect_list(F.array_repeat(F.xxhash64("word"), F.col("count").cast("int"))))
+    documents = spread(materialize(uses.groupBy("name_key").agg(hashes.alias("words")), "theme-documents"))
+    counts = HashingTF(inputCol="words", outputCol="features", numFeatures=_TOPIC_BUCKETS).transform(documents)
+    # Neither the random start nor the prior of the many empty buckets may outweigh the words of a small corpus.
+    lda = LDA(k=topics, maxIter=_TOPIC_PASSES, subsamplingRate=1.0, learningOffset=1e-6, topicConcentration=0.001)
+    model = lda.setSeed(_SEED).fit(counts)
+    top_terms = [listed for _, listed in sorted(_top_terms(model, uses, terms).collect())]
     # The outer form keeps Spark from deriving a filter that would infer each mixture again.
     weights = F.posexplode_outer(vector_to_array("topicDistribution")).alias("topic", "weight")
     mixtures = model.transform(counts).select("name_key", weights)
@@ -107,7 +157,7 @@ def weekly_topics(entities: DataFrame, rankings: DataFrame, topics: int, terms:
     """Themes of descriptions and readmes by latent Dirichlet allocation, and their weekly share of the lists.
 
     Each list place is divided among the themes of its repository, so a week's shares add up to 1. Words that
-    more than half of the documents use say nothing about a theme and are left out.
+    more than half of the documents use say nothing about a theme, and count only in texts without any other.
     """
     places = rankings.groupBy(week_start("list_date").alias("week_start"), name_key()).count()
     week_total = F.sum("list_places").over(Window.partitionBy("week_start"))

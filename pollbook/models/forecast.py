@@ -15,24 +15,28 @@ def forecast_playtime(played: DataFrame, cutoff: date, days: int = 7, half_life_
     """``forecast_minutes`` per game for the ``days`` from ``cutoff`` on, beside the ``actual_minutes``.
 
     The forecast is the game's exponentially weighted daily level times a weekday factor. Most games are played
-    too rarely to show a weekly pattern of their own, so the factors are learned from all games together. A
-    booking of more than a day's minutes is a backlog or a glitch, and counts as one day in the level.
+    too rarely to show a weekly pattern of their own, so the factors are learned from all games together. So is
+    the backlog, the part of a booking beyond one day's minutes: it comes too rarely to say anything about its own
+    game, and is shared among all games in proportion to their levels. Every minute played enters the forecast.
     """
     day, age = F.col("play_date"), F.datediff(F.lit(cutoff), "play_date")
-    minutes = F.when(age > 0, F.col("usual_minutes"))
+    minutes = F.col("usual_minutes")
     daily = played.groupBy("appid", day).agg(
         F.sum("playtime").alias("actual_minutes"),
         F.sum(F.least("playtime", F.lit(_MINUTES_PER_DAY))).alias("usual_minutes"),
     )
     daily = materialize(daily, "daily-minutes")
     by_weekday = (F.zeroifnull(F.sum(F.when(F.weekday(day) == index, minutes))) for index in _WEEKDAYS)
-    span, *weekday_minutes = daily.agg(F.greatest(F.max(age), F.lit(1)), *by_weekday).first()
+    decay = 0.5 ** (1 / half_life_days)
+    usual, everything = (F.sum(F.col(column) * F.pow(decay, age)) for column in ("usual_minutes", "actual_minutes"))
+    past = daily.where(age > 0)
+    with_backlog = F.coalesce(F.try_divide(everything, usual), F.lit(1.0))
+    span, loading, *weekday_minutes = past.agg(F.greatest(F.max(age), F.lit(1)), with_backlog, *by_weekday).first()
     weekday_of_age = {back: (cutoff.weekday() - back) % 7 for back in range(1, span + 1)}
     factors = _weekday_factors(weekday_minutes, list(weekday_of_age.values()))
-    decay = 0.5 ** (1 / half_life_days)
     exposure = sum(decay**back * factors[weekday] for back, weekday in weekday_of_age.items())
 
-    levels = daily.where(age > 0).groupBy("appid").agg((F.sum(minutes * F.pow(decay, age)) / exposure).alias("level"))
+    levels = past.groupBy("appid").agg((usual * loading / exposure).alias("level"))
     ahead = F.array([F.date_add(F.lit(cutoff), step) for step in range(days)])
     return (
         levels.withColumn("play_date", F.explode(ahead))

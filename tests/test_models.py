@@ -143,3 +143,35 @@ def test_languages_without_training_rows_or_telling_words(spark, cutoff, languag
     predicted = documents.predict_language(table(spark, "entities", stored), cutoff)
     assert rows_of(predicted, "repository_name", "predicted_language")[-1] == ("open", language)
     assert predicted.count() == (1 if language else 2)
+
+
+def test_the_rarest_of_very_many_telling_words_still_decide_a_language(spark):
+    def text(language, number):
+        frequent = " ".join(f"{language}{word}" for word in range(20_000))
+        return f"{frequent} rare{language}" if number else frequent
+
+    stored = [
+        entity(f"{language}/{number}", readme=text(language, number), repo_language=language)
+        for language in ("go", "rust")
+        for number in range(6)
+    ]
+    asked = [entity(language, readme=f"rare{language}", repo_language="") for language in ("go", "rust")]
+    predicted = documents.predict_language(table(spark, "entities", stored + asked), on(2))
+    assert rows_of(predicted) == [(language, "", language, pytest.approx(6 / 7, 1e-5)) for language in ("go", "rust")]
+
+
+def test_texts_of_only_the_rarest_or_the_most_common_words_have_themes(spark, tmp_path):
+    wordy = [entity(f"w/{n}", readme=" ".join(f"the w{n}x{word}" for word in range(9000)) * 2) for n in range(4)]
+    stored = [*wordy, entity("rare", readme="hapax"), entity("common", readme="the")]
+    folder = land(tmp_path, entities=stored, rankings=[ranking(4, 1, "rare"), ranking(11, 1, "common")])
+    places = repository_topics(spark, folder, topics=2).groupBy("week_start").agg(F.sum("list_places").alias("all"))
+    assert rows_of(places) == [(on(4), pytest.approx(1)), (on(11), pytest.approx(1))]
+
+
+def test_the_forecast_loses_no_minute_of_a_backlog(spark):
+    def forecasts(minutes):
+        rows = [(1, game, at(day), booked) for game, booked in minutes.items() for day in (1, 2)]
+        ahead = forecast.forecast_playtime(plays(table(spark, "usage_ledger", ledger(*rows))), on(3), days=1)
+        return sum(expected for (expected,) in rows_of(ahead, "forecast_minutes"))
+
+    assert forecasts({"a": 99_000, "b": 1000}) == pytest.approx(100 * forecasts({"a": 990, "b": 10}))

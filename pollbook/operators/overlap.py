@@ -24,8 +24,6 @@ from pollbook.session import join_side, materialize
 # In a group up to this size each member meets a bounded number of others, so the work stays linear.
 SMALL_GROUP = 256
 
-# Items in more large groups than this are not searched for twins, which bounds the lists that are compared.
-_MAX_TWIN_GROUPS = 32
 _PAIR = ["item", "other", "degree", "other_degree"]
 
 
@@ -115,17 +113,13 @@ def _meet(left: DataFrame, right: DataFrame, keys: list[str], condition: Column,
 def _with_spare(members: DataFrame, items: DataFrame, group: list[str], top: TopPartners | None) -> DataFrame:
     """Add the number of each item's ``large_groups``, and whether it ``is_spare`` among its twins."""
     in_large = members.where(_is_large())
-    profiles = in_large.groupBy("item").agg(F.count("*").alias("large_groups"), F.lit(False).alias("is_spare"))
+    # Sums of two independent hashes of each group: a digest of the set that combines before the shuffle.
+    digest = (F.sum(F.xxhash64(F.lit(seed), *group).cast("decimal(20)")) for seed in (1, 2))
+    profiles = in_large.groupBy("item").agg(F.count("*").alias("large_groups"), F.struct(*digest).alias("signature"))
     if top:
-        is_searched = F.col("large_groups") <= _MAX_TWIN_GROUPS
-        twins = (
-            in_large.join(join_side(profiles.where(is_searched), "searched"), "item", "left_semi")
-            .groupBy("item")
-            .agg(F.sort_array(F.collect_list(F.struct(group))).alias("signature"))
-        )
-        best = top_per_group(twins.join(items, "item"), ["signature"], top.preference, top.places + 1)
-        placed = profiles.join(best.select("item", "place"), "item", "left")
-        profiles = placed.withColumn("is_spare", is_searched & F.isnull("place")).drop("place")
+        best = top_per_group(profiles.join(items, "item"), ["signature"], top.preference, top.places + 1)
+        profiles = profiles.join(best.select("item", "place"), "item", "left")
+    profiles = profiles.select("item", "large_groups", (F.isnull("place") if top else F.lit(False)).alias("is_spare"))
     described = members.join(materialize(profiles, "profiles"), "item", "left")
     return described.fillna({"large_groups": 0, "is_spare": False})
 

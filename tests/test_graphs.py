@@ -63,6 +63,15 @@ def test_several_huge_libraries_are_not_paired_for_a_top_list(spark):
     assert rows_of(partners) == [("00000", 3, 29_999), ("00001", 3, 29_999), ("00002", 3, 2)]
 
 
+@pytest.mark.parametrize("owners", [33, 100])
+def test_the_pairs_of_many_equal_libraries_grow_with_their_games_alone(spark, owners):
+    held = spark.range(owners * 3000).selectExpr(f"id % {owners} AS owner", f"id DIV {owners} AS game")
+    pairs = overlapping_pairs(held, "game", min_shared=2, top=TopPartners(2, ["degree", "name"]))
+    assert rows_of(pairs.groupBy(F.least("item", "other"), "shared").count().toDF("game", "shared", "pairs")) == [
+        (game, owners, 2999 - game) for game in range(3)
+    ]
+
+
 def test_one_huge_group_is_never_paired(spark):
     # Pairing it would take five billion rows.
     huge = spark.range(100_000).select(F.col("id").alias("game"), F.lit(-1).alias("owner"))

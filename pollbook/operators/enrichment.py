@@ -2,6 +2,8 @@
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,12 +22,12 @@ def refresh_candidates(entities: DataFrame, as_of: datetime, max_age: timedelta
     """The entities to fetch again, with the ``reason``. Age counts only for those on a list today."""
     now = in_utc(as_of)
     is_old = F.col("last_flush_time") < epoch_seconds(now - max_age)
-    reason = first_label(
-        no_summary=F.isnull("ai_summary"),
-        never_refreshed=F.isnull("last_flush_time"),
-        stale=is_old & (F.col("last_in_trending") == now.date()),
-    )
-    return entities.withColumn("reason", reason).where(F.isnotnull("reason"))
+    reasons = {
+        "no_summary": F.isnull("ai_summary"),
+        "never_refreshed": F.isnull("last_flush_time"),
+        "stale": is_old & (F.col("last_in_trending") == now.date()),
+    }
+    return entities.where(reduce(or_, reasons.values())).withColumn("reason", first_label(**reasons))
 
 
 def plan_detail_requests(candidates: DataFrame, base_url: str) -> DataFrame:

@@ -6,13 +6,12 @@ never recomputed from stars.
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pollbook import schemas
 from pollbook.functions.clock import utc_day
 from pollbook.functions.text import name_key
-from pollbook.operators.history import THROUGH, History, total
 from pollbook.operators.latest import CAPTURE_ORDER, last_row, latest_capture
 
 LIST = ["spoken_language", "list_language"]
@@ -157,27 +156,19 @@ def repair_day_counts(entities: DataFrame, rankings: DataFrame) -> DataFrame:
 def plan_listing_requests(filters: DataFrame, base_url: str) -> DataFrame:
     """The page to fetch for every spoken language with every programming language, in polling order.
 
-    Each kind of filter is numbered, and a request's ``slice_order`` follows from its two numbers, so the
-    requests themselves are never sorted.
+    The result is the product of two short lists of settings. Each is numbered, and a request's ``slice_order``
+    follows from its two numbers, so the requests themselves are never sorted.
     """
-    numbered = (
-        History.of(filters, ["filter_kind"], ["filter_order", "filter_code"])
-        .add(place=total(F.lit(1), THROUGH))
-        .result()
-    )
-    kind, code, place = F.col("filter_kind"), F.col("filter_code"), F.col("place")
-    languages = numbered.where(kind == "programming").select(code.alias("list_language"), "place")
-    width = filters.where(kind == "programming").count()
-    slots = numbered.where(kind == "spoken").select(
-        code.alias("spoken_language"),
-        ((place - 1) * width).alias("offset"),
-        F.explode(F.sequence(F.lit(1), F.lit(max(width, 1)))).alias("place"),
+    kind, code, of_kind = F.col("filter_kind"), F.col("filter_code"), Window.partitionBy("filter_kind")
+    place = F.row_number().over(of_kind.orderBy("filter_order", code))
+    spoken = filters.where(kind == "spoken").select(code.alias("spoken_language"), (place - 1).alias("earlier"))
+    languages = filters.where(kind == "programming").select(
+        code.alias("list_language"), place.alias("place"), F.count("*").over(of_kind).alias("width")
     )
 
     def part(prefix: str, column: str) -> Column:
         return F.when(F.col(column) != schemas.NO_FILTER, F.concat(F.lit(prefix), column)).otherwise("")
 
     url = F.concat(F.lit(base_url), part("/", "list_language"), part("?spoken_language_code=", "spoken_language"))
-    return slots.join(languages, "place").select(
-        *LIST, url.alias("url"), (F.col("offset") + place).cast("int").alias("slice_order")
-    )
+    slice_order = (F.col("earlier") * F.col("width") + F.col("place")).cast("int")
+    return spoken.crossJoin(languages).select(*LIST, url.alias("url"), slice_order.alias("slice_order"))

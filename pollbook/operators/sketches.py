@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from pollbook.functions.clock import week_start
 from pollbook.functions.text import name_key
-from pollbook.operators.grouping import number_rows, subtotals
+from pollbook.operators.grouping import subtotals
+from pollbook.session import materialize
 
 # 2 ** 14 registers: a standard error of 0.8% in at most 16 KiB.
 _HLL_BITS = 14
@@ -79,18 +80,16 @@ def frequent_repositories(rankings: DataFrame, min_share: float, max_error: floa
 def spoken_language_overlap(rankings: DataFrame) -> DataFrame:
     """For every two spoken languages, how many repositories either has listed and what share both have.
 
-    The rankings are reduced to one theta sketch per language first; only sketches are compared.
+    The rankings are reduced to one theta sketch per language first; the product is one of sketches only.
     """
     sketches = rankings.groupBy("spoken_language").agg(F.theta_sketch_agg(name_key(), _THETA_BITS).alias("names"))
-    numbered = number_rows(sketches, "spoken_language")
-    language, names, place = F.col("spoken_language"), F.col("names"), F.col("place")
-    earlier = numbered.select(language.alias("spoken_a"), names.alias("a"), place)
-    later = numbered.where(place > 1).select(
-        language.alias("spoken_b"), names.alias("b"), F.explode(F.sequence(F.lit(1), place - 1)).alias("place")
-    )
+    sketches = materialize(sketches, "language-sketches")
+    # The product is far larger than the table, so its tasks are not left to follow the number of files.
+    tasks = rankings.sparkSession.sparkContext.defaultParallelism
+    earlier, later = sketches.toDF("spoken_a", "a").repartition(tasks), sketches.toDF("spoken_b", "b")
     either = F.theta_sketch_estimate(F.theta_union("a", "b", _THETA_BITS + 2))
     both = F.theta_sketch_estimate(F.theta_intersection("a", "b"))
-    return earlier.join(later, "place").select(
+    return earlier.join(later, F.col("spoken_a") < F.col("spoken_b")).select(
         "spoken_a",
         "spoken_b",
         either.alias("union_estimate"),

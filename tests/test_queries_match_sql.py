@@ -17,6 +17,8 @@ STATED = [
     for name, query in QUERIES.items()
     if resources.files(query.__module__.rpartition(".")[0]).joinpath(f"{name}.sql").is_file()
 ]
+# These return a row for every pair.
+PRODUCTS = {"plan_listing_requests", "approx_list_overlap"}
 
 
 @pytest.fixture(scope="module")
@@ -46,4 +48,5 @@ def test_query_equals_its_statement(outcomes, folder, name):
     rows, plan = outcomes[name].result()
     assert rows.num_rows > 0
     assert_same_rows(rows, connect(folder).sql(duckdb_sql(name)))
-    assert not any(step in plan for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"))
+    assert "BatchEvalPython" not in plan
+    assert name in PRODUCTS or not any(step in plan for step in ("CartesianProduct", "BroadcastNestedLoopJoin"))

@@ -3,8 +3,11 @@
 import hashlib
 import json
 import os
+import time
 import urllib.request
 from dataclasses import dataclass
+from http import HTTPStatus
+from urllib.error import HTTPError
 
 
 @dataclass(frozen=True)
@@ -12,14 +15,26 @@ class HttpChatModel:
     """A service with a ``/chat/completions`` endpoint.
 
     The key is read on each executor from the environment variable named by ``key_variable``, so it never
-    becomes part of a task or a log. Without a variable no key is sent.
+    becomes part of a task or a log. Without a variable no key is sent. A request that meets a rate limit or a server
+    error is repeated after each of the ``pauses_seconds``.
     """
 
     base_url: str
     key_variable: str | None = None
     timeout_seconds: float = 120
+    pauses_seconds: tuple[float, ...] = (2, 10, 60)
 
     def __call__(self, request_json: str) -> str:
+        for pause in self.pauses_seconds:
+            try:
+                return self._post(request_json)
+            except HTTPError as error:
+                if error.code != HTTPStatus.TOO_MANY_REQUESTS and error.code < HTTPStatus.INTERNAL_SERVER_ERROR:
+                    raise
+            time.sleep(pause)
+        return self._post(request_json)
+
+    def _post(self, request_json: str) -> str:
         request = urllib.request.Request(f"{self.base_url.rstrip('/')}/chat/completions", request_json.encode())
         request.add_header("Content-Type", "application/json")
         if self.key_variable:

@@ -142,7 +142,6 @@ def _parser() -> argparse.ArgumentParser:
         "name": {"choices": list(STREAMS)},
         "--every": {"type": seconds, "help": "seconds between batches"},
         "--max-files": {"type": int, "help": "the most new files in one batch"},
-        "--max-lateness": {"type": days, "help": "days within which every capture lands; bounds the state"},
     }
     refresh = since | as_of | run_id | max_age
     commands = {

@@ -139,43 +139,6 @@ class Journal(_CommittedTable):
         return self._read([commit for commit in self._live() if commit.label in runs])
 
 
-class UpsertTable(Journal):
-    """A keyed table that a stream changes a batch at a time, at the cost of the batch and not of the table.
-
-    A batch stores only its changes. ``merge`` reduces the rows of a key to one, with the same columns; it is
-    applied on reading, and every ``compact_every`` batches its result becomes the new base of the table.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        merge: Callable[[DataFrame], DataFrame],
-        compact_every: int = 16,
-    ):
-        super().__init__(spark, path, schema)
-        self._merge = merge
-        self._compact_every = compact_every
-
-    def upsert(self, changes: DataFrame, batch_id: int) -> None:
-        """Merge one batch into the table. Batches come in the order of their ids, so a replay is skipped."""
-        live = self._live()
-        if live and batch_id <= int(live[-1].label.rpartition("-")[2]):
-            # A stateful stream saves its state only while its batch is being read.
-            changes.write.format("noop").mode("append").save()
-        elif len(live) < self._compact_every:
-            self.append(changes, f"batch-{batch_id}")
-        else:
-            everything = self._read(live).unionByName(changes.select(self._schema.names))
-            self.rebase(self._merge(everything), f"batch-{batch_id}")
-
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """One row per key: all of them, or those that match a row of ``keys``."""
-        rows = super().read()
-        return self._merge(rows if keys is None else rows.join(keys, keys.columns, "left_semi"))
-
-
 def overwrite_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the versioned table at ``path`` with ``rows`` and return it as read back."""
     return VersionedTable(rows.sparkSession, path, rows.schema).overwrite(rows)

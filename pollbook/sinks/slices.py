@@ -20,8 +20,8 @@ class SlicedTable:
     """Rows grouped into slices, such as one ranked list on one day.
 
     A folder per slice would mean millions of tiny files, so folders are days, and replacing a slice rewrites
-    its day. The rewritten days are staged first: if a job stops while Spark swaps the day folders, the next
-    write publishes the staged days again, and the untouched slices of those days are not lost.
+    its day. The rewritten days are staged first: if a job stops while Spark swaps the day folders, readers
+    take those days from the staged copy, and the next write publishes them again.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, day: str, keys: Sequence[str]):
@@ -45,13 +45,16 @@ class SlicedTable:
     def read(self, where: Column | None = None, columns: Sequence[str] | None = None) -> DataFrame:
         """Scan the table. A filter on the day leaves the files of other days unread."""
         paths = [self._folder.path] if self._folder.has("") else []
-        return read_table(self._spark, paths, self._schema, where, columns)
+        rows = read_table(self._spark, paths, self._schema)
+        if self._missing_receipt():
+            staged = self._staged.read()
+            rows = rows.where(~F.col(self._day).isin(self._days(staged))).unionByName(staged)
+        return (rows if where is None else rows.where(where)).select(*(columns or self._schema.names))
 
     def replace_slices(self, rows: DataFrame) -> None:
         """Put ``rows`` in place of every stored slice that they touch. Doing so twice equals once."""
         self._publish_staged()
-        # One value per calendar day, however many rows there are.
-        days = rows.agg(F.collect_set(self._day)).first()[0]
+        days = self._days(rows)
         if not days:
             return
         touched = join_side(rows.select(self._slice).distinct(), "touched-slices")
@@ -63,6 +66,10 @@ class SlicedTable:
         """Paths of staged days that have long been published, for a retention policy to remove."""
         return self._staged.superseded()
 
+    def _days(self, rows: DataFrame) -> list[date]:
+        # One value per calendar day, however many rows there are.
+        return rows.agg(F.collect_set(self._day)).first()[0]
+
     def _read_days(self, days: Sequence[date]) -> DataFrame:
         # Naming the folders spares Spark from listing the whole history.
         names = (f"{self._day}={day}" for day in days)
@@ -79,9 +86,12 @@ class SlicedTable:
         writer = rows.select(self._schema.names).write.option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").partitionBy(self._day).parquet(self._folder.path)
 
-    def _publish_staged(self) -> None:
+    def _missing_receipt(self) -> str | None:
         version = self._staged.current_version()
         receipt = f"{_STAGED}/{version}/_PUBLISHED"
-        if version and not self._folder.has(receipt):
+        return receipt if version and not self._folder.has(receipt) else None
+
+    def _publish_staged(self) -> None:
+        if receipt := self._missing_receipt():
             self._overwrite_days(self._staged.read())
             self._folder.mark(receipt)

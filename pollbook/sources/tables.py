@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,16 +15,9 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)
 
 
-def read_table(
-    spark: SparkSession,
-    paths: Sequence[str],
-    schema: StructType,
-    where: Column | None = None,
-    columns: Sequence[str] | None = None,
-) -> DataFrame:
-    """Scan Parquet files or folders. The filter and the column list reach the scan."""
-    rows = spark.read.schema(schema).parquet(*paths) if paths else empty_table(spark, schema)
-    return (rows if where is None else rows.where(where)).select(*(columns or schema.names))
+def read_table(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
+    """Scan Parquet files or folders, possibly none."""
+    return spark.read.schema(schema).parquet(*paths).select(schema.names) if paths else empty_table(spark, schema)
 
 
 def input_name(table: str) -> str:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pollbook.operators.health import capture_health
 from pollbook.operators.latest import last_row
 from pollbook.schemas import CAPTURE_TABLES, INSTANT, LONG, TEXT, columns
-from pollbook.sinks.commits import UpsertTable
+from pollbook.sinks.upserts import UpsertTable
 from pollbook.sources.captures import unify_captures
 from pollbook.streaming.stream import Stream
 

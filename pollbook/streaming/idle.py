@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pollbook.operators import idle
 from pollbook.schemas import INSTANT, LONG, TEXT, columns
-from pollbook.sinks.commits import UpsertTable
+from pollbook.sinks.upserts import UpsertTable
 from pollbook.sources.fleet import flatten_instances, parse_instance_lists
 from pollbook.streaming.stream import Stream
 

@@ -11,7 +11,8 @@ from pollbook.operators import rankings
 from pollbook.operators.latest import CAPTURE_ORDER
 from pollbook.schemas import DAY, INSTANT, INT, LONG, RANKINGS, TEXT, columns
 from pollbook.session import side_by_side
-from pollbook.sinks.commits import Journal, UpsertTable
+from pollbook.sinks.commits import Journal
+from pollbook.sinks.upserts import UpsertTable
 from pollbook.sources.captures import once_each
 from pollbook.sources.listings import extract_listing, parse_pages
 from pollbook.streaming.stream import Stream, batch_name

@@ -13,8 +13,9 @@ from pyspark.sql.types import StructType
 from pollbook.folders import Folder
 from pollbook.jobs.workspace import Workspace
 from pollbook.session import default_settings, is_local
-from pollbook.sinks.commits import Journal, UpsertTable
+from pollbook.sinks.commits import Journal
 from pollbook.sinks.quarantine import split_rejects
+from pollbook.sinks.upserts import UpsertTable
 from pollbook.sources.tables import stream_input
 
 _ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -67,19 +68,13 @@ class Stream(ABC):
     def result(self) -> DataFrame:
         """The main table, as of the last batch."""
 
-    def start(
-        self, every: timedelta | None = None, max_files: int | None = None, max_lateness: timedelta | None = None
-    ) -> StreamingQuery:
+    def start(self, every: timedelta | None = None, max_files: int | None = None) -> StreamingQuery:
         """Resume from the checkpoint. Without ``every``, stop once all files that have arrived are done.
 
-        A batch takes all new files, or at most ``max_files`` of each input. Where collectors guarantee a
-        ``max_lateness``, giving it bounds Spark's state; a capture that comes later still may then be ignored.
+        A batch takes all new files, or at most ``max_files`` of each input. No capture is too late to count.
         """
         spark = self.space.spark
         streams = {table: stream_input(spark, self.space.inputs, table, max_files) for table in self.inputs}
-        if max_lateness:
-            delay = f"{max_lateness.total_seconds()} seconds"
-            streams = {table: rows.withWatermark("captured_at", delay) for table, rows in streams.items()}
         trigger = {"processingTime": f"{every.total_seconds()} seconds"} if every else {"availableNow": True}
         writer = self.transform(**streams).writeStream.outputMode(self.output_mode).trigger(**trigger)
         checkpoint = self._path("checkpoint")

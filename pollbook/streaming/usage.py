@@ -9,7 +9,8 @@ from pollbook.operators.counters import GAME_KEY
 from pollbook.operators.history import BEFORE, History, highest
 from pollbook.operators.latest import last_row
 from pollbook.schemas import BOOKINGS, GAME_COLUMNS, INCREMENT_COLUMNS, INSTANT, LONG, TEXT, columns
-from pollbook.sinks.commits import Journal, UpsertTable
+from pollbook.sinks.commits import Journal
+from pollbook.sinks.upserts import UpsertTable
 from pollbook.sources.libraries import flatten_owned_games, parse_owned_games
 from pollbook.streaming.stream import Stream, batch_name
 

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from pollbook import schemas
 from pollbook.operators.rankings import LIST
 from pollbook.sinks.catalog import ensure_database, ensure_table, insert_by_name
-from pollbook.sinks.commits import Journal, UpsertTable, VersionedTable
+from pollbook.sinks.commits import Journal, VersionedTable
 from pollbook.sinks.jdbc import bounded_text, embedded_database, replace_database_table
 from pollbook.sinks.quarantine import split_rejects
 from pollbook.sinks.slices import SlicedTable
+from pollbook.sinks.upserts import UpsertTable
 from pollbook.sources.tables import read_database_table
 from tests.building import on, ranking, rows_of, table
 
@@ -61,11 +62,12 @@ def test_upserts_survive_replays_and_compaction(spark, tmp_path):
         return rows.groupBy("id").agg(F.sum("hits").alias("hits"))
 
     counts = UpsertTable(spark, str(tmp_path), schemas.columns(id=schemas.LONG, hits=schemas.LONG), add_up, 2)
+    counts.open_with(spark.range(9, 10).withColumn("hits", F.lit(7).cast("long")))
     for batch_id in (0, 0, 1, 2, 2, 1, 3):
         counts.upsert(spark.range(batch_id + 1).withColumn("hits", F.lit(1).cast("long")), batch_id)
-    assert rows_of(counts.read()) == [(0, 4), (1, 3), (2, 2), (3, 1)]
+    assert rows_of(counts.read()) == [(0, 4), (1, 3), (2, 2), (3, 1), (9, 7)]
     assert rows_of(counts.read(spark.range(1, 2))) == [(1, 3)]
-    assert len(counts.superseded()) == 2
+    assert [Path(path).name[9:] for path in counts.superseded()] == ["batches-0-0", "batches-0-1", "batches-2-2"]
 
 
 @pytest.fixture
@@ -96,6 +98,7 @@ def test_a_stop_while_days_are_swapped_loses_no_other_slice(spark, rankings, mon
     with monkeypatch.context() as patch, pytest.raises(ValueError, match="stopped"):
         patch.setattr(rankings, "_overwrite_days", swap_in_part)
         rankings.replace_slices(polled)
+    assert rows_of(rankings.read(), "repository_name") == [("a",), ("d",), ("x",)]
     rankings.replace_slices(polled)
     assert rows_of(rankings.read(), "repository_name") == [("a",), ("d",), ("x",)]
 

@@ -114,24 +114,6 @@ def test_a_late_capture_updates_the_hour_of_its_poll(spark, tmp_path):
     assert [row[2:] for row in rows_of(stream.result())] == [(2, 1, 1, 1, 1), (1, 0, 0, 0, 0)]
 
 
-@pytest.mark.parametrize(("kind", "rows"), [(DetailDocumentStream, 10), (HealthStream, 50), (RankingStream, 10)])
-def test_a_bound_on_lateness_lets_old_state_go(spark, tmp_path, kind, rows):
-    days = range(1, 11)
-    space = workspace(
-        spark,
-        tmp_path,
-        repo_captures=[row for day in days for row in (detail(day, "a", at(day)), readme(-day, "a", "", at(day)))],
-        listing_captures=[page(day, at(day), article("a")) for day in days],
-        fleet_captures=[fleet(day, 1, at(day)) for day in days],
-        library_captures=[library(day, 1, at(day)) for day in days],
-    )
-    query = kind(space).start(max_lateness=timedelta(hours=12))
-    query.awaitTermination()
-    first, *_, last = ([state.numRowsTotal for state in batch.stateOperators] for batch in query.recentProgress)
-    assert [10 * kept for kept in last] == first
-    assert kind(space).result().count() == rows
-
-
 def test_a_continuous_stream_picks_up_new_files(spark, tmp_path):
     stream = LibraryStream(workspace(spark, tmp_path, library_captures=[library(1, 1, at(1), game(10))]))
     query = stream.start(every=timedelta(seconds=0.2))

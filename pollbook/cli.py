@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pollbook import plans, schemas
 from pollbook.chat_models import HttpChatModel
 from pollbook.functions.clock import in_utc
-from pollbook.jobs import exchange, idle, landing, repositories, summaries, usage
+from pollbook.jobs import daily_repositories, exchange, idle, landing, repositories, summaries, usage
 from pollbook.jobs.workspace import Workspace
 from pollbook.operators.enrichment import MAX_DETAIL_AGE
 from pollbook.operators.idle import IDLE_AFTER
@@ -23,8 +23,8 @@ from pollbook.session import build_session
 from pollbook.sinks.commits import check_label, overwrite_table
 from pollbook.streaming.health import HealthStream
 from pollbook.streaming.idle import IdleTargetStream
-from pollbook.streaming.repositories import DetailDocumentStream, EntityStatsStream, RankingStream
-from pollbook.streaming.usage import LedgerStream, LibraryStream
+from pollbook.streaming.repositories import DetailDocumentStream, EntityStatsStream, RankingStream, RepositoryStream
+from pollbook.streaming.usage import DeltaStream, LedgerStream, LibraryStream
 
 _Options = dict[str, dict[str, Any]]
 
@@ -32,9 +32,11 @@ STREAMS = {
     stream.name: stream
     for stream in (
         RankingStream,
+        RepositoryStream,
         EntityStatsStream,
         DetailDocumentStream,
         LibraryStream,
+        DeltaStream,
         LedgerStream,
         IdleTargetStream,
         HealthStream,
@@ -69,8 +71,26 @@ def seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))
 
 
-def _summarize(space: Workspace, model_url: str, model: str, key_variable: str | None, concurrency: int) -> None:
-    summaries.summarize(space, HttpChatModel(model_url, key_variable), PromptStyle(model), concurrency)
+def _summarize(space: Workspace, model_url: str, model: str, key_variable: str | None, **pacing: int) -> None:
+    summaries.summarize(space, HttpChatModel(model_url, key_variable), PromptStyle(model), **pacing)
+
+
+def _scheduled_run(
+    space: Workspace,
+    model_url: str | None,
+    model: str | None,
+    key_variable: str | None,
+    stop_after_loading: bool,
+    **settings: Any,
+) -> None:
+    pacing = {name: settings.pop(name) for name in ("concurrency", "wave_rows")}
+    if bool(model_url) != bool(model):
+        raise ValueError("--model-url and --model go together.")
+    if model and not stop_after_loading:
+        chat = HttpChatModel(model_url, key_variable)
+        repositories.load_enrich_and_summarize(space, model=chat, style=PromptStyle(model), **settings, **pacing)
+    else:
+        repositories.load_and_enrich(space, stop_after_loading=stop_after_loading, **settings)
 
 
 def _export(space: Workspace, source: str, url: str, table: str, connections: int) -> None:
@@ -126,7 +146,10 @@ def _parser() -> argparse.ArgumentParser:
         "--model": {"required": True, "help": "the model to ask for"},
         "--key-variable": {"help": "the environment variable that holds the key on the executors"},
         "--concurrency": {"type": int, "default": 8, "help": "the most calls at one time"},
+        "--wave-rows": {"type": int, "default": summaries.WAVE_ROWS, "help": "answers stored at a time"},
     }
+    optional_model = {flag: settings | {"required": False} for flag, settings in model.items()}
+    work_list = {"--base-url": {"required": True, "help": "the address before each name in the work list"}}
     database = {
         "--url": {"required": True, "help": "a JDBC address"},
         "--table": {"required": True, "help": "the table in the database"},
@@ -148,12 +171,19 @@ def _parser() -> argparse.ArgumentParser:
         "unpack-landing": ("turn landed JSON lines into capture tables", landing.unpack_landing, {}),
         "load-rankings": ("load ranking pages", repositories.load_rankings, since | run_id),
         "enrich": ("refresh stale repositories", repositories.enrich, refresh),
-        "load-and-enrich": ("do both as one resumable run", repositories.load_and_enrich, refresh | pause),
+        "load-and-enrich": ("do both as one resumable run", _scheduled_run, refresh | pause | optional_model),
+        "update-repositories": (
+            "load and refresh from the newly landed responses only",
+            daily_repositories.update_repositories,
+            as_of | max_age | work_list,
+        ),
         "summarize": ("have a language model write the missing summaries", _summarize, model),
         "refresh-snapshot": ("store each owner's newest library", usage.refresh_snapshot, since),
         "book-usage": ("append the new play time to the ledger", usage.book_usage, since | as_of | run_id),
+        "book-new-usage": ("book the newly landed libraries only", usage.book_new_usage, as_of),
         "catch-up": ("make one ledger run per missed day", usage.catch_up, since),
         "compact-ledger": ("fold old ledger rows", usage.compact, cutoff),
+        "restate-ledger": ("remove double bookings", usage.restate, {}),
         "plan-idle-actions": ("plan wake-ups and shutdowns", idle.plan_actions, since | as_of | idle_after),
         "export-table": ("load a table into a relational database", _export, database | source),
         "import-table": ("copy a table out of a relational database", _import, database | mapping),

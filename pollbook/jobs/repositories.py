@@ -2,26 +2,35 @@
 
 from datetime import datetime, timedelta
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pollbook.functions.clock import in_utc
 from pollbook.functions.text import is_blank, name_key
+from pollbook.jobs.summaries import summarize
 from pollbook.jobs.workspace import Workspace
 from pollbook.operators import enrichment
+from pollbook.operators.latest import CAPTURE_ORDER
 from pollbook.operators.rankings import rankings_of_pages, upsert_entities
+from pollbook.operators.summaries import ChatModel
+from pollbook.schemas import FLAG, INSTANT, LONG, TEXT, columns
 from pollbook.session import materialize, side_by_side
 from pollbook.sinks.commits import check_label
 from pollbook.sources import repositories
 from pollbook.sources.listings import extract_listing, parse_pages
 
+_APPLIED = columns(name_key=TEXT, captured_at=INSTANT, capture_id=LONG, is_refresh=FLAG)
 
-def _ranked(run_id: str) -> str:
+
+def ranked_label(run_id: str) -> str:
+    """The label of the entities version that a run's first stage writes."""
     return check_label(run_id) + ".ranked"
 
 
-def _enriched(run_id: str) -> str:
+def enriched_label(run_id: str) -> str:
+    """The label of the entities version that a run's second stage writes."""
     return check_label(run_id) + ".enriched"
 
 
@@ -31,10 +40,10 @@ def load_rankings(space: Workspace, run_id: str) -> DataFrame:
     The newest page of a slice gives its ranking, but every accepted page counts for the statistics. Both
     writes can be repeated without effect, so a run that stopped between them is simply started again.
     """
-    label, captures, rankings = _ranked(run_id), space.read("listing_captures"), space.rankings
+    label, captures, rankings = ranked_label(run_id), space.read("listing_captures"), space.rankings
     pages, _ = side_by_side(
         space.spark,
-        lambda: space.accept(parse_pages(captures), "listing"),
+        lambda: space.accept(parse_pages(captures), "listing", run_id),
         lambda: rankings.create_if_absent(space.initial("rankings")),
     )
     side_by_side(
@@ -45,41 +54,70 @@ def load_rankings(space: Workspace, run_id: str) -> DataFrame:
     return rankings.read()
 
 
-def usable_answers(space: Workspace, *endpoints: str) -> list[DataFrame]:
+def usable_answers(space: Workspace, captures: DataFrame, *endpoints: str, run: str | None = None) -> list[DataFrame]:
     """Parse the landed answers of each endpoint, quarantine the failed ones and return the others."""
-    captures = space.read("repo_captures")
 
     def usable(endpoint: str) -> DataFrame:
-        return space.accept(repositories.PARSERS[endpoint](captures), endpoint)
+        return space.accept(repositories.PARSERS[endpoint](captures), endpoint, run)
 
     return side_by_side(space.spark, *(partial(usable, endpoint) for endpoint in endpoints))
 
 
-def enrich(
-    space: Workspace, as_of: datetime, run_id: str, max_age: timedelta = enrichment.MAX_DETAIL_AGE
-) -> DataFrame:
-    """Apply the landed answers to the entities that are due for a refresh, and return the new entities.
+def applied_answers(space: Workspace, run_id: str | None = None) -> DataFrame:
+    """The detail captures with which one or all complete runs refreshed a repository or marked it as gone."""
+    labels = [label for label in space.entities.labels() if not run_id or label == enriched_label(run_id)]
+    return space.journal("applied_answers", _APPLIED).read_runs(labels)
 
-    A repository that the service reports gone is marked; one with usable details and readme is overwritten,
-    and takes the model's landed answer if it has no summary. Anything else leaves its row as it is.
+
+def refresh_entities(
+    space: Workspace, captures: DataFrame, as_of: datetime, run_id: str, max_age: timedelta
+) -> tuple[DataFrame, DataFrame]:
+    """The entities after applying ``captures``, and the keys of the candidates that these leave as they are.
+
+    The applied answers are recorded, and count as such once the caller commits the entities under the run's label.
     """
-    label = _enriched(run_id)
-    captures, entities = space.read("repo_captures"), space.current_entities()
+    entities = space.current_entities()
     candidates = enrichment.refresh_candidates(entities, as_of, max_age)
     wanted = candidates.select(name_key(), is_blank("ai_summary").alias("lacks_summary"))
+    is_detail, order = F.col("endpoint") == "detail", F.struct(*CAPTURE_ORDER)
+    used = applied_answers(space).groupBy("name_key").agg(F.max(order).alias("used"))
+    latest = enrichment.latest_answers(captures).join(wanted, "name_key").join(used, "name_key", "left")
     answers, (details, documents, completions) = side_by_side(
         space.spark,
-        lambda: materialize(enrichment.latest_answers(captures).join(wanted, "name_key"), "answers"),
-        lambda: usable_answers(space, "detail", "readme", "completion"),
+        lambda: materialize(latest.where(~is_detail | F.isnull("used") | (order > F.col("used"))), "answers"),
+        lambda: usable_answers(space, captures, "detail", "readme", "completion", run=run_id),
     )
 
     refreshed = enrichment.attach_documents(details, documents, answers)
-    summaries = enrichment.still_current(completions, answers.where("lacks_summary"))
-    gone = answers.where((F.col("endpoint") == "detail") & F.col("http_status").isin(*repositories.GONE_STATUSES))
+    is_gone = F.col("http_status").isin(*repositories.GONE_STATUSES)
+    settled = answers.where(is_detail).join(refreshed, "name_key", "left_semi").withColumn("is_refresh", F.lit(True))
+    settled = settled.unionByName(answers.where(is_detail & is_gone).withColumn("is_refresh", F.lit(False)))
+    settled = space.journal("applied_answers", _APPLIED).append(settled, enriched_label(run_id))
 
+    summaries = enrichment.still_current(completions, answers.where("lacks_summary"))
     entities = enrichment.apply_details(entities, refreshed, as_of)
-    entities = enrichment.apply_summaries(entities, summaries.join(refreshed, "name_key", "left_semi"))
-    return space.entities.overwrite(enrichment.mark_deleted(entities, gone, as_of), label)
+    entities = enrichment.apply_summaries(entities, summaries.join(settled.where("is_refresh"), "name_key", "semi"))
+    entities = enrichment.mark_deleted(entities, settled.where("NOT is_refresh"), as_of)
+    return entities, wanted.select("name_key").join(settled, "name_key", "left_anti")
+
+
+def _enrich(space: Workspace, captures: DataFrame, as_of: datetime, run_id: str, max_age: timedelta) -> DataFrame:
+    if enriched_label(run_id) in space.entities.labels():
+        return space.entities.read()
+    entities, _ = refresh_entities(space, captures, as_of, run_id, max_age)
+    return space.entities.overwrite(entities, enriched_label(run_id))
+
+
+def enrich(
+    space: Workspace, as_of: datetime, run_id: str, max_age: timedelta = enrichment.MAX_DETAIL_AGE
+) -> DataFrame:
+    """Apply the landed answers to the entities that are due for a refresh, and return the new entities.
+
+    A repository that the service reports gone is marked; one with usable details and readme is overwritten,
+    and takes the model's landed answer if it has no summary. Anything else leaves its row as it is, and so
+    does a detail answer that is no newer than one which an earlier run applied.
+    """
+    return _enrich(space, space.read("repo_captures"), as_of, run_id, max_age)
 
 
 def load_and_enrich(
@@ -97,9 +135,24 @@ def load_and_enrich(
     """
     as_of = in_utc(as_of)
     space.require("listing_captures", "repo_captures")
-    completed = space.entities.labels()
-    if _ranked(run_id) not in completed:
+    if ranked_label(run_id) not in space.entities.labels():
         load_rankings(space, run_id)
-    if _enriched(run_id) not in completed and not stop_after_loading:
-        enrich(space, as_of, run_id, max_age)
-    return space.entities.read()
+    return space.entities.read() if stop_after_loading else enrich(space, as_of, run_id, max_age)
+
+
+def load_enrich_and_summarize(
+    space: Workspace,
+    as_of: datetime,
+    run_id: str,
+    model: ChatModel,
+    max_age: timedelta = enrichment.MAX_DETAIL_AGE,
+    **asking: Any,
+) -> DataFrame:
+    """The scheduled run with a third stage: ask ``model`` for the summaries that the refreshed entities lack.
+
+    Landed completions are ignored. ``asking`` holds further arguments of ``summarize``. A restart skips the
+    complete stages and the stored answers. Returns the entities with the ``outcome`` of their request.
+    """
+    load_and_enrich(space, as_of, run_id, stop_after_loading=True)
+    _enrich(space, space.read("repo_captures").where(F.col("endpoint") != "completion"), as_of, run_id, max_age)
+    return summarize(space, model, only=applied_answers(space, run_id).where("is_refresh"), run_id=run_id, **asking)

@@ -1,6 +1,8 @@
 """Have a language model write the missing summaries, without paying twice for an answer."""
 
 import uuid
+from collections.abc import Callable
+from functools import partial
 from math import ceil
 
 from pyspark.sql import DataFrame
@@ -11,11 +13,17 @@ from pollbook.functions.text import name_key
 from pollbook.jobs.workspace import Workspace
 from pollbook.operators.enrichment import apply_summaries
 from pollbook.operators.summaries import ANSWERS, ChatModel, PromptStyle, ask_model, build_prompts
+from pollbook.schemas import TEXT, columns
 from pollbook.session import materialize
-from pollbook.sinks.commits import Journal
+from pollbook.sinks.commits import Journal, check_label
 from pollbook.sinks.quarantine import split_rejects
 from pollbook.sources.repositories import with_summary
 
+# A stop repeats the calls of one wave at most. Waves are dealt by hash, so their sizes vary by a few percent.
+WAVE_ROWS = 500
+
+_OUTCOMES = columns(name_key=TEXT, outcome=TEXT)
+
 
 def _checked(answers: DataFrame) -> DataFrame:
     reason = first_label(model_error=F.isnotnull("error"), no_content=F.isnull("ai_summary"))
@@ -23,7 +31,11 @@ def _checked(answers: DataFrame) -> DataFrame:
 
 
 def _ask_in_waves(
-    prompts: DataFrame, answers: Journal, model: ChatModel, concurrency: int, wave_rows: int
+    prompts: DataFrame,
+    answers: Journal,
+    ask: Callable[[DataFrame], DataFrame],
+    wave_rows: int,
+    after_wave: Callable[[int], None] | None,
 ) -> DataFrame:
     """Ask for all ``prompts`` and store the answers wave by wave, so that a stop loses one wave at most."""
     prompts = materialize(prompts, "prompts")
@@ -32,7 +44,9 @@ def _ask_in_waves(
     if len(waves) > 1:
         prompts = materialize(prompts.hint("rebalance", "wave"), "waves", partition_by=["wave"])
     for number, wave in enumerate(waves):
-        answers.append(ask_model(prompts.where(F.col("wave") == number), model, concurrency), wave)
+        answers.append(ask(prompts.where(F.col("wave") == number)), wave)
+        if after_wave:
+            after_wave(len(waves) - number - 1)
     return answers.read_runs(waves)
 
 
@@ -41,31 +55,37 @@ def summarize(
     model: ChatModel,
     style: PromptStyle | None = None,
     concurrency: int = 8,
-    wave_rows: int = 100_000,
+    wave_rows: int = WAVE_ROWS,
+    only: DataFrame | None = None,
+    run_id: str | None = None,
+    after_wave: Callable[[int], None] | None = None,
 ) -> DataFrame:
-    """Fill the missing summaries, and return every entity's ``outcome``: generated, failed or skipped.
+    """Fill the missing summaries, and return the entities with their ``outcome``: generated, failed or skipped.
 
     Raw answers are stored under a hash of their request before they are used. A rerun asks only for requests
-    without a usable stored answer, so it retries failures and nothing else.
+    without a usable stored answer, so it retries failures and nothing else; a complete ``run_id`` asks nothing.
+    ``only`` limits the run to its ``name_key`` values. ``after_wave`` is told how many waves are still to come.
     """
     if not space.entities.exists():
         space.require("entities")
-    entities = space.current_entities()
-    prompts = build_prompts(entities, style or PromptStyle()).select(
-        name_key(), F.sha2("request_json", 256).alias("prompt_id"), "request_json"
-    )
-    answers = Journal(space.spark, space.path("model_answers"), ANSWERS)
-    usable = _checked(answers.read()).where(F.isnull("reject_reason"))
-    fresh = _ask_in_waves(prompts.join(usable, "prompt_id", "left_anti"), answers, model, concurrency, wave_rows)
+    label = f"{check_label(run_id or uuid.uuid4().hex)}.summarized"
+    outcomes = space.journal("summary_outcomes", _OUTCOMES)
+    if label not in space.entities.labels():
+        entities = space.current_entities()
+        prompts = build_prompts(entities, style or PromptStyle()).select(
+            name_key(), F.sha2("request_json", 256).alias("prompt_id"), "request_json"
+        )
+        prompts = prompts if only is None else prompts.join(only, "name_key", "left_semi")
+        answers, ask = space.journal("model_answers", ANSWERS), partial(ask_model, model=model, concurrency=concurrency)
+        usable = _checked(answers.read()).where(F.isnull("reject_reason"))
+        fresh = _ask_in_waves(prompts.join(usable, "prompt_id", "left_anti"), answers, ask, wave_rows, after_wave)
 
-    results = usable.join(prompts, "prompt_id", "left_semi").unionByName(_checked(fresh))
-    generated, failed = split_rejects(results, space.path("screened/summary"))
-    written = space.entities.overwrite(apply_summaries(entities, generated), "summarized")
-    outcomes = generated.select("name_key", F.lit("generated").alias("outcome")).unionByName(
-        failed.select("name_key", F.lit("failed").alias("outcome"))
-    )
-    return (
-        written.select("*", name_key())
-        .join(outcomes, "name_key", "left")
-        .select("repository_name", F.coalesce("outcome", F.lit("skipped")).alias("outcome"), "ai_summary")
-    )
+        results = usable.join(prompts, "prompt_id", "left_semi").unionByName(_checked(fresh))
+        generated, failed = split_rejects(results, space.path("screened/summary"), label)
+        asked = generated.unionByName(failed, allowMissingColumns=True)
+        outcome = first_label(generated=F.isnull("reject_reason"), failed=F.lit(True))
+        outcomes.append(asked.withColumn("outcome", outcome), label)
+        space.entities.overwrite(apply_summaries(entities, generated), label)
+    written = space.entities.read()
+    joined = written.join(outcomes.read_runs([label]), name_key() == F.col("name_key"), "left")
+    return joined.select(*written.columns, F.coalesce("outcome", F.lit("skipped")).alias("outcome"))

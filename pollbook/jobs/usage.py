@@ -1,92 +1,127 @@
 """Keep the library snapshot and the play-time ledger up to date."""
 
 from collections.abc import Callable
-from datetime import UTC, date, datetime, time
+from datetime import UTC, datetime, time
 from functools import partial
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pollbook import schemas
 from pollbook.functions.clock import in_utc, instant, utc_day
+from pollbook.jobs.books import POLLS, Books
+from pollbook.jobs.intake import Intake, run_name
 from pollbook.jobs.workspace import Workspace
-from pollbook.operators import counters
-from pollbook.operators.latest import CAPTURE_ORDER, last_row
-from pollbook.operators.libraries import replace_libraries
+from pollbook.operators import counters, restatement
+from pollbook.operators.latest import last_row
+from pollbook.operators.libraries import newest_polls, replace_libraries
 from pollbook.session import materialize, side_by_side
-from pollbook.sinks.commits import Journal, check_label
+from pollbook.sinks.commits import check_label
 from pollbook.sources.libraries import flatten_owned_games, parse_owned_games
 
-_INITIAL_RUN = "initial"
 
-
-def _accepted_libraries(space: Workspace) -> DataFrame:
-    return space.accept(parse_owned_games(space.read("library_captures")), "owned")
-
-
-def _opened_ledger(space: Workspace) -> Journal:
-    ledger = space.ledger
-    if not ledger.exists():
-        ledger.append(space.initial("usage_ledger"), _INITIAL_RUN)
-    return ledger
+def _replace_snapshot(space: Workspace, libraries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Write the next snapshot. Returns it and the poll that each owner's rows are from."""
+    snapshot = space.snapshot
+    previous = snapshot.read() if snapshot.exists() else space.initial("usage_snapshots")
+    # An empty library leaves no rows in the snapshot, so its poll has to be remembered apart.
+    remembered = space.versions("library_polls", POLLS)
+    polls = materialize(newest_polls(previous, libraries.select(POLLS.names).union(remembered.read())), "polls")
+    return snapshot.overwrite(replace_libraries(previous, libraries, polls)), remembered.overwrite(polls)
 
 
-def _bookings(snapshot: DataFrame, earlier: DataFrame, as_of: datetime) -> DataFrame:
-    return counters.stamp_ledger(counters.counter_deltas(snapshot, earlier), earlier, as_of)
+def _deltas(snapshot: DataFrame, balances: DataFrame, as_of: datetime) -> DataFrame:
+    return counters.screened_deltas(snapshot, balances).withColumn("create_time", instant(as_of))
 
 
-def _libraries_of_day(libraries: DataFrame, day: date) -> DataFrame:
-    first, last = (instant(datetime.combine(day, bound, UTC)) for bound in (time.min, time.max))
-    polled = libraries.where(F.col("captured_at").between(first, last))
-    return flatten_owned_games(last_row(polled.select("owner_id", *CAPTURE_ORDER, "games"), ["owner_id"]))
+def _quarantine_overtaken(space: Workspace, libraries: DataFrame, run: str | None = None) -> None:
+    space.accept(libraries.withColumn("reject_reason", F.lit("overtaken")), "overtaken", run)
 
 
 def refresh_snapshot(space: Workspace) -> DataFrame:
     """Replace the snapshot with each owner's newest usable library, and return it."""
-    libraries = _accepted_libraries(space)
-    snapshot = space.snapshot
-    previous = snapshot.read() if snapshot.exists() else space.initial("usage_snapshots")
-    return snapshot.overwrite(replace_libraries(previous, libraries))
+    return _replace_snapshot(space, space.accept(parse_owned_games(space.read("library_captures")), "owned"))[0]
 
 
 def book_usage(space: Workspace, as_of: datetime, run_id: str) -> DataFrame:
     """Refresh the snapshot, append the new play time to the ledger as one run, and return that run's rows.
 
-    A retry leaves its own earlier rows out of the totals, and so replaces them under the same ids. Once a
-    later run builds on those rows, a retry is refused.
+    An owner of whom a newer library has been booked is left out. A retry leaves its own earlier rows out of the
+    totals, and so replaces them under the same ids. Once a later run builds on those rows, a retry is refused.
     """
-    as_of, run = in_utc(as_of), f"run-{check_label(run_id)}"
-    runs = space.ledger.labels()
+    as_of, run, books = in_utc(as_of), f"run-{check_label(run_id)}", Books(space)
+    runs = books.ledger.labels()
     if run in runs and run != runs[-1]:
         raise ValueError(f"Run {run_id} is complete, and later runs depend on its rows.")
     space.require("library_captures")
-    snapshot, ledger = side_by_side(space.spark, partial(refresh_snapshot, space), partial(_opened_ledger, space))
-    earlier = ledger.read_runs(set(ledger.labels()) - {run})
-    return ledger.append(_bookings(snapshot, earlier, as_of), run)
+    parsed = parse_owned_games(space.read("library_captures"))
+    (snapshot, polls), _ = side_by_side(
+        space.spark, lambda: _replace_snapshot(space, space.accept(parsed, "owned", run)), books.open
+    )
+    polls = books.with_standing(polls, before=run)
+    current = snapshot.join(polls.where("is_overtaken"), "owner_id", "left_anti")
+    return books.append(_deltas(current, books.balances(before=run), as_of), polls.where("NOT is_overtaken"), run)
+
+
+def book_new_usage(space: Workspace, as_of: datetime) -> DataFrame:
+    """Book the libraries that have landed since the last run, and return this run's rows.
+
+    Only new captures are parsed. One that is not its owner's newest is quarantined as overtaken, and an owner is
+    booked only if their newest library has not been booked before. Each row names that library's ``capture_id``.
+    A run that was stopped is finished first, and repeating a complete one changes nothing.
+    """
+    space.require("library_captures")
+    intake, books = Intake(space, "usage"), Books(space)
+    books.open()
+    for now in intake.begin(as_of):
+        run = run_name(now)
+        if run not in books.ledger.labels():
+            landed = intake.take("library_captures", space.read("library_captures").where("endpoint = 'owned'"), now)
+            libraries = space.accept(parse_owned_games(landed), "owned", run)
+            (snapshot, polls), balances = side_by_side(
+                space.spark, partial(_replace_snapshot, space, libraries), books.balances
+            )
+            polls = materialize(books.with_standing(polls).where("NOT is_overtaken"), "standing")
+            _quarantine_overtaken(space, libraries.join(polls, "capture_id", "left_anti"), run)
+            due = polls.where("NOT is_booked")
+            books.append(_deltas(snapshot.join(due, "owner_id", "left_semi"), balances, now), due, run)
+        intake.finish(now)
+    return books.with_captures(run_name(as_of))
 
 
 def catch_up(space: Workspace, before_commit: Callable[[int, DataFrame], None] | None = None) -> DataFrame:
-    """Make one ledger run per UTC day of the landed libraries, oldest first, and return all their rows.
+    """Book each owner's last library of each UTC day, in one run per day, and return the rows of all such runs.
 
-    Days up to the last complete one are skipped: a stopped job is simply started again, and a capture that
-    lands late cannot wind the counters back. ``before_commit`` sees how many runs are still to come and the
-    written rows of each run; if it raises, that run does not count.
+    A library is booked once, so a stopped job is simply started again. One that lands late gets a further run
+    of its day, unless a newer one of its owner has been booked: it is then quarantined as overtaken.
+    ``before_commit`` sees how many runs are still to come and the written rows of each run; if it raises, that
+    run does not count.
     """
     space.require("library_captures")
-    libraries, ledger = side_by_side(space.spark, partial(_accepted_libraries, space), partial(_opened_ledger, space))
-    days = libraries.agg(F.collect_set(utc_day("captured_at"))).first()[0]
-    runs = {f"day-{day}": day for day in days}
-    reached = max((label for label in ledger.labels() if label.startswith("day-")), default="")
-    pending = sorted(run for run in runs if run > reached)
-    if pending:
-        # The ledger is summed once, however many days there are.
-        earlier = materialize(counters.carry_forward(ledger.read()), "balances")
-        for done, run in enumerate(pending, start=1):
-            day_end = datetime.combine(runs[run], time(23, 59, 59), UTC)
-            rows = _bookings(_libraries_of_day(libraries, runs[run]), earlier, day_end)
-            check = partial(before_commit, len(pending) - done) if before_commit else None
-            earlier = earlier.union(ledger.append(rows, run, check).select(earlier.columns))
-    return ledger.read_runs(runs).withColumn("run_date", utc_day("create_time"))
+    books, parsed = Books(space), parse_owned_games(space.read("library_captures"))
+    libraries, _ = side_by_side(space.spark, partial(space.accept, parsed, "owned"), books.open)
+    daily = last_row(libraries.select(*POLLS.names, utc_day("captured_at").alias("day")), ["owner_id", "day"])
+    daily = materialize(books.with_standing(daily).where("NOT is_booked"), "daily-polls")
+    _quarantine_overtaken(space, libraries.join(daily.where("is_overtaken"), "capture_id", "left_semi"))
+
+    due, balances = daily.where("NOT is_overtaken"), books.balances()
+    days = sorted(due.agg(F.collect_set("day")).first()[0])
+    for done, day in enumerate(days, start=1):
+        taken = books.ledger.labels()
+        run = next(name for turn in count() if (name := f"day-{day}" + f".{turn}" * bool(turn)) not in taken)
+        first, last = (instant(datetime.combine(day, bound, UTC)) for bound in (time.min, time.max))
+        polls, polled = (rows.where(F.col("captured_at").between(first, last)) for rows in (due, libraries))
+        games = flatten_owned_games(polled.join(polls, "capture_id", "left_semi"))
+        deltas = _deltas(games, balances, datetime.combine(day, time(23, 59, 59), UTC))
+        check = partial(before_commit, len(days) - done) if before_commit else None
+        balances = balances.union(books.append(deltas, polls, run, check).select(balances.columns))
+    runs = [run for run in books.ledger.labels() if run.startswith("day-")]
+    return books.ledger.read_runs(runs).withColumn("run_date", utc_day("create_time"))
+
+
+def _whole_ledger(space: Workspace) -> DataFrame:
+    return space.ledger.read() if space.ledger.exists() else space.read("usage_ledger")
 
 
 def compact(space: Workspace, cutoff: datetime) -> DataFrame:
@@ -94,7 +129,25 @@ def compact(space: Workspace, cutoff: datetime) -> DataFrame:
 
     The new ledger takes over only after its written rows have been checked against the old totals.
     """
-    before = space.ledger.read() if space.ledger.exists() else space.read("usage_ledger")
-    ledger = Journal(space.spark, space.path("usage_ledger"), schemas.COMPACTED_LEDGER)
+    before, ledger = _whole_ledger(space), space.journal("usage_ledger", schemas.COMPACTED_LEDGER)
     check = partial(counters.require_same_totals, before)
     return ledger.rebase(counters.compact_ledger(before, cutoff), "compacted", check)
+
+
+def restate(space: Workspace) -> DataFrame:
+    """Replace the ledger by one without double bookings, and return it with ``removed_copies`` and ``adjusted``.
+
+    The removed rows go to ``removed_bookings``. The new ledger takes over only after its written totals have been
+    checked to differ from the old ones by just the minutes that no later booking could take back.
+    """
+    before, ledger = _whole_ledger(space), space.journal("usage_ledger", schemas.RESTATED_LEDGER)
+    bookings = materialize(restatement.distinct_bookings(before), "bookings")
+    copies = before.where(F.isnotnull("appid")).join(bookings, "ledger_id", "left_anti")
+    removed = space.journal("removed_bookings", schemas.USAGE_LEDGER).append(copies, f"after-{len(ledger.labels())}")
+    dropped = restatement.unreturned_minutes(removed, bookings)
+
+    def check(written: DataFrame) -> None:
+        counters.require_same_totals(before, written.unionByName(dropped, allowMissingColumns=True))
+
+    untouched = before.where(F.isnull("appid")).withColumns({"removed_copies": F.lit(0), "adjusted": F.lit(False)})
+    return ledger.rebase(restatement.give_minutes_back(bookings).unionByName(untouched), "restated", check)

@@ -1,10 +1,12 @@
 """Where a job finds its inputs and keeps its tables."""
 
+import uuid
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pollbook import schemas
 from pollbook.functions.clock import instant
@@ -12,7 +14,7 @@ from pollbook.functions.text import name_key
 from pollbook.operators.quality import require_unique
 from pollbook.operators.rankings import LIST
 from pollbook.sinks.commits import Journal, VersionedTable
-from pollbook.sinks.quarantine import split_rejects
+from pollbook.sinks.quarantine import read_rejects, split_rejects
 from pollbook.sinks.slices import SlicedTable
 from pollbook.sources.tables import empty_table, has_input, read_input
 
@@ -62,9 +64,24 @@ class Workspace:
         """The rows that a stored table starts from."""
         return self.read(table) if self._has(table) else empty_table(self.spark, schemas.INPUTS[table])
 
-    def accept(self, parsed: DataFrame, source: str) -> DataFrame:
-        """Put the rejects of a parser into the quarantine of ``source``, and return the accepted rows."""
-        return split_rejects(parsed, self.path(f"screened/{source}")).accepted
+    def accept(self, parsed: DataFrame, source: str, run: str | None = None) -> DataFrame:
+        """Add the rejects of a parser to the quarantine of ``source``, and return the accepted rows.
+
+        The rejects of other runs stay. Only the retry of a named ``run`` replaces its own.
+        """
+        return split_rejects(parsed, self.path(f"screened/{source}"), run or uuid.uuid4().hex).accepted
+
+    def quarantine(self, source: str, schema: StructType) -> DataFrame:
+        """The given columns and the ``reject_reason`` of what all runs so far have rejected from ``source``."""
+        return read_rejects(self.spark, self.path(f"screened/{source}"), schema)
+
+    def journal(self, table: str, schema: StructType) -> Journal:
+        """A table that grows run by run."""
+        return Journal(self.spark, self.path(table), schema)
+
+    def versions(self, table: str, schema: StructType) -> VersionedTable:
+        """A table that is replaced whole."""
+        return VersionedTable(self.spark, self.path(table), schema)
 
     @property
     def rankings(self) -> SlicedTable:
@@ -74,17 +91,17 @@ class Workspace:
     @property
     def entities(self) -> VersionedTable:
         """One row per repository ever listed."""
-        return VersionedTable(self.spark, self.path("entities"), schemas.ENTITIES)
+        return self.versions("entities", schemas.ENTITIES)
 
     @property
     def snapshot(self) -> VersionedTable:
         """The games that each owner has now."""
-        return VersionedTable(self.spark, self.path("library_snapshot"), schemas.LIBRARY_SNAPSHOT)
+        return self.versions("library_snapshot", schemas.LIBRARY_SNAPSHOT)
 
     @property
     def ledger(self) -> Journal:
         """The increments of play time, run by run."""
-        return Journal(self.spark, self.path("usage_ledger"), schemas.USAGE_LEDGER)
+        return self.journal("usage_ledger", schemas.USAGE_LEDGER)
 
     def current_entities(self) -> DataFrame:
         """The entities as the next change must see them."""

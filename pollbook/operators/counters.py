@@ -6,7 +6,9 @@ first booking of a game is its opening balance, a reset counter books a negative
 an unchanged marker waits for the next booking.
 """
 
+from collections.abc import Callable
 from datetime import datetime
+from operator import sub
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,6 +34,8 @@ COUNTERS = {
 
 _BOOKED_MARKER = "booked_marker"
 _ID_LANES = 1 << 16
+_ID_BLOCK_BITS = 52
+_IDS_PER_RUN = 1 << 44
 
 
 def current_readings(snapshot: DataFrame) -> DataFrame:
@@ -51,8 +55,8 @@ def ledger_totals(ledger: DataFrame) -> DataFrame:
 
 
 def carry_forward(ledger: DataFrame) -> DataFrame:
-    """One row per owner and game against which a run books the same rows, ids included, as against all."""
-    return ledger.groupBy(GAME_KEY).agg(*totals(), F.max("ledger_id").alias("ledger_id"))
+    """One row per owner and game against which a run books the same rows as against all."""
+    return ledger.groupBy(GAME_KEY).agg(*totals(), F.max("create_time").alias("create_time"))
 
 
 def _is_due() -> Column:
@@ -60,11 +64,19 @@ def _is_due() -> Column:
     return F.isnull(_BOOKED_MARKER) | (F.col(MARKER) != F.col(_BOOKED_MARKER))
 
 
-def _increments() -> list[Column]:
-    booked = [(F.col(counter) - F.zeroifnull(name)).alias(name) for name, counter in COUNTERS.items()]
+def _increments(subtract: Callable[[Column, Column], Column] = sub) -> list[Column]:
+    booked = [subtract(F.col(counter), F.zeroifnull(name)).alias(name) for name, counter in COUNTERS.items()]
     return [F.col("game_name"), *booked, F.col(MARKER)]
 
 
+def _screened_increments() -> list[Column]:
+    """The increments, beside the reading's counters and a ``reject_reason`` if one of them does not fit 64 bits."""
+    pairs = [(F.col(counter), F.zeroifnull(name)) for name, counter in COUNTERS.items()]
+    overflows = F.greatest(*(now.isNotNull() & F.try_subtract(now, booked).isNull() for now, booked in pairs))
+    rejected = [F.when(overflows, F.col(counter)).alias(counter) for counter in COUNTERS.values()]
+    return [*_increments(F.try_subtract), *rejected, F.when(overflows, "overflow").alias("reject_reason")]
+
+
 def changed_readings(snapshot: DataFrame, ledger: DataFrame) -> DataFrame:
     """The readings of ``snapshot`` that are due, beside the ledger's sums and its ``booked_marker``."""
     booked = ledger_totals(ledger).withColumnRenamed(MARKER, _BOOKED_MARKER)
@@ -76,6 +88,11 @@ def counter_deltas(snapshot: DataFrame, ledger: DataFrame) -> DataFrame:
     return changed_readings(snapshot, ledger).select(*GAME_KEY, *_increments())
 
 
+def screened_deltas(snapshot: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Like ``counter_deltas``, but a reading whose increment overflows gets a ``reject_reason`` and stops nothing."""
+    return changed_readings(snapshot, ledger).select(*GAME_KEY, *_screened_increments())
+
+
 def legacy_counter_deltas(snapshot: DataFrame, ledger: DataFrame) -> DataFrame:
     """The increments of the legacy rule, which books a renamed game once against each name it has had."""
     per_name = ledger.groupBy(*GAME_KEY, F.lower("game_name").alias("ledger_name")).agg(*totals())
@@ -86,17 +103,18 @@ def legacy_counter_deltas(snapshot: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
-def book_history(history: History, *keep: str) -> DataFrame:
+def book_history(history: History, *keep: str, screened: bool = False) -> DataFrame:
     """Book every reading of a history in one pass, as if ``counter_deltas`` had run after each.
 
     The sum of the earlier bookings telescopes to the last counter that was booked, so no loop is needed.
+    If ``screened``, overflows are marked as in ``screened_deltas``.
     """
     return (
         history.add(**{_BOOKED_MARKER: highest(MARKER, BEFORE)})
         .where(_is_due())
         .add(**{name: nearest(counter, BEFORE) for name, counter in COUNTERS.items()})
         .result()
-        .select(*GAME_KEY, "captured_at", *_increments(), *keep)
+        .select(*GAME_KEY, "captured_at", *(_screened_increments() if screened else _increments()), *keep)
     )
 
 
@@ -110,22 +128,28 @@ def backfill_deltas(snapshots: DataFrame) -> DataFrame:
     return book_history(_reading_history(snapshots, "game_name", *COUNTERS.values()))
 
 
-def stamp_ledger(deltas: DataFrame, ledger: DataFrame, as_of: datetime) -> DataFrame:
-    """Make ``deltas`` ledger rows, with ids above those of ``ledger`` that a retry reproduces.
+def first_free_id(ledger: DataFrame) -> int:
+    """The id after the ledger's highest or, if that leaves no room for a run, the start of the highest wide gap."""
+    blocks = ledger.groupBy(F.shiftright("ledger_id", _ID_BLOCK_BITS)).agg(F.min("ledger_id"), F.max("ledger_id"))
+    ceiling = 1 << 63
+    for _, lowest, highest_id in sorted(blocks.collect(), reverse=True) or [(0, 0, 0)]:
+        if ceiling - highest_id > _IDS_PER_RUN:
+            return highest_id + 1
+        ceiling = lowest
+    return 1 if ceiling > _IDS_PER_RUN else -(1 << 63)
+
+
+def stamp_ledger(deltas: DataFrame, first_id: int) -> DataFrame:
+    """Make ledger rows of ``deltas`` with a ``create_time``, under ids from ``first_id`` on that a retry reproduces.
 
     Rows are numbered within many hash lanes and the lanes interleaved. Unlike hashes such ids cannot collide,
     and unlike one sequence they need no global sort.
     """
-    lane = F.pmod(F.xxhash64(*GAME_KEY), _ID_LANES)
-    place = F.row_number().over(Window.partitionBy(lane).orderBy(*GAME_KEY)).cast("long") - 1
-    first_id = F.zeroifnull(ledger.agg(F.max("ledger_id")).scalar()) + 1
-    stamps = {
-        "ledger_id": first_id + F.col("_offset"),
-        "create_time": instant(as_of),
-        "update_time": instant(as_of),
-    }
-    numbered = deltas.withColumn("_offset", place * _ID_LANES + lane)
-    return numbered.withColumns(stamps).select(schemas.USAGE_LEDGER.names)
+    booking = [*GAME_KEY, "create_time"]
+    lane = F.pmod(F.xxhash64(*booking), _ID_LANES)
+    place = F.row_number().over(Window.partitionBy(lane).orderBy(*booking)).cast("long") - 1
+    stamps = {"ledger_id": first_id + place * _ID_LANES + lane, "update_time": F.col("create_time")}
+    return deltas.withColumns(stamps).select(schemas.USAGE_LEDGER.names)
 
 
 def running_totals(ledger: DataFrame) -> DataFrame:

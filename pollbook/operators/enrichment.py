@@ -78,7 +78,7 @@ def needs_summary(refreshed: DataFrame, entities: DataFrame) -> DataFrame:
     )
 
 
-def _update(entities: DataFrame, changes: DataFrame, columns: Sequence[str]) -> DataFrame:
+def update_entities(entities: DataFrame, changes: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Overwrite ``columns``, nulls included, where ``changes`` has a row. Never inserts.
 
     The join is on the expression, so successive updates reuse one partitioning of the wide entity rows.
@@ -93,17 +93,17 @@ def _update(entities: DataFrame, changes: DataFrame, columns: Sequence[str]) ->
 def apply_details(entities: DataFrame, refreshed: DataFrame, as_of: datetime) -> DataFrame:
     """Overwrite the details and readme of the refreshed entities, and note when that happened."""
     stamped = refreshed.withColumn("last_flush_time", epoch_seconds(as_of))
-    return _update(entities, stamped, [*DETAIL_COLUMNS, "readme", "last_flush_time"])
+    return update_entities(entities, stamped, [*DETAIL_COLUMNS, "readme", "last_flush_time"])
 
 
 def apply_summaries(entities: DataFrame, summaries: DataFrame) -> DataFrame:
     """Set ``ai_summary`` for the entities that ``summaries`` names."""
-    return _update(entities, summaries, ["ai_summary"])
+    return update_entities(entities, summaries, ["ai_summary"])
 
 
 def mark_deleted(entities: DataFrame, gone: DataFrame, as_of: datetime) -> DataFrame:
     """Soft-delete the entities that ``gone`` names. The rows stay, and nothing ever clears the mark."""
-    return _update(entities, gone.withColumn("delete_time", epoch_seconds(as_of)), ["delete_time"])
+    return update_entities(entities, gone.withColumn("delete_time", epoch_seconds(as_of)), ["delete_time"])
 
 
 def detail_change_history(details: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pollbook.functions.clock import shifted, utc_day
+from pollbook.operators.latest import CAPTURE_ORDER
+from pollbook.session import join_side, materialize
 
 RATE_LIMIT_STATUSES = (403, 429)
 LATE_AFTER = timedelta(hours=1)
@@ -45,3 +47,31 @@ def reject_summary(parsed: Mapping[str, DataFrame]) -> DataFrame:
         .withColumn("share", F.col("captures") / of_day)
         .where(F.isnotnull("reject_reason"))
     )
+
+
+def failing_polls(parsed: Mapping[str, DataFrame]) -> DataFrame:
+    """Per source, each ``request_key`` whose last answer was rejected, with its failures since the last good one."""
+    request, order = ["source", "request_key"], F.struct(*CAPTURE_ORDER)
+    verdicts = (
+        rows.select(F.lit(source).alias("source"), "request_key", *CAPTURE_ORDER, "http_status", "reject_reason")
+        for source, rows in parsed.items()
+    )
+    answers = materialize(reduce(DataFrame.union, verdicts), "verdicts")
+    ends = answers.groupBy(request).agg(
+        F.max(F.struct(*CAPTURE_ORDER, "http_status", "reject_reason")).alias("last"),
+        F.max(F.when(F.isnull("reject_reason"), order)).alias("good"),
+    )
+    return (
+        answers.join(join_side(ends.where(F.isnotnull("last.reject_reason")), "failing"), request)
+        .where(F.isnull("good") | (order > F.col("good")))
+        .groupBy(*request, "last", "good")
+        .agg(F.count("*").alias("failures"), F.min("captured_at").alias("failing_since"))
+        .select(
+            *request,
+            "failures",
+            "failing_since",
+            F.col("last.captured_at").alias("last_tried_at"),
+            "last.http_status",
+            F.col("good.captured_at").alias("last_good_at"),
+        )
+    )

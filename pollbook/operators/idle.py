@@ -11,9 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pollbook.functions.clock import MICROS_PER_HOUR, micros_between, shifted, utc_day, wall_clock_minute
-from pollbook.operators.history import History, unbroken_runs
-from pollbook.operators.latest import last_row, latest_capture
-from pollbook.sources.fleet import check_envelopes
+from pollbook.functions.labels import first_label
+from pollbook.operators.history import AFTER, History, nearest, unbroken_runs
+from pollbook.operators.latest import first_row, last_row, latest_capture
+from pollbook.session import join_side, materialize
+from pollbook.sources.fleet import check_envelopes, flatten_instances
 
 # The service's word for a stopped machine, its mode for a start without a GPU, and the offset of its clock.
 STOPPED_STATUS = "shutdown"
@@ -90,6 +92,38 @@ def plan_shutdowns(woken: DataFrame, now: Column, awake_for: timedelta = AWAKE_F
     return woken.withColumn("shutdown_at", wall_clock_minute(shifted(now, awake_for), SERVICE_UTC_OFFSET))
 
 
+def audit_wakeups(captures: DataFrame, lists: DataFrame, awake_for: timedelta = AWAKE_FOR) -> DataFrame:
+    """Check each successful wake-up against the first of the accepted ``lists`` from after its shutdown was due.
+
+    The ``outcome`` is ``unchecked`` without such a list, ``missing`` if that lacks the machine, ``not_stopped`` if
+    the machine was left running, and otherwise tells whether its stop time was ``renewed`` or ``not_renewed``.
+    """
+    answers = check_envelopes(captures.where((F.col("endpoint") == "power_on") & F.isnotnull("instance_uuid")))
+    wakes = answers.where("passed").select("capture_id", *INSTANCE, F.col("captured_at").alias("woken_at"))
+    polls = lists.groupBy("account_id", F.col("captured_at").alias("at")).agg(F.max("capture_id").alias("list_id"))
+    events = wakes.withColumn("at", shifted("woken_at", awake_for)).unionByName(polls, allowMissingColumns=True)
+    check = F.when(F.isnotnull("list_id"), F.struct("list_id", F.col("at").alias("checked_at")))
+    # A list has no wake-up id, and null sorts first, so a list taken just when a shutdown is due is too early.
+    history = History.of(materialize(events, "fleet-events"), ["account_id"], ["at", "capture_id"])
+    checked = history.add(check=nearest(check, AFTER)).result().where(F.isnotnull("woken_at"))
+
+    machine = ["list_id", "instance_uuid"]
+    listed = flatten_instances(lists).withColumnRenamed("capture_id", "list_id")
+    listed = first_row(listed.select(*machine, "pos", "instance_status", "stopped_time"), machine, ["pos"])
+    outcome = first_label(
+        unchecked=F.isnull("list_id"),
+        missing=F.isnull("pos"),
+        not_stopped=~_is_stopped(),
+        renewed=F.col("stopped_time") >= F.col("woken_at"),
+        not_renewed=F.lit(True),
+    )
+    return (
+        checked.select(*wakes.columns, "check.*")
+        .join(join_side(listed, "listed-machines"), machine, "left")
+        .select(*wakes.columns, "checked_at", "instance_status", "stopped_time", outcome.alias("outcome"))
+    )
+
+
 def status_spans(states: DataFrame) -> DataFrame:
     """How long each machine stayed in each status. A poll that lacks the machine does not end a span."""
     listed = states.select(*INSTANCE, "captured_at", "pos", "instance_status").where(F.isnotnull("instance_uuid"))

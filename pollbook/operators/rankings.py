@@ -16,6 +16,17 @@ from pollbook.operators.latest import CAPTURE_ORDER, last_row, latest_capture
 
 LIST = ["spoken_language", "list_language"]
 SLICE = [*LIST, "list_date"]
+# The columns of the entities that ranking pages decide.
+STATISTICS = [
+    "repository_name",
+    "repo_language",
+    "fork_num",
+    "star_num",
+    "first_in_trending",
+    "top_in_trending",
+    "last_in_trending",
+    "in_trending_time",
+]
 
 _SIGHTING_ORDER = [*CAPTURE_ORDER, "sort_index"]
 
@@ -100,7 +111,12 @@ def upsert_entities(entities: DataFrame, sightings: DataFrame, count_days: bool
     A known repository keeps its spelling, language and first day, and counts only days after its stored last
     one. Without ``count_days`` the legacy rule applies, under which the day count stays as it was inserted: 1.
     """
-    stats = describe_summaries(summarize_sightings(sightings), "days")
+    return upsert_summaries(entities, summarize_sightings(sightings), count_days)
+
+
+def upsert_summaries(entities: DataFrame, summaries: DataFrame, count_days: bool = True) -> DataFrame:
+    """Like ``upsert_entities``, for sightings that ``summarize_sightings`` has reduced."""
+    stats = describe_summaries(summaries, "days")
     seen, stored_last = F.col("seen"), F.col("last_in_trending")
     is_new = F.isnull("repository_name")
     is_current = is_new | (seen["last_in_trending"] >= stored_last)

@@ -1,7 +1,7 @@
 """What the ready-made queries share."""
 
 import re
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from importlib import resources
 
 from pyspark.sql import SparkSession
@@ -13,6 +13,15 @@ from pollbook.session import new_folder
 DEFAULT_AS_OF = datetime(2024, 3, 14, 23, tzinfo=UTC)
 
 
+class PlannedStop(Exception):
+    """Ends a job on purpose, to rehearse its restart."""
+
+
+def daily_runs(as_of: datetime, days: int) -> list[datetime]:
+    """The times of one run a day that end with ``as_of``."""
+    return [as_of - timedelta(days=back) for back in reversed(range(days))]
+
+
 def new_workspace(spark: SparkSession, folder: str, purpose: str) -> Workspace:
     """A workspace that reads ``folder`` and writes to an unused place in the shared folder."""
     return Workspace(spark, folder, new_folder(spark, purpose))

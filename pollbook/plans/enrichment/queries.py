@@ -1,6 +1,8 @@
 """Refresh, summarise and describe repositories."""
 
+from contextlib import suppress
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,20 +10,24 @@ from pyspark.sql import functions as F
 from pollbook.chat_models import dry_run_model
 from pollbook.functions.text import name_key
 from pollbook.jobs import repositories as jobs
+from pollbook.jobs.daily_repositories import update_repositories
 from pollbook.jobs.summaries import summarize
 from pollbook.jobs.workspace import Workspace, read_current
 from pollbook.models import documents
 from pollbook.operators import enrichment, summaries
 from pollbook.operators.latest import last_row
-from pollbook.plans.common import DEFAULT_AS_OF, new_workspace
+from pollbook.plans.common import DEFAULT_AS_OF, PlannedStop, daily_runs, new_workspace
 from pollbook.session import materialize
 from pollbook.sinks.commits import overwrite_table
 from pollbook.sources import repositories
 
+_DETAIL_URL = "https://api.forge.example/repos/"
+
 
 def _refreshed(space: Workspace) -> DataFrame:
-    details, readmes = jobs.usable_answers(space, "detail", "readme")
-    return enrichment.attach_documents(details, readmes, enrichment.latest_answers(space.read("repo_captures")))
+    captures = space.read("repo_captures")
+    details, readmes = jobs.usable_answers(space, captures, "detail", "readme")
+    return enrichment.attach_documents(details, readmes, enrichment.latest_answers(captures))
 
 
 def enrichment_job(
@@ -40,6 +46,33 @@ def ranking_and_enrichment_job(
     return jobs.load_and_enrich(space, as_of, run_id)
 
 
+def incremental_repository_job(
+    spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF, days: int = 3
+) -> DataFrame:
+    """The entities after daily runs that each take only the newly landed pages and answers."""
+    space = new_workspace(spark, folder, "daily-repositories")
+    return [update_repositories(space, now, _DETAIL_URL) for now in daily_runs(as_of, days)][-1]
+
+
+def scheduled_summary_job(
+    spark: SparkSession,
+    folder: str,
+    as_of: datetime = DEFAULT_AS_OF,
+    model: summaries.ChatModel = dry_run_model,
+    concurrency: int = 8,
+) -> DataFrame:
+    """The entities after a run that lists, refreshes and summarises. It is stopped while asking and started again."""
+
+    def stop(_: int) -> None:
+        raise PlannedStop
+
+    space = new_workspace(spark, folder, "scheduled-summaries")
+    run = partial(jobs.load_enrich_and_summarize, space, as_of, "first", model, concurrency=concurrency)
+    with suppress(PlannedStop):
+        run(after_wave=stop)
+    return run()
+
+
 def refresh_candidates(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The repositories whose details or summary must be fetched again, and why."""
     candidates = enrichment.refresh_candidates(read_current(spark, folder, "entities"), as_of)
@@ -50,7 +83,7 @@ def plan_detail_requests(
     spark: SparkSession,
     folder: str,
     as_of: datetime = DEFAULT_AS_OF,
-    base_url: str = "https://api.forge.example/repos/",
+    base_url: str = _DETAIL_URL,
 ) -> DataFrame:
     """Write the fetcher's work list: two requests per stale repository."""
     space = new_workspace(spark, folder, "work-list")
@@ -97,12 +130,14 @@ def summarize_batch(
     spark: SparkSession, folder: str, model: summaries.ChatModel = dry_run_model, concurrency: int = 8
 ) -> DataFrame:
     """Run ``model`` over all missing summaries, and report the outcome for every repository."""
-    return summarize(new_workspace(spark, folder, "summaries"), model, concurrency=concurrency)
+    summarized = summarize(new_workspace(spark, folder, "summaries"), model, concurrency=concurrency)
+    return summarized.select("repository_name", "outcome", "ai_summary")
 
 
 def detail_change_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every version of each repository's license, description and homepage."""
-    (details,) = jobs.usable_answers(new_workspace(spark, folder, "detail-history"), "detail")
+    space = new_workspace(spark, folder, "detail-history")
+    (details,) = jobs.usable_answers(space, space.read("repo_captures"), "detail")
     return enrichment.detail_change_history(details)
 
 

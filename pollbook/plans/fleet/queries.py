@@ -12,6 +12,7 @@ from pollbook.operators import idle
 from pollbook.operators.latest import latest_capture
 from pollbook.plans.common import DEFAULT_AS_OF, new_workspace
 from pollbook.sinks.commits import overwrite_table
+from pollbook.sources.fleet import parse_instance_lists
 
 
 def _states(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,6 +48,13 @@ def plan_shutdowns(spark: SparkSession, folder: str) -> DataFrame:
     return overwrite_table(shutdowns, space.path("shutdown_actions"))
 
 
+def audit_wakeups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each successful wake-up against the next instance list: was the machine stopped again, its stop time renewed?"""
+    space = new_workspace(spark, folder, "wake-up-audit")
+    captures = space.read("fleet_captures")
+    return idle.audit_wakeups(captures, space.accept(parse_instance_lists(captures), "instances"))
+
+
 def instance_status_spans(spark: SparkSession, folder: str) -> DataFrame:
     """How long each machine stayed in each status."""
     return idle.status_spans(_states(spark, folder))

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pollbook.functions.text import name_key
 from pollbook.jobs.workspace import read_current
 from pollbook.operators import health
 from pollbook.plans.common import new_workspace
@@ -76,13 +77,27 @@ def quarantine_captures(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def reject_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Why each parser rejects responses, by day, which shows when a service has changed its format."""
+def _parsed(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """What each parser makes of its captures, with a ``request_key`` in which names are in lower case."""
     parsers = {
         "listing": ("listing_captures", listings.parse_pages),
         "owned": ("library_captures", libraries.parse_owned_games),
         "instances": ("fleet_captures", fleet.parse_instance_lists),
         **{endpoint: ("repo_captures", parse) for endpoint, parse in repositories.PARSERS.items()},
     }
-    parsed = {source: parse(read_current(spark, folder, table)) for source, (table, parse) in parsers.items()}
-    return health.reject_summary(parsed)
+
+    def keyed(table: str) -> DataFrame:
+        key = name_key() if table == "repo_captures" else captures.request_key(table)
+        return read_current(spark, folder, table).withColumn("request_key", key)
+
+    return {source: parse(keyed(table)) for source, (table, parse) in parsers.items()}
+
+
+def reject_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Why each parser rejects responses, by day, which shows when a service has changed its format."""
+    return health.reject_summary(_parsed(spark, folder))
+
+
+def failing_polls(spark: SparkSession, folder: str) -> DataFrame:
+    """The lists, repositories, owners and accounts whose latest answers are unusable, and since when."""
+    return health.failing_polls(_parsed(spark, folder))

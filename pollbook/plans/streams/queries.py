@@ -1,19 +1,35 @@
 """Replay stored tables through each stream, with a stop and a restart between batches, and return its table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pollbook.functions.text import name_key
 from pollbook.streaming.health import HealthStream
 from pollbook.streaming.idle import IdleTargetStream
 from pollbook.streaming.replay import replay
-from pollbook.streaming.repositories import DetailDocumentStream, EntityStatsStream, RankingStream
-from pollbook.streaming.usage import LedgerStream, LibraryStream
+from pollbook.streaming.repositories import DetailDocumentStream, EntityStatsStream, RankingStream, RepositoryStream
+from pollbook.streaming.usage import DeltaStream, LedgerStream, LibraryStream
 
 
 def stream_deltas(spark: SparkSession, folder: str) -> DataFrame:
     """The increments booked from snapshot rows in order of arrival."""
+    return replay(spark, DeltaStream, folder).result()
+
+
+def stream_continue_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows that a stream of snapshot rows appends to the stored ledger."""
     return replay(spark, LedgerStream, folder).result()
 
 
+def stream_continue_entities(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored entities as a stream of pages carries them on, each with its number of rankings rows."""
+    stream = replay(spark, RepositoryStream, folder)
+    entities, space = stream.result(), stream.space
+    rankings = space.rankings.read() if space.rankings.exists() else space.initial("rankings")
+    counted = entities.join(rankings.groupBy(name_key()).count(), name_key() == F.col("name_key"), "left")
+    return counted.select(*entities.columns, F.zeroifnull("count").alias("ranking_rows"))
+
+
 def stream_rankings(spark: SparkSession, folder: str) -> DataFrame:
     """The rankings kept from a stream of landed pages."""
     return replay(spark, RankingStream, folder).result()

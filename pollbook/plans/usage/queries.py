@@ -2,6 +2,7 @@
 
 from contextlib import suppress
 from datetime import UTC, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,14 +11,10 @@ from pollbook.jobs import usage as jobs
 from pollbook.jobs.workspace import read_current
 from pollbook.operators import counters, libraries
 from pollbook.operators.latest import latest_capture
-from pollbook.plans.common import DEFAULT_AS_OF, new_workspace
+from pollbook.plans.common import DEFAULT_AS_OF, PlannedStop, daily_runs, new_workspace
 from pollbook.sinks.commits import overwrite_table
 
 
-class _PlannedStop(Exception):
-    """Ends a job on purpose, to rehearse its restart."""
-
-
 def _snapshots(spark: SparkSession, folder: str) -> DataFrame:
     return read_current(spark, folder, "usage_snapshots")
 
@@ -45,15 +42,28 @@ def usage_catchup_job(spark: SparkSession, folder: str) -> DataFrame:
 
     def stop_in_last_run(runs_left: int, _: DataFrame) -> None:
         if not runs_left:
-            raise _PlannedStop
+            raise PlannedStop
 
     space = new_workspace(spark, folder, "catch-up")
-    with suppress(_PlannedStop):
+    with suppress(PlannedStop):
         jobs.catch_up(space, before_commit=stop_in_last_run)
     booked = jobs.catch_up(space)
     return booked.select("ledger_id", "run_date", *counters.GAME_KEY, "game_name", *schemas.INCREMENT_COLUMNS)
 
 
+def incremental_usage_job(
+    spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF, days: int = 3
+) -> DataFrame:
+    """The ledger rows of daily runs that each take only the newly landed libraries."""
+    space = new_workspace(spark, folder, "daily-usage")
+    return reduce(DataFrame.union, [jobs.book_new_usage(space, now) for now in daily_runs(as_of, days)])
+
+
+def restate_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """The written ledger without double bookings, whose minutes go back to the bookings that they shortened."""
+    return jobs.restate(new_workspace(spark, folder, "restatement"))
+
+
 def ledger_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Each owner's lifetime counters per game, rebuilt from the ledger."""
     return counters.ledger_totals(_ledger(spark, folder))

@@ -113,6 +113,7 @@ USAGE_LEDGER = columns(
     update_time=INSTANT,
 )
 COMPACTED_LEDGER = StructType([*USAGE_LEDGER, *columns(folded_rows=LONG)])
+RESTATED_LEDGER = StructType([*USAGE_LEDGER, *columns(removed_copies=LONG, adjusted=FLAG)])
 BOOKINGS = columns(owner_id=LONG, appid=TEXT, captured_at=INSTANT, game_name=TEXT, **INCREMENT_COLUMNS)
 LIST_FILTERS = columns(filter_kind=TEXT, filter_code=TEXT, filter_order=INT)
 

@@ -134,6 +134,11 @@ class Journal(_CommittedTable):
         """Like ``append``, but ``rows`` take the place of all earlier runs."""
         return self._commit(rows, _BASE + run, check)
 
+    def only_appended_after(self, writes: int) -> bool:
+        """Whether the rows that the first so many complete writes left are all still there."""
+        labels = self.labels()
+        return not any(label.startswith(_BASE) or label in labels[:writes] for label in labels[writes:])
+
     def read_runs(self, runs: Collection[str]) -> DataFrame:
         """The rows of the named runs."""
         return self._read([commit for commit in self._live() if commit.label in runs])

@@ -2,9 +2,11 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from pollbook.schemas import TEXT, columns
 from pollbook.sinks.commits import Journal
 
 
@@ -28,3 +30,9 @@ def split_rejects(checked: DataFrame, path: str, run: str = "run") -> Screened:
         accepted=stored.where(F.col("verdict") == "accepted").drop("verdict", "reject_reason"),
         rejected=stored.where(F.col("verdict") == "quarantine").drop("verdict"),
     )
+
+
+def read_rejects(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The given columns and the ``reject_reason`` of the rejects of all runs of ``split_rejects``."""
+    stored = StructType([*schema, *columns(reject_reason=TEXT, verdict=TEXT)])
+    return Journal(spark, path, stored, ["verdict"]).read().where(F.col("verdict") == "quarantine").drop("verdict")

@@ -45,20 +45,24 @@ def finish_parse(parsed: DataFrame, **rejections: Column) -> DataFrame:
     return once_each(checked.withColumn("body", F.when(F.col("reject_reason").isNotNull(), F.col("body"))))
 
 
-def unify_captures(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Stack capture tables, given by name, as ``table_name`` and the columns of a landed capture."""
-    request_keys = {
+def request_key(table: str) -> Column:
+    """What the captures of a table were asked about, as text."""
+    return {
         "listing_captures": F.concat("spoken_language", F.lit("/"), "list_language"),
         "repo_captures": F.col("repository_name"),
         "library_captures": F.col("owner_id").cast("string"),
         "fleet_captures": F.col("account_id").cast("string"),
-    }
+    }[table]
+
+
+def unify_captures(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Stack capture tables, given by name, as ``table_name`` and the columns of a landed capture."""
 
     def unified(name: str, captures: DataFrame) -> DataFrame:
         request = {
             "table_name": F.lit(name),
             "source": F.col("endpoint") if "endpoint" in captures.columns else F.lit(LISTING_SOURCE),
-            "request_key": request_keys[name],
+            "request_key": request_key(name),
         }
         if "instance_uuid" not in captures.columns:
             request["instance_uuid"] = F.lit(None).cast("string")

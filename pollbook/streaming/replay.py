@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pollbook.folders import Folder
-from pollbook.jobs.workspace import Workspace
+from pollbook.jobs.workspace import Workspace, read_current
 from pollbook.session import new_folder, side_by_side
 from pollbook.sources.tables import input_name, read_input
 from pollbook.streaming.stream import Stream
@@ -36,7 +36,10 @@ def replay(spark: SparkSession, kind: type[Stream], folder: str, deliveries: int
         writer.partitionBy("delivery").parquet(f"{root.path}/held/{table}")
         root.make(f"arrived/{table}")
 
-    side_by_side(spark, *(partial(hold, table) for table in tables))
+    def copy(table: str) -> None:
+        read_current(spark, folder, table).write.parquet(f"{root.path}/arrived/{input_name(table)}")
+
+    side_by_side(spark, *(partial(hold, table) for table in tables), *(partial(copy, name) for name in kind.continues))
     stream = kind(Workspace(spark, f"{root.path}/arrived", root.path))
     for number in range(deliveries):
         for table in tables:

@@ -4,14 +4,14 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from pollbook.functions.text import name_key
 from pollbook.operators import rankings
 from pollbook.operators.latest import CAPTURE_ORDER
-from pollbook.schemas import DAY, INSTANT, INT, LONG, RANKINGS, TEXT, columns
-from pollbook.session import side_by_side
-from pollbook.sinks.commits import Journal
+from pollbook.schemas import DAY, ENTITIES, INSTANT, INT, LONG, RANKINGS, TEXT, columns
+from pollbook.session import materialize, side_by_side
+from pollbook.sinks.commits import Journal, VersionedTable
 from pollbook.sinks.upserts import UpsertTable
 from pollbook.sources.captures import once_each
 from pollbook.sources.listings import extract_listing, parse_pages
@@ -39,6 +39,7 @@ _SUMMARIES = columns(
     best_rank=INT,
     days=ArrayType(DAY),
 )
+_FROM_PAGES = StructType([ENTITIES[name] for name in rankings.STATISTICS])
 _PAIRS = columns(detail_id=LONG, readme_id=LONG, name_key=TEXT, detail_at=INSTANT, readme_at=INSTANT)
 
 
@@ -74,10 +75,12 @@ class RankingStream(Stream):
         return parse_pages(listing_captures)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        pages = self._accept(batch, batch_id)
+        self._fold(self._accept(batch, batch_id), batch_id)
+
+    def _fold(self, pages: DataFrame, batch_id: int) -> None:
         sightings, counted = extract_listing(pages), rankings.with_list_date(pages).withColumn("pages_seen", F.lit(1))
         side_by_side(
-            batch.sparkSession,
+            pages.sparkSession,
             lambda: self.sightings.append(sightings, batch_name(batch_id)),
             lambda: self._slices.upsert(_newest_pages(counted), batch_id),
             lambda: self._repositories.upsert(rankings.summarize_sightings(sightings), batch_id),
@@ -92,6 +95,45 @@ class RankingStream(Stream):
         return rankings.describe_summaries(self._repositories.read())
 
 
+class RepositoryStream(RankingStream):
+    """Carries the stored rankings and entities on from landed pages, where the batch jobs and reports find them.
+
+    The statistics of a sighted repository are those it started with, merged with all its sightings so far, so
+    neither the order of arrival nor a replayed batch changes them. Details and summaries stay as they are.
+    """
+
+    name = "repositories"
+    continues = ("rankings", "entities")
+
+    def _fold(self, pages: DataFrame, batch_id: int) -> None:
+        super()._fold(pages, batch_id)
+        side_by_side(
+            pages.sparkSession,
+            lambda: self._replace_slices(pages),
+            lambda: self._upsert_entities(extract_listing(pages).select(name_key()).distinct(), batch_id),
+        )
+
+    def _replace_slices(self, pages: DataFrame) -> None:
+        touched = self._slices.read(rankings.with_list_date(pages).select(rankings.SLICE).distinct())
+        self.space.rankings.create_if_absent(self.space.initial("rankings"))
+        self.space.rankings.replace_slices(materialize(rankings.rankings_of_pages(touched), "slices"))
+
+    def _upsert_entities(self, sighted: DataFrame, batch_id: int) -> None:
+        current = self.space.current_entities()
+        starting = VersionedTable(self.space.spark, self._path("starting_statistics"), _FROM_PAGES)
+        started = starting.read() if starting.exists() else starting.overwrite(current)
+        known = started.join(sighted, name_key() == F.col("name_key"), "left_semi")
+        merged = rankings.upsert_summaries(known, self._repositories.read(sighted))
+        new = F.col("_new")
+        changes = {name: F.when(new.isNull(), F.col(name)).otherwise(new[name]) for name in _FROM_PAGES.names}
+        changed = merged.select(name_key(), F.struct("*").alias("_new"))
+        entities = current.select("*", name_key()).join(changed, "name_key", "full").withColumns(changes)
+        self.space.write_entities(entities, f"stream-{batch_name(batch_id)}")
+
+    def result(self) -> DataFrame:
+        return self.space.current_entities()
+
+
 class EntityStatsStream(Stream):
     """Keeps the lifetime statistics per repository current from parsed sightings, however late they come."""
 

@@ -51,6 +51,8 @@ class Stream(ABC):
 
     name: ClassVar[str]
     inputs: ClassVar[tuple[str, ...]]
+    # The stored tables that the stream carries on, in the place where the batch jobs keep them.
+    continues: ClassVar[tuple[str, ...]] = ()
     output_mode: ClassVar[str] = "append"
 
     def __init__(self, space: Workspace):
@@ -87,8 +89,10 @@ class Stream(ABC):
     def _journal(self, table: str, schema: StructType) -> Journal:
         return Journal(self.space.spark, self._path(table), schema)
 
-    def _upsert_table(self, table: str, schema: StructType, merge: Callable[[DataFrame], DataFrame]) -> UpsertTable:
-        return UpsertTable(self.space.spark, self._path(table), schema, merge)
+    def _upsert_table(
+        self, table: str, schema: StructType, merge: Callable[[DataFrame], DataFrame], *partition_by: str
+    ) -> UpsertTable:
+        return UpsertTable(self.space.spark, self._path(table), schema, merge, partition_by=partition_by)
 
     def _accept(self, parsed: DataFrame, batch_id: int) -> DataFrame:
         return split_rejects(parsed, self._path("screened"), batch_name(batch_id)).accepted

@@ -1,21 +1,24 @@
 """Streams about game libraries: the current snapshot and the ledger of increments."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
+from pollbook.jobs.books import Books
 from pollbook.operators import counters
 from pollbook.operators.counters import GAME_KEY
 from pollbook.operators.history import BEFORE, History, highest
 from pollbook.operators.latest import last_row
-from pollbook.schemas import BOOKINGS, GAME_COLUMNS, INCREMENT_COLUMNS, INSTANT, LONG, TEXT, columns
+from pollbook.schemas import BOOKINGS, GAME_COLUMNS, INCREMENT_COLUMNS, INSTANT, INT, LONG, TEXT, columns
 from pollbook.sinks.commits import Journal
 from pollbook.sinks.upserts import UpsertTable
 from pollbook.sources.libraries import flatten_owned_games, parse_owned_games
 from pollbook.streaming.stream import Stream, batch_name
 
 _LIBRARIES = columns(capture_id=LONG, owner_id=LONG, captured_at=INSTANT, games=ArrayType(columns(**GAME_COLUMNS)))
-_BALANCES = columns(owner_id=LONG, appid=TEXT, captured_at=INSTANT, **INCREMENT_COLUMNS)
+_BALANCES = columns(owner_id=LONG, appid=TEXT, captured_at=INSTANT, **INCREMENT_COLUMNS, bucket=INT)
+# Part of the layout of every stored balance, so it cannot change under a running stream.
+_OWNER_BUCKETS = 8
 
 
 def _newest_libraries(libraries: DataFrame) -> DataFrame:
@@ -45,52 +48,114 @@ class LibraryStream(Stream):
         return flatten_owned_games(self._libraries.read())
 
 
-def _sum_balances(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(GAME_KEY).agg(F.max("captured_at").alias("captured_at"), *counters.totals())
+def _bucket() -> Column:
+    return F.pmod(F.hash("owner_id"), _OWNER_BUCKETS).alias("bucket")
+
 
+def _sum_balances(rows: DataFrame) -> DataFrame:
+    sums = rows.groupBy(GAME_KEY).agg(F.max("captured_at").alias("captured_at"), *counters.totals())
+    return sums.select("*", _bucket())
 
-def book_arrivals(arrivals: DataFrame, balances: DataFrame) -> DataFrame:
-    """Book snapshot rows in order of arrival on top of ``balances``, dropping those that were overtaken.
 
-    A balance enters its game's history as a first reading, so the rule is exactly that of the batch backfill.
-    """
+def _in_order_of_arrival(arrivals: DataFrame, balances: DataFrame) -> History:
+    """A balance enters its game's history as a first reading, so the rule is exactly that of the batch backfill."""
     # A balance has no arrival time, and null sorts first.
     rows = arrivals.unionByName(balances.withColumnsRenamed(counters.COUNTERS), allowMissingColumns=True)
-    in_time = (
-        History.of(rows, GAME_KEY, ["landed_at", "captured_at"], first_by="pos", sized_by=arrivals)
-        .add(_newest=highest("captured_at", BEFORE))
-        .where(F.isnull("_newest") | (F.col("captured_at") > F.col("_newest")))
-    )
-    return counters.book_history(in_time, "landed_at").where(F.isnotnull("landed_at")).drop("landed_at")
+    history = History.of(rows, GAME_KEY, ["landed_at", "captured_at"], first_by="pos", sized_by=arrivals)
+    return history.add(_newest=highest("captured_at", BEFORE))
+
+
+def _is_in_time() -> Column:
+    return F.isnull("_newest") | (F.col("captured_at") > F.col("_newest"))
+
 
+def _increments(readings: History) -> DataFrame:
+    booked = counters.book_history(readings.where(_is_in_time()), "landed_at", screened=True)
+    return booked.where(F.isnotnull("landed_at"))
 
-class LedgerStream(Stream):
-    """Books increments from snapshot rows as they arrive.
+
+class DeltaStream(Stream):
+    """Turns snapshot rows into increments as they arrive, starting from nothing.
 
     A reading no newer than one already taken is dropped: counters are cumulative, so the newer one covers it.
     The balance of a game is never evicted, or its lifetime minutes would be booked a second time. Balances are
-    a table, not Python state, so no row leaves the JVM.
+    a table, not Python state, so no row leaves the JVM; a batch reads those of its owners' buckets alone.
     """
 
-    name = "ledger"
+    name = "deltas"
     inputs = ("usage_snapshots",)
 
     @property
-    def _ledger(self) -> Journal:
-        return self._journal("bookings", BOOKINGS)
+    def _balances(self) -> UpsertTable:
+        return self._upsert_table("balances", _BALANCES, _sum_balances, "bucket")
 
     def transform(self, usage_snapshots: DataFrame) -> DataFrame:
         return usage_snapshots.where(F.isnotnull("appid")).drop("img_icon_url")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        ledger, run = self._ledger, batch_name(batch_id)
-        balances = self._upsert_table("balances", _BALANCES, _sum_balances)
-        polled = batch.groupBy(GAME_KEY).agg(F.max("captured_at").alias("captured_at"))
-        # On a replay the balances may already include this batch, so its stored bookings must stand.
-        if run not in ledger.labels():
-            ledger.append(book_arrivals(batch, balances.read(polled.select(GAME_KEY))), run)
-        changes = ledger.read_runs([run]).unionByName(polled, allowMissingColumns=True)
-        balances.upsert(_sum_balances(changes), batch_id)
+        run, batch = f"stream-{batch_name(batch_id)}", batch.persist()
+        try:
+            # On a replay the balances may already include this batch, so its stored bookings must stand.
+            if run not in self._runs():
+                buckets = batch.agg(F.collect_set(_bucket())).first()[0]
+                balances = self._balances.read(batch.select(GAME_KEY).distinct(), F.col("bucket").isin(buckets))
+                self._book(batch, _in_order_of_arrival(batch, balances), run)
+            polled = batch.select(*GAME_KEY, "captured_at")
+            changes = self._bookings([run]).unionByName(polled, allowMissingColumns=True)
+            self._balances.upsert(_sum_balances(changes), batch_id)
+        finally:
+            batch.unpersist()
 
     def result(self) -> DataFrame:
-        return self._ledger.read()
+        return self._bookings(self._runs())
+
+    @property
+    def _screened(self) -> Journal:
+        schema = StructType([*BOOKINGS, *columns(reject_reason=TEXT)])
+        return self._journal("bookings", schema)
+
+    def _runs(self) -> list[str]:
+        return self._screened.labels()
+
+    def _book(self, batch: DataFrame, readings: History, run: str) -> None:
+        self._screened.append(_increments(readings), run)
+
+    def _bookings(self, runs: list[str]) -> DataFrame:
+        return self._screened.read_runs(runs).where(F.isnull("reject_reason")).select(BOOKINGS.names)
+
+
+class LedgerStream(DeltaStream):
+    """Books arriving snapshot rows onto the stored ledger, where the batch jobs and the reports find them.
+
+    Readings that are no newer than one already taken, or than a game's last stored row, are quarantined.
+    """
+
+    name = "ledger"
+    continues = ("usage_ledger",)
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        books = Books(self.space)
+        books.open()
+        labels, own = books.ledger.labels(), self._runs()
+        if own and any(run not in own and run != "base.compacted" for run in labels[labels.index(own[0]) :]):
+            raise ValueError("Another job has changed the ledger's totals since this stream began.")
+        if not self._balances.exists():
+            self._balances.open_with(_sum_balances(books.balances().withColumnRenamed("create_time", "captured_at")))
+        super().write_batch(batch, batch_id)
+
+    def result(self) -> DataFrame:
+        return self.space.ledger.read_runs(self._runs())
+
+    def _runs(self) -> list[str]:
+        return [run for run in self.space.ledger.labels() if run.startswith("stream-")]
+
+    def _book(self, batch: DataFrame, readings: History, run: str) -> None:
+        reading = [*GAME_KEY, "captured_at", "landed_at", "game_name", *counters.COUNTERS.values(), counters.MARKER]
+        late = readings.where(~_is_in_time()).result().select(*reading, F.lit("too_late").alias("reject_reason"))
+        deltas = _increments(readings).unionByName(late, allowMissingColumns=True)
+        polls = batch.groupBy("owner_id").agg(F.max("captured_at").alias("captured_at"))
+        polls = polls.withColumn("capture_id", F.lit(None).cast(LONG))
+        Books(self.space).append(deltas.withColumn("create_time", F.col("captured_at")), polls, run)
+
+    def _bookings(self, runs: list[str]) -> DataFrame:
+        return self.space.ledger.read_runs(runs).withColumnRenamed("create_time", "captured_at").select(BOOKINGS.names)

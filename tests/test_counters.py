@@ -3,11 +3,12 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from pollbook.operators import counters
 from pollbook.operators.quality import ConstraintViolation
 from pollbook.streaming.replay import replay
-from pollbook.streaming.usage import LedgerStream
+from pollbook.streaming.usage import DeltaStream
 from tests.brute_force import book_one_by_one
 from tests.building import NOW, at, land, ledger, reading, rows_of, table
 
@@ -76,7 +77,7 @@ def test_the_stream_books_the_readings_that_were_not_overtaken(spark, tmp_path,
         if row["captured_at"] > newest.get((row["owner_id"], row["appid"]), at(0)):
             newest[row["owner_id"], row["appid"]] = row["captured_at"]
             in_time.append(row)
-    stream = replay(spark, LedgerStream, land(tmp_path, usage_snapshots=rows + rows[::5]), deliveries=2)
+    stream = replay(spark, DeltaStream, land(tmp_path, usage_snapshots=rows + rows[::5]), deliveries=2)
     assert len(in_time) < len(rows)
     assert as_tuples(stream.result().toArrow().to_pylist()) == as_tuples(book_one_by_one(in_time))
 
@@ -84,9 +85,10 @@ def test_the_stream_books_the_readings_that_were_not_overtaken(spark, tmp_path,
 def test_ledger_ids_are_new_unique_and_independent_of_partitioning(spark):
     stored = table(spark, "usage_ledger", [{**ledger((1, "a", at(1), 1))[0], "ledger_id": 500}])
     snapshot = table(spark, "usage_snapshots", [reading(owner, "b", NOW, 1, 1) for owner in range(3000)])
-    deltas = counters.counter_deltas(snapshot, stored)
+    deltas = counters.counter_deltas(snapshot, stored).withColumn("create_time", F.lit(NOW))
+    first_id = counters.first_free_id(stored)
     first, second = (
-        rows_of(counters.stamp_ledger(deltas.repartition(parts), stored, NOW), "ledger_id", "owner_id")
+        rows_of(counters.stamp_ledger(deltas.repartition(parts), first_id), "ledger_id", "owner_id")
         for parts in (1, 5)
     )
     assert first == second

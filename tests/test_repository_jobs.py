@@ -206,7 +206,7 @@ def test_a_resumed_summary_run_pays_only_for_what_is_missing(spark, tmp_path, mo
         patch.delattr("pollbook.jobs.summaries.apply_summaries")
         summarize(space, model, concurrency=2, wave_rows=3)
 
-    assert rows_of(summarize(space, model, concurrency=2)) == [
+    assert rows_of(summarize(space, model, concurrency=2), "repository_name", "outcome", "ai_summary") == [
         *((text, "generated", f"{text}!") for text in "abcd"),
         ("fail", "failed", ""),
         ("ramble", "failed", ""),

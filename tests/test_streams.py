@@ -2,37 +2,47 @@
 
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from pollbook import schemas
+from pollbook.jobs import usage
 from pollbook.plans.common import duckdb_sql
-from pollbook.plans.streams.queries import stream_rankings
+from pollbook.plans.players.queries import playtime_rollup
+from pollbook.plans.rankings.queries import daily_digest
+from pollbook.plans.streams.queries import stream_continue_entities, stream_continue_ledger, stream_rankings
 from pollbook.streaming.health import HealthStream
 from pollbook.streaming.idle import IdleTargetStream
 from pollbook.streaming.replay import replay
-from pollbook.streaming.repositories import DetailDocumentStream, RankingStream
-from pollbook.streaming.usage import LedgerStream, LibraryStream
+from pollbook.streaming.repositories import DetailDocumentStream, RankingStream, RepositoryStream
+from pollbook.streaming.usage import DeltaStream, LedgerStream, LibraryStream
 from tests import brute_force
 from tests.building import (
     arrow_table,
     article,
     at,
     detail,
+    entity,
     fleet,
     game,
     land,
+    ledger,
     library,
     machine,
+    on,
     page,
+    ranking,
     reading,
     readme,
     rows_of,
     workspace,
 )
 from tests.comparing import assert_same_rows, connect
+from tests.test_usage_jobs import assert_books
 
 
-def run_with_a_failure(spark, tmp_path, kind, table, first, second):
+def run_with_a_failure(spark, tmp_path, kind, table, first, second, **stored):
     """Deliver two batches. The first is written, fails before Spark notes that, and is replayed."""
 
     class Failing(kind):
@@ -40,7 +50,7 @@ def run_with_a_failure(spark, tmp_path, kind, table, first, second):
             super().write_batch(batch, batch_id)
             raise InterruptedError("stopped on purpose")
 
-    space = workspace(spark, tmp_path, **{name: [] for name in kind.inputs} | {table: first})
+    space = workspace(spark, tmp_path, **{name: [] for name in kind.inputs} | {table: first}, **stored)
     with pytest.raises(StreamingQueryException, match="stopped on purpose"):
         Failing(space).start().awaitTermination()
     kind(space).start().awaitTermination()
@@ -85,10 +95,71 @@ def test_an_older_library_does_not_undo_an_empty_one(spark, tmp_path):
 def test_a_replayed_batch_books_nothing_twice(spark, tmp_path):
     first = [reading(1, "a", at(2), 100, 10), reading(1, "a", at(4), 100, 10)]
     second = [reading(1, "a", at(3), 999, 99, landed_at=at(5)), reading(1, "a", at(6), 130, 20)]
-    stream = run_with_a_failure(spark, tmp_path, LedgerStream, "usage_snapshots", first, second)
+    stream = run_with_a_failure(spark, tmp_path, DeltaStream, "usage_snapshots", first, second)
     assert rows_of(stream.result(), "rtime_last_played", "playtime") == [(10, 100), (20, 30)]
 
 
+def test_a_batch_reads_no_balance_of_another_bucket(spark, tmp_path):
+    space = workspace(spark, tmp_path, usage_snapshots=[reading(owner, "a", at(1), 100, 1) for owner in range(40)])
+    DeltaStream(space).start().awaitTermination()
+    files = list(tmp_path.glob("output/streams/deltas/balances/*/bucket=*/*.parquet"))
+    for path in files:
+        if 7 not in pq.read_table(path)["owner_id"].to_pylist():
+            path.write_text("damaged on purpose")
+    land(tmp_path / "inputs", usage_snapshots=[reading(7, "a", at(2), 130, 2)])
+    DeltaStream(space).start().awaitTermination()
+    assert len(files) > 4 and rows_of(DeltaStream(space).result().where("playtime < 100"), "playtime") == [(30,)]
+
+
+def test_a_stream_continues_the_stored_ledger_for_the_reports_and_the_batch_jobs(spark, tmp_path):
+    first = [reading(1, "a", at(2), 90, 9), reading(1, "a", at(4), 120, 20)]
+    second = [reading(1, "a", at(3), 110, 15, landed_at=at(5)), reading(1, "a", at(6), 125, 30)]
+    stored = {"usage_ledger": ledger((1, "a", at(2), 100, 10)), "library_captures": []}
+    space = run_with_a_failure(spark, tmp_path, LedgerStream, "usage_snapshots", first, second, **stored).space
+    assert rows_of(playtime_rollup(spark, space.output).where("grain = 'day'"), "playtime") == [(5,), (20,)]
+    late = space.quarantine("readings", schemas.columns(playtime_forever=schemas.LONG))
+    assert rows_of(late) == [(90, "too_late"), (110, "too_late")]
+    assert usage.book_usage(space, at(7), "after").isEmpty()
+
+    land(tmp_path / "inputs", usage_snapshots=[reading(1, "a", at(8), 126, 40)])
+    with pytest.raises(StreamingQueryException, match="Another job"):
+        LedgerStream(space).start().awaitTermination()
+
+
+def test_the_continued_ledger_of_the_sample(spark, sample):
+    readings = """
+        FROM usage_snapshots AS s
+        WHERE NOT EXISTS (
+            FROM usage_ledger WHERE owner_id = s.owner_id AND appid = s.appid AND create_time >= s.captured_at)
+        QUALIFY coalesce(captured_at > max(captured_at) OVER (
+            PARTITION BY owner_id, appid ORDER BY landed_at, captured_at, pos
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true)"""
+    stamped = f"SELECT *, captured_at AS create_time, captured_at AS update_time FROM ({readings}) ORDER BY captured_at"
+    assert_books(stream_continue_ledger(spark, sample(0.01)), connect(sample(0.01)), stamped)
+
+
+def test_a_stream_continues_the_stored_entities_and_counts_late_days(spark, tmp_path):
+    first = [page(1, at(12), article("OLD", stars=12), article("new", language="C"))]
+    second = [page(2, at(10), article("old", stars=10), article("New")), *first]
+    stored = {"entities": [entity("Old", ai_summary="kept")], "rankings": [ranking(12, 5, "replaced")]}
+    stream = run_with_a_failure(spark, tmp_path, RepositoryStream, "listing_captures", first, second, **stored)
+    shown = ("repository_name", "repo_language", "star_num", "first_in_trending", "in_trending_time")
+    assert rows_of(stream.result(), *shown) == [("New", "Go", 10, on(10), 2), ("Old", "Go", 12, on(1), 3)]
+    assert rows_of(daily_digest(spark, stream.space.output), "sort_index", "ai_summary") == [(1, "kept"), (2, None)]
+
+
+def test_the_continued_entities_of_the_sample(spark, sample):
+    database = connect(sample(0.01))
+    pages = database.sql("FROM listing_captures").to_arrow_table().to_pylist()
+    database.from_arrow(arrow_table("observations", brute_force.sightings(pages))).create_view("observations")
+    expected = database.sql(f"""
+        SELECT e.* EXCLUDE (in_trending_time_compat), coalesce(ranking_rows, 0) AS ranking_rows
+        FROM ({duckdb_sql("upsert_entities")}) AS e LEFT JOIN (
+            SELECT lower(repository_name) AS name_key, count(*) AS ranking_rows
+            FROM ({duckdb_sql("replace_slices")}) GROUP BY ALL) ON name_key = lower(repository_name)""")
+    assert_same_rows(stream_continue_entities(spark, sample(0.01)), expected)
+
+
 def test_polls_of_one_idle_spell_share_one_action(spark, tmp_path):
     first = [fleet(1, 1, at(8), machine("m", at(1))), fleet(2, 1, at(5), machine("m", at(1)))]
     second = [first[0], fleet(3, 1, at(6), machine("m", at(1))), fleet(4, 1, at(14), machine("m", at(9)))]

@@ -11,6 +11,9 @@ from pyspark.sql import SparkSession
 
 Batches = Iterator[pa.RecordBatch]
 
+# Spark's default of 10,000 rows is a lot of text, and both the JVM and the worker hold several copies of a batch.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "7m"}
+
 
 class Ragged(NamedTuple):
     """Rows of different lengths: row ``i`` is ``values[bounds[i]:bounds[i + 1]]``."""
@@ -70,6 +73,7 @@ def blocks(batches: Iterable[pa.RecordBatch], column: str, block_bytes: int = 4
         cuts = np.flatnonzero(np.diff(ends // block_bytes)) + 1
         for start, end in pairwise([0, *cuts, len(batch)]):
             yield batch.slice(start, end - start)
+        pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, Ragged]:

@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from pollbook.llm.attention import Adam, Network, Shape, windows
-from pollbook.llm.blocks import Batches, Ragged, blocks, bounds_of, from_binary, split_words
+from pollbook.llm.blocks import SMALL_BATCHES, Batches, Ragged, blocks, bounds_of, from_binary, split_words
 from pollbook.llm.documents import row_key, whole_text
 from pollbook.llm.subwords import read_tokenizer, shared_encoder
-from pollbook.session import materialize, spread
+from pollbook.session import default_settings, materialize, spread
 
 _SHARES = 4
 _HELD_OUT = -1
@@ -60,7 +60,7 @@ def _id_type(size: int) -> str:
 
 def _word_counts(texts: DataFrame) -> DataFrame:
     def count(batches: Batches) -> Batches:
-        for block in blocks(batches, "text", 16 << 20):
+        for block in blocks(batches, "text", 8 << 20):
             words, uses = split_words(pc.ascii_lower(block["text"]))
             yield pa.record_batch({"word": words, "count": np.bincount(uses.values, minlength=len(words))})
 
@@ -196,9 +196,10 @@ def score_documents(
         F.when(held_out, _HELD_OUT).otherwise(share).alias("share"),
     )
     is_held_out = F.col("share") == _HELD_OUT
-    counts = _word_counts(spread(texts.where(~is_held_out)))
-    frequent = counts.orderBy(F.desc("count")).limit(frequent_words).toArrow()
-    encoded = _encode(spread(texts), definition, size, frequent)
+    with default_settings(documents.sparkSession, SMALL_BATCHES):
+        counts = _word_counts(spread(texts.where(~is_held_out)))
+        frequent = counts.orderBy(F.desc("count")).limit(frequent_words).toArrow()
+        encoded = _encode(spread(texts), definition, size, frequent)
 
     ends = encoded.where(~is_held_out).count()
     words, distinct = counts.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()

@@ -91,8 +91,8 @@ def _refresh(space: Workspace, intake: Intake, as_of: datetime, max_age: timedel
     waiting = space.journal(f"intake/{_JOB}/waiting", CAPTURE_IDS)
     carried = with_ids(landed, waiting.read_runs(intake.complete_runs()[-1:]))
     captures = _without_outdated(space, intake.take("repo_captures", landed, as_of).unionByName(carried), run)
-    entities, unanswered = refresh_entities(space, captures, as_of, run, max_age)
-    waiting.append(captures.join(unanswered, name_key() == F.col("name_key"), "left_semi"), run)
+    entities, unapplied = refresh_entities(space, captures, as_of, run, max_age)
+    waiting.append(captures.join(unapplied, "capture_id", "left_semi"), run)
     space.entities.overwrite(entities, enriched_label(run))
 
 

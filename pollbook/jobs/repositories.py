@@ -72,7 +72,7 @@ def applied_answers(space: Workspace, run_id: str | None = None) -> DataFrame:
 def refresh_entities(
     space: Workspace, captures: DataFrame, as_of: datetime, run_id: str, max_age: timedelta
 ) -> tuple[DataFrame, DataFrame]:
-    """The entities after applying ``captures``, and the keys of the candidates that these leave as they are.
+    """The entities after applying ``captures``, and the newest answers of the candidates that stay as they are.
 
     The applied answers are recorded, and count as such once the caller commits the entities under the run's label.
     """
@@ -82,9 +82,10 @@ def refresh_entities(
     is_detail, order = F.col("endpoint") == "detail", F.struct(*CAPTURE_ORDER)
     used = applied_answers(space).groupBy("name_key").agg(F.max(order).alias("used"))
     latest = enrichment.latest_answers(captures).join(wanted, "name_key").join(used, "name_key", "left")
+    is_unused = (F.col("captured_at") >= F.col("used.captured_at")) & (order != F.col("used"))
     answers, (details, documents, completions) = side_by_side(
         space.spark,
-        lambda: materialize(latest.where(~is_detail | F.isnull("used") | (order > F.col("used"))), "answers"),
+        lambda: materialize(latest.where(~is_detail | F.isnull("used") | is_unused), "answers"),
         lambda: usable_answers(space, captures, "detail", "readme", "completion", run=run_id),
     )
 
@@ -98,7 +99,7 @@ def refresh_entities(
     entities = enrichment.apply_details(entities, refreshed, as_of)
     entities = enrichment.apply_summaries(entities, summaries.join(settled.where("is_refresh"), "name_key", "semi"))
     entities = enrichment.mark_deleted(entities, settled.where("NOT is_refresh"), as_of)
-    return entities, wanted.select("name_key").join(settled, "name_key", "left_anti")
+    return entities, answers.join(settled, "name_key", "left_anti")
 
 
 def _enrich(space: Workspace, captures: DataFrame, as_of: datetime, run_id: str, max_age: timedelta) -> DataFrame:
@@ -115,7 +116,7 @@ def enrich(
 
     A repository that the service reports gone is marked; one with usable details and readme is overwritten,
     and takes the model's landed answer if it has no summary. Anything else leaves its row as it is, and so
-    does a detail answer that is no newer than one which an earlier run applied.
+    does a detail answer that an earlier run applied, or an older one.
     """
     return _enrich(space, space.read("repo_captures"), as_of, run_id, max_age)
 

@@ -1,6 +1,7 @@
 """Models of what repositories say about themselves: their programming language and their themes."""
 
 from datetime import date
+from functools import partial
 from math import sqrt
 
 from pyspark.ml.clustering import LDA, LDAModel
@@ -14,13 +15,13 @@ from pollbook.functions.clock import week_start
 from pollbook.functions.text import is_blank, name_key
 from pollbook.operators.grouping import top_per_group
 from pollbook.schemas import INT, TEXT, columns
-from pollbook.session import join_side, materialize, spread
+from pollbook.session import join_side, materialize, side_by_side, spread
 from pollbook.sources.tables import empty_table
 
 _SIGNIFICANT_DEVIATIONS = 4
 _TOPIC_BUCKETS = 1 << 15
 _TOPIC_PASSES = 20
-_SEED = 7
+_TRIALS, _TRIAL_PASSES = 4, 2
 _MIXTURES = columns(name_key=TEXT, topic=INT, weight=DoubleType(), top_terms=TEXT)
 
 
@@ -119,6 +120,21 @@ def _theme_words(entities: DataFrame) -> DataFrame:
     return materialize(kept.select(uses.columns), "theme-words")
 
 
+def _fit_topics(counts: DataFrame, topics: int) -> LDAModel:
+    """Train from the most promising of several random starts. A poor one puts two themes into one topic for good."""
+
+    def fit(seed: int, passes: int) -> LDAModel:
+        # Neither the random start nor the prior of the many empty buckets may outweigh the words of a small corpus.
+        lda = LDA(k=topics, maxIter=passes, subsamplingRate=1.0, learningOffset=1e-6, topicConcentration=0.001)
+        return lda.setSeed(seed).fit(counts)
+
+    def promise(seed: int) -> tuple[float, int]:
+        return fit(seed, _TRIAL_PASSES).logLikelihood(counts), seed
+
+    _, best = max(side_by_side(counts.sparkSession, *(partial(promise, seed) for seed in range(_TRIALS))))
+    return fit(best, _TOPIC_PASSES)
+
+
 def _top_terms(model: LDAModel, uses: DataFrame, terms: int) -> DataFrame:
     """Each topic's ``top_terms``. Words that share a bucket divide its weight by their counts."""
     # This is the bucket that HashingTF gives to a long.
@@ -143,9 +159,7 @@ def _topic_mixtures(entities: DataFrame, topics: int, terms: int) -> DataFrame:
     hashes = F.flatten(F.collect_list(F.array_repeat(F.xxhash64("word"), F.col("count").cast("int"))))
     documents = spread(materialize(uses.groupBy("name_key").agg(hashes.alias("words")), "theme-documents"))
     counts = HashingTF(inputCol="words", outputCol="features", numFeatures=_TOPIC_BUCKETS).transform(documents)
-    # Neither the random start nor the prior of the many empty buckets may outweigh the words of a small corpus.
-    lda = LDA(k=topics, maxIter=_TOPIC_PASSES, subsamplingRate=1.0, learningOffset=1e-6, topicConcentration=0.001)
-    model = lda.setSeed(_SEED).fit(counts)
+    model = _fit_topics(counts, topics)
     top_terms = [listed for _, listed in sorted(_top_terms(model, uses, terms).collect())]
     # The outer form keeps Spark from deriving a filter that would infer each mixture again.
     weights = F.posexplode_outer(vector_to_array("topicDistribution")).alias("topic", "weight")

@@ -13,6 +13,7 @@ from pollbook.session import materialize, spread
 
 # How much a game's overall popularity counts, next to the evidence of one game in the owner's library.
 _POPULARITY_WEIGHT = 0.5
+_OWNERS_PER_SALT = 1_000_000
 
 
 def recommend_games(ledger: DataFrame, cutoff: datetime, places: int = 10, neighbours: int = 20) -> DataFrame:
@@ -38,10 +39,15 @@ def recommend_games(ledger: DataFrame, cutoff: datetime, places: int = 10, neigh
     # An owner of n games lacks at least `places` of the n + `places` most widely held.
     libraries = held.groupBy("owner_id").count()
     popular = number_rows(held.groupBy("appid").agg(F.count("*").alias("holders")), F.desc("holders"), "appid")
+    owners, largest = libraries.agg(F.count("*"), F.zeroifnull(F.max("count"))).first()
+    # Every owner asks for the first places, so these are salted.
+    salts = owners // _OWNERS_PER_SALT + 1
+    popular = popular.where(F.col("place") <= largest + places)
     fillers = (
-        libraries.select("owner_id", F.explode(F.sequence(F.lit(1), F.col("count") + places)).alias("place"))
-        .join(popular, "place")
-        .select(*GAME_KEY, (_POPULARITY_WEIGHT * F.col("holders") / libraries.count()).alias("score"))
+        libraries.withColumn("salt", F.pmod(F.xxhash64("owner_id"), salts))
+        .withColumn("place", F.explode(F.sequence(F.lit(1), F.col("count") + places)))
+        .join(popular.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))), ["place", "salt"])
+        .select(*GAME_KEY, (_POPULARITY_WEIGHT * F.col("holders") / owners).alias("score"))
     )
 
     # Rounding keeps ties from being broken by the order in which the votes were added up.

@@ -13,6 +13,7 @@ from pollbook.session import materialize
 
 _LINKS_IN_MEMORY = 1_000_000
 _STEPS_PER_WRITE = 5
+_HUB_EDGES = 100_000
 
 
 def _stars(links: pa.Table) -> pa.RecordBatch:
@@ -89,10 +90,12 @@ def _walks(nodes: DataFrame, edges: DataFrame, steps: int) -> DataFrame:
     so_far = F.first(F.when(F.isnull("share"), F.col("mass")), ignorenulls=True)
     arrived = F.zeroifnull(F.sum(F.col("share") * F.element_at("mass", -1)))
     mass = F.array_append(so_far, arrived).alias("mass")
+    # Spark can split the edges of a hub only in a join of stored tables, not in one that sits on an aggregate.
+    has_hub = not moves.groupBy("node").count().where(F.col("count") > _HUB_EDGES).isEmpty()
     walks = nodes.select("node", F.lit([1.0]).alias("mass"))
     for step in range(1, steps + 1):
         walks = walks.join(moves, "node").groupBy(F.col("target").alias("node")).agg(mass)
-        if step % _STEPS_PER_WRITE == 0 or step == steps:
+        if has_hub or step % _STEPS_PER_WRITE == 0 or step == steps:
             walks = materialize(walks, "walks")
     return walks
 

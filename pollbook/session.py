@@ -103,9 +103,10 @@ def join_side(aggregate: DataFrame, purpose: str) -> DataFrame:
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core an even share of a small input, ahead of costly work on each row.
 
-    A few compressed files can hold a great deal of such work. A large input has enough splits and is not shuffled.
+    A few compressed files can hold a great deal of such work. A large input has enough splits and is not shuffled,
+    nor is one with a file for every core.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if rows.isStreaming or _estimated_bytes(rows) >= cores * _BYTES_TO_OCCUPY_A_CORE:
         return rows
-    return rows.repartition(cores)
+    return rows if len(rows.inputFiles()) >= cores else rows.repartition(cores)

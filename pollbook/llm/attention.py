@@ -1,5 +1,6 @@
 """A causal self-attention network in NumPy, small enough to train on and score every token of a corpus on CPUs."""
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -8,8 +9,11 @@ import numpy as np
 
 from pollbook.llm.blocks import Ragged, bounds_of, counting
 
-_MAX_AFFINITY = 30.0
-_TOKENS_PER_BATCH = 4096
+_MAX_AFFINITY = 40.0
+# Powers of 2 are faster to compute than powers of e.
+_BITS_PER_NAT = 1 / math.log(2)
+# Few enough for a batch to stay in the cache, and for the small-matrix routines of the linear algebra library.
+_TOKENS_PER_BATCH = 3584
 
 
 @dataclass(frozen=True)
@@ -58,79 +62,92 @@ def windows(texts: Ragged, context: int, stride: int, shuffle: np.random.Generat
 class Network:
     """One attention layer over token and position vectors, with a residual connection and a softmax output.
 
-    All parameters are views of the one vector ``weights``, so that they can be updated and averaged together.
+    With a single head, only the product of the query and key matrices matters, so it is one parameter. All
+    parameters are views of the one vector ``weights``, so that they can be updated and averaged together.
     """
 
     def __init__(self, shape: Shape, weights: np.ndarray | None = None):
         width = shape.width
-        layers = [(shape.embeddings, width), (shape.context, width), (3, width, width), (width, shape.classes)]
+        layers = [(shape.embeddings, width), (shape.context, width), *[(width, width)] * 2, (shape.classes, width)]
         bounds = bounds_of([np.prod(layer) for layer in layers])
-        if weights is None:
-            weights = np.random.default_rng(0).normal(0, width**-0.5, bounds[-1] + shape.classes).astype(np.float32)
-            # An untrained network predicts little more than its bias.
-            weights[bounds[-2] :] /= 4
-        self.weights = weights.copy()
+        self.weights = np.empty(bounds[-1] + shape.classes, np.float32) if weights is None else weights.copy()
         *parts, self.bias = np.split(self.weights, bounds[1:])
-        self._tokens, self._positions, self._projections, self._output = map(np.reshape, parts, layers)
-        self._mask = np.where(np.tri(shape.context, dtype=bool), _MAX_AFFINITY, -np.inf).astype(weights.dtype)
+        self._tokens, self._positions, self._query, self._value, self._output = map(np.reshape, parts, layers)
+        self._scale = width**-0.5
+        self._token_cells = np.arange(self._tokens.size).reshape(self._tokens.shape)
+        self._mask = np.tri(shape.context, dtype=self.weights.dtype)
+        self._ones = np.ones_like(self._mask)
+        if weights is None:
+            self._initialise(width)
+
+    def _initialise(self, width: int) -> None:
+        """An untrained network attends evenly, loses nothing of what it sees, and predicts little but its bias."""
+        self.weights[:] = np.random.default_rng(0).normal(0, width**-0.5, len(self.weights))
+        self._query[:] = 0
+        self._value[:] = 2 * np.linalg.qr(self._value).Q
+        self._output /= 4
 
     def _forward(self, inputs: np.ndarray) -> tuple[np.ndarray, tuple]:
-        """Unnormalised probabilities with one row per place, and what the gradient needs of the way there."""
+        """The odds without the bias, by class and place, and what the gradient needs of the way there."""
         embedded = self._tokens.take(inputs, axis=0)
         embedded += self._positions
-        flat = embedded.reshape(inputs.size, -1)
-        query, key, value = (flat @ self._projections).reshape(3, *embedded.shape)
-        query *= flat.shape[1] ** -0.5
-        attention = query @ key.transpose(0, 2, 1)
-        np.exp(np.minimum(attention, self._mask, out=attention), out=attention)
-        attention *= 1 / (_row_sums(attention) + 1e-30)
-        hidden = np.tanh((attention @ value).reshape(flat.shape) + flat)
-        odds = hidden @ self._output
-        odds += self.bias
-        return np.exp(odds, out=odds), (flat, query, key, value, attention, hidden)
+        query = _times(embedded, self._query * (self._scale * _BITS_PER_NAT))
+        attention = query @ _transposed(embedded).copy()
+        np.exp2(attention.clip(-_MAX_AFFINITY, _MAX_AFFINITY, out=attention), out=attention)
+        attention *= self._mask
+        attention /= _times(attention, self._ones)
+        attended = attention @ embedded
+        hidden = _times(attended, self._value)
+        hidden += embedded
+        hidden = np.tanh(hidden, out=hidden).reshape(inputs.size, -1)
+        odds = (self._output * _BITS_PER_NAT) @ hidden.T
+        return np.exp2(odds, out=odds), (embedded, query, attention, attended, hidden)
 
     def log_probabilities(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The natural logarithm of each target's probability, given the inputs of its window up to its place."""
         odds, _ = self._forward(inputs)
-        return np.log(odds.take(_cells(odds, targets)) / _row_sums(odds).ravel()).reshape(inputs.shape)
+        shares = odds.take(_cells(targets)) / (np.exp(self.bias) @ odds)
+        return np.log(shares).reshape(inputs.shape) + self.bias.take(targets)
 
     def gradient(self, inputs: np.ndarray, targets: np.ndarray, scored: np.ndarray) -> np.ndarray:
         """The gradient of minus the sum of the ``scored`` log probabilities."""
-        d_odds, (flat, query, key, value, attention, hidden) = self._forward(inputs)
-        d_odds *= scored.reshape(-1, 1) / _row_sums(d_odds)
-        d_odds.ravel()[_cells(d_odds, targets)] -= scored.ravel()
-        d_flat = d_odds @ self._output.T
-        d_flat *= 1 - np.square(hidden)
-        d_mixed = d_flat.reshape(value.shape)
-        d_affinity = d_mixed @ value.transpose(0, 2, 1)
-        d_affinity -= _row_sums(d_affinity * attention)
+        d_odds, (embedded, query, attention, attended, hidden) = self._forward(inputs)
+        d_odds *= scored.ravel() / (np.exp(self.bias) @ d_odds)
+        d_odds *= np.exp(self.bias)[:, None]
+        d_odds.ravel()[_cells(targets)] -= scored.ravel()
+        d_output = d_odds @ hidden
+        d_embedded = (d_odds.T @ self._output).reshape(embedded.shape)
+        d_embedded *= np.subtract(1, np.square(hidden, out=hidden), out=hidden).reshape(embedded.shape)
+        d_value = _summed_outer(attended, d_embedded)
+        d_attended = _times(d_embedded, self._value.T.copy())
+        d_affinity = d_attended @ _transposed(embedded).copy()
+        d_affinity -= _times(d_affinity * attention, self._ones)
         d_affinity *= attention
-        d_projected = [
-            d_affinity @ key * flat.shape[1] ** -0.5,
-            d_affinity.transpose(0, 2, 1) @ query,
-            attention.transpose(0, 2, 1) @ d_mixed,
-        ]
-        d_projections = [flat.T @ part.reshape(flat.shape) for part in d_projected]
-        for part, projection in zip(d_projected, self._projections, strict=True):
-            d_flat += part.reshape(flat.shape) @ projection.T
-        d_tokens = np.stack([np.bincount(inputs.ravel(), column, len(self._tokens)) for column in d_flat.T], axis=1)
-        d_positions = _column_sums(d_flat.reshape(len(inputs), -1))
-        parts = [d_tokens, d_positions, *d_projections, hidden.T @ d_odds, _column_sums(d_odds)]
-        return np.concatenate(parts, axis=None, dtype=self.weights.dtype)
+        d_query = d_affinity @ embedded
+        d_embedded += _transposed(attention) @ d_attended
+        d_embedded += _transposed(d_affinity) @ np.divide(query, _BITS_PER_NAT, out=query)
+        d_embedded += _times(d_query, self._query.T.copy() * self._scale)
+        d_tokens = np.zeros(self._tokens.size, d_embedded.dtype)
+        np.add.at(d_tokens, self._token_cells.take(inputs, axis=0).ravel(), d_embedded.ravel())
+        parts = [d_tokens, d_embedded.sum(axis=0), _summed_outer(embedded, d_query) * self._scale, d_value, d_output]
+        return np.concatenate([*parts, d_odds.sum(axis=1)], axis=None)
+
+
+def _cells(targets: np.ndarray) -> np.ndarray:
+    return targets.ravel() * targets.size + np.arange(targets.size)
 
 
-def _cells(table: np.ndarray, columns: np.ndarray) -> np.ndarray:
-    return np.arange(0, table.size, table.shape[1]) + columns.ravel()
+def _transposed(matrices: np.ndarray) -> np.ndarray:
+    return matrices.transpose(0, 2, 1)
 
 
-def _row_sums(values: np.ndarray) -> np.ndarray:
-    """A product with ones, which is several times faster than ``sum`` along a short axis."""
-    length = values.shape[-1]
-    return (values.reshape(-1, length) @ np.ones(length, values.dtype)).reshape(*values.shape[:-1], 1)
+def _times(vectors: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    """Multiply the vectors of all windows by a square matrix, in one call of the linear algebra library."""
+    return (vectors.reshape(-1, len(matrix)) @ matrix).reshape(vectors.shape)
 
 
-def _column_sums(values: np.ndarray) -> np.ndarray:
-    return np.ones(len(values), values.dtype) @ values
+def _summed_outer(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return left.reshape(-1, left.shape[-1]).T @ right.reshape(-1, right.shape[-1])
 
 
 class Adam:

@@ -27,6 +27,7 @@ _SHARES = 4
 _HELD_OUT = -1
 _FIRST_RATE = 0.02
 _RATE_DECAY = 0.7
+_TEXT_BYTES_PER_BLOCK = 8 << 20
 _ID_BYTES_PER_BLOCK = 2 << 20
 
 
@@ -60,7 +61,7 @@ def _id_type(size: int) -> str:
 
 def _word_counts(texts: DataFrame) -> DataFrame:
     def count(batches: Batches) -> Batches:
-        for block in blocks(batches, "text", 8 << 20):
+        for block in blocks(batches, "text", _TEXT_BYTES_PER_BLOCK):
             words, uses = split_words(pc.ascii_lower(block["text"]))
             yield pa.record_batch({"word": words, "count": np.bincount(uses.values, minlength=len(words))})
 
@@ -75,7 +76,7 @@ def _encode(texts: DataFrame, definition: str, size: int, frequent: pa.Table) ->
 
     def encode(batches: Batches) -> Batches:
         logs = np.append(np.log10(shared.value["count"].to_numpy() + 1), 0)
-        for block in blocks(batches, "text"):
+        for block in blocks(batches, "text", _TEXT_BYTES_PER_BLOCK):
             lowered = pc.ascii_lower(block["text"])
             words, uses = split_words(lowered)
             gains = logs[pc.index_in(words, shared.value["word"]).fill_null(-1).to_numpy()][uses.values]
@@ -83,7 +84,7 @@ def _encode(texts: DataFrame, definition: str, size: int, frequent: pa.Table) ->
             yield pa.record_batch(
                 {
                     "doc_id": block["doc_id"],
-                    "ids": encoder().encode(lowered, end_id=size - 1).to_binary(_id_type(size)),
+                    "ids": encoder().encode(lowered, size - 1, (words, uses)).to_binary(_id_type(size)),
                     "n_words": uses.sizes,
                     "n_frequent": np.diff(bounds_of(~is_rare)[uses.bounds]),
                     "frequent_sum": np.bincount(uses.owners, gains, len(block)).astype(float),
@@ -183,8 +184,8 @@ def score_documents(
 
     A null or empty text is just an end. Repeated rows each count and each get a row, a null id stays null, other
     columns are ignored and an empty table gives no rows. Without training rows the network stays untrained.
-    The counts of the ``frequent_words`` most frequent words are broadcast and all others are joined, so that
-    number changes no result.
+    The counts of at most ``frequent_words`` words are broadcast and all others are joined, so that number changes
+    no result.
     """
     definition = read_tokenizer(tokenizer)
     size = Tokenizer.from_str(definition).get_vocab_size() + 1

@@ -1,6 +1,8 @@
 """Subword ids of whole texts, from a file of the ``tokenizers`` library."""
 
 import os
+import re
+from array import array
 from collections.abc import Callable
 from itertools import chain
 from pathlib import Path
@@ -15,7 +17,8 @@ from pollbook.llm.blocks import Ragged, bounds_of, per_worker, split_words
 
 _DEFAULT_FILE = "word_bpe_49k.json"
 _WORDS_REMEMBERED = 2_000_000
-_WORDS_PER_CALL = 512
+_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([.,]?)")
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -29,7 +32,7 @@ class Encoder:
     """Gives the ids that the tokenizer gives, without special tokens.
 
     Where the tokenizer drops white space, a text's ids are those of its words in turn. Each distinct word is then
-    tokenized once and remembered, which is about ten times as fast. Other tokenizers get whole texts.
+    tokenized once and remembered, which is many times as fast. Other tokenizers get whole texts.
     """
 
     def __init__(self, definition: str):
@@ -38,22 +41,43 @@ class Encoder:
         self._tokenizer.no_padding()
         probe = " It 's  of the\t1 2\n\v. ,\f\rend "
         self._by_word = self._ids(probe) == list(chain.from_iterable(map(self._ids, probe.split())))
+        self._word_encoder = self._plain_word_encoder() or self._ids
         self._words = pa.array([], pa.string())
         self._word_ids = Ragged(np.empty(0, np.uint32), bounds_of([]))
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
+    def _plain_word_encoder(self) -> Callable[[str], list[int]] | None:
+        """A function that hands plain words straight to the tokenizer's model, if that gives the same ids.
+
+        Most of a tokenizer's time goes into normalising and splitting. For a run of Latin letters, these steps
+        usually come down to respelling each letter.
+        """
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        if normalizer is None or splitter is None or any(map(_PLAIN_WORD.fullmatch, added)):
+            return None
+        pieces = {ord(letter): splitter.pre_tokenize_str(normalizer.normalize_str(letter)) for letter in _LETTERS}
+        spelling = {letter: "".join(piece for piece, _ in found) for letter, found in pieces.items()}
+        tokenize, endings = self._tokenizer.model.tokenize, {ending: self._ids(ending) for ending in ("", ".", ",")}
+
+        def encode(word: str) -> list[int]:
+            if plain := _PLAIN_WORD.fullmatch(word):
+                return [token.id for token in tokenize(plain[1].translate(spelling))] + endings[plain[2]]
+            return self._ids(word)
+
+        probes = (word + ending for word in (_LETTERS[::2], _LETTERS[::-2], "theWord", *_LETTERS) for ending in endings)
+        return encode if all(encode(probe) == self._ids(probe) for probe in probes) else None
+
     def _remember(self, words: pa.Array) -> None:
-        ids, sizes = [self._word_ids.values], [self._word_ids.sizes]
-        spelled = words.to_numpy(zero_copy_only=False).tolist()
-        for start in range(0, len(spelled), _WORDS_PER_CALL):
-            some = spelled[start : start + _WORDS_PER_CALL]
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoded.ids, np.uint32))
-            sizes.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some)))
+        ids, ends = array("I"), array("q")
+        for word in words.to_numpy(zero_copy_only=False):
+            ids.fromlist(self._word_encoder(word))
+            ends.append(len(ids))
+        known_ids, known_bounds = self._word_ids
         self._words = pa.concat_arrays([self._words, words])
-        self._word_ids = Ragged(np.concatenate(ids), bounds_of(np.concatenate(sizes)))
+        self._word_ids = Ragged(np.append(known_ids, ids), np.append(known_bounds, np.add(ends, len(known_ids))))
 
     def _forget_newer_half(self) -> None:
         """Frequent words are met early, so the older half serves most of any text."""
@@ -73,12 +97,12 @@ class Encoder:
         self._remember(words.take(new))
         return places
 
-    def encode(self, texts: pa.Array, end_id: int) -> Ragged:
-        """The ids of each text, followed by ``end_id``."""
+    def encode(self, texts: pa.Array, end_id: int, split: tuple[pa.Array, Ragged] | None = None) -> Ragged:
+        """The ids of each text, followed by ``end_id``. A caller may hand in the result of ``split_words``."""
         if self._by_word:
-            words, uses = split_words(texts.cast(pa.string()))
-            places = Ragged(self._places(words)[uses.values], uses.bounds)
-            ids, bounds = places.expand(self._word_ids)
+            words, uses = split or split_words(texts)
+            places = Ragged(self._places(words.cast(pa.string())), np.arange(len(words) + 1))
+            ids, bounds = uses.expand(places.expand(self._word_ids))
         else:
             rows = [np.array(self._ids(text), np.uint32) for text in texts.to_pylist()]
             ids, bounds = np.concatenate(rows), bounds_of([len(row) for row in rows])

@@ -48,7 +48,7 @@ def test_the_encoder_gives_the_ids_of_the_tokenizer_even_when_it_forgets_words(f
     monkeypatch.setattr(subwords, "_WORDS_REMEMBERED", 100)
     definition = read_tokenizer(f"{environ['TOKENIZER_DIR']}/{file}")
     encoder, tokenizer, chance = Encoder(definition), Tokenizer.from_str(definition), random.Random(0)
-    bits = [*"aB1.' \t\n\v\x1c\x85  ́İΣ你\U0001f600", "'s", "the", "<|endoftext|>"]
+    bits = [*"aBéÜß1.,' \t\n\v\x1c\x85  ́İΣ你\U0001f600", "'s", "the", "<|endoftext|>"]
     for _ in range(5):
         texts = ["".join(chance.choices(bits, k=chance.randrange(30))) for _ in range(200)]
         ids = encoder.encode(pa.array(texts), end_id=7)

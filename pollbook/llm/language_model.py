@@ -8,6 +8,7 @@ share. Every training token is used, at any size of corpus.
 An add-one model of whole words is scored alongside, as a baseline that can be checked exactly.
 """
 
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -69,6 +70,14 @@ def _word_counts(texts: DataFrame) -> DataFrame:
     return materialize(counts.groupBy("word").agg(F.sum("count").alias("count")), "word-counts")
 
 
+def _most_frequent(counts: DataFrame, limit: int) -> pa.Table:
+    """At most ``limit`` words, by a threshold from the histogram of the counts, so that no task ranks them all."""
+    level = F.floor(8 * F.log2("count"))
+    sizes = sorted(counts.groupBy(level).count().collect(), reverse=True)
+    crowded = (lowest for (lowest, _), words in zip(sizes, accumulate(size for _, size in sizes)) if words > limit)
+    return counts.where(level > next(crowded, -1)).toArrow()
+
+
 def _encode(texts: DataFrame, definition: str, size: int, frequent: pa.Table) -> DataFrame:
     """Store each text as subword ``ids``, with the baseline's sum over its frequent words and a list of the others."""
     encoder = shared_encoder(texts.sparkSession, definition)
@@ -199,7 +208,7 @@ def score_documents(
     is_held_out = F.col("share") == _HELD_OUT
     with default_settings(documents.sparkSession, SMALL_BATCHES):
         counts = _word_counts(spread(texts.where(~is_held_out)))
-        frequent = counts.orderBy(F.desc("count")).limit(frequent_words).toArrow()
+        frequent = _most_frequent(counts, frequent_words)
         encoded = _encode(spread(texts), definition, size, frequent)
 
     ends = encoded.where(~is_held_out).count()

@@ -16,6 +16,7 @@ from pollbook.session import materialize
 # Counts further from the mean than this many standard deviations are rarer than the hash can resolve.
 _DEVIATIONS = 10
 _FRACTION_BITS = 53
+_COPIES_PER_LOT = 128
 
 
 def _unit_interval(hashed: Column) -> Column:
@@ -79,6 +80,20 @@ def _distributions(rates: DataFrame) -> DataFrame:
     )
 
 
+def _has_high_rate() -> Column:
+    return F.col("fewest") > 0
+
+
+def _exploded(counted: DataFrame, has_high_rates: bool) -> DataFrame:
+    """One row per ``copy``. Documents with very many are dealt out in lots, or one task would write them all."""
+    last = F.col("copies") - 1
+    lots = counted.withColumn("first", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(_COPIES_PER_LOT)))))
+    if has_high_rates:
+        tasks = shuffle_partitions(counted.sparkSession)
+        lots = lots.where(~_has_high_rate()).union(lots.where(_has_high_rate()).repartition(tasks, "draw", "first"))
+    return lots.withColumn("copy", F.explode(F.sequence("first", F.least(F.col("first") + _COPIES_PER_LOT - 1, last))))
+
+
 def replicate(documents: DataFrame, rates: DataFrame, seed: int = 0, numbered: bool = True) -> DataFrame:
     """Repeat each document a Poisson number of times, by the ``rate`` of its ``source``, and shuffle all copies.
 
@@ -93,12 +108,11 @@ def replicate(documents: DataFrame, rates: DataFrame, seed: int = 0, numbered: b
         F.struct("*").alias("row"), F.col("source").alias("origin"), F.xxhash64(F.lit(seed), row_key()).alias("draw")
     )
     copies = F.col("fewest") + F.size(F.filter("cumulative", lambda below: below <= _unit_interval(F.col("draw"))))
-    repeated = rows.join(distributions, F.col("origin").eqNullSafe(F.col("source"))).select(
-        "row", "draw", F.explode(F.when(copies > 0, F.sequence(F.lit(0), copies - 1))).alias("copy")
-    )
+    counted = rows.join(distributions, F.col("origin").eqNullSafe(F.col("source"))).withColumn("copies", copies)
+    repeated = _exploded(counted, has_high_rates=not distributions.where(_has_high_rate()).isEmpty())
     partitions = shuffle_partitions(documents.sparkSession)
     added = ["copy", "shuffle_key"] if numbered else []
-    carried = [F.col("row")[name].alias(name) for name in documents.columns if name not in added]
+    carried = [F.col("row")[name].alias(name) for name in documents.columns if name.lower() not in added]
     # The keys are uniform, so equal slices of their range give a global order without a sampling pass.
     return (
         repeated.select("row", "copy", F.xxhash64("draw", "copy").alias("shuffle_key"))

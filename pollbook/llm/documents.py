@@ -23,6 +23,12 @@ def keep_documents(documents: DataFrame, keys: DataFrame) -> DataFrame:
     return chosen.where(F.col("repeat") == 1).select("row.*")
 
 
+def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """At most ``size`` rows, chosen by the hash of a unique ``key``. Most others are gone before any are ranked."""
+    draw = F.pmod(F.xxhash64(key), F.lit(1 << 62)) / float(1 << 62)
+    return rows.where(draw * rows.count() <= 2 * size + 100).orderBy(draw).limit(size)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

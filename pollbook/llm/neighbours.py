@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pollbook.llm.blocks import Batches, Ragged, bounds_of
+from pollbook.llm.documents import bounded_sample
 from pollbook.llm.kd_tree import KdTree
 from pollbook.operators.grouping import top_per_group
 from pollbook.session import join_side, materialize
@@ -198,7 +199,7 @@ def nearest_neighbours(
     projection = np.random.default_rng(seed).standard_normal((length, projections))
     search = _Search(projection, chi_square_quantile(projections, confidence), k)
     depth = min(_depth(count, rows_per_cell), _depth(sample_size, _SAMPLES_PER_CELL))
-    sample = vectors.orderBy(F.xxhash64("vec_id")).limit(min(sample_size, 8 * _SAMPLES_PER_CELL << depth))
+    sample = bounded_sample(vectors, "vec_id", min(sample_size, 8 * _SAMPLES_PER_CELL << depth))
     top = KdTree(search.vectors(sample.toArrow())[1] if depth else projection, depth)
     members = materialize(_route(vectors, search, top, home=True), "cell-members")
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pollbook.llm.blocks import Batches, Ragged, blocks, per_worker, split_words
-from pollbook.llm.documents import whole_text
+from pollbook.llm.documents import bounded_sample, whole_text
 from pollbook.llm.lexicon import NO_MATCH, LexiconAutomaton, Term
 from pollbook.operators.grouping import top_per_group
 from pollbook.session import materialize
@@ -240,7 +240,7 @@ def train_toxicity(
     """
     known = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull())
     chosen = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
-    chosen = chosen.orderBy(F.xxhash64("doc_id")).limit(max_labels)
+    chosen = bounded_sample(chosen, "doc_id", max_labels)
     texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     examples = texts.groupBy(F.make_valid_utf8(whole_text()).alias("text")).agg(F.max("toxic").alias("toxic"))
     examples = materialize(examples, "labelled-texts")

@@ -17,7 +17,8 @@ def row_key() -> Column:
 
 def keep_documents(documents: DataFrame, keys: DataFrame) -> DataFrame:
     """One whole row of ``documents`` for each ``row_key`` in the single column of ``keys``."""
-    rows = documents.select(row_key().alias("key"), F.struct("*").alias("row"))
+    # Stored keys have nullable fields. Without the same type here, the window would shuffle the texts again.
+    rows = documents.select(row_key().cast(keys.schema[0].dataType).alias("key"), F.struct("*").alias("row"))
     repeat = F.row_number().over(Window.partitionBy("key").orderBy("key"))
     chosen = rows.join(keys.toDF("key"), "key", "left_semi").withColumn("repeat", repeat)
     return chosen.where(F.col("repeat") == 1).select("row.*")

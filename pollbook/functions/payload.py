@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 _ANY_OBJECT = "struct<unused: boolean>"
 _ANY_ARRAY = "array<boolean>"
 
-# Spark builds a variant recursively, so a deeper body could overflow the stack and fail its whole task.
-MAX_DEPTH = 1000
+# Spark copies and prints variants recursively, and overflows the stack at less than a thousand levels.
+VARIANT_DEPTH = 100
 
 _UNLIMITED = 2**31 - 1
+_BRACKET_OR_BETWEEN = r'[\[\]{}]|(?:"(?:[^"\\]++|\\.)*+"|[^"\[\]{}]++)++'
 
 
 def _end_mark() -> Column:
@@ -22,45 +23,58 @@ def _end_mark() -> Column:
     return F.md5(F.coalesce("body", F.lit("")))
 
 
-def _parse_enclosed(schema: str, depth: int) -> Column:
+def _parse_enclosed(text: Column | str, schema: str, depth: int) -> Column:
     """Spark's parser ignores text after the first value. Inside an array such text is a syntax error."""
     strict = {"allowSingleQuotes": False, "allowNonNumericNumbers": False}
     limits = {"maxStringLen": _UNLIMITED, "maxNumLen": _UNLIMITED, "maxNestingDepth": min(depth + 1, _UNLIMITED)}
-    enclosed = F.concat(F.lit("["), "body", F.lit(',{"end":"'), _end_mark(), F.lit('"}]'))
+    enclosed = F.concat(F.lit("["), text, F.lit(',{"end":"'), _end_mark(), F.lit('"}]'))
     return F.from_json(enclosed, schema, strict | limits)
 
 
 def is_json_object(max_depth: int = _UNLIMITED) -> Column:
     """Whether ``body`` is one complete JSON object, by default of any depth; never null."""
-    after_body = F.get(_parse_enclosed("array<struct<end: string>>", max_depth), 1)
+    after_body = F.get(_parse_enclosed("body", "array<struct<end: string>>", max_depth), 1)
     return F.when(F.col("body").rlike(r"\A\s*\{"), after_body["end"]).eqNullSafe(_end_mark())
 
 
-def top_level_text(key: str) -> Column:
-    """The text of a top-level key of ``body``, read without a limit on depth. Other values come as their JSON."""
-    limits = dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), _UNLIMITED)
-    return F.when(is_json_object(), F.from_json("body", f"{key} string", limits)[key])
+def _shallow_body() -> Column:
+    """A valid JSON ``body`` without the contents of its containers at ``VARIANT_DEPTH``."""
+
+    def step(state: Column, token: Column) -> Column:
+        opens, closes = token.isin("[", "{").cast("int"), token.isin("]", "}").cast("int")
+        is_edge = (opens + closes > 0) & (state.depth + opens == VARIANT_DEPTH)
+        cuts = F.when(is_edge, F.array_append(state.cuts, state.at + opens)).otherwise(state.cuts)
+        at = state.at + F.octet_length(token)
+        return F.struct((state.depth + opens - closes).alias("depth"), at.alias("at"), cuts.alias("cuts"))
+
+    def kept(state: Column) -> Column:
+        def part(start: Column, index: Column) -> Column:
+            length = F.coalesce(F.get(state.cuts, index + 1), state.at) - start
+            return F.when(index % 2 == 0, F.substring(F.col("body").cast("binary"), start + 1, length).cast("string"))
+
+        return F.array_join(F.transform(state.cuts, part), "")
+
+    start = F.struct(F.lit(0), F.lit(0), F.lit([0])).cast("struct<depth: int, at: int, cuts: array<int>>")
+    return F.aggregate(F.regexp_extract_all("body", F.lit(_BRACKET_OR_BETWEEN), 0), start, step, kept)
 
 
 def with_payload(captures: DataFrame, schema: str, path: str = "") -> DataFrame:
     """Add ``payload``: the value at the dotted ``path`` of each ``body``, read as ``schema``.
 
-    It is null unless the body is one complete JSON value, nested at most ``MAX_DEPTH`` deep, and has that shape
-    there. Of a key given twice the last counts, which Spark allows only through a session setting.
+    It is null unless the body is one complete JSON value and has that shape there. Containers ``VARIANT_DEPTH``
+    levels down come empty. Of a key given twice the last counts, which Spark allows only through a session setting.
     """
     captures.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     complete = as_text(F.try_variant_get("_enclosed", "$[1].end", "variant")) == _end_mark()
     value = F.try_variant_get("_enclosed", f"$[0].{path}" if path else "$[0]", schema)
-    return (
-        captures.withColumn("_enclosed", _parse_enclosed("variant", MAX_DEPTH))
-        .withColumn("payload", F.when(complete, value))
-        .drop("_enclosed")
-    )
+    texts = ("body", F.when(is_json_object(), _shallow_body()))
+    enclosed = F.coalesce(*(_parse_enclosed(text, "variant", VARIANT_DEPTH) for text in texts))
+    return captures.withColumn("_enclosed", enclosed).withColumn("payload", F.when(complete, value)).drop("_enclosed")
 
 
 def unreadable_body() -> dict[str, Column]:
-    """The reasons for which an object's ``payload`` can be null: valid JSON that no variant holds, or anything else."""
-    return {"beyond_json_limits": F.isnull("payload") & is_json_object(), "not_json": F.isnull("payload")}
+    """The reasons for which an object's ``payload`` can be null: it is too large for a variant, or not JSON."""
+    return {"too_large": F.isnull("payload") & is_json_object(), "not_json": F.isnull("payload")}
 
 
 def _sql_type(value: Column) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pollbook.functions.clock import parse_offset_time
-from pollbook.functions.payload import as_boolean, as_text, is_null_or, top_level_text, unreadable_body, with_payload
+from pollbook.functions.payload import as_boolean, as_text, is_null_or, unreadable_body, with_payload
 from pollbook.sources.captures import finish_parse, http_ok, of_endpoint, once_each
 
 # The service's code for success, and the message ("unknown error") for a failure that it does not explain.
@@ -15,13 +15,9 @@ _ENVELOPE = "code: variant, msg: variant"
 _INSTANCE = "uuid: variant, status: variant, stopped_at: struct<`Time`: variant, Valid: variant>"
 
 
-def _envelope_text(key: str) -> Column:
-    return F.when(F.isnull("payload"), top_level_text(key)).otherwise(as_text(F.col("payload")[key]))
-
-
 def _with_verdict(captures: DataFrame, fields: str) -> DataFrame:
-    passed = http_ok() & _envelope_text("code").eqNullSafe(SUCCESS_CODE)
-    message = F.coalesce(_envelope_text("msg"), F.lit(UNKNOWN_ERROR))
+    passed = http_ok() & as_text(F.col("payload.code")).eqNullSafe(SUCCESS_CODE)
+    message = F.coalesce(as_text(F.col("payload.msg")), F.lit(UNKNOWN_ERROR))
     return (
         with_payload(captures, f"struct<{fields}>")
         .withColumn("passed", passed)

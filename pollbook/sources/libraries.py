@@ -8,7 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pollbook import schemas
-from pollbook.functions.payload import has_value, is_json_object, json_type, of_type, unreadable_body, with_payload
+from pollbook.functions.payload import (
+    VARIANT_DEPTH,
+    has_value,
+    is_json_object,
+    json_type,
+    of_type,
+    unreadable_body,
+    with_payload,
+)
 from pollbook.session import spread
 from pollbook.sources.captures import finish_parse, of_endpoint, once_each
 from pollbook.sources.raw_json import raw_objects
@@ -27,7 +35,6 @@ _GAME_KEYS = {
 _GAME = ", ".join(f"{key}: variant" for key, _ in _GAME_KEYS.values())
 _OWNED = f"struct<response: struct<games: array<struct<{_GAME}>>>>"
 
-_PRINTABLE_DEPTH = 100
 _EXTREME_NUMBER = r"[0-9](?:[eE][-+]?[0-9]{3}|[0-9]{38})[0-9.]*+\s*+[]},eE]"
 
 
@@ -95,7 +102,7 @@ def flatten_recent_games(captures: DataFrame, path: str = "response.games") -> D
 
     # Here the bodies are smaller than the rows they become, so repeats are dropped first.
     recent = spread(once_each(captures.where(F.col("endpoint") == "recent")))
-    is_awkward = (F.col("body").rlike(_EXTREME_NUMBER) | ~is_json_object(_PRINTABLE_DEPTH)) & is_json_object()
+    is_awkward = (F.col("body").rlike(_EXTREME_NUMBER) | ~is_json_object(VARIANT_DEPTH)) & is_json_object()
     value, kind = F.col("value"), F.col("field_type")
     printed = _fields(with_payload(recent.where(~is_awkward), "array<map<string, variant>>", path))
     written = _fields(recent.where(is_awkward).withColumn("payload", as_written("body")))

@@ -337,7 +337,14 @@ def test_a_body_cannot_fake_its_end_and_depth_does_not_hide_an_envelope(spark, t
     assert [row[3:] for row in rows_of(checked)] == [(False, UNKNOWN_ERROR)] * 2 + [(True, None), (False, "later")]
     lists = parse_instance_lists(table(spark, "fleet_captures", rows))
     reasons = [reason for _, reason in rows_of(lists, "capture_id", "reject_reason")]
-    assert reasons == ["not_json"] * 2 + ["beyond_json_limits"] * 2
+    assert reasons == ["not_json"] * 2 + ["no_instance_list", "service_error"]
+
+
+def test_deep_values_beside_the_wanted_ones_change_nothing(spark, tmp_path):
+    deep = '{"é]\\"}":[' * 3000 + "]}" * 3000
+    body = readme(1, "a/b", "text")["body"].replace("{", f'{{"before": {deep}, ', 1)[:-1] + f', "after": [{deep}]}}'
+    folder = land(tmp_path, repo_captures=[with_body(readme(1, "a/b", ""), body)])
+    assert rows_of(queries.decode_documents(spark, folder), "readme") == [("text",)]
 
 
 def test_a_huge_character_code_spoils_only_its_own_character(spark, tmp_path):

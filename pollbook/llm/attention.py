@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from pollbook.llm.blocks import Ragged, bounds_of, counting
 
@@ -36,10 +37,10 @@ class Shape:
 
 
 class Windows(NamedTuple):
-    """A batch of windows: the text that each is from, its places among all tokens, and those that it scores."""
+    """A batch of windows: the text that each is from, where it starts among all tokens, and the places it scores."""
 
     texts: np.ndarray
-    places: np.ndarray
+    starts: np.ndarray
     scored: np.ndarray
 
 
@@ -48,15 +49,21 @@ def windows(texts: Ragged, context: int, stride: int, shuffle: np.random.Generat
 
     Places beyond the end of a text are never scored, and the causal mask hides them from those that are.
     """
-    overlap, steps = context - stride, np.arange(context)
+    overlap, first_places = context - stride, np.tri(context + 1, context, -1, bool)
     numbers = counting(np.maximum(-((overlap - texts.sizes) // stride), 1))
-    owners = numbers.owners
-    order = shuffle.permutation(len(owners)) if shuffle else np.arange(len(owners))
-    for batch in np.array_split(order, min(-(-len(order) * context // _TOKENS_PER_BATCH), len(order))):
-        owner, number = owners[batch], numbers.values[batch, None]
-        places = texts.bounds[owner, None] + number * stride + steps
-        last = texts.bounds[owner + 1, None] - 1
-        yield Windows(owner, np.minimum(places, last), (places <= last) & ((number == 0) | (steps >= overlap)))
+    order = shuffle.permutation(len(numbers.values)) if shuffle else slice(None)
+    owners, number = numbers.owners[order], numbers.values[order]
+    starts = texts.bounds[owners] + number * stride
+    in_text = first_places.take(np.minimum(texts.bounds[owners + 1] - starts, context), axis=0)
+    scored = in_text & ~first_places.take(overlap * (number > 0), axis=0)
+    size = max(_TOKENS_PER_BATCH // context, 1)
+    for first in range(0, len(starts), size):
+        yield Windows(*(part[first : first + size] for part in (owners, starts, scored)))
+
+
+def by_start(values: np.ndarray, context: int) -> np.ndarray:
+    """A view whose row ``i`` is the window that starts at place ``i``."""
+    return sliding_window_view(np.pad(values, (0, context)), context)
 
 
 class Network:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from pollbook.llm.attention import Adam, Network, Shape, windows
+from pollbook.llm.attention import Adam, Network, Shape, by_start, windows
 from pollbook.llm.blocks import SMALL_BATCHES, Batches, Ragged, blocks, bounds_of, from_binary, split_words
 from pollbook.llm.documents import row_key, whole_text
 from pollbook.llm.subwords import read_tokenizer, shared_encoder
@@ -39,9 +39,10 @@ class Alphabet(NamedTuple):
     kind: np.ndarray
     within: np.ndarray
 
-    def examples(self, ids: Ragged) -> tuple[np.ndarray, np.ndarray]:
-        """The input and target of every place. Each text ends in the same id, which so also begins the next."""
-        return np.roll(self.embedding[ids.values], 1), self.kind[ids.values]
+    def examples(self, ids: Ragged, context: int) -> tuple[np.ndarray, np.ndarray]:
+        """The inputs and targets of windows, by start. Each text ends in the same id, which also begins the next."""
+        inputs, targets = np.roll(self.embedding.take(ids.values), 1), self.kind.take(ids.values)
+        return by_start(inputs, context), by_start(targets, context)
 
 
 def build_alphabet(counts: np.ndarray, shape: Shape) -> tuple[Alphabet, np.ndarray]:
@@ -85,7 +86,7 @@ def _encode(texts: DataFrame, definition: str, size: int, frequent: pa.Table) ->
 
     def encode(batches: Batches) -> Batches:
         logs = np.append(np.log10(shared.value["count"].to_numpy() + 1), 0)
-        for block in blocks(batches, "text", _TEXT_BYTES_PER_BLOCK):
+        for block in blocks(batches, "text"):
             lowered = pc.ascii_lower(block["text"])
             words, uses = split_words(lowered)
             gains = logs[pc.index_in(words, shared.value["word"]).fill_null(-1).to_numpy()][uses.values]
@@ -135,10 +136,10 @@ def _train_on(share: DataFrame, alphabet: Alphabet, shape: Shape, weights: np.nd
         optimiser = Adam(network.weights, rate)
         for block in blocks(batches, "ids", _ID_BYTES_PER_BLOCK):
             ids = from_binary(block["ids"], _id_type(len(alphabet.kind)))
-            inputs, targets = alphabet.examples(ids)
-            for _, places, scored in windows(ids, shape.context, shape.context, shuffle):
-                optimiser.step(network.gradient(inputs[places], targets[places], scored))
-            tokens += len(inputs)
+            inputs, targets = alphabet.examples(ids, shape.context)
+            for _, starts, scored in windows(ids, shape.context, shape.context, shuffle):
+                optimiser.step(network.gradient(inputs[starts], targets[starts], scored))
+            tokens += len(ids.values)
         if tokens:
             yield _vector_row(np.append(network.weights, 1.0) * tokens)
 
@@ -164,11 +165,11 @@ def _score(encoded: DataFrame, alphabet: Alphabet, shape: Shape, weights: np.nda
         network = Network(shape, weights)
         for block in blocks(batches, "ids", _ID_BYTES_PER_BLOCK):
             ids = from_binary(block["ids"], _id_type(len(alphabet.kind)))
-            inputs, targets = alphabet.examples(ids)
-            sums = np.add.reduceat(alphabet.within[ids.values], ids.bounds[:-1])
-            for texts, places, scored in windows(ids, shape.context, shape.stride):
-                logs = network.log_probabilities(inputs[places], targets[places])
-                np.add.at(sums, texts, logs.sum(axis=1, dtype=float, where=scored))
+            inputs, targets = alphabet.examples(ids, shape.context)
+            sums = np.add.reduceat(alphabet.within.take(ids.values), ids.bounds[:-1])
+            for texts, starts, scored in windows(ids, shape.context, shape.stride):
+                logs = network.log_probabilities(inputs[starts], targets[starts])
+                np.add.at(sums, texts, (logs * scored) @ np.ones(shape.context))
             scores = block.drop_columns("ids").append_column("score", pa.array(sums / np.log(10)))
             yield scores.append_column("n_subwords", pa.array(ids.sizes))
 

@@ -69,8 +69,8 @@ def test_the_probabilities_of_all_subwords_add_up_to_one(network):
 @pytest.mark.parametrize(("context", "stride"), [(5, 3), (4, 4), (6, 1)])
 def test_windows_score_each_token_once_with_its_overlap_as_context(context, stride):
     texts = counting(np.array([*range(1, 14), 5000]))
-    batches = list(windows(texts, context, stride))
-    assert sorted(np.concatenate([batch.places[batch.scored] for batch in batches])) == list(range(len(texts.values)))
+    places = [(starts[:, None] + np.arange(context))[scored] for _, starts, scored in windows(texts, context, stride)]
+    assert sorted(np.concatenate(places)) == list(range(len(texts.values)))
 
 
 def test_odd_rows_match_the_baseline_however_few_words_are_broadcast(spark):

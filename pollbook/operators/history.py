@@ -90,15 +90,17 @@ class History:
         order: Sequence[str],
         first_by: str | None = None,
         sized_by: DataFrame | None = None,
+        at_most: int | None = None,
     ) -> Self:
         """Prepare ``rows``. Rows of a key may tie in ``order`` only with ``first_by``; the lowest then counts.
 
-        ``sized_by`` may name a table that is cheaper to count and has about as many rows per key.
+        ``sized_by`` may name a table that is cheaper to count and has about as many rows per key. A caller
+        who knows that no key has more than ``at_most`` rows may save the count altogether.
         """
         spark = rows.sparkSession
         limit = int(spark.conf.get(ROWS_PER_TASK_SETTING, str(_DEFAULT_ROWS_PER_TASK)))
         long_keys = (rows if sized_by is None else sized_by).groupBy(*keys).count().where(F.col("count") > limit)
-        long_rows = long_keys.agg(F.sum("count")).first()[0]
+        long_rows = 0 if at_most is not None and at_most <= limit else long_keys.agg(F.sum("count")).first()[0]
         whole, cut = rows, None
         if long_rows:
             long_keys = materialize(long_keys.select(F.struct(*keys).alias("_long")), "long-keys")

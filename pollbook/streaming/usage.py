@@ -57,11 +57,12 @@ def _sum_balances(rows: DataFrame) -> DataFrame:
     return sums.select("*", _bucket())
 
 
-def _in_order_of_arrival(arrivals: DataFrame, balances: DataFrame) -> History:
+def _in_order_of_arrival(arrivals: DataFrame, balances: DataFrame, at_most: int) -> History:
     """A balance enters its game's history as a first reading, so the rule is exactly that of the batch backfill."""
     # A balance has no arrival time, and null sorts first.
     rows = arrivals.unionByName(balances.withColumnsRenamed(counters.COUNTERS), allowMissingColumns=True)
-    history = History.of(rows, GAME_KEY, ["landed_at", "captured_at"], first_by="pos", sized_by=arrivals)
+    order = ["landed_at", "captured_at"]
+    history = History.of(rows, GAME_KEY, order, first_by="pos", sized_by=arrivals, at_most=at_most)
     return history.add(_newest=highest("captured_at", BEFORE))
 
 
@@ -97,9 +98,9 @@ class DeltaStream(Stream):
         try:
             # On a replay the balances may already include this batch, so its stored bookings must stand.
             if run not in self._runs():
-                buckets = batch.agg(F.collect_set(_bucket())).first()[0]
-                balances = self._balances.read(batch.select(GAME_KEY).distinct(), F.col("bucket").isin(buckets))
-                self._book(batch, _in_order_of_arrival(batch, balances), run)
+                sizes = dict(batch.groupBy(_bucket()).count().collect())
+                balances = self._balances.read(batch.select(GAME_KEY).distinct(), F.col("bucket").isin(*sizes))
+                self._book(batch, _in_order_of_arrival(batch, balances, max(sizes.values(), default=0)), run)
             polled = batch.select(*GAME_KEY, "captured_at")
             changes = self._bookings([run]).unionByName(polled, allowMissingColumns=True)
             self._balances.upsert(_sum_balances(changes), batch_id)

@@ -1,27 +1,21 @@
 """Models of what repositories say about themselves: their programming language and their themes."""
 
 from datetime import date
-from functools import partial
 from math import sqrt
 
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from pollbook.functions.clock import week_start
 from pollbook.functions.text import is_blank, name_key
+from pollbook.models.topics import bucket_of, bucket_weights, fit_topics, infer_mixtures
 from pollbook.operators.grouping import top_per_group
 from pollbook.schemas import INT, TEXT, columns
-from pollbook.session import join_side, materialize, side_by_side, spread
+from pollbook.session import join_side, materialize, spread
 from pollbook.sources.tables import empty_table
 
 _SIGNIFICANT_DEVIATIONS = 4
-_TOPIC_BUCKETS = 1 << 15
-_TOPIC_PASSES = 20
-_TRIALS, _TRIAL_PASSES = 4, 2
 _MIXTURES = columns(name_key=TEXT, topic=INT, weight=DoubleType(), top_terms=TEXT)
 
 
@@ -120,30 +114,12 @@ def _theme_words(entities: DataFrame) -> DataFrame:
     return materialize(kept.select(uses.columns), "theme-words")
 
 
-def _fit_topics(counts: DataFrame, topics: int) -> LDAModel:
-    """Train from the most promising of several random starts. A poor one puts two themes into one topic for good."""
-
-    def fit(seed: int, passes: int) -> LDAModel:
-        # Neither the random start nor the prior of the many empty buckets may outweigh the words of a small corpus.
-        lda = LDA(k=topics, maxIter=passes, subsamplingRate=1.0, learningOffset=1e-6, topicConcentration=0.001)
-        return lda.setSeed(seed).fit(counts)
-
-    def promise(seed: int) -> tuple[float, int]:
-        return fit(seed, _TRIAL_PASSES).logLikelihood(counts), seed
-
-    _, best = max(side_by_side(counts.sparkSession, *(partial(promise, seed) for seed in range(_TRIALS))))
-    return fit(best, _TOPIC_PASSES)
-
-
-def _top_terms(model: LDAModel, uses: DataFrame, terms: int) -> DataFrame:
+def _top_terms(weights: DataFrame, uses: DataFrame, terms: int) -> DataFrame:
     """Each topic's ``top_terms``. Words that share a bucket divide its weight by their counts."""
-    # This is the bucket that HashingTF gives to a long.
-    bucket = F.pmod(F.hash(F.xxhash64("word")), _TOPIC_BUCKETS).alias("termIndices")
-    share = F.col("count") / F.sum("count").over(Window.partitionBy("termIndices"))
-    words = uses.groupBy("word", bucket).agg(F.sum("count").alias("count")).withColumn("share", share)
-    buckets = model.describeTopics(_TOPIC_BUCKETS).select("topic", F.inline(F.arrays_zip("termIndices", "termWeights")))
-    order = [(F.col("termWeights") * F.col("share")).desc(), "word"]
-    best = top_per_group(words.join(buckets, "termIndices"), ["topic"], order, terms)
+    share = F.col("count") / F.sum("count").over(Window.partitionBy("bucket"))
+    words = uses.groupBy("word", "bucket").agg(F.sum("count").alias("count")).withColumn("share", share)
+    order = [(F.col("weight") * F.col("share")).desc(), "word"]
+    best = top_per_group(words.join(weights, "bucket"), ["topic"], order, terms)
     in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
     return best.groupBy("topic").agg(F.array_join(in_order, " ").alias("top_terms"))
 
@@ -153,18 +129,21 @@ def _topic_mixtures(entities: DataFrame, topics: int, terms: int) -> DataFrame:
 
     Every word is hashed into the features, and every pass of the training reads the whole corpus.
     """
-    uses = _theme_words(entities)
+    uses = _theme_words(entities).withColumn("bucket", bucket_of("word"))
     if uses.isEmpty():
         return empty_table(entities.sparkSession, _MIXTURES)
-    hashes = F.flatten(F.collect_list(F.array_repeat(F.xxhash64("word"), F.col("count").cast("int"))))
-    documents = spread(materialize(uses.groupBy("name_key").agg(hashes.alias("words")), "theme-documents"))
-    counts = HashingTF(inputCol="words", outputCol="features", numFeatures=_TOPIC_BUCKETS).transform(documents)
-    model = _fit_topics(counts, topics)
-    top_terms = [listed for _, listed in sorted(_top_terms(model, uses, terms).collect())]
-    # The outer form keeps Spark from deriving a filter that would infer each mixture again.
-    weights = F.posexplode_outer(vector_to_array("topicDistribution")).alias("topic", "weight")
-    mixtures = model.transform(counts).select("name_key", weights)
-    return mixtures.withColumn("top_terms", F.lit(top_terms)[F.col("topic")])
+    documents = (
+        uses.groupBy("name_key", "bucket")
+        .agg(F.sum("count").alias("count"))
+        .groupBy("name_key")
+        .agg(F.sort_array(F.collect_list(F.struct("bucket", "count"))).alias("words"))
+        .select("name_key", F.col("words.bucket").alias("buckets"), F.col("words.count").alias("counts"))
+    )
+    documents = materialize(spread(documents), "theme-documents")
+    model = fit_topics(documents, topics)
+    listed = sorted(_top_terms(bucket_weights(entities.sparkSession, model), uses, terms).collect())
+    top_terms = F.lit([row.top_terms for row in listed])[F.col("topic")]
+    return infer_mixtures(documents, model).withColumn("top_terms", top_terms)
 
 
 def weekly_topics(entities: DataFrame, rankings: DataFrame, topics: int, terms: int) -> DataFrame:

@@ -10,7 +10,7 @@ from pollbook.llm.mixing import mix_sources
 from pollbook.llm.queries import packing_report, read_corpus_table, toxicity_model
 from pollbook.llm.simhash import drop_near_copies
 from pollbook.llm.toxicity import drop_toxic
-from pollbook.session import materialize
+from pollbook.session import intermediate_tables, new_folder
 
 
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,8 +48,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``. Each result is stored in the shared folder and read back."""
+    """Apply all stages to the folder's ``documents``. Each result is stored in the shared folder and read back.
+
+    A stage's intermediate tables are freed as soon as its result is stored.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        path = new_folder(spark, name)
+        with intermediate_tables(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs

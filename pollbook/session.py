@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -25,6 +26,9 @@ RECOMMENDED_SETTINGS = {
 
 _BYTES_TO_OCCUPY_A_CORE = 32 << 20
 
+# The folders that `materialize` has made within the innermost `intermediate_tables` block.
+_made_in_block: ContextVar[list[str]] = ContextVar("made_in_block")
+
 
 def build_session(app_name: str = "pollbook") -> SparkSession:
     """A session with the recommended settings. The master and its sizing come from ``spark-submit``."""
@@ -72,17 +76,35 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     Returns their results in order. If one fails, its error is raised once all of them have ended.
     """
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
 
 
 def materialize(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back: a cut in the lineage that no executor holds."""
     path = new_folder(rows.sparkSession, purpose)
-    rows.write.partitionBy(*partition_by).parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path, mode="errorifexists")
+    _made_in_block.get([]).append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def intermediate_tables(spark: SparkSession) -> Iterator[None]:
+    """Free the tables that the block itself has made with ``materialize``, once it ends.
+
+    The block must write whatever is to last elsewhere. Tables made before it, or by other threads than those of
+    its own ``side_by_side`` steps, are left alone.
+    """
+    made: list[str] = []
+    outer = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(outer)
+        for path in map(getattr(spark._jvm, "org.apache.hadoop.fs.Path"), made):
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 

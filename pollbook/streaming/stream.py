@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from pollbook.folders import Folder
 from pollbook.jobs.workspace import Workspace
-from pollbook.session import default_settings, is_local
+from pollbook.session import default_settings, intermediate_tables, is_local
 from pollbook.sinks.commits import Journal
 from pollbook.sinks.quarantine import split_rejects
 from pollbook.sinks.upserts import UpsertTable
@@ -81,7 +81,11 @@ class Stream(ABC):
         writer = self.transform(**streams).writeStream.outputMode(self.output_mode).trigger(**trigger)
         checkpoint = self._path("checkpoint")
         with _STARTING, default_settings(spark, _state_settings(spark, checkpoint)):
-            return writer.foreachBatch(self.write_batch).start(checkpointLocation=checkpoint)
+            return writer.foreachBatch(self._run_batch).start(checkpointLocation=checkpoint)
+
+    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with intermediate_tables(self.space.spark):
+            self.write_batch(batch, batch_id)
 
     def _path(self, table: str) -> str:
         return self.space.path(f"streams/{self.name}/{table}")

@@ -7,11 +7,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from pollbook import schemas
+from pollbook.folders import Folder
 from pollbook.jobs import usage
 from pollbook.plans.common import duckdb_sql
 from pollbook.plans.players.queries import playtime_rollup
 from pollbook.plans.rankings.queries import daily_digest
 from pollbook.plans.streams.queries import stream_continue_entities, stream_continue_ledger, stream_rankings
+from pollbook.session import new_folder
 from pollbook.streaming.health import HealthStream
 from pollbook.streaming.idle import IdleTargetStream
 from pollbook.streaming.replay import replay
@@ -43,7 +45,10 @@ from tests.test_usage_jobs import assert_books
 
 
 def run_with_a_failure(spark, tmp_path, kind, table, first, second, **stored):
-    """Deliver two batches. The first is written, fails before Spark notes that, and is replayed."""
+    """Deliver two batches. The first is written, fails before Spark notes that, and is replayed.
+
+    No batch may leave an intermediate table behind.
+    """
 
     class Failing(kind):
         def write_batch(self, batch, batch_id):
@@ -51,11 +56,14 @@ def run_with_a_failure(spark, tmp_path, kind, table, first, second, **stored):
             raise InterruptedError("stopped on purpose")
 
     space = workspace(spark, tmp_path, **{name: [] for name in kind.inputs} | {table: first}, **stored)
+    scratch = Folder(spark, new_folder(spark, "any").rpartition("/")[0])
+    earlier = set(scratch.children())
     with pytest.raises(StreamingQueryException, match="stopped on purpose"):
         Failing(space).start().awaitTermination()
     kind(space).start().awaitTermination()
     land(tmp_path / "inputs", **{table: second})
     kind(space).start().awaitTermination()
+    assert set(scratch.children()) == earlier
     return kind(space)
 
 

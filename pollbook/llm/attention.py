@@ -13,7 +13,7 @@ from pollbook.llm.blocks import Ragged, bounds_of, counting
 _MAX_AFFINITY = 40.0
 # Powers of 2 are faster to compute than powers of e.
 _BITS_PER_NAT = 1 / math.log(2)
-# Few enough for a batch to stay in the cache, and for the small-matrix routines of the linear algebra library.
+# Few enough for a batch to stay in the cache.
 _TOKENS_PER_BATCH = 3584
 
 
@@ -48,10 +48,11 @@ def windows(texts: Ragged, context: int, stride: int, shuffle: np.random.Generat
     """Windows that score each token once. After a text's first window, the overlap serves as context only.
 
     Places beyond the end of a text are never scored, and the causal mask hides them from those that are.
+    Unless they are shuffled, the first windows of all texts come before the others.
     """
     overlap, first_places = context - stride, np.tri(context + 1, context, -1, bool)
     numbers = counting(np.maximum(-((overlap - texts.sizes) // stride), 1))
-    order = shuffle.permutation(len(numbers.values)) if shuffle else slice(None)
+    order = shuffle.permutation(len(numbers.values)) if shuffle else np.argsort(numbers.values > 0, kind="stable")
     owners, number = numbers.owners[order], numbers.values[order]
     starts = texts.bounds[owners] + number * stride
     in_text = first_places.take(np.minimum(texts.bounds[owners + 1] - starts, context), axis=0)
@@ -94,67 +95,82 @@ class Network:
         self._value[:] = 2 * np.linalg.qr(self._value).Q
         self._output /= 4
 
-    def _forward(self, inputs: np.ndarray) -> tuple[np.ndarray, tuple]:
-        """The odds without the bias, by class and place, and what the gradient needs of the way there."""
+    def _forward(self, inputs: np.ndarray, first: int = 0) -> tuple[np.ndarray, tuple]:
+        """The odds of each class from place ``first`` on, without the bias, and what the gradient needs of the way."""
         embedded = self._tokens.take(inputs, axis=0)
         embedded += self._positions
-        query = _times(embedded, self._query * (self._scale * _BITS_PER_NAT))
+        asking = np.ascontiguousarray(embedded[:, first:])
+        query = _times(asking, self._query * (self._scale * _BITS_PER_NAT))
         attention = query @ _transposed(embedded).copy()
         np.exp2(attention.clip(-_MAX_AFFINITY, _MAX_AFFINITY, out=attention), out=attention)
-        attention *= self._mask
+        attention *= self._mask[first:]
         attention /= _times(attention, self._ones)
         attended = attention @ embedded
         hidden = _times(attended, self._value)
-        hidden += embedded
-        hidden = np.tanh(hidden, out=hidden).reshape(inputs.size, -1)
-        odds = (self._output * _BITS_PER_NAT) @ hidden.T
+        hidden += asking
+        odds = _times(np.tanh(hidden, out=hidden), self._output.T.copy() * _BITS_PER_NAT)
         return np.exp2(odds, out=odds), (embedded, query, attention, attended, hidden)
 
     def log_probabilities(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """The natural logarithm of each target's probability, given the inputs of its window up to its place."""
-        odds, _ = self._forward(inputs)
-        shares = odds.take(_cells(targets)) / (np.exp(self.bias) @ odds)
-        return np.log(shares).reshape(inputs.shape) + self.bias.take(targets)
+        """The natural logarithm of each target's probability, given the inputs of its window up to its place.
+
+        The targets are those of the last places of each window. Earlier places serve as context only.
+        """
+        odds, _ = self._forward(inputs, inputs.shape[1] - targets.shape[1])
+        odds = odds.reshape(targets.size, -1)
+        shares = odds.take(_cells(odds, targets)) / (odds @ np.exp(self.bias))
+        return np.log(shares).reshape(targets.shape) + self.bias.take(targets)
 
     def gradient(self, inputs: np.ndarray, targets: np.ndarray, scored: np.ndarray) -> np.ndarray:
         """The gradient of minus the sum of the ``scored`` log probabilities."""
         d_odds, (embedded, query, attention, attended, hidden) = self._forward(inputs)
-        d_odds *= scored.ravel() / (np.exp(self.bias) @ d_odds)
-        d_odds *= np.exp(self.bias)[:, None]
-        d_odds.ravel()[_cells(targets)] -= scored.ravel()
-        d_output = d_odds @ hidden
-        d_embedded = (d_odds.T @ self._output).reshape(embedded.shape)
-        d_embedded *= np.subtract(1, np.square(hidden, out=hidden), out=hidden).reshape(embedded.shape)
+        # The odds of the bias multiply the small matrices, which saves a pass over all places.
+        by_place, prior = d_odds.reshape(targets.size, -1), np.exp(self.bias)
+        totals = by_place @ prior
+        by_place.ravel()[_cells(by_place, targets)] -= totals / prior.take(targets.ravel())
+        shares = scored.ravel() / totals
+        d_bias = prior * (shares @ by_place)
+        by_place *= shares[:, None]
+        d_output = prior[:, None] * _summed_outer(d_odds, hidden)
+        d_embedded = _times(d_odds, prior[:, None] * self._output)
+        d_embedded *= np.subtract(1, np.square(hidden, out=hidden), out=hidden)
         d_value = _summed_outer(attended, d_embedded)
-        d_attended = _times(d_embedded, self._value.T.copy())
+        # Arrays that are no longer needed take the next results, so that the batch stays in the cache.
+        d_attended = _times(d_embedded, self._value.T.copy(), out=attended)
+        d_embedded += np.matmul(_transposed(attention), d_attended, out=hidden)
         d_affinity = d_attended @ _transposed(embedded).copy()
-        d_affinity -= _times(d_affinity * attention, self._ones)
         d_affinity *= attention
-        d_query = d_affinity @ embedded
-        d_embedded += _transposed(attention) @ d_attended
-        d_embedded += _transposed(d_affinity) @ np.divide(query, _BITS_PER_NAT, out=query)
-        d_embedded += _times(d_query, self._query.T.copy() * self._scale)
+        d_affinity -= np.multiply(_times(d_affinity, self._ones), attention, out=attention)
+        d_query = np.matmul(d_affinity, embedded, out=d_attended)
+        query *= 1 / _BITS_PER_NAT
+        d_embedded += np.matmul(_transposed(d_affinity), query, out=hidden)
+        d_embedded += _times(d_query, self._query.T.copy() * self._scale, out=hidden)
         d_tokens = np.zeros(self._tokens.size, d_embedded.dtype)
         np.add.at(d_tokens, self._token_cells.take(inputs, axis=0).ravel(), d_embedded.ravel())
         parts = [d_tokens, d_embedded.sum(axis=0), _summed_outer(embedded, d_query) * self._scale, d_value, d_output]
-        return np.concatenate([*parts, d_odds.sum(axis=1)], axis=None)
+        return np.concatenate([*parts, d_bias], axis=None)
 
 
-def _cells(targets: np.ndarray) -> np.ndarray:
-    return targets.ravel() * targets.size + np.arange(targets.size)
+def _cells(by_place: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    return np.arange(0, by_place.size, by_place.shape[1]) + targets.ravel()
 
 
 def _transposed(matrices: np.ndarray) -> np.ndarray:
     return matrices.transpose(0, 2, 1)
 
 
-def _times(vectors: np.ndarray, matrix: np.ndarray) -> np.ndarray:
-    """Multiply the vectors of all windows by a square matrix, in one call of the linear algebra library."""
-    return (vectors.reshape(-1, len(matrix)) @ matrix).reshape(vectors.shape)
+def _in_chunks(vectors: np.ndarray) -> np.ndarray:
+    """The vectors of all windows as a few matrices, each small enough to be multiplied without being repacked."""
+    return vectors.reshape(vectors.shape[1], -1, vectors.shape[2])
+
+
+def _times(vectors: np.ndarray, matrix: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
+    product = np.matmul(_in_chunks(vectors), matrix, out=None if out is None else _in_chunks(out))
+    return product.reshape(*vectors.shape[:2], -1)
 
 
 def _summed_outer(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return left.reshape(-1, left.shape[-1]).T @ right.reshape(-1, right.shape[-1])
+    return (_transposed(_in_chunks(left)) @ _in_chunks(right)).sum(axis=0)
 
 
 class Adam:

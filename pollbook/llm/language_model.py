@@ -168,8 +168,9 @@ def _score(encoded: DataFrame, alphabet: Alphabet, shape: Shape, weights: np.nda
             inputs, targets = alphabet.examples(ids, shape.context)
             sums = np.add.reduceat(alphabet.within.take(ids.values), ids.bounds[:-1])
             for texts, starts, scored in windows(ids, shape.context, shape.stride):
-                logs = network.log_probabilities(inputs[starts], targets[starts])
-                np.add.at(sums, texts, (logs * scored) @ np.ones(shape.context))
+                first = scored[0].argmax()
+                logs = network.log_probabilities(inputs[starts], targets[starts, first:])
+                np.add.at(sums, texts, (logs * scored[:, first:]) @ np.ones(shape.context - first))
             scores = block.drop_columns("ids").append_column("score", pa.array(sums / np.log(10)))
             yield scores.append_column("n_subwords", pa.array(ids.sizes))
 

@@ -59,6 +59,18 @@ def test_a_token_is_scored_from_those_before_it_alone(network):
     assert np.isclose(one, other, rtol=1e-12).tolist() == [True, True, False, False, False]
 
 
+def test_places_that_serve_as_context_only_change_no_score(network):
+    inputs, targets = (np.random.default_rng(3).integers(0, top, (7, 5)) for top in (6, 3))
+    everywhere = network.log_probabilities(inputs, targets)
+    assert network.log_probabilities(inputs, targets[:, 2:]) == pytest.approx(everywhere[:, 2:])
+
+
+def test_no_window_scores_an_earlier_place_than_the_first_of_its_batch():
+    batches = [scored for _, _, scored in windows(counting(np.arange(1, 1000)), context=5, stride=3)]
+    assert {scored[0].argmax() for scored in batches} == {0, 2}
+    assert not any(scored[:, : scored[0].argmax()].any() for scored in batches)
+
+
 def test_the_probabilities_of_all_subwords_add_up_to_one(network):
     alphabet, _ = build_alphabet(np.array([9, 0, 4, 4, 0, 7, 1, 2]), SMALL)
     inputs = np.arange(25).reshape(5, 5) % 6

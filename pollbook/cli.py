@@ -19,7 +19,7 @@ from pollbook.jobs.workspace import Workspace
 from pollbook.operators.enrichment import MAX_DETAIL_AGE
 from pollbook.operators.idle import IDLE_AFTER
 from pollbook.operators.summaries import PromptStyle
-from pollbook.session import build_session
+from pollbook.session import build_session, intermediate_tables
 from pollbook.sinks.commits import check_label, overwrite_table
 from pollbook.streaming.health import HealthStream
 from pollbook.streaming.idle import IdleTargetStream
@@ -203,8 +203,9 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Parse the command line and run its job."""
+    """Parse the command line, run its job and free the intermediate tables that the job made."""
     options = vars(_parser().parse_args(arguments))
     job = options.pop("job")
     space = Workspace(build_session(), options.pop("inputs"), options.pop("output"), options.pop("since", None))
-    job(space, **options)
+    with intermediate_tables(space.spark):
+        job(space, **options)

@@ -4,7 +4,9 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from pollbook import cli
+from pollbook.folders import Folder
 from pollbook.schemas import CAPTURE_TABLES
+from pollbook.session import new_folder
 from pollbook.sinks.jdbc import embedded_database, replace_database_table
 from pollbook.sources.captures import read_captures
 from pollbook.sources.landing import land_captures
@@ -51,6 +53,14 @@ def test_the_parameters_of_a_query_are_options(spark, tmp_path, run):
     assert rows_of(report, "url") == [("own.example/a/b",), ("own.example/a/b/readme",)]
 
 
+def test_a_command_keeps_its_report_and_frees_its_intermediate_tables(spark, sample, tmp_path, run):
+    scratch = Folder(spark, new_folder(spark, "any").rpartition("/")[0])
+    earlier = set(scratch.children())
+    run(["query", "co_played_games", "--inputs", sample(0.001), "--output", str(tmp_path)])
+    assert set(scratch.children()) == earlier
+    assert not spark.read.parquet(f"{tmp_path}/reports/co_played_games/00000001-version").isEmpty()
+
+
 def test_a_stream_catches_up_one_file_at_a_time(spark, tmp_path, run):
     for owner in (1, 2):
         space = workspace(spark, tmp_path, library_captures=[library(owner, owner, NOW, game(7))])

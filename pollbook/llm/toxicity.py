@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from pollbook.llm.blocks import Batches, Ragged, blocks, per_worker, split_words
 from pollbook.llm.documents import bounded_sample, whole_text
 from pollbook.llm.lexicon import NO_MATCH, LexiconAutomaton, Term
+from pollbook.llm.minhash import similar_groups
 from pollbook.operators.grouping import top_per_group
-from pollbook.session import materialize
+from pollbook.session import join_side, materialize
 
 # Common English insults, which serve until labels say otherwise.
 SEED_TERMS = (
@@ -40,6 +41,7 @@ _IN_QUOTES, _AFTER_REPORT = 0.75, 0.25
 _WEIGHT_PER_EDIT = 0.7
 
 _STEM_LENGTHS = range(4, 9)
+_CANDIDATES = "term string, stem boolean, strength double"
 _MIN_PRECISION = 0.9
 _MAX_LOOKALIKES = 16
 _TERMS_PER_VOUCHER, _MIN_VOUCHERS = 3, 2
@@ -114,70 +116,115 @@ def _probability(features: np.ndarray, weights: Sequence[float]) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh((features * weights).sum(axis=1) / 2)
 
 
+def _grouped(examples: DataFrame) -> DataFrame:
+    """Add each example's ``group`` of near copies with the same label, and the number of ``copies`` in it."""
+    members = similar_groups(examples, "example", within="toxic")
+    sizes = join_side(members.groupBy("group").agg(F.count("*").alias("copies")), "group-sizes")
+    grouped = examples.join(materialize(members.join(sizes, "group"), "labelled-groups"), "example", "left")
+    return grouped.withColumns({"group": F.coalesce("group", "example"), "copies": F.coalesce("copies", F.lit(1))})
+
+
+def _distinct_parts(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The parts of the texts' words, and once each the numbers of a text and of a part that it holds."""
+    _, uses, parts, word_parts = _split(texts)
+    used = uses.expand(word_parts)
+    pairs = np.sort(used.owners << 32 | used.values)
+    return parts, *np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], 1 << 32)
+
+
+def _word_uses(examples: DataFrame) -> DataFrame:
+    """One row for each ``example`` and each distinct ``word`` of it."""
+
+    def list_words(batches: Batches) -> Batches:
+        for block in blocks(batches, "text"):
+            parts, text, part = _distinct_parts(block["text"])
+            yield block.select(["example", "group", "toxic"]).take(text).append_column("word", parts.take(part))
+
+    return examples.mapInArrow(list_words, "example long, group long, toxic boolean, word string")
+
+
 def _word_counts(examples: DataFrame) -> DataFrame:
-    """The number of examples that each ``word`` is ``seen`` in, and how many of them are ``toxic``."""
+    """The number of groups of examples that each ``word`` is ``seen`` in, and how many of them are ``toxic``."""
 
     def count(batches: Batches) -> Batches:
         for block in blocks(batches, "text", 8 << 20):
-            _, uses, parts, word_parts = _split(block["text"])
-            used = uses.expand(word_parts)
-            pairs = np.sort(used.owners << 32 | used.values)
-            text, part = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], 1 << 32)
+            parts, text, part = _distinct_parts(block["text"])
             is_toxic = np.asarray(block["toxic"])[text]
             seen, toxic = (np.bincount(counted, minlength=len(parts)) for counted in (part, part[is_toxic]))
             yield pa.record_batch({"word": parts, "seen": seen, "toxic": toxic})
 
-    counts = examples.mapInArrow(count, "word string, seen long, toxic long").groupBy("word")
+    # Only the words of near copies have to meet before they are counted.
+    alone = examples.where(F.col("copies") == 1).mapInArrow(count, "word string, seen long, toxic long")
+    copied = _word_uses(examples.where(F.col("copies") > 1)).drop("example").distinct()
+    copied = copied.select("word", F.lit(1).alias("seen"), F.col("toxic").cast("long"))
+    counts = alone.unionByName(copied).groupBy("word")
     return materialize(counts.agg(F.sum("seen").alias("seen"), F.sum("toxic").alias("toxic")), "labelled-words")
 
 
-def _candidates(words: DataFrame, max_terms: int) -> list[Term]:
-    """The words and stems that lean to toxic examples more than chance would let any do, strongest first."""
-    vocabulary, seen, toxic = words.agg(F.count("*"), F.sum("seen"), F.sum("toxic")).first()
-    if not toxic or toxic >= _MIN_PRECISION * seen:
-        return []
+def _with_terms(words: DataFrame) -> DataFrame:
+    """Repeat each row for every ``term`` that would match its ``word``: the word itself, and each ``stem`` of it."""
     lengths = F.filter(F.lit([0, *_STEM_LENGTHS]), lambda length: length <= F.length("word"))
     is_stem = F.col("length") > 0
     spelling = F.when(is_stem, F.left("word", "length")).otherwise(F.col("word"))
-    counted = (
-        words.withColumn("length", F.explode(lengths))
-        .groupBy(spelling.alias("term"), is_stem.alias("stem"))
-        .agg(F.sum("seen").alias("seen"), F.sum("toxic").alias("toxic"))
-    )
+    return words.withColumn("length", F.explode(lengths)).withColumns({"term": spelling, "stem": is_stem})
+
+
+def _strongest_first() -> list[Column]:
+    return [F.desc("strength"), F.asc("stem"), F.length("term").desc(), F.asc("term")]
+
+
+def _candidates(words: DataFrame) -> DataFrame:
+    """The words and stems that lean to toxic examples more than chance would let any do, with that ``strength``."""
+    vocabulary, seen, toxic = words.agg(F.count("*"), F.sum("seen"), F.sum("toxic")).first()
+    if not toxic or toxic >= _MIN_PRECISION * seen:
+        return words.sparkSession.createDataFrame([], _CANDIDATES)
+    counted = _with_terms(words).groupBy("term", "stem").agg(F.sum("seen").alias("seen"), F.sum("toxic").alias("toxic"))
     sides = ((F.col("toxic"), toxic / seen), (F.col("seen") - F.col("toxic"), 1 - toxic / seen))
     log_likelihood_ratio = sum(F.zeroifnull(count * F.log(count / F.col("seen") / share)) for count, share in sides)
-    strongest = (
+    return (
         counted.where(F.col("toxic") >= _MIN_PRECISION * F.col("seen"))
-        .where(log_likelihood_ratio > math.log(vocabulary))
-        .orderBy(log_likelihood_ratio.desc(), "stem", F.length("term").desc(), "term")
-        .limit(max_terms)
+        .select("term", "stem", log_likelihood_ratio.alias("strength"))
+        .where(F.col("strength") > math.log(vocabulary))
     )
-    terms: list[Term] = []
-    for spelling, stem in strongest.select("term", "stem").collect():
-        widens = stem and any(term.spelling.startswith(spelling) for term in terms)
-        if not widens and not any(term.is_stem and spelling.startswith(term.spelling) for term in terms):
-            terms.append(Term(spelling, stem))
-    return terms
 
 
-def _vouched_for(examples: DataFrame, terms: list[Term]) -> list[Term]:
-    """The terms that are among the strongest of some toxic examples.
+def _pruned(candidates: DataFrame) -> DataFrame:
+    """Going from strong to weak, leave out what a kept stem covers, and the stems that would widen a kept term.
 
-    Near copies of one toxic text make all its rare words look toxic; this leaves out those that only come along.
+    Only terms that begin alike can overlap, so each such family is settled apart from the others.
     """
-    automaton = _automaton(examples.sparkSession, terms)
-
-    def vouch(batches: Batches) -> Batches:
-        for block in blocks(batches, "text"):
-            _, uses, parts, word_parts = _split(block["text"])
-            used = uses.expand(word_parts)
-            found = automaton().match(parts)[0][used.values]
-            text, term = np.divmod(np.unique((used.owners << 32 | found)[found != NO_MATCH]), 1 << 32)
-            stronger_ones = np.arange(len(text)) - np.searchsorted(text, text)
-            yield pa.record_batch({"term": term[stronger_ones < _TERMS_PER_VOUCHER]})
 
-    vouchers = dict(examples.where("toxic").mapInArrow(vouch, "term long").groupBy("term").count().collect())
-    return [term for number, term in enumerate(terms) if vouchers.get(number, 0) >= _MIN_VOUCHERS]
+    def prune(batches: Batches) -> Batches:
+        family, stems, widening = None, set(), set()
+        for batch in batches:
+            is_kept = []
+            for term, is_stem in zip(batch["term"].to_pylist(), batch["stem"].to_pylist(), strict=True):
+                if term[: _STEM_LENGTHS.start] != family:
+                    family, stems, widening = term[: _STEM_LENGTHS.start], set(), set()
+                beginnings = {term[:length] for length in _STEM_LENGTHS}
+                is_kept.append(stems.isdisjoint(beginnings) and not (is_stem and term in widening))
+                if is_kept[-1]:
+                    widening |= beginnings
+                    if is_stem:
+                        stems.add(term)
+            yield batch.filter(pa.array(is_kept, pa.bool_()))
+
+    beginning = F.substring("term", 1, _STEM_LENGTHS.start)
+    in_order = candidates.repartition(beginning).sortWithinPartitions(beginning, *_strongest_first())
+    return materialize(in_order.mapInArrow(prune, _CANDIDATES), "candidate-terms")
+
+
+def _vouched_for(examples: DataFrame, words: DataFrame, terms: DataFrame) -> list[Term]:
+    """The terms that are among the strongest of toxic examples in several groups, strongest first.
+
+    A passage that toxic texts share makes all its rare words look toxic; this leaves out those that only come along.
+    """
+    matches = materialize(_with_terms(words).join(terms, ["term", "stem"]).select("word", *terms.columns), "term-words")
+    found = _word_uses(examples.where("toxic")).join(matches, "word").drop("word").distinct()
+    strongest = top_per_group(found, ["example"], _strongest_first(), _TERMS_PER_VOUCHER)
+    counted = strongest.groupBy(terms.columns).agg(F.count_distinct("group").alias("vouchers"))
+    lexicon = counted.where(F.col("vouchers") >= _MIN_VOUCHERS).orderBy(_strongest_first())
+    return [_term(row.term, row.stem) for row in lexicon.collect()]
 
 
 def _with_lookalikes(words: DataFrame, terms: list[Term]) -> ToxicityModel:
@@ -204,21 +251,21 @@ def _fit_weights(examples: DataFrame, model: ToxicityModel) -> tuple[float, ...]
     def describe(batches: Batches) -> Batches:
         for block in blocks(batches, "text"):
             features = _features(block["text"], automaton(), model.lookalikes)
-            yield pa.record_batch({"features": list(features), "toxic": block["toxic"]})
+            yield pa.record_batch({"features": list(features), "toxic": block["toxic"], "copies": block["copies"]})
 
-    described = examples.mapInArrow(describe, "features array<double>, toxic boolean").toArrow()
+    described = examples.mapInArrow(describe, "features array<double>, toxic boolean, copies long").toArrow()
     features = pc.list_flatten(described["features"]).to_numpy().reshape(-1, len(_PRIOR))
-    toxic = described["toxic"].to_numpy()
+    toxic, shares = described["toxic"].to_numpy(), 1 / described["copies"].to_numpy()
 
     def loss(weights: np.ndarray) -> float:
         margins = features @ weights
-        return (np.logaddexp(0, margins) - toxic * margins).sum() + np.square(weights - _PRIOR).sum() / 2
+        return shares @ (np.logaddexp(0, margins) - toxic * margins) + np.square(weights - _PRIOR).sum() / 2
 
     weights = np.array(_PRIOR)
     for _ in range(30):
         predicted = _probability(features, weights)
-        curvature = (features.T * (predicted * (1 - predicted))) @ features + np.eye(len(weights))
-        step = np.linalg.solve(curvature, features.T @ (predicted - toxic) + weights - _PRIOR)
+        curvature = (features.T * (shares * predicted * (1 - predicted))) @ features + np.eye(len(weights))
+        step = np.linalg.solve(curvature, features.T @ (shares * (predicted - toxic)) + weights - _PRIOR)
         if np.abs(step).max() < 1e-6:
             break
         weights = min((weights - step * damping for damping in (1, 0.25, 0.05, 0.005, 0)), key=loss)
@@ -230,12 +277,12 @@ def train_toxicity(
     labels: DataFrame,
     seeds: Sequence[str] = SEED_TERMS,
     max_labels: int = 200_000,
-    max_terms: int = 4096,
 ) -> ToxicityModel:
     """Learn a lexicon and weights from the texts of the documents that ``labels`` marks as ``toxic`` 1 or 0.
 
-    At most ``max_labels`` labelled ids are used, chosen by their hash, and at most ``max_terms`` terms are learnt.
+    At most ``max_labels`` labelled ids are used, chosen by their hash. Every term that they support is learnt.
     Null ids and null labels teach nothing. Copies of a text count once, and as toxic if any label says so.
+    Near copies with the same label count as one example, which holds the words of them all.
     A seed is left out if more clean examples than toxic ones hold it. Without labels this is ``seed_model``.
     """
     known = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull())
@@ -243,10 +290,10 @@ def train_toxicity(
     chosen = bounded_sample(chosen, "doc_id", max_labels)
     texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     examples = texts.groupBy(F.make_valid_utf8(whole_text()).alias("text")).agg(F.max("toxic").alias("toxic"))
-    examples = materialize(examples, "labelled-texts")
+    examples = _grouped(materialize(examples.withColumn("example", F.xxhash64("text")), "labelled-texts"))
 
     words = _word_counts(examples)
-    learnt = [_term(term.spelling, term.is_stem) for term in _vouched_for(examples, _candidates(words, max_terms))]
+    learnt = _vouched_for(examples, words, _pruned(_candidates(words)))
     given = seed_model(seeds).terms
     refuted = words.where(F.col("word").isin([seed.spelling for seed in given]) & (2 * F.col("toxic") < F.col("seen")))
     unwanted = {_term(row.word) for row in refuted.collect()} | set(learnt)

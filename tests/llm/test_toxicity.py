@@ -1,6 +1,7 @@
 """The lexicon automaton against edit distances, and the model on held-out texts. All insults are made up."""
 
 import random
+from itertools import product
 
 import pyarrow as pa
 import pytest
@@ -28,6 +29,12 @@ def labels(spark, rows):
     return spark.createDataFrame(rows, "doc_id long, toxic int")
 
 
+def trained(spark, clean, toxic):
+    texts = [*clean, *toxic]
+    known = labels(spark, [(number, int(number >= len(clean))) for number in range(len(texts))])
+    return train_toxicity(documents(spark, enumerate(texts)), known)
+
+
 def test_the_automaton_finds_the_nearest_term_within_its_budget():
     chance = random.Random(0)
 
@@ -67,6 +74,31 @@ def test_labels_teach_terms_stems_and_lookalikes_but_not_the_words_of_a_copied_t
     assert max(scores(spark, model, prose(5000, 30), "idiom idiom", "loser loser", "harmless bystander words")) < 0.1
 
 
+def test_near_copies_that_hold_a_third_of_the_labels_count_once(spark):
+    long = prose(7000, 2500)
+
+    def near_copy(number):
+        words, chance = long.split(), random.Random(number)
+        for place in chance.sample(range(len(words)), 25):
+            words[place] = f"edit{number}x{place}"
+        return f"{' '.join(words)} quixvax"
+
+    clean = [prose(number, 30) for number in range(1000, 1360)]
+    abuse = [f"{prose(number, 30)} zworgle zworgle" for number in range(40)]
+    model = trained(spark, clean, [*abuse, *map(near_copy, range(200))])
+    assert [term.spelling for term in model.terms if term not in seed_model().terms] == ["zworgle"]
+    assert model.weights == pytest.approx(trained(spark, clean, [*abuse, near_copy(0)]).weights, abs=1e-4)
+    abusive, harmless = scores(spark, model, f"{prose(77, 30)} zworgle zworgle", long)
+    assert abusive > 0.7 and harmless < 0.1
+
+
+def test_every_supported_term_is_learnt_however_many_there_are(spark):
+    insults = ["".join(letters) + "zq" for letters in product("bcdfghjkl", repeat=4)][:4200]
+    clean = [prose(number, 1000) for number in range(10_000, 10_400)]
+    abuse = [" ".join([prose(number, 1), *insults[number % 1400 :: 1400], str(number)]) for number in range(9800)]
+    assert set(insults) <= {term.spelling for term in trained(spark, clean, abuse).terms}
+
+
 def test_odd_rows_and_labels(spark):
     rows = documents(spark, [*ODD_ROWS, (9, f"{prose(0, 5000)} {'you idiot ' * 200}")])
     model = train_toxicity(rows, labels(spark, [(1, 0), (2, None), (None, 1), (4, 0), (4, 0), (9, 0), (9, 1), (77, 1)]))

@@ -6,7 +6,6 @@ reported, and counts double if they address someone. A logistic model turns a te
 """
 
 import math
-from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
@@ -43,7 +42,6 @@ _WEIGHT_PER_EDIT = 0.7
 _STEM_LENGTHS = range(4, 9)
 _CANDIDATES = "term string, stem boolean, strength double"
 _MIN_PRECISION = 0.9
-_MAX_LOOKALIKES = 16
 _TERMS_PER_VOUCHER, _MIN_VOUCHERS = 3, 2
 # The weights of a constant, the amount of abuse, its density and the amount of quotation, before any label.
 _PRIOR = (-5.0, 2.0, 1.5, -0.5)
@@ -78,7 +76,14 @@ def _automaton(spark: SparkSession, terms: Sequence[Term]) -> Callable[[], Lexic
     return per_worker(spark, LexiconAutomaton, [tuple(term) for term in terms])
 
 
-def _features(texts: pa.Array, automaton: LexiconAutomaton, lookalikes: Sequence[str]) -> np.ndarray:
+def _matcher(spark: SparkSession, model: ToxicityModel) -> Callable[[], tuple[LexiconAutomaton, frozenset[str]]]:
+    def build(terms: Sequence[tuple], lookalikes: Sequence[str]) -> tuple[LexiconAutomaton, frozenset[str]]:
+        return LexiconAutomaton(terms), frozenset(lookalikes)
+
+    return per_worker(spark, build, [tuple(term) for term in model.terms], model.lookalikes)
+
+
+def _features(texts: pa.Array, automaton: LexiconAutomaton, lookalikes: frozenset[str]) -> np.ndarray:
     """One row per text, in the order of ``_PRIOR``."""
     words, uses, parts, word_parts = _split(texts)
 
@@ -89,7 +94,10 @@ def _features(texts: pa.Array, automaton: LexiconAutomaton, lookalikes: Sequence
         return np.bincount(word_parts.owners, of_parts[word_parts.values], len(words))
 
     terms, edits = automaton.match(parts)
-    weights = per_word(((terms != NO_MATCH) & ~among(lookalikes)) * _WEIGHT_PER_EDIT**edits)
+    is_hit = terms != NO_MATCH
+    matched = np.flatnonzero(is_hit)
+    is_hit[matched] = [part not in lookalikes for part in parts.take(matched).to_pylist()]
+    weights = per_word(is_hit * _WEIGHT_PER_EDIT**edits)
     hits = np.flatnonzero((weights > 0)[uses.values])
     weight, text = weights[uses.values[hits]], np.searchsorted(uses.bounds, hits, "right") - 1
 
@@ -228,29 +236,24 @@ def _vouched_for(examples: DataFrame, words: DataFrame, terms: DataFrame) -> lis
 
 
 def _with_lookalikes(words: DataFrame, terms: list[Term]) -> ToxicityModel:
-    """Exempt the harmless words near each term. A term with many of them must be spelled exactly."""
+    """Exempt every harmless word of the examples that is near a term. Any other word so near is a misspelling."""
     automaton = _automaton(words.sparkSession, terms)
 
     def near(batches: Batches) -> Batches:
         for batch in batches:
-            found, edits = automaton().match(batch["word"])
-            yield pa.record_batch({"term": found, "word": batch["word"]}).filter(edits > 0)
+            yield batch.filter(automaton().match(batch["word"])[1] > 0)
 
-    harmless = words.where(2 * F.col("toxic") < F.col("seen")).mapInArrow(near, "term long, word string")
-    lookalikes = defaultdict(list)
-    for row in top_per_group(harmless, ["term"], ["word"], _MAX_LOOKALIKES + 1).collect():
-        lookalikes[row.term].append(row.word)
-    terms = [term._replace(edits=0) if len(lookalikes[n]) > _MAX_LOOKALIKES else term for n, term in enumerate(terms)]
-    return ToxicityModel(tuple(terms), tuple(sorted(word for listed in lookalikes.values() for word in listed)))
+    harmless = words.where(2 * F.col("toxic") < F.col("seen")).select("word").mapInArrow(near, "word string")
+    return ToxicityModel(tuple(terms), tuple(sorted(harmless.toArrow()["word"].to_pylist())))
 
 
 def _fit_weights(examples: DataFrame, model: ToxicityModel) -> tuple[float, ...]:
     """Logistic regression by damped Newton steps. What the labels say nothing about keeps its prior weight."""
-    automaton = _automaton(examples.sparkSession, model.terms)
+    matcher = _matcher(examples.sparkSession, model)
 
     def describe(batches: Batches) -> Batches:
         for block in blocks(batches, "text"):
-            features = _features(block["text"], automaton(), model.lookalikes)
+            features = _features(block["text"], *matcher())
             yield pa.record_batch({"features": list(features), "toxic": block["toxic"], "copies": block["copies"]})
 
     described = examples.mapInArrow(describe, "features array<double>, toxic boolean, copies long").toArrow()
@@ -306,12 +309,12 @@ def toxicity(spark: SparkSession, model: ToxicityModel) -> Column:
 
     A null or empty text scores like any other without a hit, and equal texts score the same.
     """
-    automaton = _automaton(spark, model.terms)
+    matcher = _matcher(spark, model)
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         some = blocks([pa.record_batch({"text": texts})], "text")
-        features = np.concatenate([_features(block["text"], automaton(), model.lookalikes) for block in some])
+        features = np.concatenate([_features(block["text"], *matcher()) for block in some])
         return pa.array(_probability(features, model.weights))
 
     return score(F.make_valid_utf8(whole_text()))

@@ -99,6 +99,15 @@ def test_every_supported_term_is_learnt_however_many_there_are(spark):
     assert set(insults) <= {term.spelling for term in trained(spark, clean, abuse).terms}
 
 
+def test_a_term_with_many_harmless_lookalikes_is_still_caught_when_misspelled(spark):
+    lookalikes = [spelling.format(letter) for spelling in ("zworgl{}", "{}worgle") for letter in "abcdfghijklmnopqrstu"]
+    clean = [f"{prose(1000 + number, 30)} {word}" for number, word in enumerate([*lookalikes, *[""] * 360])]
+    model = trained(spark, clean, [f"{prose(number, 30)} zworgle zworgle" for number in range(40)])
+    assert set(lookalikes) <= set(model.lookalikes)
+    misspelled, harmless = scores(spark, model, "zw0rgle zwrgle", " ".join(lookalikes))
+    assert misspelled > 0.7 and harmless < 0.1
+
+
 def test_odd_rows_and_labels(spark):
     rows = documents(spark, [*ODD_ROWS, (9, f"{prose(0, 5000)} {'you idiot ' * 200}")])
     model = train_toxicity(rows, labels(spark, [(1, 0), (2, None), (None, 1), (4, 0), (4, 0), (9, 0), (9, 1), (77, 1)]))

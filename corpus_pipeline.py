@@ -4,10 +4,12 @@ Each stage takes the session, the documents that the stage before it kept, and t
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pollbook.llm.exact_dedup import drop_copies
 from pollbook.llm.mixing import mix_sources
-from pollbook.llm.queries import packing_report, read_corpus_table, toxicity_model
+from pollbook.llm.packing import cut_pieces, pack_pieces
+from pollbook.llm.queries import read_corpus_table, toxicity_model
 from pollbook.llm.simhash import drop_near_copies
 from pollbook.llm.toxicity import drop_toxic
 from pollbook.session import intermediate_tables, new_folder
@@ -34,8 +36,8 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row, repeats included, in a sequence of 2,048 tokens."""
-    return packing_report(docs)
+    """Place every piece of every row, repeats included, in a sequence of 2,048 tokens. Pieces keep their ids."""
+    return pack_pieces(cut_pieces(docs).withColumn("ids_crc32", F.crc32("ids")))
 
 
 STAGES = [

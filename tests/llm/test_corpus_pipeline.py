@@ -5,6 +5,7 @@ from collections import Counter
 import pyarrow as pa
 
 import corpus_pipeline
+from pollbook.llm.packing import assemble_sequences, cut_pieces
 from pollbook.session import materialize
 from tests.llm.corpora import ODD_ROWS, bag, documents, prose
 
@@ -35,6 +36,16 @@ def test_planted_documents_go_at_their_stage_and_the_mix_is_packed_whole(spark,
     assert bag(packed.where("piece = 0"), "doc_id") == bag(docs, "doc_id")
 
 
+def test_the_last_stage_keeps_the_tokens_of_its_sequences(spark, tmp_path):
+    docs = documents(spark, [(1, prose(1, 3000)), (2, prose(2, 40)), (2, prose(2, 40)), (3, None)])
+    packed = materialize(corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path)), "packed")
+    assert bag(packed, "doc_id", "piece", "ids") == bag(cut_pieces(docs), "doc_id", "piece", "ids")
+    assert packed.where("ids_crc32 != crc32(ids)").isEmpty()
+    sequences = {row.sequence_id: row.ids for row in assemble_sequences(packed).collect()}
+    for row in packed.collect():
+        assert sequences[row.sequence_id][4 * row.offset : 4 * (row.offset + row.length)] == row.ids
+
+
 def test_an_empty_corpus_passes_all_stages(spark, tmp_path):
     store(spark, tmp_path, [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()

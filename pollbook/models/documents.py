@@ -12,7 +12,7 @@ from pollbook.functions.text import is_blank, name_key
 from pollbook.models.topics import bucket_of, bucket_weights, fit_topics, infer_mixtures
 from pollbook.operators.grouping import top_per_group
 from pollbook.schemas import INT, TEXT, columns
-from pollbook.session import join_side, materialize, spread
+from pollbook.session import ENTRIES_PER_TASK, join_side, materialize, spread, tasks_for
 from pollbook.sources.tables import empty_table
 
 _SIGNIFICANT_DEVIATIONS = 4
@@ -40,6 +40,33 @@ def _telling_words(training: DataFrame, languages: DataFrame) -> DataFrame:
     return materialize(counts.join(telling, "word", "left_semi"), "telling-words")
 
 
+def _evidence(others: DataFrame, model: DataFrame, languages: int) -> DataFrame:
+    """Per document, the number of its ``known`` words and a map of their ``evidence`` for each language.
+
+    A document's words meet in one task before they are expanded by language, and the tasks grow in number with
+    the documents. Adding up where the words are joined would give every task a sum for every document.
+    """
+    weights = F.collect_list(F.struct("repo_language", F.log1p("count").alias("evidence")))
+    words = materialize(model.groupBy("word").agg(weights.alias("weights")), "language-model")
+    # Spark underrates the size of exploded words, and would otherwise broadcast or sort them.
+    words = words.hint("broadcast" if model.count() <= ENTRIES_PER_TASK else "shuffle_hash")
+    tasks = tasks_for(others.sparkSession, others.count() * languages)
+    return (
+        others.repartition(tasks, "repository_name")
+        .select("repository_name", F.explode(F.array_append("words", "")).alias("word"))
+        .join(words, "word")
+        # Spark skips this shuffle after a broadcast join, which leaves the documents where they are.
+        .repartition(tasks, "repository_name")
+        .select("repository_name", F.posexplode("weights").alias("place", "weight"))
+        .select("repository_name", "place", "weight.*")
+        .groupBy("repository_name", "repo_language")
+        .agg(F.sum("evidence").alias("evidence"), F.count_if(F.col("place") == 0).alias("known"))
+        .groupBy("repository_name")
+        .agg(F.collect_list(F.struct("repo_language", "evidence")).alias("evidence"), F.sum("known").alias("known"))
+        .withColumn("evidence", F.map_from_entries("evidence"))
+    )
+
+
 def _naive_bayes(training: DataFrame, others: DataFrame) -> DataFrame:
     """Add each document's ``scores``: every ``language`` with the logarithm of its ``odds``.
 
@@ -56,17 +83,7 @@ def _naive_bayes(training: DataFrame, others: DataFrame) -> DataFrame:
         .join(languages, "repo_language")
         .agg(F.sort_array(F.collect_list(F.struct("repo_language", "documents", "per_word"))))
     )
-    # One row of each word stands for it when a document's known words are counted.
-    is_first = F.row_number().over(Window.partitionBy("word").orderBy("repo_language")) == 1
-    evidence = (
-        others.select("repository_name", F.explode(F.array_append("words", "")).alias("word"))
-        .join(join_side(model.withColumn("is_first", is_first), "language-model"), "word")
-        .groupBy("repository_name", "repo_language")
-        .agg(F.sum(F.log1p("count")).alias("evidence"), F.count_if("is_first").alias("known"))
-        .groupBy("repository_name")
-        .agg(F.collect_list(F.struct("repo_language", "evidence")).alias("evidence"), F.sum("known").alias("known"))
-        .withColumn("evidence", F.map_from_entries("evidence"))
-    )
+    evidence = _evidence(others, model, languages.count())
 
     def score(prior: Column) -> Column:
         words = F.zeroifnull(F.try_element_at("evidence", prior.repo_language)) - F.col("known") * prior.per_word

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from math import ceil
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -26,6 +27,9 @@ RECOMMENDED_SETTINGS = {
 
 _BYTES_TO_OCCUPY_A_CORE = 32 << 20
 
+# The entries that one task's hash table is meant to hold, at some 100 bytes each.
+ENTRIES_PER_TASK = 500_000
+
 # The folders that `materialize` has made within the innermost `intermediate_tables` block.
 _made_in_block: ContextVar[list[str]] = ContextVar("made_in_block")
 
@@ -122,6 +126,11 @@ def join_side(aggregate: DataFrame, purpose: str) -> DataFrame:
     return materialize(aggregate, purpose)
 
 
+def tasks_for(spark: SparkSession, entries: int) -> int:
+    """The number of tasks among which so many groups fit in memory, and at least one for every core."""
+    return max(spark.sparkContext.defaultParallelism, ceil(entries / ENTRIES_PER_TASK))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core an even share of a small input, ahead of costly work on each row.
 

@@ -160,6 +160,18 @@ def test_the_rarest_of_very_many_telling_words_still_decide_a_language(spark):
     assert rows_of(predicted) == [(language, "", language, pytest.approx(6 / 7, 1e-5)) for language in ("go", "rust")]
 
 
+@pytest.mark.parametrize("broadcast_entries", [0, 1000], ids=["shuffled", "broadcast"])
+def test_more_documents_are_weighed_by_more_tasks_and_not_by_larger_ones(spark, monkeypatch, broadcast_entries):
+    monkeypatch.setattr("pollbook.session.ENTRIES_PER_TASK", 100)
+    monkeypatch.setattr(documents, "ENTRIES_PER_TASK", broadcast_entries)
+    others = spark.range(600).selectExpr("string(id) AS repository_name", "array('go', 'both', 'unknown') AS words")
+    model = spark.sql("VALUES ('Go', 'go', 3), ('Go', 'both', 1), ('C', 'both', 2) AS t(repo_language, word, count)")
+    weighed = documents._evidence(others, model, 2).withColumn("task", F.spark_partition_id()).collect()
+    expected = pytest.approx({"Go": np.log(8), "C": np.log(3)})
+    assert [(row.evidence, row.known) for row in weighed] == [(expected, 2)] * 600
+    assert np.bincount([row.task for row in weighed]).max() < 100
+
+
 def test_texts_of_only_the_rarest_or_the_most_common_words_have_themes(spark, tmp_path):
     wordy = [entity(f"w/{n}", readme=" ".join(f"the w{n}x{word}" for word in range(9000)) * 2) for n in range(4)]
     stored = [*wordy, entity("rare", readme="hapax"), entity("common", readme="the")]

@@ -146,7 +146,7 @@ def _parser() -> argparse.ArgumentParser:
         "--model": {"required": True, "help": "the model to ask for"},
         "--key-variable": {"help": "the environment variable that holds the key on the executors"},
         "--concurrency": {"type": int, "default": 8, "help": "the most calls at one time"},
-        "--wave-rows": {"type": int, "default": summaries.WAVE_ROWS, "help": "answers stored at a time"},
+        "--wave-rows": {"type": int, "help": "answers stored at a time; by default this follows the model's pace"},
     }
     optional_model = {flag: settings | {"required": False} for flag, settings in model.items()}
     work_list = {"--base-url": {"required": True, "help": "the address before each name in the work list"}}

@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Callable
 from functools import partial
 from math import ceil
+from time import monotonic
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +20,11 @@ from pollbook.sinks.commits import Journal, check_label
 from pollbook.sinks.quarantine import split_rejects
 from pollbook.sources.repositories import with_summary
 
-# A stop repeats the calls of one wave at most. Waves are dealt by hash, so their sizes vary by a few percent.
+# A stop repeats the calls of one wave at most. A wave is made of lots of about this size, which are dealt by hash.
 WAVE_ROWS = 500
+# Each wave costs a Spark job and a commit, so a fast model gets as many lots as it answers in this time.
+WAVE_SECONDS = 30
+_MAX_GROWTH = 4
 
 _OUTCOMES = columns(name_key=TEXT, outcome=TEXT)
 
@@ -30,23 +34,35 @@ def _checked(answers: DataFrame) -> DataFrame:
     return with_summary(answers).withColumn("reject_reason", reason).drop("payload")
 
 
+def _next_lots(wave: DataFrame, seconds: float) -> int:
+    """The lots that fit ``WAVE_SECONDS`` at the pace of ``wave``. Failures may come at once, so they do not count."""
+    growth = WAVE_SECONDS / max(seconds, WAVE_SECONDS / _MAX_GROWTH)
+    return max(1, int(wave.where(F.isnull("error")).count() * growth / WAVE_ROWS))
+
+
 def _ask_in_waves(
     prompts: DataFrame,
     answers: Journal,
     ask: Callable[[DataFrame], DataFrame],
-    wave_rows: int,
+    wave_rows: int | None,
     after_wave: Callable[[int], None] | None,
 ) -> DataFrame:
     """Ask for all ``prompts`` and store the answers wave by wave, so that a stop loses one wave at most."""
     prompts = materialize(prompts, "prompts")
-    waves = [f"wave-{uuid.uuid4().hex}" for _ in range(ceil(prompts.count() / wave_rows))]
-    prompts = prompts.withColumn("wave", F.pmod(F.xxhash64("prompt_id"), max(len(waves), 1)))
-    if len(waves) > 1:
-        prompts = materialize(prompts.hint("rebalance", "wave"), "waves", partition_by=["wave"])
-    for number, wave in enumerate(waves):
-        answers.append(ask(prompts.where(F.col("wave") == number)), wave)
+    lots = ceil(prompts.count() / (WAVE_ROWS if wave_rows is None else wave_rows))
+    prompts = prompts.withColumn("lot", F.pmod(F.xxhash64("prompt_id"), max(lots, 1)))
+    if lots > 1:
+        prompts = materialize(prompts.hint("rebalance", "lot"), "lots", partition_by=["lot"])
+    waves, done, size = [], 0, 1
+    while done < lots:
+        waves.append(f"wave-{uuid.uuid4().hex}")
+        started = monotonic()
+        stored = answers.append(ask(prompts.where(F.col("lot").between(done, done + size - 1))), waves[-1])
+        done = min(done + size, lots)
+        if wave_rows is None and done < lots:
+            size = _next_lots(stored, monotonic() - started)
         if after_wave:
-            after_wave(len(waves) - number - 1)
+            after_wave(ceil((lots - done) / size))
     return answers.read_runs(waves)
 
 
@@ -55,7 +71,7 @@ def summarize(
     model: ChatModel,
     style: PromptStyle | None = None,
     concurrency: int = 8,
-    wave_rows: int = WAVE_ROWS,
+    wave_rows: int | None = None,
     only: DataFrame | None = None,
     run_id: str | None = None,
     after_wave: Callable[[int], None] | None = None,
@@ -64,7 +80,8 @@ def summarize(
 
     Raw answers are stored under a hash of their request before they are used. A rerun asks only for requests
     without a usable stored answer, so it retries failures and nothing else; a complete ``run_id`` asks nothing.
-    ``only`` limits the run to its ``name_key`` values. ``after_wave`` is told how many waves are still to come.
+    ``only`` limits the run to its ``name_key`` values. ``wave_rows`` fixes the size of the waves; without it they
+    start at ``WAVE_ROWS`` and follow the model's pace. ``after_wave`` is told how many are still to come at that size.
     """
     if not space.entities.exists():
         space.require("entities")

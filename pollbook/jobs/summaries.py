@@ -52,7 +52,8 @@ def _ask_in_waves(
     lots = ceil(prompts.count() / (WAVE_ROWS if wave_rows is None else wave_rows))
     prompts = prompts.withColumn("lot", F.pmod(F.xxhash64("prompt_id"), max(lots, 1)))
     if lots > 1:
-        prompts = materialize(prompts.hint("rebalance", "lot"), "lots", partition_by=["lot"])
+        # Sorted, so that a wave skips the other lots by Parquet's statistics and none needs a file of its own.
+        prompts = materialize(prompts.orderBy("lot"), "lots")
     waves, done, size = [], 0, 1
     while done < lots:
         waves.append(f"wave-{uuid.uuid4().hex}")

@@ -6,6 +6,7 @@ import pytest
 
 from pollbook.chat_models import dry_run_model
 from pollbook.jobs import summaries
+from pollbook.session import materialize
 from tests.building import entity, rows_of, workspace
 
 
@@ -23,3 +24,21 @@ def test_waves_grow_only_while_the_model_answers_fast(spark, tmp_path, monkeypat
     assert to_come == list(reversed(range(waves)))
     assert rows_of(result, "outcome") == [("generated" if text else "failed",)] * 60
     assert space.journal("model_answers", summaries.ANSWERS).read().count() == 60
+
+
+def test_many_waves_do_not_need_a_file_of_prompts_each(spark, tmp_path, monkeypatch):
+    files = []
+
+    def store(*arguments, **options):
+        stored = materialize(*arguments, **options)
+        files.extend(stored.inputFiles())
+        return stored
+
+    def stop(_):
+        raise InterruptedError
+
+    monkeypatch.setattr(summaries, "materialize", store)
+    space = workspace(spark, tmp_path, entities=[entity(f"a/{number}", readme="text") for number in range(200)])
+    with pytest.raises(InterruptedError):
+        summaries.summarize(space, dry_run_model, concurrency=2, wave_rows=5, after_wave=stop)
+    assert 0 < len(files) < 10

@@ -16,10 +16,10 @@ from pollbook.operators.latest import CAPTURE_ORDER
 from pollbook.operators.rankings import rankings_of_pages, upsert_entities
 from pollbook.operators.summaries import ChatModel
 from pollbook.schemas import FLAG, INSTANT, LONG, TEXT, columns
-from pollbook.session import materialize, side_by_side
+from pollbook.session import default_settings, materialize, side_by_side
 from pollbook.sinks.commits import check_label
 from pollbook.sources import repositories
-from pollbook.sources.listings import extract_listing, parse_pages
+from pollbook.sources.listings import PAGE_BATCHES, extract_listing, parse_pages
 
 _APPLIED = columns(name_key=TEXT, captured_at=INSTANT, capture_id=LONG, is_refresh=FLAG)
 
@@ -34,6 +34,12 @@ def enriched_label(run_id: str) -> str:
     return check_label(run_id) + ".enriched"
 
 
+def usable_pages(space: Workspace, captures: DataFrame, run: str) -> DataFrame:
+    """Parse the landed ranking pages a few at a time, quarantine the rejected ones and return the others."""
+    with default_settings(space.spark, PAGE_BATCHES):
+        return space.accept(parse_pages(captures), "listing", run)
+
+
 def load_rankings(space: Workspace, run_id: str) -> DataFrame:
     """Replace the slices that the landed pages touch, merge their entries into the entities, return the rankings.
 
@@ -43,7 +49,7 @@ def load_rankings(space: Workspace, run_id: str) -> DataFrame:
     label, captures, rankings = ranked_label(run_id), space.read("listing_captures"), space.rankings
     pages, _ = side_by_side(
         space.spark,
-        lambda: space.accept(parse_pages(captures), "listing", run_id),
+        lambda: usable_pages(space, captures, run_id),
         lambda: rankings.create_if_absent(space.initial("rankings")),
     )
     side_by_side(

@@ -9,7 +9,7 @@ from pollbook.functions.text import name_key
 from pollbook.jobs.workspace import read_current
 from pollbook.operators import health
 from pollbook.plans.common import new_workspace
-from pollbook.session import new_folder
+from pollbook.session import default_settings, new_folder
 from pollbook.sinks.quarantine import split_rejects
 from pollbook.sources import captures, fleet, libraries, listings, repositories
 
@@ -21,7 +21,8 @@ def _accepted(spark: SparkSession, folder: str, table: str, parse: Callable[[Dat
 
 def extract_listing(spark: SparkSession, folder: str) -> DataFrame:
     """One row per repository on each usable ranking page."""
-    return listings.extract_listing(_accepted(spark, folder, "listing_captures", listings.parse_pages))
+    with default_settings(spark, listings.PAGE_BATCHES):
+        return listings.extract_listing(_accepted(spark, folder, "listing_captures", listings.parse_pages))
 
 
 def flatten_owned_games(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,10 @@ from pollbook.session import spread
 from pollbook.sources.captures import finish_parse
 from pollbook.sources.markup import FIELDS, page_entries
 
+# The settings under which to run ``parse_pages``. By default Spark hands a Python worker thousands of pages at once,
+# and the worker holds them together with the tags and entries of them all.
+PAGE_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
+
 _RAW_ENTRIES = ArrayType(schemas.columns(**dict.fromkeys(FIELDS, schemas.TEXT)))
 
 

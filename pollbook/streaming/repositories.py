@@ -14,7 +14,7 @@ from pollbook.session import materialize, side_by_side
 from pollbook.sinks.commits import Journal, VersionedTable
 from pollbook.sinks.upserts import UpsertTable
 from pollbook.sources.captures import once_each
-from pollbook.sources.listings import extract_listing, parse_pages
+from pollbook.sources.listings import PAGE_BATCHES, extract_listing, parse_pages
 from pollbook.streaming.stream import Stream, batch_name
 
 README_FOLLOWS_WITHIN = timedelta(minutes=10)
@@ -71,6 +71,9 @@ class RankingStream(Stream):
     def _repositories(self) -> UpsertTable:
         return self._upsert_table("repositories", _SUMMARIES, rankings.merge_summaries)
 
+    def _settings(self) -> dict[str, str]:
+        return PAGE_BATCHES
+
     def transform(self, listing_captures: DataFrame) -> DataFrame:
         return parse_pages(listing_captures)
 

@@ -80,9 +80,13 @@ class Stream(ABC):
         trigger = {"processingTime": f"{every.total_seconds()} seconds"} if every else {"availableNow": True}
         writer = self.transform(**streams).writeStream.outputMode(self.output_mode).trigger(**trigger)
         checkpoint = self._path("checkpoint")
-        with _STARTING, default_settings(spark, _state_settings(spark, checkpoint)):
+        with _STARTING, default_settings(spark, _state_settings(spark, checkpoint) | self._settings()):
             return writer.foreachBatch(self._run_batch).start(checkpointLocation=checkpoint)
 
+    def _settings(self) -> dict[str, str]:
+        """The session settings that ``transform`` needs."""
+        return {}
+
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         with intermediate_tables(self.space.spark):
             self.write_batch(batch, batch_id)

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
 from pollbook.functions.labels import all_labels
+from pollbook.session import ENTRIES_PER_TASK, tasks_for
+
+_SAMPLED_PER_TASK = 100
 
 
 class ConstraintViolation(Exception):
@@ -38,10 +41,30 @@ def conform(
     return rows.select(*fitted, bad_columns.alias("bad_columns"))
 
 
+def _row_counts(values: DataFrame) -> DataFrame:
+    """The exact ``row_count`` of each distinct row, in tasks whose memory does not grow with the table.
+
+    Keys hardly repeat, so counting them where they are read would hold a whole file split in memory for nothing.
+    They are dealt out first, except for those that a sample shows to be frequent enough to swamp a task.
+    """
+
+    def counted(part: DataFrame) -> DataFrame:
+        return part.groupBy(values.columns).agg(F.count("*").alias("row_count"))
+
+    size = values.count()
+    if size <= ENTRIES_PER_TASK:
+        return counted(values)
+    tasks, digest = tasks_for(values.sparkSession, size), F.xxhash64(*values.columns)
+    sampled = values.sample(min(1.0, tasks * _SAMPLED_PER_TASK / size), seed=0).groupBy(digest).count()
+    is_frequent = digest.isin([row[0] for row in sampled.where(4 * F.col("count") > _SAMPLED_PER_TASK).collect()])
+    dealt = values.where(~is_frequent).repartition(tasks, *values.columns)
+    return counted(dealt).union(counted(values.where(is_frequent)))
+
+
 def key_violations(rows: DataFrame, key: Sequence[Column | str]) -> DataFrame:
     """One row per value of ``key`` that repeats or holds a null: ``key_text``, ``row_count``, ``has_null``."""
     values = rows.select(*key)
-    counted = values.groupBy(values.columns).agg(F.count("*").alias("row_count"))
+    counted = _row_counts(values)
     parts = [F.unix_micros(f.name) if f.dataType == TimestampType() else F.col(f.name) for f in values.schema]
     key_text = F.concat_ws("|", *(F.coalesce(part.cast("string"), F.lit("<null>")) for part in parts))
     has_null = F.greatest(F.lit(False), *map(F.isnull, values.columns))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pollbook import schemas
 from pollbook.functions.text import name_key
 from pollbook.jobs.intake import CAPTURE_IDS, Intake, run_name, with_ids
-from pollbook.jobs.repositories import applied_answers, enriched_label, ranked_label, refresh_entities
+from pollbook.jobs.repositories import applied_answers, enriched_label, ranked_label, refresh_entities, usable_pages
 from pollbook.jobs.workspace import Workspace
 from pollbook.operators import enrichment, rankings
 from pollbook.operators.latest import last_row
@@ -16,7 +16,7 @@ from pollbook.schemas import DAY, INSTANT, LONG, TEXT, columns
 from pollbook.session import materialize, side_by_side
 from pollbook.sinks.commits import overwrite_table
 from pollbook.sources.captures import once_each
-from pollbook.sources.listings import extract_listing, parse_pages
+from pollbook.sources.listings import extract_listing
 
 _JOB = "repositories"
 _SLICE_PAGES = columns(spoken_language=TEXT, list_language=TEXT, list_date=DAY, captured_at=INSTANT, capture_id=LONG)
@@ -63,7 +63,7 @@ def _merge_sightings(space: Workspace, sightings: DataFrame, run: str) -> DataFr
 
 def _load(space: Workspace, intake: Intake, as_of: datetime) -> None:
     run, landed = run_name(as_of), intake.take("listing_captures", space.read("listing_captures"), as_of)
-    pages = space.accept(parse_pages(landed), "listing", run)
+    pages = usable_pages(space, landed, run)
     _, entities = side_by_side(
         space.spark,
         lambda: _replace_slices(space, pages, run, intake.complete_runs()),

@@ -3,6 +3,7 @@
 import pyarrow as pa
 import pytest
 
+from pollbook.jobs.daily_repositories import update_repositories
 from pollbook.jobs.repositories import load_rankings
 from pollbook.plans.ingest import queries
 from pollbook.sources import listings
@@ -41,3 +42,8 @@ def test_loading_rankings_parses_in_small_batches(space, largest_batch):
 def test_extracting_entries_parses_in_small_batches(spark, space, largest_batch):
     assert queries.extract_listing(spark, space.inputs).count() == PAGES
     assert largest_batch() < FEW_PAGES_BYTES
+
+
+def test_a_daily_run_parses_in_small_batches(space, largest_batch):
+    assert update_repositories(space, NOW, "https://api.forge.example/repos/").count() == PAGES
+    assert largest_batch() < FEW_PAGES_BYTES

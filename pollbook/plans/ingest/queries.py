@@ -9,7 +9,7 @@ from pollbook.functions.text import name_key
 from pollbook.jobs.workspace import read_current
 from pollbook.operators import health
 from pollbook.plans.common import new_workspace
-from pollbook.session import default_settings, new_folder
+from pollbook.session import default_settings, materialize, new_folder
 from pollbook.sinks.quarantine import split_rejects
 from pollbook.sources import captures, fleet, libraries, listings, repositories
 
@@ -96,9 +96,12 @@ def _parsed(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 def reject_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Why each parser rejects responses, by day, which shows when a service has changed its format."""
-    return health.reject_summary(_parsed(spark, folder))
+    # Stored, so that the pages are parsed while the settings hold.
+    with default_settings(spark, listings.PAGE_BATCHES):
+        return materialize(health.reject_summary(_parsed(spark, folder)), "reject-summary")
 
 
 def failing_polls(spark: SparkSession, folder: str) -> DataFrame:
     """The lists, repositories, owners and accounts whose latest answers are unusable, and since when."""
-    return health.failing_polls(_parsed(spark, folder))
+    with default_settings(spark, listings.PAGE_BATCHES):
+        return health.failing_polls(_parsed(spark, folder))

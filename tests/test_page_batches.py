@@ -47,3 +47,10 @@ def test_extracting_entries_parses_in_small_batches(spark, space, largest_batch)
 def test_a_daily_run_parses_in_small_batches(space, largest_batch):
     assert update_repositories(space, NOW, "https://api.forge.example/repos/").count() == PAGES
     assert largest_batch() < FEW_PAGES_BYTES
+
+
+def test_health_reports_parse_in_small_batches(spark, space, largest_batch):
+    summary = queries.reject_summary(spark, space.inputs)
+    assert rows_of(summary, "source", "reject_reason", "share") == [("listing", "no_entries", 1 / (PAGES + 1))]
+    assert rows_of(queries.failing_polls(spark, space.inputs), "request_key", "failures") == [("any/any", 1)]
+    assert largest_batch() < FEW_PAGES_BYTES

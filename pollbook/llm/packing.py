@@ -54,14 +54,18 @@ def cut_pieces(documents: DataFrame, capacity: int = 2048, tokenizer: str | None
 
 
 def _places(spark: SparkSession, plan: list[Layout]) -> DataFrame:
-    """Pieces of so many ``units``, numbered from ``low`` to below ``high``, fill sequences from ``first`` on."""
+    """Pieces of so many ``units``, numbered from ``low`` to below ``high``, fill sequences from ``first`` on.
+
+    Each of those sequences takes ``each`` of them, after longer pieces that use ``ahead`` units.
+    """
     rows, taken, first = [], Counter(), 0
     for sequences, lengths in plan:
         for units, each in lengths.items():
-            rows.append((units, taken[units], taken[units] + sequences * each, each, first))
+            ahead = sum(longer * count for longer, count in lengths.items() if longer > units)
+            rows.append((units, taken[units], taken[units] + sequences * each, each, first, ahead))
             taken[units] += sequences * each
         first += sequences
-    names = ["units", "low", "high", "each", "first"]
+    names = ["units", "low", "high", "each", "first", "ahead"]
     return spark.createDataFrame(pa.table(list(np.array(rows, np.int64).reshape(-1, len(names)).T), names))
 
 
@@ -98,8 +102,13 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
         .where((F.col("low") <= F.col("number")) & (F.col("number") < F.col("high")))
         .withColumn("sequence_id", F.expr("first + (number - low) div each"))
     )
-    end = F.sum("row.length").over(Window.partitionBy("sequence_id").orderBy(F.desc("units"), "number"))
-    return placed.withColumn("offset", end - F.col("row.length")).select("row.*", "sequence_id", "offset")
+    if unit == 1:
+        # The plan knows the exact lengths, so the pieces need no second shuffle to meet their neighbours.
+        offset = F.expr("ahead + (number - low) % each * units")
+    else:
+        end = F.sum("row.length").over(Window.partitionBy("sequence_id").orderBy(F.desc("units"), "number"))
+        offset = end - F.col("row.length")
+    return placed.withColumn("offset", offset).select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

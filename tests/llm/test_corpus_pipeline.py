@@ -46,6 +46,18 @@ def test_the_last_stage_keeps_the_tokens_of_its_sequences(spark, tmp_path):
         assert sequences[row.sequence_id][4 * row.offset : 4 * (row.offset + row.length)] == row.ids
 
 
+def test_the_last_stage_leaves_no_gaps_without_shuffling_tokens_by_sequence(spark, tmp_path, capsys):
+    docs = documents(spark, [(number, prose(number % 7, 10 + 40 * (number % 7))) for number in range(60)])
+    packed = corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path))
+    packed.explain()
+    assert "hashpartitioning(sequence_id" not in capsys.readouterr().out
+    pieces, filled = sorted(packed.collect(), key=lambda piece: piece.offset), Counter()
+    for piece in pieces:
+        assert piece.offset == filled[piece.sequence_id]
+        filled[piece.sequence_id] += piece.length
+    assert len(pieces) == 60 and max(filled.values()) <= 2048
+
+
 def test_an_empty_corpus_passes_all_stages(spark, tmp_path):
     store(spark, tmp_path, [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()

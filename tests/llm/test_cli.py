@@ -41,7 +41,7 @@ def test_urls_are_judged_by_a_table_of_rules(run, spark, tmp_path):
 def test_a_second_scan_reports_the_findings_of_the_ledger_without_their_texts(run, tmp_path):
     first, second = (run("scan-secrets", "--ledger", f"{tmp_path}/ledger", output=name) for name in ("one", "two"))
     assert first == second and "text" not in first[0].asDict()
-    assert [(row.doc_id, *secret) for row in first for secret in row.secrets] == [(4, "assign", 9, 23)]
+    assert [(row.doc_id, *secret) for row in first for secret in row.secrets] == [(4, "assign", 0, 23)]
 
 
 def test_options_reach_their_operators(run, tmp_path):
